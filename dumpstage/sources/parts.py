@@ -1,0 +1,54 @@
+"""Data files that can be unpacked from the middle.
+
+The dumps that this library exports are ordinary ZIP files, but their data file is deflated in
+parts that each begin with a record and refer to nothing before it. One more member lists the
+parts, so that any number of tasks can each go straight to their own.
+"""
+
+from __future__ import annotations
+
+import io
+import struct
+import zipfile
+from collections.abc import Iterator
+from typing import BinaryIO
+
+from dumpstage.settings import DumpFormat
+from dumpstage.sources.blocks import Block, cut_into_blocks
+
+# An entry of the list: offset in the packed data, packed size, size, CRC-32, records before.
+PART_ENTRY = "<5Q"
+PART_ENTRY_BYTES = struct.calcsize(PART_ENTRY)
+
+# The list is named after the name, CRC-32 and packed size of its data file. It no longer applies
+# once another tool has packed the file anew.
+PART_LIST_NAME = "%s.%08x-%d.parts"
+
+# The fixed start of a member's local header, of which only the two lengths at its end matter here.
+_LOCAL_HEADER = "<26xHH"
+
+
+def lane_of_parts(
+    source: BinaryIO,
+    archive: zipfile.ZipFile,
+    member: zipfile.ZipInfo,
+    fmt: DumpFormat,
+    lane: int,
+    n_lanes: int,
+) -> Iterator[Block]:
+    """The blocks in one of ``n_lanes`` equal runs of a member's parts, each part checksummed."""
+    listed = archive.getinfo(PART_LIST_NAME % (member.filename, member.CRC, member.compress_size))
+    first, last = (listed.file_size // PART_ENTRY_BYTES * n // n_lanes for n in (lane, lane + 1))
+    with archive.open(listed) as entries:
+        entries.seek(first * PART_ENTRY_BYTES)
+        parts = struct.iter_unpack(PART_ENTRY, entries.read((last - first) * PART_ENTRY_BYTES))
+    source.seek(member.header_offset)
+    lengths = struct.unpack(_LOCAL_HEADER, source.read(struct.calcsize(_LOCAL_HEADER)))
+    data_start = source.tell() + sum(lengths)
+    for offset, packed_bytes, size_bytes, crc, records_before in parts:
+        part = zipfile.ZipInfo(member.filename)
+        part.compress_type = zipfile.ZIP_DEFLATED
+        part.compress_size, part.file_size, part.CRC = packed_bytes, size_bytes, crc
+        source.seek(data_start + offset)
+        with io.TextIOWrapper(zipfile.ZipExtFile(source, "r", part), fmt.encoding) as stream:
+            yield from cut_into_blocks(stream, fmt, records_before)
