@@ -36,6 +36,11 @@ def value_of(cell: str, fmt: DumpFormat) -> str:
         ELSE {cell} END"""
 
 
+def field_named(name: str, fmt: DumpFormat) -> str:
+    """The text of the field under a header name, in a row with ``cells`` and ``header``."""
+    return value_of(f"get(cells, int(array_position(header, {name})) - 1)", fmt)
+
+
 def header_names(line: str, fmt: DumpFormat) -> str:
     """The names in a header line: without tabs, trimmed, unquoted and lower-cased."""
     name = _unquoted(r"trim(replace(cell, '\t'))", fmt)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -49,6 +49,11 @@ class Delivery:
         if self.unversioned is not None:
             raise LoadRefused(f"the name of {self.unversioned!r} holds no version")
 
+    def narrowed(self, units: DataFrame) -> Delivery:
+        """The same delivery with only some rows of its catalogue."""
+        catalogue, measured = self.scratch.measure(units, "catalogue", **VOLUME)
+        return replace(self, catalogue=catalogue, volume=Volume(**measured))
+
     def blocks(
         self,
         units: DataFrame,

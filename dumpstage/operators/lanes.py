@@ -8,8 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dumpstage.frames import named
-
 # Unpacked bytes per task, and what opening one more data file costs in the same currency.
 MIN_TASK_BYTES = 4 << 20
 MAX_TASK_BYTES = 256 << 20
@@ -35,11 +33,6 @@ class Volume:
     n_files: int
     n_bytes: int
 
-    @classmethod
-    def of(cls, files: DataFrame) -> Volume:
-        """Measure rows that have ``data_bytes``."""
-        return cls(*files.agg(*named(**VOLUME)).first())
-
     @property
     def work(self) -> int:
         """The cost of reading the files, in bytes."""

@@ -12,7 +12,7 @@ import logging
 import math
 import time
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from dumpstage.operators.maintenance import remove_rows
 from dumpstage.operators.records import rejected_records, typed_rows
 from dumpstage.operators.schemas import Evolution, define_tables
 from dumpstage.settings import DEFAULT_TYPE_MAPS, Columns, DumpFormat, LoadRules
+from dumpstage.sources.encrypted import decrypting, list_encrypted
 from dumpstage.sources.files import list_folder
 from dumpstage.storage.registry import Registry
 from dumpstage.storage.warehouse import REJECT_SCHEMA, REPORT_SCHEMA, Warehouse
@@ -35,7 +36,8 @@ log = logging.getLogger(__name__)
 
 WAVE_BYTES = 1 << 40
 
-_STATUS = "coalesce(defect, 'loaded') AS status"
+STATUS = "coalesce(defect, 'loaded') AS status"
+ROWS_LOADED = "if(status = 'loaded', n_records, 0) AS rows_loaded"
 _AS_LINEAGE = ("path AS _dump_path", "manifest AS _dump_manifest")
 
 # The aggregates over a report that a ``LoadResult`` states.
@@ -93,6 +95,18 @@ def ingest(
     return result if report_only else result.raise_for_failures()
 
 
+def ingest_encrypted(folder: object, warehouse: Warehouse, rules: LoadRules, key: bytes) -> LoadResult:
+    """Refresh a warehouse from the encrypted dumps in ``folder``.
+
+    A dump that has been tampered with is ``unreadable``. If the key opens no dump at all, it is
+    taken to be the wrong one and the run is refused.
+    """
+    listing, unlock = list_encrypted(warehouse.spark, folder), decrypting(key)
+    if unlock(listing).where("content IS NOT NULL").isEmpty():
+        raise LoadRefused(f"the key opens no dump in {folder}")
+    return refresh(listing, warehouse, rules, unlock=unlock)
+
+
 def create_tables(listing: DataFrame, warehouse: Warehouse, rules: LoadRules) -> None:
     """Create the parents and the empty version tables that a delivery needs, where absent."""
     with open_delivery(listing, rules) as delivery, warehouse.change() as draft:
@@ -107,7 +121,7 @@ def refresh(
     with open_delivery(listing, rules, unlock) as delivery, warehouse.change() as draft:
         draft.purge(rules.parents)
         _prepare(draft, delivery, Evolution.NONE)
-        stored = _store(warehouse, draft, delivery, delivery.judge().selectExpr("*", _STATUS))
+        stored = _store(warehouse, draft, delivery, delivery.judge().selectExpr("*", STATUS))
     return LoadResult.since(started, *stored)
 
 
@@ -136,7 +150,7 @@ def refresh_with_quarantine(
             .agg(F.expr("count_if(piece_no = 1) AS n_rejected"))
         )
         units = judged.join(n_rejected, list(UNIT), "left").selectExpr(
-            "*", _STATUS, "coalesce(n_records, 0) - coalesce(n_rejected, 0) AS rows_loaded"
+            "*", STATUS, "coalesce(n_records, 0) - coalesce(n_rejected, 0) AS rows_loaded"
         )
         stored = _store(warehouse, draft, delivery, units, skip_faulty=True)
     return LoadResult.since(started, *stored)
@@ -199,10 +213,10 @@ def refresh_in_waves(
         for wave in range(n_waves):
             if wave == stop_after:
                 return False
-            units = pending.where(f"pmod(xxhash64(path, manifest), {n_waves}) = {wave}")
-            share = replace(delivery, catalogue=units, volume=Volume.of(units))
+            in_wave = f"pmod(xxhash64(path, manifest), {n_waves}) = {wave}"
+            share = delivery.narrowed(pending.where(in_wave))
             with warehouse.change() as draft:
-                _store(warehouse, draft, share, share.judge().selectExpr("*", _STATUS))
+                _store(warehouse, draft, share, share.judge().selectExpr("*", STATUS))
     return True
 
 
@@ -263,7 +277,7 @@ def _store(
 ) -> tuple[DataFrame, dict]:
     """Add the report and the rows of judged units to a draft. Returns the report and its totals."""
     if not skip_faulty:
-        units = units.selectExpr("*", "if(status = 'loaded', n_records, 0) AS rows_loaded")
+        units = units.selectExpr("*", ROWS_LOADED)
     units = units.selectExpr("* EXCEPT (columns, parent_types)", f"{draft.number} AS load_no")
     report, totals = warehouse.folders.write(units.hint("rebalance"), "report", **TOTALS)
     draft.reports.append(report)

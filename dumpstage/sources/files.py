@@ -66,3 +66,15 @@ def landing(files: DataFrame, root: str) -> DataFrame:
 
     written = files.mapInArrow(write, files.drop("content").schema)
     return written.selectExpr("*", f"concat({literal(root)}, '/', path) AS uri")
+
+
+def with_found_size(files: DataFrame) -> DataFrame:
+    """Add ``size_bytes``, the size of the file that lies at each row's ``uri`` now, or null."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = map(locate, batch["uri"].to_pylist())
+            sizes = [file_system.get_file_info(path).size for file_system, path in places]
+            yield batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
+
+    return files.mapInArrow(measure, files.selectExpr("*", "bigint(NULL) AS size_bytes").schema)

@@ -141,6 +141,12 @@ class Warehouse:
         counted = union_all([zeros, *ones]).groupBy("table_name", "version_table")
         return counted.agg(F.sum("weight").alias("n_rows"))
 
+    def unit_counts(self) -> DataFrame:
+        """``n_rows`` stored for each unit that has any, counted in the tables' files."""
+        segments = [name for table in self.registry().tables.values() for name in table.segments]
+        lineage = self.folders.read(spark_schema(LINEAGE), *segments).toDF("path", "manifest")
+        return lineage.groupBy("path", "manifest").agg(F.count("*").alias("n_rows"))
+
     def ledger(self) -> DataFrame:
         """The outcome of every unit offered since its parent was made, and of skipped archives."""
         registry = self.registry()
