@@ -38,12 +38,13 @@ WAVE_BYTES = 1 << 40
 
 STATUS = "coalesce(defect, 'loaded') AS status"
 ROWS_LOADED = "if(status = 'loaded', n_records, 0) AS rows_loaded"
+HAS_FAILED = "status NOT IN ('loaded', 'superseded', 'no_units')"
 _AS_LINEAGE = ("path AS _dump_path", "manifest AS _dump_manifest")
 
 # The aggregates over a report that a ``LoadResult`` states.
 TOTALS = {
     "n_rows": "coalesce(sum(rows_loaded), 0)",
-    "n_failed": "count(if(status NOT IN ('loaded', 'superseded', 'no_units'), 1, NULL))",
+    "n_failed": f"count(if({HAS_FAILED}, 1, NULL))",
 }
 
 

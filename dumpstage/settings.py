@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import codecs
+import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -117,6 +118,21 @@ class LoadRules:
     type_maps: Mapping[str, Mapping[str, str]] = field(default_factory=lambda: DEFAULT_TYPE_MAPS)
     format: DumpFormat = DumpFormat()
 
+    @classmethod
+    def from_toml(cls, text: str) -> LoadRules:
+        """Rules from the tables ``parents``, ``format`` and ``type_maps`` of a TOML document.
+
+        Its type maps add to the default ones.
+        """
+        document = tomllib.loads(text)
+        if unknown := document.keys() - {"parents", "format", "type_maps"}:
+            raise ValueError(f"unknown settings: {sorted(unknown)}")
+        type_maps = dict(DEFAULT_TYPE_MAPS)
+        for dialect, entries in document.get("type_maps", {}).items():
+            lowered = {source.lower(): target.lower() for source, target in entries.items()}
+            type_maps[dialect] = {**type_maps.get(dialect, {}), **lowered}
+        return cls(document.get("parents", {}), type_maps, DumpFormat(**document.get("format", {})))
+
     def only(self, *names: str) -> LoadRules:
         """The same rules for some of the parents."""
         return replace(self, parents={n: self.parents[n] for n in names if n in self.parents})

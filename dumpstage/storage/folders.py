@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +55,16 @@ class Folders:
                 with suppress(FileNotFoundError):
                     file_system.delete_dir(path)
 
+    @contextmanager
+    def undone_on_failure(self) -> Iterator[None]:
+        """If the block fails, remove the folders that were made in it."""
+        earlier = set(self._made)
+        try:
+            yield
+        except BaseException:
+            self.discard(*self._made.keys() - earlier)
+            raise
+
 
 class Scratch(Folders):
     """Intermediate tables in the cluster's shared checkpoint folder.

@@ -53,11 +53,8 @@ class Warehouse:
         draft = self.registry()
         before = draft.data_folders()
         draft.number += 1
-        try:
+        with self.folders.undone_on_failure():
             yield draft
-        except BaseException:
-            self.folders.discard(*draft.data_folders() - before)
-            raise
         self._journal.commit(draft.number - 1, asdict(draft))
         self.folders.discard(*before - draft.data_folders())
 

@@ -1,13 +1,17 @@
 """One Spark session for all tests, and the folders of sample tables."""
 
+import itertools
 import os
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from dumpstage import Warehouse, list_folder
+from dumpstage.operators import skew
 from tests.brute_force import Dumps
 from tests.odd_tables import write_odd_tables
+from tests.support import write_files
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +57,28 @@ def any_dir(request):
 @pytest.fixture(scope="session")
 def dumps(any_dir):
     return Dumps(any_dir)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Writes files to a new folder and returns its listing."""
+    numbers = itertools.count()
+
+    def listing(files):
+        return list_folder(spark, write_files(tmp_path / str(next(numbers)) / "in", files))
+
+    return listing
+
+
+@pytest.fixture
+def without_broadcasts(spark, monkeypatch):
+    """Makes every join take the way of large tables, with all but the rarest keys salted."""
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

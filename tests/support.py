@@ -4,6 +4,7 @@ import io
 import json
 import math
 import zipfile
+from importlib import resources
 from pathlib import Path
 
 import duckdb
@@ -51,6 +52,11 @@ def duck(data_dir):
     return connection
 
 
+def sql_of(job):
+    package = job.__module__.rpartition(".")[0]
+    return (resources.files(package) / "sql" / f"{job.__name__}.sql").read_text()
+
+
 def assert_matches_sql(frame, sql, data_dir):
     expected = duck(data_dir).sql(sql)
     assert frame.columns == expected.columns

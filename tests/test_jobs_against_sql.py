@@ -6,7 +6,7 @@ import pytest
 
 from dumpstage.plans import dashboards, feeds, hierarchies, learners, loading
 from dumpstage.streaming import feeds as live_feeds
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, sql_of, write_tables
 
 JOBS = [
     loading.large_dump_round_trip,
@@ -38,11 +38,6 @@ JOBS = [
 ]
 
 
-def sql_of(job):
-    package = job.__module__.rpartition(".")[0]
-    return (resources.files(package) / "sql" / f"{job.__name__}.sql").read_text()
-
-
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_its_sql(spark, any_dir, job):
     assert_matches_sql(job(spark, any_dir), sql_of(job), any_dir)
@@ -56,3 +51,22 @@ def test_job_returns_nothing_for_empty_tables(spark, tmp_path, job):
 def test_every_sql_file_is_compared_with_a_job():
     files = resources.files("dumpstage").rglob("*.sql")
     assert {file.stem for file in files} == {job.__name__ for job in JOBS}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        feeds.orphan_assignments,
+        feeds.completion_by_deployed_version,
+        dashboards.assignment_mart,
+        dashboards.completion_rollup,
+        learners.learner_transcripts,
+        learners.courses_taken_together,
+        hierarchies.purge_cascade_plan,
+        hierarchies.resolve_people,
+        hierarchies.manager_rollup,
+        hierarchies.prerequisite_gaps,
+    ],
+)
+def test_job_matches_its_sql_when_nothing_can_be_broadcast(spark, odd_dir, without_broadcasts, job):
+    assert_matches_sql(job(spark, odd_dir), sql_of(job), odd_dir)
