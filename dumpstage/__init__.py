@@ -5,7 +5,9 @@ import sys
 from pyspark import cloudpickle
 
 from dumpstage.errors import LoadRefused, UnitsFailed
-from dumpstage.operators.loads import LoadResult, append, ingest, refresh
+from dumpstage.operators.loads import append, ingest, refresh
+from dumpstage.operators.schemas import Evolution
+from dumpstage.operators.storing import LoadResult
 from dumpstage.settings import DEFAULT_TYPE_MAPS, DumpFormat, LoadRules
 from dumpstage.sources.files import list_folder
 from dumpstage.storage.warehouse import Warehouse
@@ -16,6 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 __all__ = [
     "DEFAULT_TYPE_MAPS",
     "DumpFormat",
+    "Evolution",
     "LoadRefused",
     "LoadResult",
     "LoadRules",

@@ -14,6 +14,8 @@ from dumpstage.errors import LoadRefused
 from dumpstage.operators import loads
 from dumpstage.operators.maintenance import compact
 from dumpstage.operators.schemas import Evolution
+from dumpstage.operators.storing import HAS_FAILED
+from dumpstage.session import session_builder
 from dumpstage.settings import LoadRules
 from dumpstage.sinks.archive_folder import retire_loaded
 from dumpstage.sinks.database import load_database
@@ -40,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.target.startswith("jdbc:"):
         if options.run is not _load or options.mode != "refresh" or options.archive_to:
             parser.error("a database can only be the target of a plain refresh")
-    spark = SparkSession.builder.appName("dumpstage").getOrCreate()
+    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     try:
         return options.run(spark, options) or 0
     except LoadRefused as refusal:
@@ -96,7 +98,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     if not result.n_failed:
         return 0
     print(f"{result.n_failed} unit(s) failed, among them:")
-    result.report.where(loads.HAS_FAILED).select("path", "manifest", "status").show(truncate=False)
+    result.report.where(HAS_FAILED).select("path", "manifest", "status").show(truncate=False)
     return EXIT_UNITS_FAILED
 
 

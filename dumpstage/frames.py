@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -70,6 +71,19 @@ def metadata_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, give values to those of the settings that the session lacks."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -47,20 +47,9 @@ def header_names(line: str, fmt: DumpFormat) -> str:
     return f"transform({cells_of(line, fmt)}, cell -> lower({name}))"
 
 
-def cell_for(value: str, type_name: str, fmt: DumpFormat) -> str:
-    """The cell that reads back as ``value``.
-
-    Values that the notation of their type cannot express become null: NaN, the infinities and
-    days outside the years 1 to 9999.
-    """
+def cell_for(text: str, fmt: DumpFormat) -> str:
+    """The cell that reads back as ``text``. It is quoted only where that is needed."""
     quote, null_token = literal(fmt.quote), literal(fmt.null_token)
-    text = f"CAST({value} AS string)"
-    if type_name == "double precision":
-        text = f"if(abs({value}) < double('inf'), {text}, NULL)"
-    elif type_name in ("date", "timestamp"):
-        text = f"if(year({value}) >= 1 AND year({value}) <= 9999, {text}, NULL)"
-    elif type_name == "binary":
-        text = f"hex({value})"
     marks = (fmt.delimiter, fmt.quote, "\n", "\r")
     has_mark = " OR ".join(f"contains({text}, {literal(mark)})" for mark in marks)
     quoted = f"concat({quote}, replace({text}, {quote}, {literal(fmt.quote * 2)}), {quote})"

@@ -6,9 +6,11 @@ for a number, so every value is matched against its type's notation before it is
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
-from dumpstage.functions.sql import is_one_of, matches
+from dumpstage.functions.sql import is_one_of, literal, matches
 from dumpstage.settings import Columns
 
 # Warehouse types without arguments. A parent's binary column keeps its text as written.
@@ -83,7 +85,7 @@ def warehouse_type(data_type: T.DataType) -> str:
 
 
 def _argument(type_name: str, opening: str) -> str:
-    return f"try_cast(regexp_extract({type_name}, '[{opening}] ?([0-9]+)', 1) AS int)"
+    return f"int(nullif(regexp_extract({type_name}, '[{opening}] ?([0-9]{{1,9}})', 1), ''))"
 
 
 def is_known_type(type_name: str) -> str:
@@ -98,7 +100,10 @@ def is_known_type(type_name: str) -> str:
 def translation(source_type: str, type_map: str) -> str:
     """A struct of the ``target_type`` of a source type and the ``rule_name`` that gave it."""
     whole = f"{type_map}[{source_type}]"
-    stripped = f"{type_map}[substring_index({source_type}, '(', 1)]"
+    name = f"substring_index({source_type}, '(', 1)"
+    arguments = f"substr({source_type}, length({name}) + 1)"
+    with_arguments = f"replace({type_map}[{name} || '(*)'], '(*)', {arguments})"
+    stripped = f"{type_map}[{name}]"
 
     def outcome(rule_name: str, target_type: str) -> str:
         return f"named_struct('rule_name', '{rule_name}', 'target_type', {target_type})"
@@ -106,6 +111,7 @@ def translation(source_type: str, type_map: str) -> str:
     return f"""CASE
         WHEN {whole} IS NOT NULL THEN {outcome("mapped", whole)}
         WHEN {is_known_type(source_type)} THEN {outcome("kept", source_type)}
+        WHEN {is_known_type(with_arguments)} THEN {outcome("mapped", with_arguments)}
         WHEN {stripped} IS NOT NULL THEN {outcome("stripped", stripped)}
         ELSE {outcome("unknown", source_type)} END"""
 
@@ -122,7 +128,17 @@ def _is_written_as(value: str, notation: str) -> str:
     return matches(value, f" *+{notation} *+")
 
 
-def fits_type(value: str, type_name: str) -> str:
+def _moment(value: str, time_patterns: Sequence[str]) -> str:
+    """The wall-clock time that the first fitting pattern reads, or null."""
+    attempts = (
+        f"""if(try_to_timestamp(trim({value}), {pattern}) IS NULL, NULL,
+            to_timestamp_ntz(trim({value}), {pattern}))"""
+        for pattern in map(literal, time_patterns)
+    )
+    return f"coalesce({', '.join([*attempts, 'CAST(NULL AS timestamp_ntz)'])})"
+
+
+def fits_type(value: str, type_name: str, time_patterns: Sequence[str] = ()) -> str:
     """Whether non-null text fits one warehouse type that has no arguments."""
     if type_name in ("smallint", "integer", "bigint"):
         in_range = f"try_cast({value} AS {type_name}) IS NOT NULL"
@@ -134,7 +150,8 @@ def fits_type(value: str, type_name: str) -> str:
         return _is_written_as(value, f"(?i:{'|'.join(_TRUE_WORDS + _FALSE_WORDS)})")
     if type_name in ("date", "timestamp"):
         notation = _DATE if type_name == "date" else f"{_DATE}(?:[ T]{_TIME})?"
-        return f"({_is_written_as(value, notation)} AND try_cast({value} AS date) IS NOT NULL)"
+        is_iso = f"{_is_written_as(value, notation)} AND try_cast({value} AS date) IS NOT NULL"
+        return f"({is_iso} OR {_moment(value, time_patterns)} IS NOT NULL)"
     return "true"
 
 
@@ -148,10 +165,10 @@ def _fits_decimal(value: str, precision: str, scale: str) -> str:
             AND {digits} >= '9' AND {digits} < concat(repeat('9', {precision}), '5')))"""
 
 
-def fits(value: str, parts: str) -> str:
+def fits(value: str, parts: str, time_patterns: Sequence[str] = ()) -> str:
     """Whether non-null text fits a type that varies by row, given as ``type_parts``."""
     plain = " ".join(
-        f"WHEN '{name}' THEN {fits_type(value, name)}"
+        f"WHEN '{name}' THEN {fits_type(value, name, time_patterns)}"
         for name, stored in _SPARK_TYPES.items()
         if stored != T.StringType()
     )
@@ -161,7 +178,7 @@ def fits(value: str, parts: str) -> str:
         ELSE true END"""
 
 
-def typed(value: str, type_name: str) -> str:
+def typed(value: str, type_name: str, time_patterns: Sequence[str] = ()) -> str:
     """Text that fits a warehouse type, as a value of that type."""
     stored = spark_type(type_name)
     if isinstance(stored, T.BooleanType):
@@ -170,4 +187,21 @@ def typed(value: str, type_name: str) -> str:
         # The cast rejects 0e99 and labours over 1e-999999999, though both are simply zero.
         has_exponent = f"(contains({value}, 'e') OR contains({value}, 'E'))"
         value = f"if({has_exponent} AND abs(try_cast({value} AS double)) < 1e-40, '0', {value})"
+    elif time_patterns and type_name in ("date", "timestamp"):
+        as_iso = f"CAST({value} AS timestamp_ntz)"
+        value = f"if({fits_type(value, type_name)}, {as_iso}, {_moment(value, time_patterns)})"
     return f"CAST({value} AS {stored.simpleString()})"
+
+
+def written(value: str, type_name: str) -> str:
+    """A value as text that fits its warehouse type.
+
+    What the type's notation cannot express becomes null: NaN, the infinities, and days outside
+    the years 1 to 9999.
+    """
+    text = f"CAST({value} AS string)"
+    if type_name == "double precision":
+        return f"if(abs({value}) < double('inf'), {text}, NULL)"
+    if type_name in ("date", "timestamp"):
+        return f"if(year({value}) >= 1 AND year({value}) <= 9999, {text}, NULL)"
+    return f"hex({value})" if type_name == "binary" else text

@@ -60,12 +60,13 @@ def score_dumps(measures: DataFrame, threshold: float) -> DataFrame:
         }
     ).selectExpr("*", "value < low AS fell", "greatest(low - value, value - high, 0) AS distance")
     move = ["table_name", "measure", "fell"]
+    common_distance = "percentile_approx(distance, 0.8)"
     normal = (
         moves.where("fell IS NOT NULL")
         .selectExpr("table_name", "measure", "stack(2, fell, distance, NOT fell, 0D)")
         .toDF(*move, "distance")
         .groupBy(*move)
-        .agg(*named(normal=f"if(count(1) < {MIN_COMPARISONS}, 0, percentile_approx(distance, 0.8))"))
+        .agg(*named(normal=f"if(count(1) < {MIN_COMPARISONS}, 0, {common_distance})"))
     )
     sample = f"if(measure = {_SIZE}, usual_values, least(usual_values, n_values))"
     score = f"coalesce(distance / (normal + 0.05 + 0.5 / sqrt({sample} + 1)), 0)"

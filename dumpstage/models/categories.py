@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dumpstage.frames import metadata_rows
 from dumpstage.storage.folders import Folders
 from dumpstage.storage.journal import Journal
+from dumpstage.storage.paths import Location
 
 # The model holds a number for every word slot and category, so both are bounded: 128 MB at most.
 WORD_SLOTS = 1 << 14
@@ -32,7 +33,7 @@ def train_categories(courses: DataFrame) -> PipelineModel | None:
     return Pipeline(stages=stages).fit(numbering.transform(courses))
 
 
-def save_categories(spark: SparkSession, model: PipelineModel, root: object) -> None:
+def save_categories(spark: SparkSession, model: PipelineModel, root: Location) -> None:
     """Save a model at ``root``, beside any earlier ones."""
     folders = Folders(spark, root)
     journal, folder = Journal(f"{folders.root}/journal"), folders.new("pipeline")
@@ -40,7 +41,7 @@ def save_categories(spark: SparkSession, model: PipelineModel, root: object) ->
     journal.commit(journal.latest()[0], {"folder": folder})
 
 
-def load_categories(spark: SparkSession, root: object) -> PipelineModel:
+def load_categories(spark: SparkSession, root: Location) -> PipelineModel:
     """The model that was last saved at ``root``."""
     folders = Folders(spark, root)
     _, state = Journal(f"{folders.root}/journal").latest()

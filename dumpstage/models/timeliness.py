@@ -13,6 +13,7 @@ from dumpstage.operators.feeds import COURSE, USER
 from dumpstage.operators.skew import balanced_join
 from dumpstage.storage.folders import Folders
 from dumpstage.storage.journal import Journal
+from dumpstage.storage.paths import Location
 
 # Whose past is looked up: the key, and how many average assignments are added to their record.
 _RECORDS = {"user": (USER, 4), "course": (COURSE, 10)}
@@ -28,7 +29,7 @@ class TimelinessModel:
     weights: tuple[float, ...] = (1.0, 0.0, 0.0, 0.0)
 
     @classmethod
-    def train(cls, past: DataFrame, root: object) -> TimelinessModel:
+    def train(cls, past: DataFrame, root: Location) -> TimelinessModel:
         """Learn from assignments with ``due_date`` and ``is_timely``, and save at ``root``."""
         folders = Folders(past.sparkSession, root)
         saved, records = {}, {}
@@ -52,7 +53,7 @@ class TimelinessModel:
         return model
 
     @classmethod
-    def load(cls, spark: SparkSession, root: object) -> TimelinessModel:
+    def load(cls, spark: SparkSession, root: Location) -> TimelinessModel:
         """The model that was last trained at ``root``."""
         folders = Folders(spark, root)
         _, state = Journal(f"{folders.root}/journal").latest()

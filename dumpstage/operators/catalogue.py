@@ -56,9 +56,8 @@ def list_members(archives: DataFrame, rules: LoadRules) -> DataFrame:
         WHEN {names.is_manifest("name", rules.format)} THEN 'unregistered'
         WHEN array_contains(data_files, name) THEN 'data'
         ELSE 'other' END"""
-    return members.select(
-        "path", "app", "version", "size_bytes", "packed_bytes", *named(member="name", member_role=role)
-    )
+    facts = ("path", "app", "version", "size_bytes", "packed_bytes")
+    return members.select(*facts, *named(member="name", member_role=role))
 
 
 def find_units(archives: DataFrame, rules: LoadRules) -> DataFrame:
@@ -133,7 +132,7 @@ def with_header(units: DataFrame, fmt: DumpFormat) -> DataFrame:
 
 
 def build_catalogue(archives: DataFrame, rules: LoadRules) -> DataFrame:
-    """The units of opened archives, with the first ``defect`` that shows without reading records."""
+    """The units of opened archives, with the first ``defect`` that shows before the records."""
     units = with_entries(find_units(archives, rules), rules.format)
     units = with_header(with_columns(units, rules), rules.format)
     defect = f"""CASE

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from dumpstage.errors import LoadRefused
 from dumpstage.operators.catalogue import UNIT, build_catalogue, find_archives
 from dumpstage.operators.lanes import VOLUME, Volume, in_lanes
 from dumpstage.operators.records import typed_rows, verdicts
@@ -29,7 +29,10 @@ def unlocked(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Delivery:
-    """Archives with their stored catalogue. Leaving a ``with`` block removes that again."""
+    """Archives with their stored catalogue. Leaving a ``with`` block removes that again.
+
+    ``unversioned`` is the path of an archive whose name has no version, if there is one.
+    """
 
     rules: LoadRules
     catalogue: DataFrame
@@ -37,6 +40,7 @@ class Delivery:
     unversioned: str | None
     scratch: Scratch
     unlock: Unlock
+    opened_at: float
 
     def __enter__(self) -> Delivery:
         return self
@@ -44,11 +48,6 @@ class Delivery:
     def __exit__(self, *_exception: object) -> None:
         self.scratch.clear()
 
-    def require_versions(self) -> None:
-        """Refuse the delivery if the name of one of its archives has no version."""
-        if self.unversioned is not None:
-            raise LoadRefused(f"the name of {self.unversioned!r} holds no version")
-
     def narrowed(self, units: DataFrame) -> Delivery:
         """The same delivery with only some rows of its catalogue."""
         catalogue, measured = self.scratch.measure(units, "catalogue", **VOLUME)
@@ -65,7 +64,8 @@ class Delivery:
 
         ``volume`` is theirs, if known. ``wanted`` is an expression, as ``with_blocks`` reads it.
         """
-        files = units.selectExpr(*dict.fromkeys((*UNIT, *_DATA_FILE, *carry)), f"{wanted} AS wanted")
+        columns = dict.fromkeys((*UNIT, *_DATA_FILE, *carry))
+        files = units.selectExpr(*columns, f"{wanted} AS wanted")
         lanes = in_lanes(files, volume or self.volume, self.volume)
         return with_blocks(self.unlock(lanes), self.rules.format)
 
@@ -78,7 +78,7 @@ class Delivery:
         """The units whose records can be read, whatever may be wrong with the records."""
         return self.intact(self.catalogue.where("defect IS NULL"))
 
-    def judge(self) -> DataFrame:
+    def validate(self) -> DataFrame:
         """The catalogue with each final ``defect``, after a check of every record and field.
 
         ``n_records`` and ``n_malformed`` are set for the scannable units and null for the others.
@@ -102,7 +102,7 @@ class Delivery:
 
     def sound(self) -> DataFrame:
         """The units without any defect, stored so that the check runs once."""
-        return self.scratch.keep(self.judge().where("defect IS NULL"), "sound units")
+        return self.scratch.keep(self.validate().where("defect IS NULL"), "sound units")
 
     def rows(self, units: DataFrame, columns: Columns, carry: Sequence[str] = ()) -> DataFrame:
         """The typed rows of sound units: the ``carry`` columns, ``record_no`` and ``columns``."""
@@ -123,7 +123,7 @@ def as_files(archives: DataFrame, scratch: Scratch) -> DataFrame:
 
 def open_delivery(listing: DataFrame, rules: LoadRules, unlock: Unlock = unlocked) -> Delivery:
     """Catalogue the archives of a listing. This reads directories, manifests and headers only."""
-    scratch = Scratch(listing.sparkSession)
+    scratch, opened_at = Scratch(listing.sparkSession), time.monotonic()
     archives = as_files(find_archives(listing, rules.format), scratch)
     catalogue, measured = scratch.measure(
         build_catalogue(with_members(unlock(archives), rules.format, rules.parents), rules),
@@ -132,4 +132,4 @@ def open_delivery(listing: DataFrame, rules: LoadRules, unlock: Unlock = unlocke
         **VOLUME,
     )
     unversioned = measured.pop("unversioned")
-    return Delivery(rules, catalogue, Volume(**measured), unversioned, scratch, unlock)
+    return Delivery(rules, catalogue, Volume(**measured), unversioned, scratch, unlock, opened_at)

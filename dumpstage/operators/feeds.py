@@ -66,7 +66,9 @@ def periods(feed: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> Data
         changes.selectExpr("*", f"lag(state) {in_stretch} AS earlier")
         .where("earlier IS NULL OR earlier <> state")
         .selectExpr(
-            "*", f"row_number() {in_stretch} AS place", f"lead(changed_at) {in_stretch} AS next_start"
+            "*",
+            f"row_number() {in_stretch} AS place",
+            f"lead(changed_at) {in_stretch} AS next_start",
         )
     )
     summaries = starts.groupBy(*stretch).agg(

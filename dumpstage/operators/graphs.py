@@ -37,10 +37,10 @@ def _settle(
 
 
 def descendants(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """Every ``node`` below each ``root``, with its least ``depth``, from (``node``, ``parent``) links.
+    """Every ``node`` below each ``root``, with its least ``depth``.
 
-    Roots must have no parent. A node remembers only the roots it has reached and the ancestors
-    at exactly the current span, so a long chain stays as small as its links.
+    Links lead from a ``node`` to a ``parent``, and roots have none. A node remembers only the roots
+    it has reached and the ancestors at exactly the current span, so a long chain stays small.
     """
     reached = roots.selectExpr("root AS above", "true AS is_root")
     ways = links.selectExpr("node", "parent AS above", "1L AS depth")
@@ -74,7 +74,7 @@ def ancestors(links: DataFrame) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """The ``leader``, or least node, of the component of each other ``node`` in (``a``, ``b``) edges.
+    """Each ``node`` that (``a``, ``b``) edges connect to a lesser one, and the least: ``leader``.
 
     This alternates the large-star and small-star steps of Kiveris and others, "Connected
     Components in MapReduce and Beyond" (2014), which never add to the number of edges.
@@ -88,7 +88,9 @@ def components(edges: DataFrame) -> DataFrame:
         )
         lowest = lowered.groupBy("high").agg(F.min("low").alias("lowest"))
         gathered = balanced_join(lowered, lowest, ["high"]).selectExpr(
-            "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved"
+            "if(low = lowest, high, low) AS high",
+            "lowest AS low",
+            "moved OR low <> lowest AS moved",
         )
         return gathered.groupBy("high", "low").agg(F.max("moved").alias("moved"))
 

@@ -47,19 +47,20 @@ def in_lanes(files: DataFrame, volume: Volume, overall: Volume) -> DataFrame:
     becomes several rows, each with a ``lane`` of its ``n_lanes``. Only these rows are shuffled,
     never the records.
     """
-    core_share = overall.work // files.sparkSession.sparkContext.defaultParallelism + 1
-    task_bytes = min(max(core_share, MIN_TASK_BYTES), MAX_TASK_BYTES)
-    n_tasks = max(math.ceil(volume.work / task_bytes), 1)
-    n_lanes = f"""int(greatest(1, if(n_parts > 0,
-        least(ceil(data_bytes / {task_bytes}), n_parts),
-        least(ceil(data_bytes / {max(task_bytes, core_share // 2)}), {MAX_STREAM_LANES}))))"""
-    lanes = (
-        files.selectExpr("*", f"{n_lanes} AS n_lanes")
-        .selectExpr("*", "explode(sequence(0, n_lanes - 1)) AS lane")
-        .coalesce(volume.n_files // _FILES_PER_DEALER + 1)
-    )
-    if n_tasks == 1:
-        return lanes
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    half_share = overall.work // (2 * cores) + 1
+    task_bytes = min(max(half_share, MIN_TASK_BYTES), MAX_TASK_BYTES)
+    n_tasks = math.ceil(volume.work / task_bytes)
+    files = files.coalesce(volume.n_files // _FILES_PER_DEALER + 1)
+    if n_tasks <= 1:
+        return files.selectExpr("*", "1 AS n_lanes", "0 AS lane")
+    of_parts = f"least(ceil(data_bytes / {task_bytes}), n_parts)"
+    of_stream = f"round(data_bytes / {max(task_bytes, half_share)})"
+    of_stream = f"least({of_stream}, {min(cores, MAX_STREAM_LANES)})"
+    lanes = files.selectExpr(
+        "*", f"int(greatest(if(n_parts > 0, {of_parts}, {of_stream}), 1)) AS n_lanes"
+    ).selectExpr("*", "explode(sequence(0, n_lanes - 1)) AS lane")
     # The order is total, so a repeated attempt deals the same lanes to the same tasks.
-    ordered = lanes.sortWithinPartitions(F.expr("-data_bytes / n_lanes"), "path", "data_file", "lane")
-    return ordered.repartitionById(n_tasks, F.expr(f"int(monotonically_increasing_id() % {n_tasks})"))
+    order = (F.expr("-data_bytes / n_lanes"), "path", "data_file", "lane")
+    turn = F.expr(f"int(monotonically_increasing_id() % {n_tasks})")
+    return lanes.sortWithinPartitions(*order).repartitionById(n_tasks, turn)

@@ -8,78 +8,43 @@ change of the registry. So a unit loads wholly or not at all, and a failed run c
 
 from __future__ import annotations
 
-import logging
 import math
-import time
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpstage.errors import LoadRefused, UnitsFailed
-from dumpstage.frames import in_parallel, metadata_rows, named
-from dumpstage.functions.sql import literal, map_for
+from dumpstage.errors import LoadRefused
+from dumpstage.frames import named
+from dumpstage.functions.sql import map_for
 from dumpstage.operators.catalogue import RECENCY, UNIT
-from dumpstage.operators.delivery import Delivery, Unlock, open_delivery, unlocked
+from dumpstage.operators.delivery import Unlock, open_delivery, unlocked
 from dumpstage.operators.lanes import VOLUME, Volume
 from dumpstage.operators.maintenance import remove_rows
-from dumpstage.operators.records import rejected_records, typed_rows
-from dumpstage.operators.schemas import Evolution, define_tables
+from dumpstage.operators.records import rejected_records
+from dumpstage.operators.schemas import Evolution
+from dumpstage.operators.storing import (
+    AS_LINEAGE,
+    LoadResult,
+    per_version_table,
+    prepare,
+    store,
+    with_outcome,
+)
 from dumpstage.settings import DEFAULT_TYPE_MAPS, Columns, DumpFormat, LoadRules
 from dumpstage.sources.encrypted import decrypting, list_encrypted
 from dumpstage.sources.files import list_folder
-from dumpstage.storage.registry import Registry
-from dumpstage.storage.warehouse import REJECT_SCHEMA, REPORT_SCHEMA, Warehouse
-
-log = logging.getLogger(__name__)
+from dumpstage.storage.paths import Location
+from dumpstage.storage.warehouse import REJECT_SCHEMA, Warehouse
 
+# The unpacked bytes that a restartable refresh publishes at a time.
 WAVE_BYTES = 1 << 40
 
-STATUS = "coalesce(defect, 'loaded') AS status"
-ROWS_LOADED = "if(status = 'loaded', n_records, 0) AS rows_loaded"
-HAS_FAILED = "status NOT IN ('loaded', 'superseded', 'no_units')"
-_AS_LINEAGE = ("path AS _dump_path", "manifest AS _dump_manifest")
-
-# The aggregates over a report that a ``LoadResult`` states.
-TOTALS = {
-    "n_rows": "coalesce(sum(rows_loaded), 0)",
-    "n_failed": f"count(if({HAS_FAILED}, 1, NULL))",
-}
-
-
-@dataclass(frozen=True)
-class LoadResult:
-    """What a load did. ``report`` has a row per unit, and one per archive without units."""
-
-    report: DataFrame
-    n_rows: int
-    n_failed: int
-    seconds: float
-
-    @classmethod
-    def since(cls, started: float, report: DataFrame, totals: Mapping[str, int]) -> LoadResult:
-        """Log and return the result of a load that began at monotonic time ``started``."""
-        result = cls(report, totals["n_rows"], totals["n_failed"], time.monotonic() - started)
-        log.info(
-            "loaded %d rows in %.1f s; %d unit(s) failed",
-            result.n_rows,
-            result.seconds,
-            result.n_failed,
-        )
-        return result
-
-    def raise_for_failures(self) -> LoadResult:
-        """Raise ``UnitsFailed`` unless every unit could be loaded."""
-        if self.n_failed:
-            raise UnitsFailed(self.n_failed, self.report)
-        return self
-
 
 def ingest(
     spark: SparkSession,
-    folder: object,
-    target: object,
+    folder: Location,
+    target: Location,
     parents: Mapping[str, Columns],
     type_maps: Mapping[str, Mapping[str, str]] = DEFAULT_TYPE_MAPS,
     fmt: DumpFormat = DumpFormat(),
@@ -96,7 +61,9 @@ def ingest(
     return result if report_only else result.raise_for_failures()
 
 
-def ingest_encrypted(folder: object, warehouse: Warehouse, rules: LoadRules, key: bytes) -> LoadResult:
+def ingest_encrypted(
+    folder: Location, warehouse: Warehouse, rules: LoadRules, key: bytes
+) -> LoadResult:
     """Refresh a warehouse from the encrypted dumps in ``folder``.
 
     A dump that has been tampered with is ``unreadable``. If the key opens no dump at all, it is
@@ -111,50 +78,46 @@ def ingest_encrypted(folder: object, warehouse: Warehouse, rules: LoadRules, key
 def create_tables(listing: DataFrame, warehouse: Warehouse, rules: LoadRules) -> None:
     """Create the parents and the empty version tables that a delivery needs, where absent."""
     with open_delivery(listing, rules) as delivery, warehouse.change() as draft:
-        _prepare(draft, delivery, Evolution.NONE)
+        prepare(draft, delivery)
 
 
 def refresh(
     listing: DataFrame, warehouse: Warehouse, rules: LoadRules, *, unlock: Unlock = unlocked
 ) -> LoadResult:
     """Replace the parents and all their version tables. The old ones serve until the end."""
-    started = time.monotonic()
     with open_delivery(listing, rules, unlock) as delivery, warehouse.change() as draft:
         draft.purge(rules.parents)
-        _prepare(draft, delivery, Evolution.NONE)
-        stored = _store(warehouse, draft, delivery, delivery.judge().selectExpr("*", STATUS))
-    return LoadResult.since(started, *stored)
+        prepare(draft, delivery)
+        return store(warehouse, draft, delivery, with_outcome(delivery.validate()))
 
 
 def refresh_with_quarantine(
     listing: DataFrame, warehouse: Warehouse, rules: LoadRules
 ) -> LoadResult:
     """Like ``refresh``, but a bad record goes to the quarantine and the rest of its file loads."""
-    started = time.monotonic()
     with open_delivery(listing, rules) as delivery, warehouse.change() as draft:
         draft.purge(rules.parents)
-        _prepare(draft, delivery, Evolution.NONE)
-        judged = delivery.scratch.keep(delivery.judge(), "judged units")
-        faulty = judged.where("defect IN ('bad_record', 'bad_value')")
+        prepare(draft, delivery)
+        units, folders = delivery.scratch.keep(delivery.validate(), "units"), []
 
-        def set_aside(work: tuple[str, DataFrame, Volume]) -> str:
-            name, units, volume = work
-            records = rejected_records(delivery.blocks(units, volume=volume), rules.format)
-            folder, _ = warehouse.folders.write(records, f"rejects {name}")
+        def set_aside(name: str, faulty: DataFrame, volume: Volume) -> None:
+            blocks = delivery.blocks(faulty, volume=volume, wanted="'suspect'")
+            folder, _ = warehouse.folders.write(rejected_records(blocks, rules.format), "rejects")
             draft.tables[name].rejects.append(folder)
-            return folder
+            folders.append(folder)
 
-        folders = in_parallel(warehouse.spark, set_aside, by_version_table(faulty))
-        n_rejected = (
+        per_version_table(units.where("defect IN ('bad_record', 'bad_value')"), set_aside)
+        rejected = (
             warehouse.folders.read(REJECT_SCHEMA, *folders)
             .groupBy(*UNIT)
-            .agg(F.expr("count_if(piece_no = 1) AS n_rejected"))
+            .agg(*named(n_rejected="count_if(piece_no = 1)"))
         )
-        units = judged.join(n_rejected, list(UNIT), "left").selectExpr(
-            "*", STATUS, "coalesce(n_records, 0) - coalesce(n_rejected, 0) AS rows_loaded"
+        outcomes = units.join(rejected, list(UNIT), "left").selectExpr(
+            "*",
+            "coalesce(defect, 'loaded') AS status",
+            "coalesce(n_records, 0) - coalesce(n_rejected, 0) AS rows_loaded",
         )
-        stored = _store(warehouse, draft, delivery, units, skip_faulty=True)
-    return LoadResult.since(started, *stored)
+        return store(warehouse, draft, delivery, outcomes, skip_faulty=True)
 
 
 def append(
@@ -171,16 +134,14 @@ def append(
     ``Evolution.SIDE_BY_SIDE`` clashing types are both stored, and archives without version are
     only reported. ``marks`` are recorded in the same change as the rows.
     """
-    started = time.monotonic()
     with open_delivery(listing, rules) as delivery, warehouse.change() as draft:
-        _prepare(draft, delivery, evolution)
+        prepare(draft, delivery, evolution)
         draft.marks.update(marks or {})
-        stored_types = map_for("version_table", {n: t.columns for n, t in draft.tables.items()})
-        brings_new_column = f"""exists(arrays_zip(header, field_types),
+        stored_types = map_for("version_table", {n: t.fields for n, t in draft.tables.items()})
+        brings_more = f"""exists(arrays_zip(header, field_types),
             field -> field.field_types <> 'binary' AND {stored_types}[field.header] IS NULL)"""
-        status = f"coalesce(defect, if({brings_new_column}, 'new_column', 'loaded')) AS status"
-        stored = _store(warehouse, draft, delivery, delivery.judge().selectExpr("*", status))
-    return LoadResult.since(started, *stored)
+        outcomes = with_outcome(delivery.validate(), f"if({brings_more}, 'new_column', 'loaded')")
+        return store(warehouse, draft, delivery, outcomes)
 
 
 def refresh_in_waves(
@@ -198,12 +159,13 @@ def refresh_in_waves(
     with failed ones whose archive has changed since. ``stop_after`` ends it after that many
     waves. Returns whether the whole delivery is in.
     """
+    marks = {f"refresh of {name}": run_id for name in rules.parents}
     with open_delivery(listing, rules) as delivery:
         with warehouse.change() as draft:
-            if any(draft.marks.get(f"refresh of {name}") != run_id for name in rules.parents):
+            if not marks.items() <= draft.marks.items():
                 draft.purge(rules.parents)
-            _prepare(draft, delivery, Evolution.WIDEN)
-            draft.marks.update({f"refresh of {name}": run_id for name in rules.parents})
+            prepare(draft, delivery, Evolution.WIDEN)
+            draft.marks.update(marks)
         finished = F.expr("""done.path = unit.path AND done.manifest = unit.manifest
             AND (done.status = 'loaded' OR done.modified_at = unit.modified_at)""")
         pending = delivery.catalogue.alias("unit").join(
@@ -217,7 +179,7 @@ def refresh_in_waves(
             in_wave = f"pmod(xxhash64(path, manifest), {n_waves}) = {wave}"
             share = delivery.narrowed(pending.where(in_wave))
             with warehouse.change() as draft:
-                _store(warehouse, draft, share, share.judge().selectExpr("*", STATUS))
+                store(warehouse, draft, share, with_outcome(share.validate()))
     return True
 
 
@@ -226,76 +188,22 @@ def keep_latest(listing: DataFrame, warehouse: Warehouse, rules: LoadRules) -> L
 
     Sound units that are not the newest are reported as ``superseded``.
     """
-    started = time.monotonic()
     series = ["app", "table_name"]
     with open_delivery(listing, rules) as delivery, warehouse.change() as draft:
-        _prepare(draft, delivery, Evolution.WIDEN)
-        judged = delivery.scratch.keep(delivery.judge(), "judged units")
-        earlier = warehouse.ledger().where("status = 'loaded'")
-        offered = judged.where("defect IS NULL").selectExpr(*series, f"{RECENCY} AS offered")
+        prepare(draft, delivery, Evolution.WIDEN)
+        units = delivery.scratch.keep(delivery.validate(), "units")
+        earlier = warehouse.ledger().where("rows_loaded > 0 OR status = 'loaded'")
+        offered = units.where("defect IS NULL").selectExpr(*series, f"{RECENCY} AS offered")
+        held = earlier.selectExpr(*series, f"{RECENCY} AS held")
         winners = (
-            offered.unionByName(earlier.selectExpr(*series, f"{RECENCY} AS held"), True)
+            offered.unionByName(held, allowMissingColumns=True)
             .groupBy(*series)
             .agg(*named(offered="max(offered)", held="max(held)"))
             .where("offered > held OR held IS NULL")
             .selectExpr(*series, "offered.path", "offered.manifest", "true AS is_newest")
         )
-        outdated = earlier.join(winners, series, "left_semi").selectExpr(*_AS_LINEAGE)
+        outdated = earlier.join(winners, series, "left_semi").selectExpr(*AS_LINEAGE)
         remove_rows(warehouse, draft.tables.values(), outdated)
-        units = judged.join(winners.drop(*series), list(UNIT), "left").selectExpr(
-            "*", "coalesce(defect, if(is_newest, 'loaded', 'superseded')) AS status"
-        )
-        stored = _store(warehouse, draft, delivery, units)
-    return LoadResult.since(started, *stored)
-
-
-def by_version_table(units: DataFrame) -> list[tuple[str, DataFrame, Volume]]:
-    """Stored units split by version table: its name, its units and their volume, largest first."""
-    volumes = units.groupBy("version_table").agg(*named(**VOLUME))
-    return [
-        (name, units.where(f"version_table = {literal(name)}"), Volume(*sizes))
-        for name, *sizes in sorted(metadata_rows(volumes, "tables"), key=lambda r: -r.n_bytes)
-    ]
-
-
-def _prepare(draft: Registry, delivery: Delivery, evolution: Evolution) -> None:
-    """Define all tables of a delivery in a draft, or refuse it."""
-    if evolution is not Evolution.SIDE_BY_SIDE:
-        delivery.require_versions()
-    draft.create(delivery.rules.parents)
-    for name, columns in delivery.rules.parents.items():
-        if draft.parents[name].columns != columns:
-            raise LoadRefused(f"parent {name!r} is stored with other columns; recreate it first")
-    define_tables(draft, delivery.catalogue, evolution)
-
-
-def _store(
-    warehouse: Warehouse,
-    draft: Registry,
-    delivery: Delivery,
-    units: DataFrame,
-    skip_faulty: bool = False,
-) -> tuple[DataFrame, dict]:
-    """Add the report and the rows of judged units to a draft. Returns the report and its totals."""
-    if not skip_faulty:
-        units = units.selectExpr("*", ROWS_LOADED)
-    units = units.selectExpr("* EXCEPT (columns, parent_types)", f"{draft.number} AS load_no")
-    report, totals = warehouse.folders.write(units.hint("rebalance"), "report", **TOTALS)
-    draft.reports.append(report)
-
-    def write(work: tuple[str, DataFrame, Volume]) -> None:
-        name, chosen, volume = work
-        table = draft.tables[name]
-        rows = typed_rows(
-            delivery.blocks(chosen, ["defect"], volume),
-            delivery.rules.format,
-            table.columns,
-            _AS_LINEAGE,
-            sources=table.sources,
-            skip_faulty=skip_faulty,
-        )
-        table.segments.append(warehouse.folders.write(rows, name)[0])
-
-    loaded = warehouse.folders.read(units.schema, report).where("rows_loaded > 0")
-    in_parallel(warehouse.spark, write, by_version_table(loaded))
-    return warehouse.folders.read(REPORT_SCHEMA, report), totals
+        units = units.join(winners.drop(*series), list(UNIT), "left")
+        outcomes = with_outcome(units, "if(is_newest, 'loaded', 'superseded')")
+        return store(warehouse, draft, delivery, outcomes)

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from dumpstage.frames import in_parallel, metadata_rows
-from dumpstage.functions.types import spark_schema
+from dumpstage.functions.types import spark_schema, spark_type
 from dumpstage.storage.folders import Scratch
 from dumpstage.storage.registry import VersionTable
 from dumpstage.storage.warehouse import LINEAGE, Warehouse
@@ -16,8 +16,8 @@ from dumpstage.storage.warehouse import LINEAGE, Warehouse
 def delete_from_parent(warehouse: Warehouse, parent: str, keys: DataFrame) -> None:
     """Delete, in all versions at once, the rows that equal a row of ``keys`` in its columns."""
     with warehouse.change() as draft:
-        shared = spark_schema(draft.parents[parent].columns)
-        if not {(f.name, f.dataType) for f in keys.schema} <= {(f.name, f.dataType) for f in shared}:
+        shared = {name: spark_type(kind) for name, kind in draft.parents[parent].columns.items()}
+        if any(shared.get(field.name) != field.dataType for field in keys.schema):
             raise ValueError(f"{keys.schema.simpleString()} is no part of parent {parent!r}")
         remove_rows(warehouse, draft.children(parent), keys)
 
@@ -33,10 +33,9 @@ def remove_rows(warehouse: Warehouse, tables: Iterable[VersionTable], keys: Data
     with Scratch(warehouse.spark) as scratch:
         keys = scratch.keep(keys.distinct(), "keys")
         stored = warehouse.folders.read(keys.schema, *(s for t in tables for s in t.segments))
-        matches = stored.selectExpr(
-            "*", "split_part(_metadata.file_path, '/', -2) AS _segment"
-        ).join(keys, keys.columns, "left_semi")
-        found = {name for (name,) in metadata_rows(matches.select("_segment").distinct(), "segments")}
+        stored = stored.selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _segment")
+        holding = stored.join(keys, keys.columns, "left_semi").select("_segment").distinct()
+        found = {name for (name,) in metadata_rows(holding, "segments")}
 
         def rewrite(table: VersionTable) -> None:
             touched = [segment for segment in table.segments if segment in found]

@@ -18,9 +18,8 @@ from dumpstage.operators.catalogue import UNIT
 from dumpstage.settings import Columns, DumpFormat
 
 # The fields of a unit that not every text fits.
-_CHECKS = f"""filter(
-    transform(field_types, (name, slot) -> named_struct('slot', slot, 'type', {type_parts("name")})),
-    field -> field.type.kind NOT IN ('text', 'binary'))"""
+_CHECKS = f"""array_compact(transform(nvl2(text, field_types, NULL), (name, slot) -> if(
+    name IN ('text', 'binary'), NULL, named_struct('slot', slot, 'type', {type_parts("name")}))))"""
 
 
 def split_records(blocks: DataFrame, fmt: DumpFormat) -> DataFrame:
@@ -45,15 +44,18 @@ def split_fields(blocks: DataFrame, fmt: DumpFormat, keep: Sequence[str]) -> Dat
     )
 
 
+def _is_misfit(value: str, fmt: DumpFormat) -> str:
+    """Whether a value fails the check that ``field`` describes."""
+    return f"({value} IS NOT NULL AND ({fits(value, 'field.type', fmt.time_patterns)}) IS NOT TRUE)"
+
+
 def _findings(blocks: DataFrame, fmt: DumpFormat) -> DataFrame:
     """Closing rows, malformed records and, with a ``field``, values that do not fit their type."""
     records = split_records(blocks.selectExpr("*", f"{_CHECKS} AS checks"), fmt)
     fields = records.selectExpr("*", "explode_outer(if(well_formed, checks, NULL)) AS field")
     value = value_of("cells[field.slot]", fmt)
     return fields.selectExpr("*", f"explode(array({value})) AS field_value").where(
-        f"""if(field_value IS NULL,
-            well_formed IS NOT TRUE,
-            ({fits("field_value", "field.type")}) IS NOT TRUE)"""
+        f"well_formed IS NOT TRUE OR {_is_misfit('field_value', fmt)}"
     )
 
 
@@ -90,18 +92,18 @@ def verdicts(blocks: DataFrame, fmt: DumpFormat) -> DataFrame:
 
 def _fault(fmt: DumpFormat) -> str:
     """Why a record with ``checks`` cannot be loaded, or null."""
-    misfit = f"""exists(checks, field -> exists(
-        array({value_of("cells[field.slot]", fmt)}),
-        text -> text IS NOT NULL AND ({fits("text", "field.type")}) IS NOT TRUE))"""
+    value = value_of("cells[field.slot]", fmt)
+    misfit = f"exists(checks, field -> exists(array({value}), it -> {_is_misfit('it', fmt)}))"
     return f"CASE WHEN NOT well_formed THEN 'bad_record' WHEN {misfit} THEN 'bad_value' END"
 
 
 def rejected_records(blocks: DataFrame, fmt: DumpFormat) -> DataFrame:
     """The records that cannot be loaded, each with its text and the ``reason``."""
     records = split_records(blocks.selectExpr("*", f"{_CHECKS} AS checks"), fmt)
-    return records.selectExpr(
-        *UNIT, "record_no", "coalesce(piece_no, 1) AS piece_no", "record", f"{_fault(fmt)} AS reason"
-    ).where("reason IS NOT NULL")
+    rejected = records.selectExpr("*", f"{_fault(fmt)} AS reason").where("reason IS NOT NULL")
+    return rejected.selectExpr(
+        *UNIT, "record_no", "coalesce(piece_no, 1) AS piece_no", "record", "reason"
+    )
 
 
 def typed_rows(
@@ -131,7 +133,7 @@ def typed_rows(
     else:
         records = split_records(blocks, fmt)
     values = [
-        typed(value_of(f"get(cells, slots[{number}])", fmt), kind)
+        typed(value_of(f"get(cells, slots[{number}])", fmt), kind, fmt.time_patterns)
         for number, kind in enumerate(columns.values())
     ]
     rows = records.selectExpr(*keep, *(f"{sql} AS value_{n}" for n, sql in enumerate(values)))

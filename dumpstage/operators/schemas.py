@@ -58,21 +58,23 @@ def define_table(
     own_columns: Iterable[tuple[str, str]],
     evolution: Evolution,
 ) -> VersionTable:
-    """Create a version table if it is absent, and give it the (name, type) columns it may take."""
+    """Create a version table if it is absent, and give it the (name, type) columns it may take.
+
+    A column whose name is taken, by another type or by the warehouse, becomes ``<name> as <type>``.
+    """
     empty = VersionTable(parent, version, dict(registry.parents[parent].columns))
     table = registry.tables.setdefault(empty.name, empty)
     if table.parent != parent or table.name in registry.parents:
         raise LoadRefused(f"the name {table.name!r} would stand for two tables")
     for name, kind in own_columns:
-        if name in (*LINEAGE, VERSION):
-            raise LoadRefused(f"{table.name!r} declares the reserved column name {name!r}")
-        if table.columns.get(name, kind) != kind:
-            if evolution is not Evolution.SIDE_BY_SIDE:
-                raise LoadRefused(
-                    f"column {name!r} of {table.name!r} is both {table.columns[name]} and {kind}"
-                )
+        known = table.columns.get(name, kind)
+        if known != kind and evolution is not Evolution.SIDE_BY_SIDE:
+            raise LoadRefused(f"column {name!r} of {table.name!r} is both {known} and {kind}")
+        if table is not empty and evolution is Evolution.NONE:
+            continue
+        if known == kind and name not in (*LINEAGE, VERSION):
+            table.columns[name] = kind
+        else:
             table.columns[f"{name} as {kind}"] = kind
             table.sources[f"{name} as {kind}"] = name
-        elif table is empty or evolution is not Evolution.NONE:
-            table.columns[name] = kind
     return table

@@ -20,19 +20,26 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def balanced_join(
-    facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    details: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, in which a key may be very frequent, to the few ``details`` of each key.
 
     Small details are left for Spark to broadcast. Otherwise the most frequent keys are counted,
     their facts are salted over many tasks, and only their details are repeated. All other keys
-    join as usual. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    join as usual. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Facts that
+    are costly to compute can have their keys ``counted_in`` the rows that they come from.
     """
     keys = list(keys)
     if fits_broadcast(details):
         return facts.join(details, keys, how)
     hot = F.broadcast(
-        facts.groupBy(F.xxhash64(*keys).alias("_hot_key"))
+        (facts if counted_in is None else counted_in)
+        .groupBy(F.xxhash64(*keys).alias("_hot_key"))
         .count()
         .where(f"count > {ROWS_PER_SALT}")
         .orderBy(F.desc("count"), "_hot_key")

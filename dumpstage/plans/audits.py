@@ -51,7 +51,7 @@ def ingest_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     refusals = _refusals(delivery.catalogue)
     refused_folders = refusals.selectExpr(_FOLDER, "true AS is_refused").distinct()
     archives = (
-        delivery.judge()
+        delivery.validate()
         .groupBy("path")
         .agg(
             *named(
@@ -124,10 +124,10 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str, *, folder: str = MA
     )
 
 
-def reconcile(judged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Compare judged units with the rows in a warehouse's files. Fails if the counts disagree."""
+def reconcile(validated: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Compare validated units with the rows in a warehouse's files. Fails if they disagree."""
     in_dumps = (
-        judged.where(IS_UNIT)
+        validated.where(IS_UNIT)
         .groupBy("table_name", "version_table")
         .agg(
             *named(
@@ -162,7 +162,7 @@ def load_reconciliation(
     """Load a delivery, then count dumps and tables afresh to prove that no good row is missing."""
     with delivery_of(spark, data_dir, folder) as delivery:
         warehouse = loaded_warehouse(spark, data_dir, folder, target, delivery.rules)
-        return reconcile(delivery.judge(), warehouse)
+        return reconcile(delivery.validate(), warehouse)
 
 
 def dump_freshness(

@@ -11,7 +11,6 @@ from dumpstage.frames import all_present, metadata_rows, named
 from dumpstage.functions.reporting import hours_between, month_of
 from dumpstage.functions.sql import literal
 from dumpstage.operators.feeds import ASSIGNMENT, COURSE, USER
-from dumpstage.operators.skew import balanced_join
 from dumpstage.plans.dashboards import CATEGORY
 from dumpstage.plans.inputs import (
     MAIN,
@@ -19,6 +18,7 @@ from dumpstage.plans.inputs import (
     current_courses,
     delivery_of,
     target_folder,
+    with_details,
     with_region,
 )
 from dumpstage.sources.tables import read_table
@@ -31,8 +31,8 @@ _USER_SKETCH = "hll_sketch_agg(xxhash64(instancecode, user_id), 14)"
 # A quantile's place among the sorted values is off by at most one in this many.
 _QUANTILE_ACCURACY = 2_000
 
-# Sketches of frequent items are merged in this many groups before the groups are merged.
-_MERGE_GROUPS = 256
+# The tasks' sketches of frequent items are merged into this many, so no task has to merge all.
+_N_SKETCHES = 256
 
 
 def approx_active_learners(
@@ -73,7 +73,7 @@ def approx_completion_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     courses = current_courses(spark, data_dir).select(*COURSE, "course_category")
     quantiles = f"percentile_approx(hours, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
     return (
-        with_region(balanced_join(completed, courses, COURSE), data_dir)
+        with_region(with_details(completed, data_dir, courses, COURSE), data_dir)
         .groupBy("region", F.expr(CATEGORY))
         .agg(*named(n_completed="count(1)", hours=quantiles))
         .selectExpr(
@@ -88,32 +88,30 @@ def approx_completion_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_heavy_courses(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.001
 ) -> DataFrame:
-    """The courses behind at least ``min_share`` of all assignment changes, in one pass.
+    """The courses behind at least ``min_share`` of all assignment changes.
 
-    The sketch is off by less than a quarter of that share, so asking it for three quarters finds
-    every such course and none that has below half.
+    Each sketch is off by less than a quarter of that share of its own rows. Asking their sums
+    for three quarters therefore finds every such course, and none that has below half.
     """
-    counters, listed = math.ceil(12 / min_share), math.ceil(2 / min_share)
-    courses = (
-        read_table(spark, data_dir, "source_assignments")
-        .where(all_present(COURSE))
-        .selectExpr(
-            "concat(length(instancecode), ':', instancecode, course_id) AS course",
-            f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group",
-        )
+    counters = math.ceil(24 / min_share)
+    changes = read_table(spark, data_dir, "source_assignments").where(all_present(COURSE))
+    courses = changes.selectExpr(
+        "concat(length(instancecode), ':', instancecode, course_id) AS course",
+        f"spark_partition_id() % {_N_SKETCHES} AS sketch_no",
     )
     frequent = (
-        courses.groupBy("merge_group")
-        .agg(*named(sketch=f"approx_top_k_accumulate(course, {counters})", n_rows="count(1)"))
-        .agg(*named(sketch=f"approx_top_k_combine(sketch, {counters})", n_rows="sum(n_rows)"))
-        .selectExpr("n_rows", f"inline(approx_top_k_estimate(sketch, {listed}))")
-        .where(F.col("count") >= F.col("n_rows") * (0.75 * min_share))
+        courses.groupBy("sketch_no")
+        .agg(*named(frequent=f"approx_top_k(course, {counters}, {counters})"))
+        .selectExpr("inline(frequent)")
+        .groupBy("item")
+        .agg(F.sum("count").alias("approx_rows"))
+        .where(F.col("approx_rows") >= changes.selectExpr("count(1)").scalar() * (0.75 * min_share))
     )
     ids, code_length = "substr(item, instr(item, ':') + 1)", "int(split_part(item, ':', 1))"
     return frequent.selectExpr(
         f"left({ids}, {code_length}) AS instancecode",
         f"substr({ids}, {code_length} + 1) AS course_id",
-        "count AS approx_rows",
+        "approx_rows",
     )
 
 

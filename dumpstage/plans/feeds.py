@@ -10,12 +10,12 @@ from dumpstage.functions.reporting import month_of, quarter_of, tidy_label
 from dumpstage.functions.sql import is_one_of
 from dumpstage.operators import feeds
 from dumpstage.operators.feeds import ASSIGNMENT, COURSE, USER
-from dumpstage.operators.skew import balanced_join
 from dumpstage.plans.inputs import (
     current_assignments,
     current_courses,
     current_users,
     target_folder,
+    with_details,
     with_region,
 )
 from dumpstage.sources.tables import read_table
@@ -58,7 +58,7 @@ def orphan_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     courses = current_courses(spark, data_dir).selectExpr(*COURSE, "true AS has_course")
     assignments = current_assignments(spark, data_dir).select(*ASSIGNMENT, "app_version")
     return (
-        balanced_join(balanced_join(assignments, users, USER), courses, COURSE)
+        with_details(with_details(assignments, data_dir, users, USER), data_dir, courses, COURSE)
         .selectExpr(
             *assignments.columns,
             "has_user IS NULL AS missing_user",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dumpstage.frames import spread
@@ -91,6 +93,14 @@ def current_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(read_table(spark, data_dir, "source_assignments"), ASSIGNMENT)
 
 
+def with_details(
+    assignments: DataFrame, data_dir: str, details: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """Add the columns of each assignment's user or course, however many assignments one has."""
+    feed = read_table(assignments.sparkSession, data_dir, "source_assignments")
+    return balanced_join(assignments, details, key, counted_in=feed)
+
+
 def with_region(rows: DataFrame, data_dir: str) -> DataFrame:
     """Add the ``region`` of each row's instance: ``unknown`` if it has none or is not listed."""
     instances = read_table(rows.sparkSession, data_dir, "instances")

@@ -13,7 +13,13 @@ from dumpstage.operators.baskets import frequent_pairs
 from dumpstage.operators.feeds import ASSIGNMENT, COURSE, USER
 from dumpstage.operators.ordered import totals_by_state
 from dumpstage.operators.skew import balanced_join
-from dumpstage.plans.inputs import current_assignments, current_courses, current_users, with_region
+from dumpstage.plans.inputs import (
+    current_assignments,
+    current_courses,
+    current_users,
+    with_details,
+    with_region,
+)
 from dumpstage.sources.tables import read_table
 from dumpstage.storage.folders import Scratch
 
@@ -25,7 +31,7 @@ def learner_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = ["n_assignments", "n_completed", "total_minutes"]
     totals = named(**{name: f"sum({name})" for name in counted}, latest="max(latest)")
     months = (
-        balanced_join(assignments, courses, COURSE)
+        with_details(assignments, data_dir, courses, COURSE)
         .groupBy(*USER, *named(month=month_number("completed_date")))
         .agg(
             *named(

@@ -176,7 +176,7 @@ def infer_missing_manifests(
         .selectExpr("*", f"{value_of('cells[slot]', fmt)} AS value")
     )
     first_fit = " ".join(
-        f"WHEN bool_and(value IS NULL OR {fits_type('value', kind)}) THEN '{kind}'"
+        f"WHEN every(value IS NULL OR {fits_type('value', kind, fmt.time_patterns)}) THEN '{kind}'"
         for kind in INFERRED_TYPES
     )
     return (

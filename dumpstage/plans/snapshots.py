@@ -69,8 +69,9 @@ def dump_change_capture(
     table, key = "user_assigned_courses", ("user_id", "course_id", "assigned_date")
     delivery = delivery_of(spark, data_dir, *folders, table=table)
     role = "named_struct('is_new', s.is_new, 'path', s.new.path, 'manifest', s.new.manifest)"
-    units = _comparisons(delivery.sound()).selectExpr("*", f"transform(sides, s -> {role}) AS roles")
-    rows = delivery.rows(units.where("size(roles) > 0"), delivery.rules.parents[table], ["roles"])
+    units = _comparisons(delivery.sound()).where("size(sides) > 0")
+    units = units.selectExpr("*", f"transform(sides, s -> {role}) AS roles")
+    rows = delivery.rows(units, delivery.rules.parents[table], ["roles"])
     last_record = "max_by(completed_date, if({}, record_no, NULL))"
     compared = (
         rows.where(all_present(key))

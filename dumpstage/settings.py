@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import codecs
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 # Column name -> warehouse type, in column order.
 Columns = Mapping[str, str]
 
 # Source type -> warehouse type, for names that mean the same in SQL Server and MySQL.
+# "(*)" stands for any arguments, which the warehouse type takes over.
 _COMMON_TYPES = {
     "char": "text",
     "varchar": "text",
@@ -28,6 +29,7 @@ _COMMON_TYPES = {
     "float": "double precision",
     "decimal": "decimal(38,18)",
     "numeric": "decimal(38,18)",
+    "numeric(*)": "decimal(*)",
     "datetime": "timestamp",
     "binary": "binary",
     "varbinary": "binary",
@@ -76,6 +78,9 @@ class DumpFormat:
 
     ``dialect`` picks the type map for every archive; if it is None, each archive's name decides.
     The first group of ``version_pattern`` finds the version in an archive's name.
+    ``time_patterns`` are Spark datetime patterns, such as ``MMM d yyyy``, that dates and timestamps
+    may follow besides the ISO notation.
+
     Data files are read ``block_chars`` at a time. A record longer than ``max_record_bytes``
     counts as malformed, which keeps a quote that never closes from filling the memory.
     """
@@ -90,6 +95,7 @@ class DumpFormat:
     encoding: str = "latin-1"
     dialect: str | None = None
     version_pattern: str = r"^[^._]*_([^._]*)"
+    time_patterns: Sequence[str] = ()
     block_chars: int = 1 << 20
     max_record_bytes: int = 1 << 28
 

@@ -18,20 +18,21 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dumpstage.frames import spread
+from dumpstage.frames import metadata_rows, named, spread
 from dumpstage.functions.fields import cell_for
 from dumpstage.functions.names import version_token
 from dumpstage.functions.sql import identifier, literal
-from dumpstage.functions.types import warehouse_type
+from dumpstage.functions.types import warehouse_type, written
 from dumpstage.settings import Columns, DumpFormat
 from dumpstage.sources.files import make_folder
 from dumpstage.sources.parts import PART_ENTRY, PART_LIST_NAME
-from dumpstage.storage.paths import locate, names_in, qualified
+from dumpstage.storage.paths import Location, locate, names_in, qualified
 
 PART_BYTES = 1 << 21
 
-_PART = "name string, packed binary, size_bytes bigint, crc bigint, n_records bigint"
+_PART = "archive_no bigint, packed binary, size_bytes bigint, crc bigint, n_records bigint"
 
 # From the ZIP and deflate formats: the flag and layout of sizes that follow their data, an empty
 # last block, and the CRC-32 polynomial with its lowest power in the highest bit.
@@ -43,7 +44,7 @@ _CRC_POLYNOMIAL = 0xEDB88320
 
 def export_dumps(
     rows: DataFrame,
-    folder: object,
+    folder: Location,
     table: str,
     version_column: str,
     *,
@@ -62,28 +63,40 @@ def export_dumps(
     if not app or set(app) & set("._/") or "".encode(fmt.encoding):
         raise ValueError("the app needs a name without . _ / and the encoding no byte order mark")
     columns = {f.name: warehouse_type(f.dataType) for f in rows.schema if f.name != version_column}
-    values = [f"value_{number}" for number in range(len(columns))]
-    cells = ", ".join(cell_for(value, kind, fmt) for value, kind in zip(values, columns.values()))
-    name = f"{literal(app + '_')} || {version_token('version')}"
-    if archives_per_version > 1:
-        name += f" || '_' || pmod(xxhash64({', '.join(values)}), {archives_per_version})"
-    rows = rows.select(*map(identifier, [version_column, *columns])).toDF("version", *values)
-    lines = spread(rows).selectExpr(
-        f"{name} || '.zip' AS name", f"concat_ws({literal(fmt.delimiter)}, {cells}) AS line"
-    )
+    rows = rows.select(*map(identifier, [version_column, *columns]))
+    labels = rows.select(identifier(version_column)).toDF("label").distinct()
+    tokens = metadata_rows(labels.selectExpr(version_token("label")), "versions")
+    versions = sorted({version for (version,) in tokens})
+    endings = [""] if archives_per_version == 1 else [f"_{n}" for n in range(archives_per_version)]
+    names = [f"{app}_{version}{ending}.zip" for version in versions for ending in endings]
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (b.slice(n, 1).to_pylist()[0] for b in batches for n in range(b.num_rows))
-        for file_name, own_parts in itertools.groupby(parts, lambda part: part["name"]):
-            _write_archive(f"{folder}/{file_name}", table, columns, own_parts, fmt)
-            yield pa.RecordBatch.from_pydict({"name": [file_name]})
+        for archive_no, own_parts in itertools.groupby(parts, lambda part: part["archive_no"]):
+            _write_archive(f"{folder}/{names[archive_no]}", table, columns, own_parts, fmt)
+            yield pa.RecordBatch.from_pydict({"name": [names[archive_no]]})
 
     make_folder(folder)
-    parts = lines.mapInArrow(lambda batches: _pack_lines(batches, fmt.encoding), _PART)
-    # An explicit count keeps adaptive execution from handing all archives to one task.
-    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 4 * archives_per_version)
-    by_archive = parts.repartition(n_tasks, "name").sortWithinPartitions("name")
-    by_archive.mapInArrow(assemble, "name string").write.format("noop").mode("append").save()
+    if names:
+        lines = _lines(spread(rows), columns, versions, archives_per_version, fmt)
+        parts = lines.mapInArrow(lambda batches: _pack_lines(batches, fmt.encoding), _PART)
+        by_archive = parts.repartitionById(len(names), F.expr("int(archive_no)"))
+        by_archive.mapInArrow(assemble, "name string").write.format("noop").mode("append").save()
+
+
+def _lines(
+    rows: DataFrame, columns: Columns, versions: list[str], n_each: int, fmt: DumpFormat
+) -> DataFrame:
+    """Rows of a version label and ``columns`` as records, each with its ``archive_no``."""
+    types = {f"value_{number}": kind for number, kind in enumerate(columns.values())}
+    place = f"array_position(array({', '.join(map(literal, versions))}), {version_token('label')})"
+    shard = f"pmod(xxhash64({', '.join(types)}), {n_each})" if n_each > 1 else "0"
+    texts = rows.toDF("label", *types).select(
+        *named(archive_no=f"({place} - 1) * {n_each} + {shard}"),
+        *named(**{value: written(value, kind) for value, kind in types.items()}),
+    )
+    cells = ", ".join(cell_for(value, fmt) for value in types)
+    return texts.selectExpr("archive_no", f"concat_ws({literal(fmt.delimiter)}, {cells}) AS line")
 
 
 def _pack_lines(batches: Iterator[pa.RecordBatch], encoding: str) -> Iterator[pa.RecordBatch]:
@@ -91,11 +104,11 @@ def _pack_lines(batches: Iterator[pa.RecordBatch], encoding: str) -> Iterator[pa
     waiting: list[pa.RecordBatch] = []
     for batch in itertools.chain(batches, [None]):
         if waiting and (batch is None or sum(b.nbytes for b in waiting) >= PART_BYTES):
-            grouped = pa.Table.from_batches(waiting).group_by("name", use_threads=False)
+            grouped = pa.Table.from_batches(waiting).group_by("archive_no", use_threads=False)
             lists = grouped.aggregate([("line", "list")])
-            for name, lines in zip(lists["name"].to_pylist(), lists["line_list"]):
+            for archive_no, lines in zip(lists["archive_no"].to_pylist(), lists["line_list"]):
                 text = pc.binary_join(lines, "\n").as_py() + "\n"
-                part = {"name": name, **_pack(text, encoding), "n_records": len(lines)}
+                part = {"archive_no": archive_no, **_pack(text, encoding), "n_records": len(lines)}
                 yield pa.RecordBatch.from_pylist([part])
             waiting = []
         waiting.append(batch)

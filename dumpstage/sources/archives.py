@@ -26,7 +26,7 @@ from dumpstage.errors import StorageError
 from dumpstage.settings import DumpFormat
 from dumpstage.sources.blocks import Block, cut_into_blocks, lane_of_stream
 from dumpstage.sources.parts import lane_of_parts
-from dumpstage.sources.screening import MIN_SCREENED_BYTES, is_plainly_sound
+from dumpstage.sources.screening import suspects
 from dumpstage.storage.paths import locate
 
 MAX_SCHEMA_CHARS = 1 << 24
@@ -99,10 +99,10 @@ def with_members(archives: DataFrame, fmt: DumpFormat, tables: Collection[str] =
 def with_blocks(files: DataFrame, fmt: DumpFormat) -> DataFrame:
     """Repeat each row for the blocks in one ``lane`` of ``n_lanes`` of its ``data_file``.
 
-    A row's ``wanted`` says which blocks to return: ``all``, ``none``, or the ``suspect`` ones
-    that may hold a record which does not fit its ``field_types``. Each has ``header_line``,
-    ``records_before``, ``text`` and ``piece_no``. A closing row without text follows. It counts
-    the records so far and says whether the file is ``damaged``, which may show only at its end.
+    A row's ``wanted`` says which records to return: ``all``, ``none``, or the ``suspect`` ones
+    that may not fit its ``field_types``. Each block has ``header_line``, ``records_before``,
+    ``text`` and ``piece_no``. A closing row without text follows. It counts the records so far
+    and says whether the file is ``damaged``, which may show only at its end.
     """
 
     def unpack(source: BinaryIO, file: dict) -> Iterator[dict]:
@@ -118,8 +118,8 @@ def with_blocks(files: DataFrame, fmt: DumpFormat) -> DataFrame:
                     blocks = lane_of_stream(cut_into_blocks(stream, fmt), member.file_size, *lane)
                 for block in blocks:
                     n_records = block.records_after
-                    if _is_wanted(block, file, fmt):
-                        yield {"header_line": header_line, **block._asdict()}
+                    for wanted in _wanted_of(block, file, fmt):
+                        yield {"header_line": header_line, **wanted._asdict()}
         except _DAMAGE:
             damaged = True
         yield {"header_line": header_line, "records_before": n_records, "damaged": damaged}
@@ -139,12 +139,10 @@ def with_digest(files: DataFrame) -> DataFrame:
     return _visit(files, ("data_file", "data_crc"), digest, pa.schema({"digest": pa.string()}))
 
 
-def _is_wanted(block: Block, file: dict, fmt: DumpFormat) -> bool:
-    if file["wanted"] != "suspect":
-        return file["wanted"] == "all"
-    if block.piece_no or len(block.text) < MIN_SCREENED_BYTES:
-        return True
-    return not is_plainly_sound(block.text, file["field_types"], fmt)
+def _wanted_of(block: Block, file: dict, fmt: DumpFormat) -> list[Block]:
+    if file["wanted"] == "suspect":
+        return suspects(block, file["field_types"], fmt)
+    return [block] if file["wanted"] == "all" else []
 
 
 def _visit(

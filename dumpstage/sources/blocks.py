@@ -55,7 +55,8 @@ def cut_into_blocks(stream: TextIO, fmt: DumpFormat, n_records: int = 0) -> Iter
 
 def lane_of_stream(blocks: Iterable[Block], size: int, lane: int, n_lanes: int) -> Iterator[Block]:
     """One of ``n_lanes`` consecutive stretches that together hold every block exactly once."""
-    start, stop = (size * (1 - _LANE_RATIO**n) / (1 - _LANE_RATIO**n_lanes) for n in (lane, lane + 1))
+    scale = size / (1 - _LANE_RATIO**n_lanes)
+    start, stop = (scale * (1 - _LANE_RATIO**n) for n in (lane, lane + 1))
     position = 0
     for block in blocks:
         if position >= stop and lane < n_lanes - 1:

@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from dumpstage.sources.files import list_folder
-from dumpstage.storage.paths import locate
+from dumpstage.storage.paths import Location, locate
 
 SUFFIX = ".aes"
 
 
-def list_encrypted(spark: SparkSession, folder: object) -> DataFrame:
+def list_encrypted(spark: SparkSession, folder: Location) -> DataFrame:
     """The listing of a folder's encrypted dumps, each under the ``path`` of its clear archive."""
     return list_folder(spark, folder, f"*.zip{SUFFIX}").selectExpr(
         f"left(path, length(path) - {len(SUFFIX)}) AS path", "* EXCEPT (path)"

@@ -10,19 +10,32 @@ import posixpath
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from dumpstage.functions.names import file_name, folder_name
 from dumpstage.functions.sql import literal
-from dumpstage.storage.paths import locate, qualified, verbatim
+from dumpstage.storage.paths import Location, locate, qualified, verbatim
 
 
-def list_folder(spark: SparkSession, folder: object, pattern: str = "*.zip") -> DataFrame:
+def list_folder(spark: SparkSession, folder: Location, pattern: str = "*.zip") -> DataFrame:
     """The listing of the visible, non-empty files directly in a folder. None is opened."""
-    folder = qualified(spark, folder)
+    listing = _listing(spark.read, qualified(spark, folder), pattern)
+    return listing.coalesce(spark.sparkContext.defaultParallelism)
+
+
+def watch_folder(spark: SparkSession, folder: Location, pattern: str = "*.zip") -> DataFrame:
+    """The listing of a folder as a stream. Files must be complete once they have their name."""
+    # By default a stream would overlook a file that is a week older than the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return _listing(reader, qualified(spark, folder), pattern)
+
+
+def _listing(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
     # Without the recursive lookup, a subfolder called key=value would hide the folder's own files.
     found = (
-        spark.read.format("binaryFile")
+        reader.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(pathGlobFilter=pattern, recursiveFileLookup=True)
         .load(verbatim(folder))
     )

@@ -1,8 +1,8 @@
-"""A quick test that spares most blocks the field-by-field check.
+"""A quick test that spares most records the field-by-field check.
 
-Nearly all exported values are written in the plainest way that their type allows. One pass of a
-finite automaton can prove that of a whole block. The test never rejects anything: a block that
-it cannot vouch for is handed to Spark, whose check alone decides what fits.
+Nearly all exported values are written in the plainest way that their type allows, which one pass
+of a finite automaton can prove. The test never rejects anything: a record that it cannot vouch
+for is handed to Spark, whose check alone decides what fits.
 """
 
 from __future__ import annotations
@@ -14,14 +14,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from dumpstage.settings import DumpFormat
+from dumpstage.sources.blocks import RECORD_END, Block
 
-# Below this size, compiling the pattern costs more than the full check.
-MIN_SCREENED_BYTES = 1 << 16
+# A block goes to Spark whole if it is too small to repay compiling the pattern, or if it has so
+# many suspects that a row for each would cost more.
+MIN_SCREENED_BYTES = 1 << 15
+MAX_SINGLE_SUSPECTS = 200
 
-# Real days of the years 1000 to 9999, with the leap days of 2000 to 2096.
+# The real days of the years 1000 to 9999.
 _DAY = (
     r"(?:[1-9]\d{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)"
-    r"|(?:0[13578]|1[02])-31)|20(?:[02468][048]|[13579][26])-02-29)"
+    r"|(?:0[13578]|1[02])-31)|[1-9]\d(?:0[48]|[2468][048]|[13579][26])-02-29)"
 )
 
 # For each type, a notation in which every value fits.
@@ -36,36 +39,44 @@ _PLAIN = {
 }
 
 
-def is_plainly_sound(text: bytes, field_types: Sequence[str], fmt: DumpFormat) -> bool:
-    """True only if every record of a block is well-formed and every field fits its type."""
-    marks = fmt.delimiter + fmt.quote
-    if re.search(r"[\w .:+-]", marks) or not (marks + fmt.null_token).isascii():
-        return False
-    delimiter, quote, null = (_exactly(mark) for mark in (fmt.delimiter, fmt.quote, fmt.null_token))
-    character = rf"[^{delimiter}{quote}\r]"
-    cells = (
-        f"(?:{character}*|(?:{quote}[^{quote}]*{quote})+)"
-        if kind in ("text", "binary")
-        else f"(?:{null}|{_notation(kind, character)})"
-        for kind in field_types
-    )
-    pattern = rf"\A(?:{delimiter.join(cells)}\r)*\z"
+def suspects(block: Block, field_types: Sequence[str], fmt: DumpFormat) -> list[Block]:
+    """Blocks that hold at least every record of ``block`` that is malformed or has a misfit."""
+    if block.piece_no or len(block.text) < MIN_SCREENED_BYTES or not _can_screen(fmt):
+        return [block]
+    records = pc.split_pattern(pa.scalar(block.text), RECORD_END).values
     try:
-        return pc.match_substring_regex(pa.scalar(text + b"\r"), pattern).as_py()
+        is_plain = pc.match_substring_regex(records, _plain_record(field_types, fmt))
     except pa.ArrowInvalid:
         # The pattern of a very wide table can outgrow the automaton's memory.
-        return False
+        return [block]
+    if is_plain.false_count > MAX_SINGLE_SUSPECTS:
+        return [block]
+    first, places = block.records_before, pc.indices_nonzero(pc.invert(is_plain)).to_pylist()
+    return [Block(records[place].as_py(), first + place, first + place + 1) for place in places]
+
+
+def _can_screen(fmt: DumpFormat) -> bool:
+    """Whether the marks of the format are single bytes that no plain value holds."""
+    marks = fmt.delimiter + fmt.quote
+    return (marks + fmt.null_token).isascii() and not re.search(r"[\w .:+-]", marks)
 
 
-def _exactly(text: str) -> str:
-    return "".join(rf"\x{ord(character):02x}" for character in text)
+def _plain_record(field_types: Sequence[str], fmt: DumpFormat) -> str:
+    delimiter, quote, null_token = (
+        "".join(rf"\x{ord(character):02x}" for character in mark)
+        for mark in (fmt.delimiter, fmt.quote, fmt.null_token)
+    )
+    character = f"[^{delimiter}{quote}]"
 
+    def notation(kind: str) -> str:
+        if kind in ("text", "binary"):
+            return f"{character}*|(?:{quote}[^{quote}]*{quote})+"
+        if kind in _PLAIN:
+            return _PLAIN[kind]
+        size, *scale = (int(number) for number in re.findall(r"\d+", kind))
+        if not scale:
+            return f"{character}{{0,{min(size, 255)}}}"
+        whole = rf"\d{{1,{size - scale[0]}}}" if size > scale[0] else "0"
+        return rf"-?{whole}(?:\.\d{{0,{scale[0]}}})?"
 
-def _notation(kind: str, character: str) -> str:
-    if kind in _PLAIN:
-        return _PLAIN[kind]
-    size, *scale = (int(number) for number in re.findall(r"\d+", kind))
-    if not scale:
-        return f"{character}{{0,{min(size, 255)}}}"
-    whole = rf"\d{{1,{size - scale[0]}}}" if size > scale[0] else "0"
-    return rf"-?{whole}(?:\.\d{{0,{scale[0]}}})?"
+    return r"\A" + delimiter.join(f"(?:{null_token}|{notation(k)})" for k in field_types) + r"\z"

@@ -5,19 +5,20 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dumpstage.storage.paths import locate, qualified, verbatim
+from dumpstage.storage.paths import Location, locate, qualified, verbatim
 
 
 class Folders:
     """Hands out new Parquet folders under ``root`` and remembers that it made them."""
 
-    def __init__(self, spark: SparkSession, root: object):
+    def __init__(self, spark: SparkSession, root: Location):
         self.spark = spark
         self.root = qualified(spark, root)
         self._made: dict[str, str] = {}

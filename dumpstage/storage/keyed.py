@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from dumpstage.frames import named
 from dumpstage.storage.folders import Folders
 from dumpstage.storage.journal import Journal
+from dumpstage.storage.paths import Location
 
 
 class KeyedTable:
@@ -22,7 +23,7 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, root: object, keys: Sequence[str], merges: Mapping[str, str]
+        self, spark: SparkSession, root: Location, keys: Sequence[str], merges: Mapping[str, str]
     ):
         self._folders = Folders(spark, root)
         self._journal = Journal(f"{self._folders.root}/journal")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+# A path or URI, as Spark would take it.
+Location = str | os.PathLike[str]
+
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.S)
 
 # Hadoop's URI schemes that Arrow knows under another name.
@@ -15,7 +19,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _connections: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
 
 
-def qualified(spark: SparkSession, path: object) -> str:
+def qualified(spark: SparkSession, path: Location) -> str:
     """``path`` as an absolute URI. Without a scheme it lies on Spark's default file system."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -9,12 +9,13 @@ from pyspark.sql.types import StructType
 
 from dumpstage.storage.folders import Folders
 from dumpstage.storage.journal import Journal
+from dumpstage.storage.paths import Location
 
 
 class PublishedTable:
     """Readers see the earlier rows until a replacement is complete."""
 
-    def __init__(self, spark: SparkSession, root: object):
+    def __init__(self, spark: SparkSession, root: Location):
         self._folders = Folders(spark, root)
         self._journal = Journal(f"{self._folders.root}/journal")
 

@@ -36,6 +36,11 @@ class VersionTable:
         """The name under which the table is known, such as ``v2_users``."""
         return f"{self.version}_{self.parent}"
 
+    @property
+    def fields(self) -> dict[str, str]:
+        """The header names that have a column here, with their types."""
+        return {self.sources.get(name, name): kind for name, kind in self.columns.items()}
+
 
 @dataclass
 class Registry:

@@ -15,18 +15,18 @@ from dumpstage.functions.types import spark_schema
 from dumpstage.settings import Columns
 from dumpstage.storage.folders import Folders
 from dumpstage.storage.journal import Journal
-from dumpstage.storage.paths import names_in, qualified
+from dumpstage.storage.paths import Location, names_in, qualified
 from dumpstage.storage.registry import Registry, VersionTable
 
 ACTIONS = ("create", "recreate", "purge")
 
-# Every stored row also names the unit that it came from. Tables and parents do not show this.
-LINEAGE = {"_dump_path": "text", "_dump_manifest": "text"}
+# Every stored row also points to its unit's line in the ledger. Tables and parents hide this.
+LINEAGE = {"_load_no": "integer", "_unit_no": "bigint"}
 VERSION = "_version"
 
 REPORT_SCHEMA = """path string, manifest string, modified_at timestamp_ntz, app string,
     version string, table_name string, version_table string, status string, n_records bigint,
-    n_malformed bigint, rows_loaded bigint, load_no int"""
+    n_malformed bigint, rows_loaded bigint, load_no int, unit_no bigint"""
 REJECT_SCHEMA = """path string, manifest string, record_no bigint, piece_no int, record string,
     reason string"""
 
@@ -34,7 +34,7 @@ REJECT_SCHEMA = """path string, manifest string, record_no bigint, piece_no int,
 class Warehouse:
     """A folder of parents and version tables. Any later session can open it by its path."""
 
-    def __init__(self, spark: SparkSession, root: object):
+    def __init__(self, spark: SparkSession, root: Location):
         self.spark = spark
         self.root = qualified(spark, root)
         self.folders = Folders(spark, f"{self.root}/data")
@@ -141,8 +141,10 @@ class Warehouse:
     def unit_counts(self) -> DataFrame:
         """``n_rows`` stored for each unit that has any, counted in the tables' files."""
         segments = [name for table in self.registry().tables.values() for name in table.segments]
-        lineage = self.folders.read(spark_schema(LINEAGE), *segments).toDF("path", "manifest")
-        return lineage.groupBy("path", "manifest").agg(F.count("*").alias("n_rows"))
+        lineage = self.folders.read(spark_schema(LINEAGE), *segments).toDF("load_no", "unit_no")
+        counts = lineage.groupBy(*lineage.columns).agg(F.count("*").alias("n_rows"))
+        named = counts.join(self.ledger(), lineage.columns, "left")
+        return named.select("path", "manifest", "n_rows")
 
     def ledger(self) -> DataFrame:
         """The outcome of every unit offered since its parent was made, and of skipped archives."""

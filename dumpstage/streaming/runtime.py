@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dumpstage.frames import session_defaults
 from dumpstage.sources.tables import read_table
 from dumpstage.storage.keyed import KeyedTable
 from dumpstage.storage.paths import names_in, qualified, verbatim
 
 N_BATCHES = 3
 
+# State without a watermark would outgrow the heap, where Spark keeps it by default.
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB_SETTINGS = {
+_STATE_ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -43,7 +46,8 @@ def start(
 ) -> StreamingQuery:
     """Start a query that looks for input at an interval, or else stops once it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_on_disk(spark):
+    has_own_store = spark.conf.get(_STATE_STORE, None) is not None
+    with session_defaults(spark, {} if has_own_store else _STATE_ON_DISK):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -74,17 +78,3 @@ def merging_into(
 ) -> DataStreamWriter:
     """A writer that merges what ``prepare`` makes of each batch into a table, exactly once."""
     return once_per_batch(stream, table.marks, lambda rows, mark: table.merge(prepare(rows), mark))
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State without a watermark outgrows the heap, so use RocksDB unless the session has chosen."""
-    has_chosen = spark.conf.get(_STATE_STORE, None) is not None
-    unset = [] if has_chosen else [k for k in _ROCKSDB_SETTINGS if spark.conf.get(k, None) is None]
-    for key in unset:
-        spark.conf.set(key, _ROCKSDB_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -5,10 +5,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from dumpstage import Warehouse, list_folder
 from dumpstage.operators import skew
+from dumpstage.session import session_builder
 from tests.brute_force import Dumps
 from tests.odd_tables import write_odd_tables
 from tests.support import write_files
@@ -18,7 +18,8 @@ from tests.support import write_files
 def spark(tmp_path_factory):
     # A zone with clock changes shows up any step that lets the session's zone touch a timestamp.
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")

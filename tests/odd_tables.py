@@ -9,7 +9,7 @@ from tests.support import manifest, write_tables, zipped
 
 PARENTS = {
     "users": {"user_id": "text", "instancecode": "text", "email": "text"},
-    "courses": dict.fromkeys(["course_id", "course_name", "course_category", "instancecode"], "text"),
+    "courses": dict.fromkeys("course_id course_name course_category instancecode".split(), "text"),
     "user_assigned_courses": {
         **dict.fromkeys(["instancecode", "user_id", "course_id"], "text"),
         **dict.fromkeys(["assigned_date", "completed_date"], "timestamp"),
@@ -124,28 +124,37 @@ def _assignments(body, **more):
 
 
 def _dumps():
-    first = _users("\n1|A1|a@x|Sales|2\n1|A1|NULL|Plant|0\n02|B2|``|NULL| -1 \n3|NULL|c|`|`|NULL\n",
-                   department="varchar(5)", is_active="tinyint")
-    upgraded = _users("\r\n1|A1|`NULL`|Plant|oN|ff\r2|B2|`x\r\ny`|Sales|F|00\r\n3|A1|é|`|`|1|",
-                      org_unit="text", is_active="bit", avatar="varbinary(max)")
+    first = _users(
+        "\n1|A1|a@x|Sales|2\n1|A1|NULL|Plant|0\n02|B2|``|NULL| -1 \n3|NULL|c|`|`|NULL\n",
+        department="varchar(5)",
+        is_active="tinyint",
+    )
+    upgraded = _users(
+        "\r\n1|A1|`NULL`|Plant|oN|ff\r2|B2|`x\r\ny`|Sales|F|00\r\n3|A1|é|`|`|1|",
+        org_unit="text",
+        is_active="bit",
+        avatar="varbinary(max)",
+    )
     courses = manifest(duration_min="float", price="decimal(19,4)", description="longtext")
     stored = zipped(_users("\n9|A1|intact\n"), zipfile.ZIP_STORED)
+    ragged = _users("\n1|A1\n2|A1|b|x\n3|A1|c|7\n4|A1|d|1|9\n5|`open\n6|A1|e|1\n", n="int")
+    opened = "A1|1|A|2023-03-12 02:30:00"
     return {
         "drop/shop_v1.zip": first
-        | _assignments("\nA1|1|A|2023-03-12 02:30:00|NULL\nA1|1|B|2024-02-29|2024-03-01T00:00:00.5"),
+        | _assignments(f"\n{opened}|NULL\nA1|1|B|2024-02-29|2024-03-01T00:00:00.5"),
         "drop/shop_v1_again.zip": first,
         "drop/shop_V3.1.zip": upgraded
-        | _assignments("\nA1|1|A|2023-03-12 02:30:00|NULL\nA1|1|A|2023-03-12 02:30:00|0001-01-01")
+        | _assignments(f"\n{opened}|NULL\n{opened}|0001-01-01")
         | {"d/": "", "d/Courses.json": courses, "NOTES": "x", "dbo.users.json": "[]"}
         | {"d/Courses.dat": " PRICE\t|`course_id`|duration_min\n-1.00005|A|1e2\n.5| b\\ |3.\n"},
         "drop/films_v3.zip": _assignments("\nB2|2|A|2024-01-01|NULL|0x1\n", stamp="timestamp")
         | {"users.json": "[]", "users.dat": "email\n\nNULL\n", "users.json.bak": "?"}
         | {"certificates.json": manifest(certificate_no="bigint", user_id="varchar")}
         | {"certificates.dat": "dummy|user_id|certificate_no\nx|007|+12\n"},
-        "drop/other_v3.zip": _assignments("\nB2|2|A|2024-01-01|NULL|2024-01-02\n", stamp="timestamp"),
+        "drop/other_v3.zip": _assignments("\nB2|2|A|2024-01-01|NULL|2024-01-02", stamp="timestamp"),
         "drop/idle_v10.zip": _users("") | {"a/users.json": "[]", "a/users.dat": "email\n"},
         "drop/idle_v010.zip": _users("", gone="int"),
-        "drop/bad_v1.zip": _users("\n1|A1\n2|A1|b|x\n3|A1|c|7\n4|A1|d|1|9\n5|`open\n6|A1|e|1\n", n="int")
+        "drop/bad_v1.zip": ragged
         | {"courses.json": '{"column_name": "a", "column_type": "int"}', "courses.dat": "a\n"}
         | _assignments("\nA1|1|A|2023-02-29|`NULL`\nA1|1|A|2023-02-28|\nA1|1|A|NULL|NULL\n"),
         "drop/bad_v2.zip": _users("\n", a="point", b="point", c="line(2)")
@@ -175,7 +184,7 @@ def write_odd_tables(folder):
     files = [
         {
             "path": path,
-            "modified_at": datetime(2024, 1, 1) + timedelta(0 if "v4" in path else number // 2 * 30),
+            "modified_at": datetime(2024, 1, 1) + timedelta(number // 2 * 30) * ("v4" not in path),
             "content": zipped(content) if isinstance(content, dict) else content,
         }
         for number, (path, content) in enumerate(_dumps().items())

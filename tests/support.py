@@ -48,7 +48,8 @@ def duck(data_dir):
     """A DuckDB connection with a view for every table in a folder."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(path.stem)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).to_view(path.stem)
     return connection
 
 
@@ -66,8 +67,8 @@ def assert_matches_sql(frame, sql, data_dir):
 def write_tables(folder, **tables):
     """Write input tables from lists of dicts, and all others empty. Needs a running session."""
     for name, ddl in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(ddl)))
+        pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -79,8 +80,8 @@ def zipped(members, compression=zipfile.ZIP_DEFLATED):
     """An archive of members given by name. Text is written as Latin-1."""
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", compression) as archive:
-        for name, content in members.items():
-            archive.writestr(name, content.encode("latin-1") if isinstance(content, str) else content)
+        for name, data in members.items():
+            archive.writestr(name, data.encode("latin-1") if isinstance(data, str) else data)
     return buffer.getvalue()
 
 

@@ -20,7 +20,7 @@ def test_ingest_preflight(spark, dumps):
         declared = dumps.declared(folder)
         types = {(u.version_table, *column) for u in declared for column in u.version_only.items()}
         n_types = Counter(column[:2] for column in types)
-        clashing = [u for u in declared if any(n_types[u.version_table, n] > 1 for n in u.version_only)]
+        clashing = [u for u in declared for n in u.version_only if n_types[u.version_table, n] > 1]
         rows = []
         for archive in archives:
             n_sound = sum(not unit.defect for unit in archive.units)
@@ -67,8 +67,8 @@ def test_load_reconciliation(spark, dumps):
     for name, units in grouped(dumps.units(), lambda unit: unit.version_table).items():
         in_files = sum(len(unit.records) for unit in units if unit.is_scannable)
         stored, n_failed = sum(len(u.rows) for u in units), sum(bool(u.defect) for u in units)
-        in_parent = len(dumps.rows(table=units[0].table))
-        expected.append((name, len(units), n_failed, in_files, in_files - stored, stored, in_parent))
+        lost, in_parent = in_files - stored, len(dumps.rows(table=units[0].table))
+        expected.append((name, len(units), n_failed, in_files, lost, stored, in_parent))
     assert_rows(audits.load_reconciliation(spark, dumps.data_dir), expected)
 
 
@@ -77,7 +77,7 @@ def test_reconciliation_fails_when_stored_rows_are_missing(spark, odd_dir):
     warehouse = loaded_warehouse(spark, odd_dir, "drop", None, delivery.rules)
     delete_from_parent(warehouse, "users", spark.sql("SELECT '02' AS user_id"))
     with pytest.raises(StorageError, match="v1_users"):
-        audits.reconcile(delivery.judge(), warehouse)
+        audits.reconcile(delivery.validate(), warehouse)
 
 
 def test_dump_freshness(spark, dumps):
@@ -104,7 +104,8 @@ def test_upsert_users_from_dumps(spark, dumps):
             if None not in key:
                 first_seen = users[*key][2] if tuple(key) in users else seen
                 users[*key] = (email, version, first_seen, seen)
-    result = snapshots.upsert_users_from_dumps(spark, dumps.data_dir, folders=("drop", "late", "drop"))
+    one_twice = ("drop", "late", "drop")
+    result = snapshots.upsert_users_from_dumps(spark, dumps.data_dir, folders=one_twice)
     assert_rows(result, [(*key, *user) for key, user in users.items()])
 
 
@@ -138,5 +139,7 @@ def test_suggest_column_renames(spark, dumps):
             texts = old[user][before], new[user][after]
             if versions[0] != versions[1] and None not in texts:
                 compared.setdefault((*versions, before, after), []).append(texts[0] == texts[1])
-    expected = [(*k, len(same), sum(same), sum(same) > len(same) / 2) for k, same in compared.items()]
+    expected = [
+        (*key, len(same), sum(same), sum(same) > len(same) / 2) for key, same in compared.items()
+    ]
     assert_rows(snapshots.suggest_column_renames(spark, dumps.data_dir), expected)

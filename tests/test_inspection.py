@@ -124,9 +124,10 @@ def test_strict_cast_errors(spark, dumps):
 
 
 def test_version_only_columns(spark, dumps):
+    tables = grouped(dumps.declared(), lambda unit: (unit.archive.version, unit.table))
     expected = [
         (*table, *column, count, len(units), count == len(units))
-        for table, units in grouped(dumps.declared(), lambda u: (u.archive.version, u.table)).items()
+        for table, units in tables.items()
         for column, count in Counter(c for u in units for c in u.version_only.items()).items()
     ]
     assert_rows(schema_reports.version_only_columns(spark, dumps.data_dir), expected)

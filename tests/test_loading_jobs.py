@@ -38,7 +38,8 @@ def test_version_tables_are_created_once(spark, dumps, tmp_path):
         for table, columns in dumps.schemas().items()
         for number, (name, kind) in enumerate(columns.items(), 1)
     ]
-    assert_rows(loading.version_table_schemas(spark, dumps.data_dir, target=str(tmp_path)), expected)
+    first = loading.version_table_schemas(spark, dumps.data_dir, target=str(tmp_path))
+    assert_rows(first, expected)
     again = loading.version_table(spark, dumps.data_dir, target=str(tmp_path))
     assert_rows(
         again.select("version_table", "definition"),
@@ -123,7 +124,7 @@ def test_full_refresh_rerun(spark, dumps):
 
 
 def test_ingest_restart(spark, dumps):
-    counts = Counter((u.version_table, row["instancecode"]) for u in dumps.units() for row in u.rows)
+    counts = Counter((u.version_table, r["instancecode"]) for u in dumps.units() for r in u.rows)
     expected = [(*key, count) for key, count in counts.items()]
     assert_rows(lifecycle.ingest_restart(spark, dumps.data_dir), expected)
 
@@ -171,7 +172,8 @@ def newest_units(dumps):
 
 def test_latest_dump_refresh_holds_no_other_rows(spark, dumps, tmp_path):
     expected = newest_units(dumps)
-    assert_rows(lifecycle.latest_dump_refresh(spark, dumps.data_dir, target=str(tmp_path)), expected)
+    result = lifecycle.latest_dump_refresh(spark, dumps.data_dir, target=str(tmp_path))
+    assert_rows(result, expected)
     held = [(path, name, n_rows) for _, _, path, name, _, n_rows in expected if n_rows]
     assert_rows(Warehouse(spark, tmp_path).unit_counts(), held)
 

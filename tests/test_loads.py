@@ -1,7 +1,7 @@
 """What a load does with unusual dumps. All dumps here, damaged ones too, are made up."""
 
 import zipfile
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -96,6 +96,28 @@ def test_columns_bind_by_name_and_the_parents_type_wins(warehouse, deliver):
     assert_rows(warehouse.parent("t"), [(None, "007", "v1"), (5, None, "v1"), (None, None, "v2")])
 
 
+def test_arguments_of_types_and_further_time_patterns(warehouse, deliver):
+    fmt = DumpFormat(time_patterns=["MMM d yyyy[ HH:mm]", "yyyy-MM-dd HH:mm:ss.SSSSSSS"])
+    columns = {"n": "numeric(3,1)", "day": "date", "at": "datetime"}
+    good = "n|day|at\n1.25|Jan 2 2020|Mar 12 2023 02:30\n0|2020-01-03|2020-01-03 04:05:06.1234560"
+    files = {"a_v1.zip": dump(good, **columns), "b_v1.zip": dump("day\nFeb 30 2020", **columns)}
+    files["c_v1.zip"] = dump("at\nJan 2 2020 or so", **columns)
+    assert refresh(deliver(files), warehouse, LoadRules(RULES.parents, format=fmt)).n_failed == 2
+    assert_rows(
+        warehouse.table("v1_t").select(*columns),
+        [
+            (Decimal("1.3"), date(2020, 1, 2), datetime(2023, 3, 12, 2, 30)),
+            (Decimal("0.0"), date(2020, 1, 3), datetime(2020, 1, 3, 4, 5, 6, 123456)),
+        ],
+    )
+
+
+def test_a_column_may_have_one_of_the_warehouses_own_names(warehouse, deliver):
+    listing = deliver({"a_v1.zip": dump("_version\n7", _version="int")})
+    assert append(listing, warehouse, RULES).n_rows == 1
+    assert_rows(warehouse.table("v1_t").select("_version as integer"), [(7,)])
+
+
 def test_the_last_of_equally_named_members_counts(spark, warehouse, tmp_path):
     folder = write_files(tmp_path / "in", {"a_v1.zip": dump("id\n1")})
     with zipfile.ZipFile(folder / "a_v1.zip", "a") as archive, pytest.warns(UserWarning):
@@ -160,7 +182,7 @@ def test_an_archive_that_is_replaced_during_a_run_fails_it(spark, tmp_path):
     delivery = open_delivery(list_folder(spark, folder), RULES)
     write_files(folder, {"a_v1.zip": dump("id\n2")})
     with pytest.raises(Exception, match="was replaced"):
-        delivery.judge().collect()
+        delivery.validate().collect()
 
 
 def test_a_clashing_type_is_refused_or_stored_side_by_side(warehouse, deliver):
@@ -202,8 +224,8 @@ def test_a_restart_loads_only_what_is_missing_or_repaired(spark, tmp_path):
     folder = write_files(tmp_path / "in", files | {"b_v2.zip": dump("id\nwrong")})
 
     def start(run_id, **limits):
-        warehouse = Warehouse(spark, tmp_path / "out")
-        done = loads.refresh_in_waves(list_folder(spark, folder), warehouse, RULES, run_id, **limits)
+        listing, warehouse = list_folder(spark, folder), Warehouse(spark, tmp_path / "out")
+        done = loads.refresh_in_waves(listing, warehouse, RULES, run_id, **limits)
         return done, sorted(row.id for row in warehouse.table("t").collect()), warehouse.registry()
 
     done, ids, stopped = start("monday", min_waves=3, stop_after=1)
@@ -222,9 +244,9 @@ def test_an_empty_delivery_leaves_empty_parents(warehouse, deliver):
 
 
 @pytest.mark.parametrize(
-    "settings",
-    [{"delimiter": "||"}, {"quote": "|"}, {"quote": "»"}, {"null_token": "a|b"}, {"delimiter": "\n"}],
+    "setting, value",
+    [("delimiter", "||"), ("delimiter", "\n"), ("quote", "|"), ("quote", "»"), ("null_token", "|")],
 )
-def test_impossible_formats_are_rejected(settings):
+def test_impossible_formats_are_rejected(setting, value):
     with pytest.raises(ValueError):
-        DumpFormat(**settings)
+        DumpFormat(**{setting: value})

@@ -27,15 +27,16 @@ def area_under_roc(truth, score):
     return (score.rank()[truth].sum() - n_true * (n_true + 1) / 2) / (n_true * n_false)
 
 
-def test_timeliness_is_predicted_at_least_as_well_as_by_past_shares(spark, large_data_dir, tmp_path):
+def test_timeliness_is_predicted_no_worse_than_by_past_shares(spark, large_data_dir, tmp_path):
     result = predictions.predict_timely_completion(spark, large_data_dir, target=str(tmp_path))
     baseline = duck(large_data_dir).sql(f"""
         WITH labelled AS (
-            SELECT *, coalesce(epoch(completed_date - assigned_date) BETWEEN 0 AND 30 * 86400, false)
+            SELECT *, (epoch(completed_date - assigned_date) BETWEEN 0 AND 30 * 86400) IS TRUE
                 AS truth FROM {CURRENT}),
         past AS (SELECT *, truth::INT AS y FROM labelled WHERE assigned_date < '2024-06-01')
         SELECT instancecode, user_id, course_id, assigned_date, truth,
-            coalesce(u, (SELECT avg(y) FROM past)) + coalesce(c, (SELECT avg(y) FROM past)) AS shares
+            coalesce(u, (SELECT avg(y) FROM past)) + coalesce(c, (SELECT avg(y) FROM past))
+                AS shares
         FROM labelled
         NATURAL LEFT JOIN (SELECT instancecode, user_id, avg(y) AS u FROM past GROUP BY ALL)
         NATURAL LEFT JOIN (SELECT instancecode, course_id, avg(y) AS c FROM past GROUP BY ALL)

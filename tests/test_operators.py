@@ -34,7 +34,8 @@ def test_a_balanced_join_equals_a_plain_one(spark, rng, without_broadcasts, how)
     keys = [1] * 8 + [2, 3, 4, None]
     facts = metadata_frame(spark, [(rng.choice(keys), n % 90) for n in range(99)], "k int, n int")
     details = metadata_frame(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, d string")
-    assert_rows(skew.balanced_join(facts, details, ["k"], how), rows_of(facts.join(details, "k", how)))
+    expected = rows_of(facts.join(details, "k", how))
+    assert_rows(skew.balanced_join(facts, details, ["k"], how), expected)
 
 
 def test_a_balanced_join_spreads_a_hot_key(spark, without_broadcasts, uncoalesced):
@@ -46,7 +47,8 @@ def test_a_balanced_join_spreads_a_hot_key(spark, without_broadcasts, uncoalesce
 
 def test_periods_link_up_across_stretches(spark, rng, monkeypatch):
     monkeypatch.setattr(feeds, "CHANGES_PER_STRETCH", 7)
-    rows = [(rng.choice("aaab"), n, 1_000 - n, rng.choice([1, 1, 1, 1, None])) for n in range(-40, 200)]
+    values = [1, 1, 1, 1, None]
+    rows = [(rng.choice("aaab"), n, 1_000 - n, rng.choice(values)) for n in range(-40, 200)]
     feed = metadata_frame(spark, rows * 2, "k string, change_id long, changed_at int, v int")
     expected = []
     for key, own in grouped(rows, lambda row: row[0]).items():
@@ -61,7 +63,8 @@ def test_medians_are_exact(spark, rng):
     rows = [(key, rng.choice(values)) for key in range(60) for _ in range(key // 4 + 1)]
     groups = grouped(rows, lambda row: row[0])
     expected = [(key, statistics.median(v for _, v in own)) for key, own in groups.items()]
-    assert_rows(ordered.medians(metadata_frame(spark, rows, "k int, v double"), ["k"], "v"), expected)
+    frame = metadata_frame(spark, rows, "k int, v double")
+    assert_rows(ordered.medians(frame, ["k"], "v"), expected)
 
 
 def test_places_run_on_across_tasks(spark, rng, uncoalesced):
@@ -91,7 +94,7 @@ def test_frequent_pairs_count_large_baskets_exactly(spark, rng, min_baskets):
 
 def tangled_parents(rng):
     """A chain of 70, cycles of 2 and 19, and trees that hang anywhere, under shuffled names."""
-    parents = {0: None, 70: 71, 71: 70, 72: 90} | {n: n - 1 for n in [*range(1, 70), *range(73, 91)]}
+    parents = {n: n - 1 for n in range(91)} | {0: None, 70: 71, 72: 90}
     parents |= {n: rng.randrange(60, n) for n in range(91, 170)}
     names = dict(enumerate(rng.sample(range(170), 170)))
     return {names[node]: names.get(parent) for node, parent in parents.items()}

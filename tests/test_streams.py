@@ -1,12 +1,16 @@
 """Streams that are stopped at the worst moment lose and double nothing."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dumpstage import LoadRules
+from dumpstage.sources.files import watch_folder
 from dumpstage.storage.journal import Journal
 from dumpstage.streaming import dumps, feeds
 from tests.brute_force import Dumps
-from tests.support import assert_matches_sql, assert_rows, sql_of
+from tests.support import assert_matches_sql, assert_rows, sql_of, write_files
 
 
 @pytest.fixture
@@ -40,3 +44,13 @@ def test_loading_resumes_and_no_dump_stops_it(spark, odd_dir, warehouse, stop_af
         warehouse.ledger().where("NOT startswith(path, 'drop')").select("app", "status"),
         [("shop", "no_version"), ("a", "loaded"), ("b", "loaded"), ("c", "loaded")],
     )
+
+
+def test_a_watched_folder_is_loaded_once_whatever_the_age_of_its_files(spark, warehouse, tmp_path):
+    rules = LoadRules({"t": {"code": "text"}})
+    for code, modified_at in (("new", 1_700_000_000), ("old", 1_000_000_000)):
+        files = {f"{code}_v1.zip": {"t.json": "[]", "t.dat": f"code\n{code}"}}
+        folder = write_files(tmp_path / "in", files)
+        os.utime(folder / f"{code}_v1.zip", (modified_at, modified_at))
+        dumps.start_ingest(watch_folder(spark, folder), warehouse, rules).awaitTermination()
+    assert_rows(warehouse.table("t"), [("new",), ("old",)])

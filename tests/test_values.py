@@ -12,7 +12,8 @@ from dumpstage.functions import types
 from dumpstage.functions.manifests import entries_of, manifest_document
 from dumpstage.functions.names import app_of, dialect_of, version_of
 from dumpstage.functions.sql import literal
-from dumpstage.sources.screening import is_plainly_sound
+from dumpstage.sources.blocks import Block
+from dumpstage.sources.screening import MIN_SCREENED_BYTES, suspects
 from tests import brute_force
 from tests.support import assert_rows
 
@@ -22,8 +23,8 @@ TEXTS = [
     *["32767", "32768", "-32768", "-32769", "2147483647", "2147483648", "-2147483648"],
     *["9223372036854775807", "9223372036854775808", "-9223372036854775808", "0" * 50 + "1"],
     *["999.99", "999.994999999999999999", "999.995", "-999.995", "1000", "9.9999e2", "0.99999e3"],
-    *["950", "0.94", "0.949", "0.95", "00.05", "0e99", "1e-99", "1e308", "1e309", "NaN", "Infinity"],
-    *["9" * 38, "9" * 38 + ".4", "9" * 38 + ".5", "9" * 39, "0." + "3" * 60],
+    *["950", "0.94", "0.949", "0.95", "00.05", "0e99", "1e-99", "1e308", "1e309"],
+    *["NaN", "Infinity", "9" * 38, "9" * 38 + ".4", "9" * 38 + ".5", "9" * 39, "0." + "3" * 60],
     *["t", "TRUE", " Yes ", "oN", "off", "N", "2", "tru", "maybe"],
     *["2024-02-29", "2023-02-29", "2100-02-29", "2024-04-31", "2024-13-01", "0000-00-00"],
     *["0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31", "2024", "2024-1-2", " 2024-01-02 "],
@@ -55,6 +56,13 @@ def test_known_types_are_those_that_can_be_stored(spark):
             types.spark_type(name)
 
 
+def suspects_among(records, kinds, fmt=DumpFormat()):
+    """The numbers and texts that screening leaves, of a block that one long record has filled."""
+    filler = fmt.delimiter.join(["x" * MIN_SCREENED_BYTES, *["NULL"] * (len(kinds) - 1)])
+    block = Block("\r".join([filler, *records]).encode(), 0, len(records) + 1)
+    return [(found.records_before, found.text.decode()) for found in suspects(block, kinds, fmt)]
+
+
 @settings(max_examples=1500, deadline=None, database=None)
 @given(
     st.sampled_from(TYPES),
@@ -63,16 +71,15 @@ def test_known_types_are_those_that_can_be_stored(spark):
     | st.from_regex(r"[0-2][019][0-9]{2}-[01][0-9]-[0-3][0-9]( 2[34]:59:[56]9)?", fullmatch=True),
 )
 def test_screening_never_vouches_for_a_misfit(kind, text):
-    if is_plainly_sound(f"`a|b`|{text}".encode(), ["text", kind], DumpFormat()):
+    if not suspects_among([f"`a|b`|{text}"], ["text", kind]):
         assert brute_force.fits(None if text == "NULL" else text, kind)
 
 
-def test_screening_vouches_for_plain_records_only():
-    kinds, fmt = ["integer", "text", "date"], DumpFormat()
-    assert is_plainly_sound(b"1|`x\n``y`|2024-02-29\rNULL||NULL", kinds, fmt)
-    assert not is_plainly_sound(b"1|x|2024-01-01\r2|x", kinds, fmt)
-    assert not is_plainly_sound(b"1|x|y|2024-01-01", kinds, fmt)
-    assert not is_plainly_sound(b"1-x-2024-01-01", kinds, DumpFormat(delimiter="-"))
+def test_screening_picks_out_the_records_that_are_not_plain():
+    kinds = ["text", "integer", "date"]
+    records = ["`x\n``y`|1|1996-02-29", "x|2", "|NULL|NULL", "x|y|3|2024-01-01", "x| 4|2024-01-01"]
+    assert suspects_among(records, kinds) == [(n, records[n - 1]) for n in (2, 4, 5)]
+    assert suspects_among(["x-1-2024-01-01"], kinds, DumpFormat(delimiter="-"))
 
 
 def test_manifests_may_be_loose_but_must_be_complete_lists(spark):
