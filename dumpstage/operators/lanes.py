@@ -23,6 +23,7 @@ _FILES_PER_DEALER = 100_000
 VOLUME = {
     "n_files": "count(data_bytes)",
     "n_bytes": "coalesce(sum(data_bytes), 0)",
+    "n_parts": "coalesce(sum(n_parts), 0)",
 }
 
 
@@ -32,6 +33,7 @@ class Volume:
 
     n_files: int
     n_bytes: int
+    n_parts: int
 
     @property
     def work(self) -> int:
@@ -50,7 +52,8 @@ def in_lanes(files: DataFrame, volume: Volume, overall: Volume) -> DataFrame:
     cores = files.sparkSession.sparkContext.defaultParallelism
     half_share = overall.work // (2 * cores) + 1
     task_bytes = min(max(half_share, MIN_TASK_BYTES), MAX_TASK_BYTES)
-    n_tasks = math.ceil(volume.work / task_bytes)
+    most_lanes = volume.n_files * MAX_STREAM_LANES + volume.n_parts
+    n_tasks = min(math.ceil(volume.work / task_bytes), most_lanes)
     files = files.coalesce(volume.n_files // _FILES_PER_DEALER + 1)
     if n_tasks <= 1:
         return files.selectExpr("*", "1 AS n_lanes", "0 AS lane")

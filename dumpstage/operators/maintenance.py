@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from dumpstage.frames import in_parallel, metadata_rows
 from dumpstage.functions.types import spark_schema, spark_type
+from dumpstage.operators.skew import balanced_join
 from dumpstage.storage.folders import Scratch
 from dumpstage.storage.registry import VersionTable
 from dumpstage.storage.warehouse import LINEAGE, Warehouse
@@ -34,13 +35,14 @@ def remove_rows(warehouse: Warehouse, tables: Iterable[VersionTable], keys: Data
         keys = scratch.keep(keys.distinct(), "keys")
         stored = warehouse.folders.read(keys.schema, *(s for t in tables for s in t.segments))
         stored = stored.selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _segment")
-        holding = stored.join(keys, keys.columns, "left_semi").select("_segment").distinct()
-        found = {name for (name,) in metadata_rows(holding, "segments")}
+        holding = stored.distinct().join(keys, keys.columns, "left_semi").select("_segment")
+        found = {name for (name,) in metadata_rows(holding.distinct(), "segments")}
 
         def rewrite(table: VersionTable) -> None:
             touched = [segment for segment in table.segments if segment in found]
             if touched:
-                rest = _read(warehouse, table, touched).join(keys, keys.columns, "left_anti")
+                rows = _read(warehouse, table, touched)
+                rest = balanced_join(rows, keys, keys.columns, "left_anti")
                 _replace(warehouse, table, touched, rest)
 
         in_parallel(warehouse.spark, rewrite, tables)

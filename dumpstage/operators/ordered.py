@@ -23,9 +23,9 @@ def totals_by_state(
     """An as-of join: sum events' ``measures`` by key, ``day`` and the ``state`` then in force.
 
     Events and states have a timestamp ``moment``. An event falls under the latest state that is
-    not after it, on a tie the one with the greatest ``change_id``, and else under null.
+    not after it, on a tie the one with the greatest ``tie_break``, and else under null.
     """
-    entries = states.selectExpr(*key, "moment", "struct(moment, change_id, state) AS entry")
+    entries = states.selectExpr(*key, "moment", "struct(moment, tie_break, state) AS entry")
     timeline = (
         events.unionByName(entries, allowMissingColumns=True)
         .groupBy(*key, "moment")
@@ -46,6 +46,19 @@ def totals_by_state(
     )
 
 
+def with_state(events: DataFrame, states: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same as-of join row by row, for so few states that the events need no shuffle."""
+    spans = (
+        states.groupBy(*key, F.col("moment").alias("since"))
+        .agg(*named(state="max_by(state, tie_break)"))
+        .withColumn("until", F.lead("since").over(Window.partitionBy(*key).orderBy("since")))
+    )
+    same_key = " AND ".join(f"event.{name} = span.{name}" for name in key)
+    in_span = F.expr(f"{same_key} AND since <= moment AND (until IS NULL OR moment < until)")
+    joined = events.alias("event").join(spans.alias("span"), in_span, "left")
+    return joined.select("event.*", "state")
+
+
 def medians(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """The exact ``median`` per key of a column that is never null or negative.
 

@@ -13,13 +13,16 @@ from dumpstage.functions.fields import field_named
 from dumpstage.functions.names import folder_name
 from dumpstage.functions.sql import literal
 from dumpstage.operators.catalogue import IS_DECLARED, IS_UNIT, RECENCY, UNIT
+from dumpstage.operators.delivery import open_delivery
+from dumpstage.operators.loads import refresh
 from dumpstage.operators.records import split_fields, split_records
 from dumpstage.operators.schemas import VERSION_ONLY
 from dumpstage.operators.skew import balanced_join
 from dumpstage.operators.views import parent_counts
-from dumpstage.plans.inputs import MAIN, delivery_of, loaded_warehouse
+from dumpstage.plans.inputs import MAIN, delivery_of, landed_folder, warehouse_at
 from dumpstage.sources.archives import with_digest
-from dumpstage.sources.tables import read_table
+from dumpstage.sources.files import list_folder
+from dumpstage.sources.tables import read_rules, read_table
 from dumpstage.storage.folders import Scratch
 from dumpstage.storage.warehouse import Warehouse
 
@@ -160,9 +163,12 @@ def load_reconciliation(
     spark: SparkSession, data_dir: str, *, folder: str = MAIN, target: str | None = None
 ) -> DataFrame:
     """Load a delivery, then count dumps and tables afresh to prove that no good row is missing."""
-    with delivery_of(spark, data_dir, folder) as delivery:
-        warehouse = loaded_warehouse(spark, data_dir, folder, target, delivery.rules)
-        return reconcile(delivery.validate(), warehouse)
+    rules, warehouse = read_rules(spark, data_dir), warehouse_at(spark, target)
+    with Scratch(spark) as scratch:
+        listing = list_folder(spark, landed_folder(scratch, data_dir, folder))
+        refresh(listing, warehouse, rules)
+        with open_delivery(listing, rules) as delivery:
+            return reconcile(delivery.validate(), warehouse)
 
 
 def dump_freshness(

@@ -10,7 +10,10 @@ from dumpstage.functions.reporting import month_of, quarter_of, tidy_label
 from dumpstage.functions.sql import is_one_of
 from dumpstage.operators import feeds
 from dumpstage.operators.feeds import ASSIGNMENT, COURSE, USER
+from dumpstage.operators.ordered import totals_by_state, with_state
+from dumpstage.operators.skew import fits_broadcast
 from dumpstage.plans.inputs import (
+    assignment_events,
     current_assignments,
     current_courses,
     current_users,
@@ -111,24 +114,20 @@ def version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completion_by_deployed_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completion rates by region and by the version that was live when a course was assigned."""
-    in_order = Window.partitionBy("code").orderBy("deployed_at")
-    deployments = (
-        read_table(spark, data_dir, "rollouts")
-        .groupBy(F.col("instancecode").alias("code"), "deployed_at")
-        .agg(F.max("app_version").alias("deployed"))
-        .withColumn("replaced_at", F.lead("deployed_at").over(in_order))
-    )
-    was_live = F.expr("""code = instancecode AND deployed_at <= assigned_date
-        AND (replaced_at IS NULL OR assigned_date < replaced_at)""")
-    by_instance = (
-        current_assignments(spark, data_dir)
-        .join(deployments, was_live, "left")
-        .groupBy("instancecode", F.expr("coalesce(deployed, 'unknown') AS deployed_version"))
-        .agg(*named(n_assignments="count(1)", n_completed="count(completed_date)"))
+    deployments = read_table(spark, data_dir, "rollouts").selectExpr(
+        "instancecode", "deployed_at AS moment", "app_version AS tie_break", "app_version AS state"
     )
+    events, measures = assignment_events(spark, data_dir), ["n_assignments", "n_completed"]
+    if fits_broadcast(deployments):
+        placed = with_state(events, deployments, ["instancecode"])
+    else:
+        placed = totals_by_state(events, deployments, ["instancecode"], measures)
+    sums = named(**{name: f"sum({name})" for name in measures})
+    version = F.expr("coalesce(state, 'unknown') AS deployed_version")
+    by_instance = placed.groupBy("instancecode", version).agg(*sums)
     return (
         with_region(by_instance, data_dir)
         .groupBy("region", "deployed_version")
-        .agg(*named(n_assignments="sum(n_assignments)", n_completed="sum(n_completed)"))
+        .agg(*sums)
         .selectExpr("*", "n_completed / n_assignments AS completion_rate")
     )

@@ -16,7 +16,7 @@ from dumpstage.settings import DumpFormat, LoadRules
 from dumpstage.sources.archives import with_members
 from dumpstage.sources.files import land, make_folder
 from dumpstage.sources.tables import read_files, read_rules, read_table
-from dumpstage.storage.folders import scratch_folder
+from dumpstage.storage.folders import Scratch, scratch_folder
 from dumpstage.storage.warehouse import Warehouse
 
 # The folders of the main delivery and of the one after it.
@@ -43,12 +43,12 @@ def loaded_warehouse(
     return warehouse
 
 
-def landed_tree(spark: SparkSession, data_dir: str, folder: str) -> str:
-    """The root of a new tree of files that holds a copy of one folder of ``dump_files``."""
-    root = scratch_folder(spark, "deliveries")
+def landed_folder(scratch: Scratch, data_dir: str, folder: str) -> str:
+    """The address of a copy, as real files, of one folder of ``dump_files``."""
+    root = scratch.uri(scratch.new("deliveries"))
     make_folder(f"{root}/{folder}")
-    land(read_files(spark, data_dir, folder), root)
-    return root
+    land(read_files(scratch.spark, data_dir, folder), root)
+    return f"{root}/{folder}"
 
 
 def opened_archives(
@@ -93,6 +93,16 @@ def current_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(read_table(spark, data_dir, "source_assignments"), ASSIGNMENT)
 
 
+def assignment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current assignment as a user's event at a ``moment``, with counts to be summed."""
+    return current_assignments(spark, data_dir).selectExpr(
+        *USER,
+        "assigned_date AS moment",
+        "1 AS n_assignments",
+        "int(completed_date IS NOT NULL) AS n_completed",
+    )
+
+
 def with_details(
     assignments: DataFrame, data_dir: str, details: DataFrame, key: Sequence[str]
 ) -> DataFrame:

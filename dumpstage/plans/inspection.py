@@ -9,15 +9,16 @@ from dumpstage.functions.names import table_of
 from dumpstage.operators import catalogue
 from dumpstage.operators.catalogue import IS_UNIT, UNIT
 from dumpstage.operators.records import misfits, split_fields
-from dumpstage.plans.inputs import MAIN, catalogue_of, delivery_of, landed_tree, opened_archives
+from dumpstage.plans.inputs import MAIN, catalogue_of, delivery_of, landed_folder, opened_archives
 from dumpstage.settings import DumpFormat, LoadRules
 from dumpstage.sources.files import list_folder
 from dumpstage.sources.tables import read_parents, read_rules
+from dumpstage.storage.folders import Scratch
 
 
 def archive_discover(spark: SparkSession, data_dir: str, *, folder: str = MAIN) -> DataFrame:
     """The dumps waiting in a folder of files, with what their names say. No file is opened."""
-    listing = list_folder(spark, f"{landed_tree(spark, data_dir, folder)}/{folder}")
+    listing = list_folder(spark, landed_folder(Scratch(spark), data_dir, folder))
     return catalogue.find_archives(listing, DumpFormat()).select(
         "path", "size_bytes", "app", "version", "dialect"
     )

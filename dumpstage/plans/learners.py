@@ -14,6 +14,7 @@ from dumpstage.operators.feeds import ASSIGNMENT, COURSE, USER
 from dumpstage.operators.ordered import totals_by_state
 from dumpstage.operators.skew import balanced_join
 from dumpstage.plans.inputs import (
+    assignment_events,
     current_assignments,
     current_courses,
     current_users,
@@ -82,16 +83,11 @@ def overdue_ageing(
 
 def department_at_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly assignments by the department that each user was in when the course was assigned."""
-    assignments = current_assignments(spark, data_dir).selectExpr(
-        *USER,
-        "assigned_date AS moment",
-        "1 AS n_assignments",
-        "int(completed_date IS NOT NULL) AS n_completed",
-    )
+    assignments = assignment_events(spark, data_dir)
     departments = (
         read_table(spark, data_dir, "source_users")
         .where(all_present(USER))
-        .selectExpr(*USER, "changed_at AS moment", "change_id", "department AS state")
+        .selectExpr(*USER, "changed_at AS moment", "change_id AS tie_break", "department AS state")
     )
     return (
         totals_by_state(assignments, departments, USER, ["n_assignments", "n_completed"])

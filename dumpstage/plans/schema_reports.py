@@ -155,10 +155,11 @@ def _blocks_without_manifest(listing: DataFrame, fmt: DumpFormat) -> DataFrame:
         .selectExpr("path", "uri", "described", "inline(members)")
         .where(f"endswith(name, {literal('.' + fmt.data_extension)}) AND size_bytes > 0")
         .where("NOT array_contains(described, name)")
-        .select("path", "uri", *named(data_file="name", data_bytes="size_bytes", data_crc="crc"))
+        .selectExpr("path", "uri", "name", "size_bytes", "crc", "0")
+        .toDF("path", "uri", "data_file", "data_bytes", "data_crc", "n_parts")
     )
     orphans, measured = scratch.measure(orphans, "orphans", **VOLUME)
-    files = orphans.selectExpr("*", "0 AS n_parts", "array('') AS field_types", "'all' AS wanted")
+    files = orphans.selectExpr("*", "array('') AS field_types", "'all' AS wanted")
     blocks = with_blocks(in_lanes(files, Volume(**measured), Volume(**measured)), fmt)
     return blocks.selectExpr("*", f"{header_names('header_line', fmt)} AS header")
 

@@ -78,6 +78,8 @@ def with_members(archives: DataFrame, fmt: DumpFormat, tables: Collection[str] =
         try:
             archive = zipfile.ZipFile(source)
         except _DAMAGE:
+            archive = None
+        if archive is None or any(map(_has_absurd_size, archive.infolist())):
             yield {}
             return
         last_by_name = {info.filename: info for info in archive.infolist()}
@@ -199,6 +201,11 @@ def _reopen(source: BinaryIO, file: dict) -> tuple[zipfile.ZipFile, zipfile.ZipI
     raise StorageError(f"{file['path']!r} was replaced while it was being loaded")
 
 
+def _has_absurd_size(member: zipfile.ZipInfo) -> bool:
+    """Whether a directory entry claims a petabyte or more, which only a broken one does."""
+    return max(member.file_size, member.compress_size) >= 1 << 50
+
+
 def _schema_text(
     archive: zipfile.ZipFile, member: str, fmt: DumpFormat, tables: frozenset[str]
 ) -> str | None:

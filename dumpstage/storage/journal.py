@@ -10,34 +10,46 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections import deque
 
 from dumpstage.errors import ConcurrentChange
 from dumpstage.storage.paths import locate, names_in
 
+# A writer keeps this many of its own states, for readers that have just listed the folder.
+KEPT_STATES = 20
+
 
 class Journal:
     """Numbered states in one folder, for one writer at a time."""
 
     def __init__(self, folder: str):
         self._folder = folder
+        self._written: deque[str] = deque()
 
     def latest(self) -> tuple[int, dict]:
         """The newest state with its number; 0 and an empty state before the first commit."""
-        names = [name for name in names_in(self._folder) if re.fullmatch(r"\d{12}\.json", name)]
-        if not names:
+        number = self._latest_number()
+        if not number:
             return 0, {}
-        file_system, path = locate(f"{self._folder}/{names[-1]}")
+        file_system, path = locate(f"{self._folder}/{number:012d}.json")
         with file_system.open_input_stream(path) as stream:
-            return int(names[-1].removesuffix(".json")), json.loads(stream.read())
+            return number, json.loads(stream.read())
 
     def commit(self, after: int, state: dict) -> None:
         """Make ``state`` the successor of state number ``after``, unless that has one already."""
         file_system, folder = locate(self._folder)
-        final = f"{folder}/{after + 1:012d}.json"
-        if file_system.get_file_info(final).is_file:
-            raise ConcurrentChange(f"{self._folder} was changed by another writer")
         file_system.create_dir(folder)
-        draft = f"{folder}/draft-{uuid.uuid4().hex}"
+        draft, final = f"{folder}/draft-{uuid.uuid4().hex}", f"{folder}/{after + 1:012d}.json"
         with file_system.open_output_stream(draft) as stream:
             stream.write(json.dumps(state, indent=1).encode())
+        if self._latest_number() != after:
+            file_system.delete_file(draft)
+            raise ConcurrentChange(f"{self._folder} was changed by another writer")
         file_system.move(draft, final)
+        self._written.append(final)
+        if len(self._written) > KEPT_STATES:
+            file_system.delete_file(self._written.popleft())
+
+    def _latest_number(self) -> int:
+        states = (re.fullmatch(r"(\d{12})\.json", name) for name in names_in(self._folder))
+        return max((int(state[1]) for state in states if state), default=0)

@@ -17,9 +17,10 @@ from tests.support import write_files
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A zone with clock changes shows up any step that lets the session's zone touch a timestamp.
+    # Tasks get a second attempt, as they would on a cluster.
     session = (
         session_builder()
-        .master("local[*]")
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")

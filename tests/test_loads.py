@@ -1,5 +1,6 @@
 """What a load does with unusual dumps. All dumps here, damaged ones too, are made up."""
 
+import random
 import zipfile
 from datetime import date, datetime
 from decimal import Decimal
@@ -81,6 +82,21 @@ def test_each_defect_costs_only_its_own_unit(spark, tmp_path):
     assert_rows(counts, [("t", "v1_t", 2), ("t", "v4_t", 0)])
 
 
+def test_no_random_damage_stops_a_load_or_alters_a_row(warehouse, deliver):
+    rng, files = random.Random(3), {}
+    methods = [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA]
+    originals = [zipped(dump("id|v\n1|one\n2|two\n", n="int"), method) for method in methods]
+    for number in range(1_500):
+        damaged = bytearray(rng.choice(originals))
+        start = rng.randrange(len(damaged))
+        damaged[start : start + rng.choice([1, 1, 1, 9])] = rng.randbytes(1)
+        files[f"a{number}_v1.zip"] = bytes(damaged)
+    report = refresh(deliver(files), warehouse, RULES).report
+    n_loaded = report.where("status = 'loaded'").count()
+    assert report.count() == len(files) and 0 < n_loaded < len(files)
+    assert_rows(warehouse.table("t"), [(1, "one"), (2, "two")] * n_loaded)
+
+
 def test_columns_bind_by_name_and_the_parents_type_wins(warehouse, deliver):
     files = {
         "lms_v1.zip": dump("stamp|v|n\n0xFF|007|1.5", v="int", stamp="timestamp", n="money"),
