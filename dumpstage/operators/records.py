@@ -126,7 +126,8 @@ def typed_rows(
     slots = f"""transform(
         CAST(array({", ".join(map(literal, wanted))}) AS array<string>),
         name -> int(array_position({bound}, name)) - 1)"""
-    blocks = blocks.where("text IS NOT NULL").selectExpr("*", f"{slots} AS slots")
+    has_records = "if(damaged, raise_error(path || ' is no longer intact'), text IS NOT NULL)"
+    blocks = blocks.where(has_records).selectExpr("*", f"{slots} AS slots")
     if skip_faulty:
         records = split_records(blocks.selectExpr("*", f"{_CHECKS} AS checks"), fmt)
         records = records.where(f"defect IS NULL OR {_fault(fmt)} IS NULL")

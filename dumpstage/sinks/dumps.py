@@ -27,18 +27,17 @@ from dumpstage.functions.sql import identifier, literal
 from dumpstage.functions.types import warehouse_type, written
 from dumpstage.settings import Columns, DumpFormat
 from dumpstage.sources.files import make_folder
-from dumpstage.sources.parts import PART_ENTRY, PART_LIST_NAME
+from dumpstage.sources.parts import LAST_BLOCK, PART_ENTRY, PART_LIST_NAME
 from dumpstage.storage.paths import Location, locate, names_in, qualified
 
 PART_BYTES = 1 << 21
 
 _PART = "archive_no bigint, packed binary, size_bytes bigint, crc bigint, n_records bigint"
 
-# From the ZIP and deflate formats: the flag and layout of sizes that follow their data, an empty
-# last block, and the CRC-32 polynomial with its lowest power in the highest bit.
+# From the ZIP and deflate formats: the flag and layout of sizes that follow their data, and the
+# CRC-32 polynomial with its lowest power in the highest bit.
 _SIZES_FOLLOW = 0x08
 _DATA_DESCRIPTOR = ("<4sLQQ", b"PK\x07\x08")
-_LAST_BLOCK = b"\x03\x00"
 _CRC_POLYNOMIAL = 0xEDB88320
 
 
@@ -154,7 +153,7 @@ def _write_archive(
             part_list += struct.pack(PART_ENTRY, data.compress_size, *sizes, part["crc"], n_records)
             n_records += part["n_records"]
             add(part)
-        data.compress_size += stream.write(_LAST_BLOCK)
+        data.compress_size += stream.write(LAST_BLOCK)
         stream.write(struct.pack(*_DATA_DESCRIPTOR, data.CRC, data.compress_size, data.file_size))
         with zipfile.ZipFile(stream, "w") as archive:
             archive.infolist().append(data)

@@ -1,7 +1,7 @@
 """Reaching into ZIP archives, for which Spark has no codec.
 
 Tasks open archives in place and never extract them. They only list members, unpack bytes and
-cut text between records; everything that interprets the text is left to Spark expressions.
+cut text between records. Spark expressions decide what the text means.
 """
 
 from __future__ import annotations

@@ -24,6 +24,9 @@ PART_ENTRY_BYTES = struct.calcsize(PART_ENTRY)
 # once another tool has packed the file anew.
 PART_LIST_NAME = "%s.%08x-%d.parts"
 
+# The empty deflate block that follows the last part.
+LAST_BLOCK = b"\x03\x00"
+
 # The fixed start of a member's local header, of which only the two lengths at its end matter here.
 _LOCAL_HEADER = "<26xHH"
 
@@ -41,14 +44,18 @@ def lane_of_parts(
     first, last = (listed.file_size // PART_ENTRY_BYTES * n // n_lanes for n in (lane, lane + 1))
     with archive.open(listed) as entries:
         entries.seek(first * PART_ENTRY_BYTES)
-        parts = struct.iter_unpack(PART_ENTRY, entries.read((last - first) * PART_ENTRY_BYTES))
+        with_next = entries.read((last - first + 1) * PART_ENTRY_BYTES)
+    parts = list(struct.iter_unpack(PART_ENTRY, with_next))
+    ends = [part[0] for part in parts[1:]] + [member.compress_size - len(LAST_BLOCK)]
     source.seek(member.header_offset)
     lengths = struct.unpack(_LOCAL_HEADER, source.read(struct.calcsize(_LOCAL_HEADER)))
     data_start = source.tell() + sum(lengths)
-    for offset, packed_bytes, size_bytes, crc, records_before in parts:
+    for (offset, packed_bytes, size_bytes, crc, n_before), end in zip(parts[: last - first], ends):
+        if offset + packed_bytes != end:
+            raise zipfile.BadZipFile(f"the parts of {member.filename!r} leave a gap")
         part = zipfile.ZipInfo(member.filename)
         part.compress_type = zipfile.ZIP_DEFLATED
         part.compress_size, part.file_size, part.CRC = packed_bytes, size_bytes, crc
         source.seek(data_start + offset)
         with io.TextIOWrapper(zipfile.ZipExtFile(source, "r", part), fmt.encoding) as stream:
-            yield from cut_into_blocks(stream, fmt, records_before)
+            yield from cut_into_blocks(stream, fmt, n_before)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dumpstage.frames import metadata_rows
+from dumpstage.frames import in_parallel, metadata_rows
 from dumpstage.functions.names import folder_name
 from dumpstage.functions.sql import literal
 from dumpstage.settings import Columns, DumpFormat, LoadRules
@@ -57,7 +57,8 @@ def read_type_maps(spark: SparkSession, data_dir: str) -> dict[str, dict[str, st
 
 def read_rules(spark: SparkSession, data_dir: str, fmt: DumpFormat = DumpFormat()) -> LoadRules:
     """The parents and type maps, for dumps of the given format."""
-    return LoadRules(read_parents(spark, data_dir), read_type_maps(spark, data_dir), fmt)
+    readers = (read_parents, read_type_maps)
+    return LoadRules(*in_parallel(spark, lambda read: read(spark, data_dir), readers), fmt)
 
 
 def files_in(dump_files: DataFrame, *folders: str) -> DataFrame:

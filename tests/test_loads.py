@@ -201,6 +201,16 @@ def test_an_archive_that_is_replaced_during_a_run_fails_it(spark, tmp_path):
         delivery.validate().collect()
 
 
+def test_damage_that_comes_after_the_check_fails_the_run(spark, tmp_path):
+    intact = zipped(dump("v\nintact"), zipfile.ZIP_STORED)
+    folder = write_files(tmp_path / "in", {"a_v1.zip": intact})
+    delivery = open_delivery(list_folder(spark, folder), RULES)
+    sound = delivery.sound()
+    write_files(folder, {"a_v1.zip": intact.replace(b"intact", b"broken")})
+    with pytest.raises(Exception, match="no longer intact"):
+        delivery.rows(sound, RULES.parents["t"]).collect()
+
+
 def test_a_clashing_type_is_refused_or_stored_side_by_side(warehouse, deliver):
     refresh(deliver({"a_v1.zip": dump("n\n1", n="int")}), warehouse, RULES)
     clashing = deliver({"b_v1.zip": dump("n\nmany", n="text")})
