@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -23,8 +23,9 @@ from dumpstage.sources.database import Database
 from dumpstage.sources.files import list_folder
 from dumpstage.storage.warehouse import ACTIONS, Warehouse
 
-EXIT_UNITS_FAILED = 1
+# Python exits with 1 after a crash, and with 2 after a mistake in the arguments.
 EXIT_REFUSED = 3
+EXIT_UNITS_FAILED = 4
 
 LOAD_MODES = {
     "refresh": loads.refresh,
@@ -54,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dumpstage", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: object) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[..., int | None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.add_argument("target", help="the folder of the warehouse")
         added.set_defaults(run=run)

@@ -13,7 +13,7 @@ from dumpstage.operators.feeds import COURSE, USER
 from dumpstage.operators.skew import balanced_join
 from dumpstage.storage.folders import Folders
 from dumpstage.storage.journal import Journal
-from dumpstage.storage.paths import Location
+from dumpstage.storage.paths import Location, verbatim
 
 # Whose past is looked up: the key, and how many average assignments are added to their record.
 _RECORDS = {"user": (USER, 4), "course": (COURSE, 10)}
@@ -57,7 +57,10 @@ class TimelinessModel:
         """The model that was last trained at ``root``."""
         folders = Folders(spark, root)
         _, state = Journal(f"{folders.root}/journal").latest()
-        records = {n: spark.read.parquet(folders.uri(f)) for n, f in state["records"].items()}
+        records = {
+            name: spark.read.parquet(verbatim(folders.uri(folder)))
+            for name, folder in state["records"].items()
+        }
         return cls(records, state["overall"], state["intercept"], tuple(state["weights"]))
 
     def score(self, assignments: DataFrame) -> DataFrame:

@@ -58,8 +58,10 @@ def in_lanes(files: DataFrame, volume: Volume, overall: Volume) -> DataFrame:
     if n_tasks <= 1:
         return files.selectExpr("*", "1 AS n_lanes", "0 AS lane")
     of_parts = f"least(ceil(data_bytes / {task_bytes}), n_parts)"
-    of_stream = f"round(data_bytes / {max(task_bytes, half_share)})"
-    of_stream = f"least({of_stream}, {min(cores, MAX_STREAM_LANES)})"
+    # Every further lane of a stream unpacks its start again, which pays only for wanted records.
+    halves = f"data_bytes / {max(task_bytes, half_share)}"
+    of_stream = f"""least({min(cores, MAX_STREAM_LANES)}, CASE wanted
+        WHEN 'all' THEN round({halves}) WHEN 'suspect' THEN floor({halves} / 2) ELSE 1 END)"""
     lanes = files.selectExpr(
         "*", f"int(greatest(if(n_parts > 0, {of_parts}, {of_stream}), 1)) AS n_lanes"
     ).selectExpr("*", "explode(sequence(0, n_lanes - 1)) AS lane")

@@ -1,4 +1,4 @@
-"""Changing rows that are stored already."""
+"""Changing tables that are stored already."""
 
 from __future__ import annotations
 
@@ -63,6 +63,21 @@ def compact(warehouse: Warehouse, max_segments: int = 1) -> None:
         in_parallel(warehouse.spark, merge, scattered)
 
 
+def promote_column(warehouse: Warehouse, parent: str, column: str) -> None:
+    """Move a version-only column up into the parent. No stored row is read or written.
+
+    Versions that lack the column show null. Rules for later appends must list it in the parent.
+    """
+    with warehouse.change() as draft:
+        shared, tables = draft.parents[parent].columns, draft.children(parent)
+        types = {table.columns[column] for table in tables if column in table.columns}
+        if len(types) != 1:
+            raise ValueError(f"{column!r} needs one type in all versions, not {sorted(types)}")
+        shared[column] = types.pop()
+        for table in tables:
+            table.columns = {**shared, **table.columns}
+
+
 def _read(warehouse: Warehouse, table: VersionTable, segments: list[str]) -> DataFrame:
     return warehouse.folders.read(spark_schema({**LINEAGE, **table.columns}), *segments)
 

@@ -48,7 +48,8 @@ def upsert_users_from_dumps(
 def _comparisons(units: DataFrame) -> DataFrame:
     """Add ``sides``: the comparisons of an ``old`` with a ``new`` dump that each unit is part of.
 
-    Records then meet their counterparts in one aggregation by comparison and key, without a join.
+    The window sees one row per dump of a database, however large these are. Records then meet
+    their counterparts in one aggregation by comparison and key, without a join.
     """
     unit = "struct(path, manifest, version, header)"
     neighbours = units.selectExpr(

@@ -71,6 +71,24 @@ DEFAULT_TYPE_MAPS = {
     },
 }
 
+# Other spellings of warehouse types that a rules file may use, most of them PostgreSQL's.
+_SYNONYMS = {
+    **_COMMON_TYPES,
+    "character varying": "text",
+    "int2": "smallint",
+    "int4": "integer",
+    "int8": "bigint",
+    "float8": "double precision",
+    "bool": "boolean",
+    "timestamp without time zone": "timestamp",
+}
+
+
+def _in_warehouse_terms(types: Mapping[str, str]) -> dict[str, str]:
+    """Lower-cased names, each with the usual spelling of its warehouse type."""
+    lowered = {name.lower(): kind.lower() for name, kind in types.items()}
+    return {n: _SYNONYMS.get(t, t).replace("numeric(", "decimal(") for n, t in lowered.items()}
+
 
 @dataclass(frozen=True)
 class DumpFormat:
@@ -135,9 +153,10 @@ class LoadRules:
             raise ValueError(f"unknown settings: {sorted(unknown)}")
         type_maps = dict(DEFAULT_TYPE_MAPS)
         for dialect, entries in document.get("type_maps", {}).items():
-            lowered = {source.lower(): target.lower() for source, target in entries.items()}
-            type_maps[dialect] = {**type_maps.get(dialect, {}), **lowered}
-        return cls(document.get("parents", {}), type_maps, DumpFormat(**document.get("format", {})))
+            type_maps[dialect] = {**type_maps.get(dialect, {}), **_in_warehouse_terms(entries)}
+        declared = document.get("parents", {})
+        parents = {name.lower(): _in_warehouse_terms(columns) for name, columns in declared.items()}
+        return cls(parents, type_maps, DumpFormat(**document.get("format", {})))
 
     def only(self, *names: str) -> LoadRules:
         """The same rules for some of the parents."""

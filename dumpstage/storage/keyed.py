@@ -41,7 +41,8 @@ class KeyedTable:
         outgrown = [n for n in range(len(sizes)) if sizes[n] <= sum(sizes[n + 1 :])]
         folded = list(layers)[min(outgrown, default=len(sizes)) :]
         if folded:
-            batch = batch.unionByName(self._folders.read(batch.schema, *folded))
+            stored = self._folders.read(StructType.fromJson(state["schema"]), *folded)
+            batch = batch.unionByName(stored)
         rows = self._combined(batch)
         layer, measured = self._folders.write(rows, "layer", n_rows="count(1)")
         kept = {name: size for name, size in layers.items() if name not in folded}

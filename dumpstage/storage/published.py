@@ -31,6 +31,11 @@ class PublishedTable:
             self._folders.discard(earlier["folder"])
         return self.read()
 
+    def location(self) -> str | None:
+        """The folder of the Parquet files that were published last, if any."""
+        _, state = self._journal.latest()
+        return self._folders.uri(state["folder"]) if state else None
+
     def read(self) -> DataFrame:
         """The rows that were published last."""
         _, state = self._journal.latest()

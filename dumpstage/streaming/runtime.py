@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from dumpstage.frames import session_defaults
 from dumpstage.sources.tables import read_table
 from dumpstage.storage.keyed import KeyedTable
-from dumpstage.storage.paths import names_in, qualified, verbatim
+from dumpstage.storage.paths import verbatim
+from dumpstage.storage.published import PublishedTable
 
 N_BATCHES = 3
 
@@ -33,10 +34,10 @@ def replay(spark: SparkSession, data_dir: str, table: str, target: str) -> DataF
     rows, folder = read_table(spark, data_dir, table), f"{data_dir}/{table}.parquet"
     n_files = len(rows.inputFiles())
     if n_files < N_BATCHES:
-        copy = qualified(spark, f"{target}/arrivals")
-        if "_SUCCESS" not in names_in(copy):
-            rows.repartition(N_BATCHES * max(rows.rdd.getNumPartitions(), 1)).write.parquet(copy)
-        folder, n_files = verbatim(copy), sum(n.endswith(".parquet") for n in names_in(copy))
+        copy = PublishedTable(spark, f"{target}/arrivals")
+        if copy.location() is None:
+            copy.replace(rows.repartition(N_BATCHES * max(rows.rdd.getNumPartitions(), 1)))
+        folder, n_files = verbatim(copy.location()), len(copy.read().inputFiles())
     reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(n_files / N_BATCHES))
     return reader.schema(rows.schema).parquet(folder)
 

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         session_builder()
         .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "4")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -3,6 +3,9 @@
 import os
 from pathlib import Path
 
+import pytest
+
+from dumpstage import DEFAULT_TYPE_MAPS, LoadRules
 from dumpstage.cli import EXIT_REFUSED, EXIT_UNITS_FAILED, main
 from tests.support import manifest, write_files
 
@@ -27,3 +30,14 @@ def test_load_archive_query_and_purge(spark, tmp_path, capsys):
     assert main(["parents", target, "purge", *RULES, "--only", "users"]) == 0
     assert main(["leftovers", target]) == 0
     assert "/data/v1_users-" in capsys.readouterr().out
+
+
+def test_a_rules_file_adds_to_the_type_maps_in_any_spelling():
+    rules = LoadRules.from_toml("""
+        parents.Events = {At = "TIMESTAMP WITHOUT TIME ZONE", amount = "NUMERIC(5,2)"}
+        type_maps.mysql = {SERIAL = "int8"}
+    """)
+    assert rules.parents == {"events": {"at": "timestamp", "amount": "decimal(5,2)"}}
+    assert rules.type_maps["mysql"] == {**DEFAULT_TYPE_MAPS["mysql"], "serial": "bigint"}
+    with pytest.raises(ValueError, match="parent"):
+        LoadRules.from_toml("parent = {}")

@@ -165,6 +165,12 @@ def test_compact_version_tables(spark, odd_dir):
     assert_rows(lifecycle.compact_version_tables(spark, odd_dir), expected)
 
 
+def test_promote_parent_columns(spark, data_dir):
+    columns = "user_id instancecode email full_name created_at"
+    expected = pick(Dumps(data_dir).rows(table="users"), columns)
+    assert_rows(lifecycle.promote_parent_columns(spark, data_dir), expected)
+
+
 def newest_units(dumps):
     newest = {(unit.archive.app, unit.table): unit for unit in dumps.sound("drop", "late")}
     return [(*key, *unit.key, unit.archive.version, len(unit.rows)) for key, unit in newest.items()]

@@ -9,10 +9,11 @@ from dumpstage import LoadRules, Warehouse, append, list_folder, refresh
 from dumpstage.errors import ConcurrentChange
 from dumpstage.frames import metadata_rows
 from dumpstage.operators.feeds import merge_in_batches
-from dumpstage.operators.maintenance import delete_from_parent
+from dumpstage.operators.maintenance import delete_from_parent, promote_column
 from dumpstage.sinks.archive_folder import retire_loaded
 from dumpstage.sources.files import land
 from dumpstage.storage.folders import Folders, Scratch
+from dumpstage.storage.journal import KEPT_STATES, Journal
 from dumpstage.storage.keyed import KeyedTable
 from dumpstage.storage.paths import locate, names_in
 from dumpstage.storage.published import PublishedTable
@@ -66,6 +67,26 @@ def test_a_delete_rewrites_only_the_folders_that_it_touches(spark, warehouse, de
     assert warehouse.registry().data_folders() == after
 
 
+def test_a_promoted_column_shows_in_the_parent_without_a_rewrite(warehouse, deliver):
+    refresh(deliver(FILES), warehouse, RULES)
+    folders = warehouse.registry().data_folders()
+    promote_column(warehouse, "t", "n")
+    assert_rows(warehouse.table("t").where("code = 'A'"), [("A", None), ("A", 1)])
+    assert warehouse.registry().data_folders() == folders
+    with pytest.raises(ValueError):
+        promote_column(warehouse, "u", "n")
+
+
+def test_a_journal_prunes_only_its_own_old_states(tmp_path):
+    Journal(f"file:{tmp_path}").commit(0, {})
+    journal = Journal(f"file:{tmp_path}")
+    for number in range(1, 50):
+        journal.commit(number, {"after": number})
+    assert journal.latest() == (50, {"after": 49})
+    assert len(os.listdir(tmp_path)) == KEPT_STATES + 1
+    assert (tmp_path / "000000000001.json").exists()
+
+
 def test_the_slower_of_two_writers_fails(spark, warehouse):
     with pytest.raises(ConcurrentChange), warehouse.change() as draft:
         draft.create(RULES.only("t").parents)
