@@ -38,7 +38,8 @@ def merge_in_batches(changes: DataFrame, table: KeyedTable) -> None:
     """
     with Scratch(changes.sparkSession) as scratch:
         folder = scratch.new("batches")
-        changes.write.partitionBy("batch").parquet(scratch.uri(folder))
+        # A batch is a stretch of the input, so without rebalancing it would lie in few files.
+        changes.hint("rebalance").write.partitionBy("batch").parquet(scratch.uri(folder))
         batches = scratch.read(changes.schema, folder)
         sizes = sorted(metadata_rows(batches.groupBy("batch").count(), "batches"))
         done = table.marks()

@@ -101,20 +101,24 @@ def components(edges: DataFrame) -> DataFrame:
 def totals_below(nodes: DataFrame) -> DataFrame:
     """Roll ``weight`` up a hierarchy of (``node``, ``parent``) rows, one row for each node.
 
-    ``parent`` is null or another node. Returns, per node, the number of other nodes that reach it
+    Returns each node that has ``n_children``, with the number of other nodes that reach it
     (``n_below``), their ``weight_below`` and the most links that one of them needs (``n_levels``).
     No node is ever paired with all its ancestors, so the work does not grow with their number.
     """
-    # After covering a span, a node holds the totals of all that is nearer to it than the span,
-    # the ancestor that far away, and the least node on the way there with its distance.
-    state = nodes.selectExpr(
-        "node",
-        "parent",
-        "weight",
+    nodes = nodes.selectExpr("node", "nullif(parent, node) AS parent", "weight")
+    children = nodes.groupBy(F.col("parent").alias("node")).agg(
+        *named(n_children="count(1)", child_weight="sum(weight)")
+    )
+    inner = nodes.join(children, "node")
+    # Leaves count only as somebody's children. After covering a span, an inner node holds the
+    # totals of the inner nodes that are nearer to it than the span, the ancestor that far away,
+    # and the least node on the way there with its distance.
+    state = inner.selectExpr(
+        "*",
         "parent AS jump",
         "named_struct('node', node, 'distance', 0L) AS least",
-        "1L AS size",
-        "bigint(weight) AS total",
+        "n_children AS size",
+        "child_weight AS total",
         "0L AS height",
     )
 
@@ -133,9 +137,7 @@ def totals_below(nodes: DataFrame) -> DataFrame:
             balanced_join(state, beyond, ["jump"])
             .join(sent, "node", "left")
             .selectExpr(
-                "node",
-                "parent",
-                "weight",
+                *inner.columns,
                 "far_jump AS jump",
                 "least(least, far_least) AS least",
                 "size + coalesce(far_size, 0) AS size",
@@ -151,29 +153,28 @@ def totals_below(nodes: DataFrame) -> DataFrame:
         state, step, lambda span: f"height = {span - 2} OR height = {span - 1} AND found_less"
     )
     in_trees, on_cycles = state.where(f"height < {span - 1}"), state.where(f"height = {span - 1}")
-    measures = ("node", "weight", "size", "total", "height")
-    return (
-        in_trees.select(*measures)
-        .unionByName(_around_cycles(on_cycles, in_trees).select(*measures))
-        .selectExpr(
-            "node", "size - 1 AS n_below", "total - weight AS weight_below", "height AS n_levels"
-        )
+    below_trees = in_trees.selectExpr("node", "n_children", "size", "total", "height + 1")
+    below_cycles = _around_cycles(on_cycles, in_trees).selectExpr(
+        "node", "n_children", "size - 1", "total - weight", "height"
     )
+    totals = below_trees.union(below_cycles)
+    return totals.toDF("node", "n_children", "n_below", "weight_below", "n_levels")
 
 
 def _around_cycles(on_cycles: DataFrame, in_trees: DataFrame) -> DataFrame:
     """Everything in a cycle, and in the trees that hang from it, reaches each node of the cycle."""
     hanging = in_trees.groupBy(F.col("parent").alias("node")).agg(
-        *named(tree_size="sum(size)", tree_total="sum(total)", tree_height="max(height) + 1")
+        *named(tree_size="sum(size)", tree_total="sum(total)", tree_height="max(height) + 2")
     )
     members = on_cycles.join(hanging, "node", "left").selectExpr(
         "node",
         "weight",
+        "n_children",
         "least.node AS cycle",
         "least.distance AS position",
-        "1 + coalesce(tree_size, 0) AS own_size",
-        "weight + coalesce(tree_total, 0) AS own_total",
-        "least.distance + coalesce(tree_height, 0) AS farthest",
+        "n_children + coalesce(tree_size, 0) AS own_size",
+        "child_weight + coalesce(tree_total, 0) AS own_total",
+        "least.distance + coalesce(tree_height, int(n_children > 1)) AS farthest",
     )
     members = Scratch(members.sparkSession).keep(members, "cycles")
     cycles = members.groupBy("cycle").agg(

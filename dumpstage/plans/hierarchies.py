@@ -12,6 +12,7 @@ from dumpstage.operators.feeds import COURSE, USER
 from dumpstage.operators.skew import balanced_join
 from dumpstage.plans.inputs import current_assignments, current_courses, current_users
 from dumpstage.sources.tables import read_table
+from dumpstage.storage.folders import Scratch
 
 # In a PostgreSQL catalog: plain or partitioned tables outside the system schemas, no partitions.
 _IS_USER_TABLE = """kind IN ('r', 'p', '') AND partition_bound IS NULL
@@ -77,15 +78,6 @@ def resolve_people(
     )
 
 
-def _linked(rows: DataFrame, own_id: str, parent_id: str) -> DataFrame:
-    """Add ``node`` and ``parent``. The parent is null unless it is another of the rows."""
-    nodes = rows.selectExpr("*", f"{_node(own_id)} AS node", f"{_node(parent_id)} AS parent")
-    known = rows.selectExpr(f"{_node(own_id)} AS parent", "true AS is_known")
-    return balanced_join(nodes, known, ["parent"]).selectExpr(
-        "* EXCEPT (parent, is_known)", "if(is_known AND parent <> node, parent, NULL) AS parent"
-    )
-
-
 def manager_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head count, depth and open training of the whole reporting line below every manager."""
     users = current_users(spark, data_dir).select(*USER, "manager_id")
@@ -93,15 +85,15 @@ def manager_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         current_assignments(spark, data_dir)
         .where("completed_date IS NULL")
         .groupBy(*USER)
-        .agg(F.count("*").alias("weight"))
+        .agg(F.count("*").alias("n_open"))
     )
-    nodes = _linked(users, "user_id", "manager_id").join(open_training, list(USER), "left")
-    direct = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_direct"))
-    totals = graphs.totals_below(nodes.fillna(0, "weight"))
-    return totals.join(direct, "node").selectExpr(
+    nodes = users.join(open_training, list(USER), "left").select(
+        *named(node=_node("user_id"), parent=_node("manager_id"), weight="coalesce(n_open, 0)")
+    )
+    return graphs.totals_below(Scratch(spark).keep(nodes, "reporting lines")).selectExpr(
         "node.instancecode",
         "node.id AS user_id",
-        "n_direct",
+        "n_children AS n_direct",
         "n_below AS n_reports",
         "int(n_levels) AS n_levels",
         "weight_below AS n_open",
@@ -110,8 +102,11 @@ def manager_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prerequisite_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open courses whose learner lacks some of their prerequisites, and the one to start with."""
-    courses = current_courses(spark, data_dir).select(*COURSE, "prerequisite_id")
-    required = graphs.ancestors(_linked(courses, "course_id", "prerequisite_id")).selectExpr(
+    links = current_courses(spark, data_dir).select(
+        *named(node=_node("course_id"), parent=_node("prerequisite_id"))
+    )
+    links = balanced_join(links, links.selectExpr("node AS parent"), ["parent"], "left_semi")
+    required = graphs.ancestors(links).selectExpr(
         "node.instancecode", "node.id AS course_id", "above.id AS required_id", "distance"
     )
     progress = (

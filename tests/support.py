@@ -44,6 +44,10 @@ def _same(got, wanted):
     return got == wanted
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def duck(data_dir):
     """A DuckDB connection with a view for every table in a folder."""
     connection = duckdb.connect()

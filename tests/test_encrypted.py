@@ -8,7 +8,7 @@ from dumpstage import LoadRefused, LoadRules
 from dumpstage.operators.delivery import open_delivery
 from dumpstage.operators.loads import ingest_encrypted
 from dumpstage.sources.encrypted import decrypting, list_encrypted
-from tests.support import assert_rows, write_files, zipped
+from tests.support import assert_rows, plan_of, write_files, zipped
 
 KEY = b"made-up-test-key"
 RULES = LoadRules({"t": {"code": "text"}})
@@ -35,6 +35,6 @@ def test_neither_clear_bytes_nor_the_key_leave_the_tasks(spark, folder):
     before = set(shared.rglob("*.zip"))
     delivery = open_delivery(list_encrypted(spark, folder), RULES, decrypting(KEY))
     rows = delivery.rows(delivery.sound(), RULES.parents["t"])
-    plan = rows._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(rows)
     assert KEY.hex() not in plan.lower() and "Exchange" not in plan[: plan.rindex("MapInArrow")]
     assert set(shared.rglob("*.zip")) == before

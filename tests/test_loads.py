@@ -21,7 +21,7 @@ from dumpstage import (
 from dumpstage.operators import lanes, loads
 from dumpstage.operators.delivery import open_delivery
 from dumpstage.operators.schemas import Evolution
-from tests.support import assert_rows, manifest, rows_of, write_files, zipped
+from tests.support import assert_rows, manifest, plan_of, rows_of, write_files, zipped
 
 RULES = LoadRules({"t": {"id": "integer", "v": "text"}})
 
@@ -240,7 +240,7 @@ def test_a_large_file_is_read_in_several_lanes(spark, warehouse, deliver, monkey
 def test_records_are_never_shuffled(deliver):
     delivery = open_delivery(deliver({"a_v1.zip": dump("id\n1")}), RULES)
     rows = delivery.rows(delivery.catalogue, RULES.parents["t"])
-    plan = rows._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(rows)
     above_the_reader = plan[: plan.index("MapInArrow")]
     assert "Exchange" not in above_the_reader and "Join" not in above_the_reader
 

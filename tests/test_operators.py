@@ -111,11 +111,10 @@ def ways_up(parents):
 def test_totals_roll_up_chains_trees_and_cycles(spark, rng):
     parents = tangled_parents(rng)
     rows = [(node, parent, node * node) for node, parent in parents.items()]
-    below = dict.fromkeys(parents, []) | grouped(ways_up(parents), lambda way: way[1])
-    expected = [
-        (node, len(ways), sum(w[0] ** 2 for w in ways), max((w[2] for w in ways), default=0))
-        for node, ways in below.items()
-    ]
+    expected = []
+    for node, ways in grouped(ways_up(parents), lambda way: way[1]).items():
+        below, _, links = zip(*ways)
+        expected.append((node, links.count(1), len(below), sum(n * n for n in below), max(links)))
     nodes = metadata_frame(spark, rows, "node int, parent int, weight int")
     assert_rows(graphs.totals_below(nodes), expected)
 

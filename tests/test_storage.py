@@ -17,7 +17,7 @@ from dumpstage.storage.journal import KEPT_STATES, Journal
 from dumpstage.storage.keyed import KeyedTable
 from dumpstage.storage.paths import locate, names_in
 from dumpstage.storage.published import PublishedTable
-from tests.support import assert_rows, manifest, write_files
+from tests.support import assert_rows, manifest, plan_of, write_files
 
 RULES = LoadRules({"t": {"code": "text"}, "u": {"code": "text"}})
 FILES = {
@@ -140,7 +140,7 @@ def test_a_published_table_survives_a_failed_replacement(spark, tmp_path):
         table.replace(spark.range(1).selectExpr("bigint(raise_error('broken')) AS id"))
     half = PublishedTable(spark, tmp_path).read().where("half = 1")
     assert_rows(half, [(2, 1), (3, 1)])
-    assert "PartitionFilters: [isnotnull(half" in half._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(half" in plan_of(half)
 
 
 def test_a_keyed_table_keeps_few_layers_and_spares_its_large_one(spark, tmp_path):
