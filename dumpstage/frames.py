@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -30,8 +29,11 @@ def computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add costly columns that later steps use many times.
 
     Catalyst pushes a filter below a projection by copying the projected expression into every
-    place that names it. It leaves the output of a generator alone, hence this one-row ``inline``.
+    place that names it. It leaves the output of a generator alone, hence these arrays of one.
     """
+    if len(expressions) == 1:
+        ((name, sql),) = expressions.items()
+        return rows.selectExpr("*", f"explode(array({sql})) AS {name}")
     fields = ", ".join(f"'{name}', {sql}" for name, sql in expressions.items())
     return rows.selectExpr("*", f"inline(array(named_struct({fields})))")
 
@@ -71,19 +73,6 @@ def metadata_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-@contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, give values to those of the settings that the session lacks."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

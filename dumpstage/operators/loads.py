@@ -66,11 +66,11 @@ def ingest_encrypted(
 ) -> LoadResult:
     """Refresh a warehouse from the encrypted dumps in ``folder``.
 
-    A dump that has been tampered with is ``unreadable``. If the key opens no dump at all, it is
-    taken to be the wrong one and the run is refused.
+    A dump that has been tampered with is ``unreadable``. If the key opens none of the dumps, it
+    is taken to be the wrong one and the run is refused.
     """
     listing, unlock = list_encrypted(warehouse.spark, folder), decrypting(key)
-    if unlock(listing).where("content IS NOT NULL").isEmpty():
+    if unlock(listing).where("content IS NOT NULL").isEmpty() and not listing.isEmpty():
         raise LoadRefused(f"the key opens no dump in {folder}")
     return refresh(listing, warehouse, rules, unlock=unlock)
 

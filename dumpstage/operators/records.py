@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from dumpstage.frames import named
+from dumpstage.frames import computed_once, named
 from dumpstage.functions.fields import cells_of, value_of
 from dumpstage.functions.sql import literal
 from dumpstage.functions.types import fits, type_parts, typed
@@ -29,7 +29,7 @@ def split_records(blocks: DataFrame, fmt: DumpFormat) -> DataFrame:
     """
     records = blocks.selectExpr("*", r"posexplode_outer(split(text, '\r')) AS (place, record)")
     cells = f"if(piece_no IS NULL, {cells_of('record', fmt)}, array())"
-    return records.selectExpr("*", f"explode(array({cells})) AS cells").selectExpr(
+    return computed_once(records, cells=cells).selectExpr(
         "* EXCEPT (text, place)",
         "records_before + place + 1 AS record_no",
         "array_size(cells) = array_size(header) AS well_formed",
@@ -54,7 +54,7 @@ def _findings(blocks: DataFrame, fmt: DumpFormat) -> DataFrame:
     records = split_records(blocks.selectExpr("*", f"{_CHECKS} AS checks"), fmt)
     fields = records.selectExpr("*", "explode_outer(if(well_formed, checks, NULL)) AS field")
     value = value_of("cells[field.slot]", fmt)
-    return fields.selectExpr("*", f"explode(array({value})) AS field_value").where(
+    return computed_once(fields, field_value=value).where(
         f"well_formed IS NOT TRUE OR {_is_misfit('field_value', fmt)}"
     )
 
@@ -121,13 +121,14 @@ def typed_rows(
     it. It is null if the file has no such field, and fields that no column takes are discarded.
     The units must be sound, unless ``skip_faulty`` is set and the blocks carry their ``defect``.
     """
-    bound = "zip_with(field_types, header, (kind, name) -> concat(kind, ':', name))"
     wanted = (f"{kind}:{(sources or {}).get(name, name)}" for name, kind in columns.items())
     slots = f"""transform(
         CAST(array({", ".join(map(literal, wanted))}) AS array<string>),
-        name -> int(array_position({bound}, name)) - 1)"""
+        name -> int(array_position(offered, name)) - 1)"""
+    offered = "zip_with(field_types, header, (kind, name) -> concat(kind, ':', name))"
     has_records = "if(damaged, raise_error(path || ' is no longer intact'), text IS NOT NULL)"
-    blocks = blocks.where(has_records).selectExpr("*", f"{slots} AS slots")
+    blocks = computed_once(blocks.where(has_records), offered=offered)
+    blocks = blocks.selectExpr("*", f"{slots} AS slots")
     if skip_faulty:
         records = split_records(blocks.selectExpr("*", f"{_CHECKS} AS checks"), fmt)
         records = records.where(f"defect IS NULL OR {_fault(fmt)} IS NULL")

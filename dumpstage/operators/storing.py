@@ -10,12 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from dumpstage.errors import LoadRefused, UnitsFailed
-from dumpstage.frames import in_parallel, metadata_rows, named, session_defaults
+from dumpstage.frames import in_parallel, metadata_rows, named
 from dumpstage.functions.sql import literal
 from dumpstage.operators.delivery import Delivery
 from dumpstage.operators.lanes import VOLUME, Volume
 from dumpstage.operators.records import typed_rows
 from dumpstage.operators.schemas import Evolution, define_tables
+from dumpstage.session import WIDE_TABLES, session_defaults
 from dumpstage.storage.registry import Registry
 from dumpstage.storage.warehouse import REPORT_SCHEMA, Warehouse
 
@@ -31,10 +32,6 @@ TOTALS = {
     "n_failed": f"count(if({HAS_FAILED}, 1, NULL))",
 }
 
-# Spark generates one method for all casts of a table. Beyond a dozen columns the JVM would refuse
-# to compile it and run it at a third of the speed, unless Spark is told to split it.
-_COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -86,7 +83,7 @@ def per_version_table(units: DataFrame, job: Callable[[str, DataFrame, Volume],
         job(name, units.where(f"version_table = {literal(name)}"), Volume(*sizes))
 
     tables = metadata_rows(units.groupBy("version_table").agg(*named(**VOLUME)), "tables")
-    with session_defaults(units.sparkSession, _COMPILABLE_METHODS):
+    with session_defaults(units.sparkSession, WIDE_TABLES):
         in_parallel(units.sparkSession, run, sorted(tables, key=lambda table: -table.n_bytes))
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -12,7 +15,24 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark generates one method for all casts of a table. Beyond a dozen columns the JVM would refuse
+# to compile it and run it at a third of the speed, unless Spark is told to split it.
+WIDE_TABLES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def session_builder() -> SparkSession.Builder:
     """A session builder that has ``SETTINGS``."""
     return SparkSession.builder.appName("dumpstage").config(map=SETTINGS)
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, give values to those of the settings that the session lacks."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -25,6 +25,7 @@ from dumpstage.functions.fields import cell_for
 from dumpstage.functions.names import version_token
 from dumpstage.functions.sql import identifier, literal
 from dumpstage.functions.types import warehouse_type, written
+from dumpstage.session import WIDE_TABLES, session_defaults
 from dumpstage.settings import Columns, DumpFormat
 from dumpstage.sources.files import make_folder
 from dumpstage.sources.parts import LAST_BLOCK, PART_ENTRY, PART_LIST_NAME
@@ -76,10 +77,12 @@ def export_dumps(
             yield pa.RecordBatch.from_pydict({"name": [names[archive_no]]})
 
     make_folder(folder)
-    if names:
-        lines = _lines(spread(rows), columns, versions, archives_per_version, fmt)
-        parts = lines.mapInArrow(lambda batches: _pack_lines(batches, fmt.encoding), _PART)
-        by_archive = parts.repartitionById(len(names), F.expr("int(archive_no)"))
+    if not names:
+        return
+    lines = _lines(spread(rows), columns, versions, archives_per_version, fmt)
+    parts = lines.mapInArrow(lambda batches: _pack_lines(batches, fmt.encoding), _PART)
+    by_archive = parts.repartitionById(len(names), F.expr("int(archive_no)"))
+    with session_defaults(rows.sparkSession, WIDE_TABLES):
         by_archive.mapInArrow(assemble, "name string").write.format("noop").mode("append").save()
 
 

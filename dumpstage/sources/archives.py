@@ -210,11 +210,12 @@ def _schema_text(
     archive: zipfile.ZipFile, member: str, fmt: DumpFormat, tables: frozenset[str]
 ) -> str | None:
     stem, _, extension = posixpath.basename(member).rpartition(".")
-    if stem.lower() not in tables or extension not in (fmt.manifest_extension, fmt.data_extension):
+    is_manifest = member.split(".")[1:2] == [fmt.manifest_extension]
+    if stem.lower() not in tables or not (is_manifest or extension == fmt.data_extension):
         return None
     try:
         with archive.open(member) as raw:
-            if extension == fmt.data_extension:
+            if not is_manifest:
                 line = io.TextIOWrapper(raw, fmt.encoding).readline(MAX_SCHEMA_CHARS)
                 return line.removesuffix("\n")
             oversized = archive.getinfo(member).file_size > MAX_SCHEMA_CHARS

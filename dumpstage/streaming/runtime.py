@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dumpstage.frames import session_defaults
+from dumpstage.session import session_defaults
 from dumpstage.sources.tables import read_table
 from dumpstage.storage.keyed import KeyedTable
 from dumpstage.storage.paths import verbatim
