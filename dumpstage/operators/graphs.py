@@ -19,13 +19,16 @@ from dumpstage.storage.folders import Scratch
 
 
 def _settle(
-    state: DataFrame, step: Callable[[DataFrame, int], DataFrame], unsettled: Callable[[int], str]
+    state: DataFrame,
+    step: Callable[[DataFrame, int], DataFrame],
+    unsettled: Callable[[int], str],
+    scratch: Scratch | None = None,
 ) -> tuple[DataFrame, int]:
     """Apply ``step(state, span)`` with spans 1, 2, 4... until no row is ``unsettled(2 * span)``.
 
     Returns the last state and the distance that it covers.
     """
-    scratch = Scratch(state.sparkSession)
+    scratch = scratch or Scratch(state.sparkSession)
     state, span = scratch.keep(state, "pass"), 1
     while True:
         open_rows = f"count(if({unsettled(2 * span)}, 1, NULL))"
@@ -73,7 +76,7 @@ def ancestors(links: DataFrame) -> DataFrame:
     return _settle(ways, step, lambda span: f"distance = {span}")[0]
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Each ``node`` that (``a``, ``b``) edges connect to a lesser one, and the least: ``leader``.
 
     This alternates the large-star and small-star steps of Kiveris and others, "Connected
@@ -94,7 +97,7 @@ def components(edges: DataFrame) -> DataFrame:
         )
         return gathered.groupBy("high", "low").agg(F.max("moved").alias("moved"))
 
-    stars, _ = _settle(edges.distinct(), step, lambda _span: "moved")
+    stars, _ = _settle(edges.distinct(), step, lambda _span: "moved", scratch)
     return stars.selectExpr("high AS node", "low AS leader")
 
 

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dumpstage.frames import metadata_frame
+
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 2_000
-MAX_HOT_KEYS = 2_000
+MAX_HOT_KEYS = 20_000
+
+# The hash of each frequent key, and the number of tasks that share its rows.
+HotKeys = Mapping[int, int]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -19,6 +24,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= session.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> HotKeys:
+    """Count the most frequent keys now, so that no later plan has to read ``rows`` for it.
+
+    Each row counts ``weight`` times. A key that is not among the ``MAX_HOT_KEYS`` most frequent has
+    less than that part of all rows, which is less than an even share on any cluster.
+    """
+    frequent = (
+        rows.groupBy(F.xxhash64(*keys).alias("key"))
+        .agg(F.expr(f"sum({weight}) AS n"))
+        .where(f"n > {ROWS_PER_SALT}")
+        .orderBy(F.desc("n"), "key")
+        .limit(MAX_HOT_KEYS)
+    )
+    return {key: min(-(-n // ROWS_PER_SALT), MAX_SALTS) for key, n in frequent.collect()}
+
+
 def balanced_join(
     facts: DataFrame,
     details: DataFrame,
@@ -26,29 +47,26 @@ def balanced_join(
     how: str = "left",
     *,
     counted_in: DataFrame | None = None,
+    weight: str = "1",
 ) -> DataFrame:
     """Join ``facts``, in which a key may be very frequent, to the few ``details`` of each key.
 
     Small details are left for Spark to broadcast. Otherwise the most frequent keys are counted,
     their facts are salted over many tasks, and only their details are repeated. All other keys
     join as usual. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Facts that
-    are costly to compute can have their keys ``counted_in`` the rows that they come from.
+    are costly to compute can have their keys ``counted_in`` the rows that they come from, each of
+    which stands for ``weight`` facts.
     """
     keys = list(keys)
-    if fits_broadcast(details):
+    counted = facts if counted_in is None else counted_in
+    if fits_broadcast(details) or not (hot := hot_keys(counted, keys, weight)):
         return facts.join(details, keys, how)
-    hot = F.broadcast(
-        (facts if counted_in is None else counted_in)
-        .groupBy(F.xxhash64(*keys).alias("_hot_key"))
-        .count()
-        .where(f"count > {ROWS_PER_SALT}")
-        .orderBy(F.desc("count"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-        .selectExpr("_hot_key", f"least(ceil(count / {ROWS_PER_SALT}), {MAX_SALTS}) AS _n_salts")
+    salts = F.broadcast(
+        metadata_frame(facts.sparkSession, hot.items(), "_hot_key bigint, _n_salts bigint")
     )
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
-        marked = rows.join(hot, F.xxhash64(*keys) == F.col("_hot_key"), "left")
+        marked = rows.join(salts, F.xxhash64(*keys) == F.col("_hot_key"), "left")
         return marked.selectExpr("* EXCEPT (_hot_key, _n_salts)", f"{salt} AS _salt")
 
     facts = salted(facts, "coalesce(pmod(xxhash64(*), _n_salts), 0)")
