@@ -1,0 +1,36 @@
+"""Running sums over groups that are too large for one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from dumpstage.operators.skew import balanced_join
+
+_BEFORE = (Window.unboundedPreceding, -1)
+
+
+def with_sums_before(
+    rows: DataFrame, key: Sequence[str], band: Column, order: Sequence[Column | str], **values: str
+) -> DataFrame:
+    """Add, under each keyword, the sum of a value over the earlier rows of the same ``key``.
+
+    Rows are in the order of their ``band``, then of ``order``. Each band is summed by itself, and
+    only the totals of the bands meet in one window. ``rows`` are read twice, so store them first.
+    """
+    rows, place = rows.withColumn("_band", band), [*key, "_band"]
+    earlier_bands = Window.partitionBy(*key).orderBy("_band").rowsBetween(*_BEFORE)
+    earlier_rows = Window.partitionBy(*place).orderBy(*order).rowsBetween(*_BEFORE)
+
+    def total(value: Column, window: Window) -> Column:
+        return F.coalesce(F.sum(value).over(window), F.lit(0))
+
+    carried = (
+        rows.groupBy(*place)
+        .agg(*(F.sum(F.expr(value)).alias(name) for name, value in values.items()))
+        .withColumns({name: total(F.col(name), earlier_bands) for name in values})
+    )
+    sums = {name: F.col(name) + total(F.expr(sql), earlier_rows) for name, sql in values.items()}
+    return balanced_join(rows, carried, place, "inner").withColumns(sums).drop("_band")
