@@ -104,6 +104,11 @@ def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
+def by_row_count(batches: Iterable[pa.RecordBatch], max_rows: int) -> Batches:
+    """The same rows, in batches of at most so many."""
+    return (batch[i : i + max_rows] for batch in batches for i in range(0, len(batch), max_rows))
+
+
 def by_text_size(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Batches:
     """The same rows, in batches whose ``text`` stays within a size unless one row exceeds it."""
     for batch in batches:

@@ -4,8 +4,8 @@ Each batch of documents gets a sparse suffix array. It is merge-scanned against
 earlier batches, and two arrays of equally many batches merge into one, as in a binary counter. An
 entry is therefore rewritten only a logarithmic number of times.
 
-An array is a table that is bucketed and sorted by the head of each suffix, so a scan reads the
-levels side by side and shuffles none of them. Only suffixes that tie on their head need the text.
+An array is a table that is bucketed and sorted by the head of each suffix, so a merge-scan is a
+merge join that shuffles neither side. Only suffixes that tie on their head need the text.
 Their surroundings are fetched, sorted to full depth and compared byte by byte: no hash ever decides
 that something is removed.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from itertools import permutations
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dumpstage.frames import named, union_all
-from dumpstage.llm.arrays import Batches, by_text_size, byte_strings, united
+from dumpstage.llm.arrays import Batches, by_row_count, by_text_size, byte_strings, united
 from dumpstage.llm.suffixes import HEAD_BYTES, find_anchors, repeated_stretches
 from dumpstage.llm.workspace import STEP_SETTINGS, Workspace, digest, document_key
 from dumpstage.operators.skew import balanced_join
@@ -34,7 +35,8 @@ MAX_GROUP = 2048
 _BYTES_AT_ONCE = 2 << 20
 _SPLIT = 8
 
-_ENTRIES = "doc binary, start int, end int, place int, head binary, role string"
+_ENTRIES = """doc binary, start int, end int, place int, head binary, is_indexed boolean,
+    is_tied boolean"""
 _SPANS = "doc binary, start int, end int"
 # Spark would otherwise read levels without their buckets when it merges them.
 _BY_BUCKET = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
@@ -48,7 +50,7 @@ class Level(NamedTuple):
 
 
 def _entries(batches: Batches, window: int) -> Batches:
-    """Suffixes by ``role``: for the array, already known to be tied, or already known to repeat.
+    """Suffixes for the array or known to be tied, and, without a head, ranges known to repeat.
 
     Equal heads and equal surroundings among a few megabytes are settled here, so even a passage
     that all documents share adds only one entry per portion to the array.
@@ -61,34 +63,35 @@ def _entries(batches: Batches, window: int) -> Batches:
         for i, (text, place, start, end) in enumerate(zip(*map(memoryview, anchors))):
             context_no[i] = contexts.setdefault(texts[text][start:end], len(contexts))
             head_no[i] = heads.setdefault(texts[text][place : place + HEAD_BYTES], len(heads))
-        distinct = np.flatnonzero(~pd.Index(context_no).duplicated())
-        is_indexed = ~pd.Index(head_no[distinct]).duplicated()
-        is_tied = pd.Index(head_no[distinct]).duplicated(keep=False)
-        for role, chosen in (("indexed", distinct[is_indexed]), ("tied", distinct[is_tied])):
-            text, place, start, end = (column[chosen] for column in anchors)
-            head = pa.array(heads, pa.binary()).take(head_no[chosen])
-            yield _entry_rows(batch["doc"].take(text), start, end, place, head, role)
+
+        is_first = ~pd.Index(context_no).duplicated()
+        text, place, start, end = (column[is_first].astype(np.int32) for column in anchors)
+        own_heads = pd.Index(head_no[is_first])
+        suffixes = pa.record_batch(
+            {
+                "doc": batch["doc"].take(text),
+                "start": start,
+                "end": end,
+                "place": place,
+                "head": pa.array(heads, pa.binary()).take(head_no[is_first]),
+                "is_indexed": ~own_heads.duplicated(),
+                "is_tied": own_heads.duplicated(keep=False),
+            }
+        )
+        yield suffixes
 
         repeats = pd.Index(context_no).duplicated(keep=False)
         text, _, start, end = (column[repeats] for column in anchors)
         start, end = united(text << 32 | start, text << 32 | end)
-        docs, no_head = batch["doc"].take(start >> 32), pa.nulls(len(start), pa.binary())
-        start, end = start % (1 << 32), end % (1 << 32)
-        yield _entry_rows(docs, start, end, start, no_head, "repeated")
-
-
-def _entry_rows(
-    docs: pa.Array, start: np.ndarray, end: np.ndarray, place: np.ndarray, head: pa.Array, role: str
-) -> pa.RecordBatch:
-    places = (column.astype(np.int32) for column in (start, end, place))
-    columns = [docs, *places, head, pa.repeat(role, len(docs))]
-    return pa.record_batch(columns, ["doc", "start", "end", "place", "head", "role"])
+        spans = [batch["doc"].take(start >> 32), start.astype(np.int32), end.astype(np.int32)]
+        nulls = [pa.nulls(len(start), kind) for kind in suffixes.schema.types[len(spans) :]]
+        yield pa.record_batch(spans + nulls, suffixes.schema)
 
 
 def _whole_groups(batches: Batches, n_rows: int) -> Iterator[pa.Table]:
     """Rows that are sorted by ``group``, in tables of about ``n_rows`` that split no group."""
     held = []
-    for batch in (b[i : i + n_rows] for b in batches for i in range(0, len(b), n_rows)):
+    for batch in by_row_count(batches, n_rows):
         rows = pa.Table.from_batches([*held, batch])
         last_group = rows["group"].index(rows["group"][-1]).as_py()
         held = rows[last_group:].to_batches()
@@ -150,18 +153,21 @@ class SuffixIndex:
         entries = long_enough.mapInArrow(partial(_entries, window=self.min_bytes), _ENTRIES)
         numbers = named(batch=str(len(self._spans)), entry="monotonically_increasing_id()")
         entries = self._work.keep(entries.select("*", *numbers), "suffixes")
-        self.levels.append(self._sorted(entries.where("role = 'indexed'"), 1))
-
-        side_by_side = union_all(self.spark.table(level.table) for level in self.levels)
-        run = Window.partitionBy("head")
-        is_new_tie = (F.count("*").over(run) > 1) & (F.max("batch").over(run) == len(self._spans))
-        ties = side_by_side.withColumn("role", F.when(is_new_tie, "tied"))
-        found = self._work.keep(ties.unionByName(entries).where("role <> 'indexed'"), "ties")
-        self._ties.append(found.where("role = 'tied'"))
-        self._spans.append(found.where("role = 'repeated'").select("doc", "start", "end"))
+        new = self._sorted(entries.where("is_indexed"), 1)
+
+        array = self.spark.table(new.table)
+        in_run = F.count("*").over(Window.partitionBy("head")) > 1
+        found = [entries.where("is_tied IS NOT FALSE")]
+        found.append(array.withColumn("is_tied", in_run).where("is_tied"))
+        for level in (self.spark.table(level.table) for level in self.levels):
+            for own, other in permutations((array, level)):
+                found.append(own.join(other.hint("merge"), "head", "left_semi"))
+        found = self._work.keep(union_all(found), "ties")
+        self._ties.append(found.where("head IS NOT NULL"))
+        self._spans.append(found.where("head IS NULL").select("doc", "start", "end"))
         self._work.release(entries)
 
-        equal = [self.levels.pop()]
+        equal = [new]
         while self.levels and self.levels[-1].n_batches == sum(x.n_batches for x in equal):
             equal.append(self.levels.pop())
         self.levels.append(self._merged(equal))
@@ -176,7 +182,8 @@ class SuffixIndex:
         suffix = ["doc", "start", "end", "place"]
         # Two entries for one place stem from repeated rows, which are copies of each other.
         twice = "min(batch) < max(batch) OR min(entry) < max(entry)"
-        ties = work.keep(union_all(self._ties).groupBy(*suffix).agg(*named(twice=twice)), "all ties")
+        ties = union_all(self._ties).groupBy(*suffix).agg(*named(twice=twice))
+        ties = work.keep(ties, "all ties")
         spans = [*self._spans, ties.where("twice").select("doc", "start", "end")]
         texts = _texts(docs).where(F.length("text") >= window).dropDuplicates(["doc"])
         pending = ties.join(texts, "doc").selectExpr(
@@ -187,7 +194,9 @@ class SuffixIndex:
             pending = work.keep(self._in_groups(pending, width), "tied suffixes")
             large = pending.groupBy("group").count().where(F.col("count") > self.max_group)
             large, measured = work.measure(large, "large groups", n="count(1)")
-            split = partial(balanced_join, pending, large, ["group"], counted_in=large, weight="count")
+            split = partial(
+                balanced_join, pending, large, ["group"], counted_in=large, weight="count"
+            )
             small = split("left_anti").repartition("group").sortWithinPartitions("group")
             compared = small.mapInArrow(partial(_compare, window=window), _SPANS)
             spans.append(work.keep(compared, "repeats"))
