@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from dumpstage.frames import named
 from dumpstage.llm import proximity_graph as graphs
-from dumpstage.llm.arrays import Batches, matrix
+from dumpstage.llm.arrays import Batches, by_row_count, matrix
 from dumpstage.llm.workspace import Workspace, digest
 from dumpstage.operators.graphs import components
 from dumpstage.operators.skew import balanced_join
@@ -87,10 +87,12 @@ def _split_cells(
         cells = names.take(best[row, rank])
         return lot.take(row).set_column(lot.column_names.index("cell"), "cell", cells)
 
+    # Cells come out uneven, so they are planned to fill two thirds of a shard.
+    n_cells = f"ceil(count * {3 * index.overlap} / {2 * index.shard_size})"
     plans = sizes.selectExpr(
         "cell",
         "count",
-        f"least(ceil(count * {1.5 * index.overlap / index.shard_size}), {index.fan_out}) AS n_centres",
+        f"least({n_cells}, {index.fan_out}) AS n_centres",
         f"ceil(count / {_ROWS_AT_ONCE}) AS n_lots",
     )
     planned = balanced_join(members, plans, ["cell"], counted_in=sizes, weight="count")
@@ -103,7 +105,9 @@ def _split_cells(
     return together.applyInArrow(assign, members.schema).unionByName(untouched)
 
 
-def _in_shards(nodes: DataFrame, min_cosine: float, index: GraphIndex, work: Workspace) -> DataFrame:
+def _in_shards(
+    nodes: DataFrame, min_cosine: float, index: GraphIndex, work: Workspace
+) -> DataFrame:
     """A row for each ``cell`` of each node, with its ``shard`` among the cell's ``n_shards``."""
     members, reach = nodes.select(*_MEMBER), index.shard_size
     largest_label = None
@@ -231,10 +235,10 @@ def _true_links(nodes: DataFrame, sample: pa.Table, min_cosine: float) -> int:
 
     def count(batches: Batches) -> Batches:
         total = 0
-        for rows in (b[i : i + _ROWS_AT_ONCE] for b in batches for i in range(0, len(b), _ROWS_AT_ONCE)):
+        for rows in by_row_count(batches, _ROWS_AT_ONCE):
             for cell in shipped.value.keys() & pc.unique(rows["cell"]).to_pylist():
-                own, (asking, queries) = rows.filter(pc.equal(rows["cell"], cell)), shipped.value[cell]
-                vectors = matrix(own["vector"])
+                own = rows.filter(pc.equal(rows["cell"], cell))
+                vectors, (asking, queries) = matrix(own["vector"]), shipped.value[cell]
                 lengths = np.outer(*(np.linalg.norm(side, axis=1) for side in (queries, vectors)))
                 is_other = asking[:, None] != own["node"].to_numpy()
                 total += int((is_other & (queries @ vectors.T / lengths >= min_cosine)).sum())
@@ -247,18 +251,19 @@ def _true_links(nodes: DataFrame, sample: pa.Table, min_cosine: float) -> int:
 def _audited_search(
     nodes: DataFrame, min_cosine: float, index: GraphIndex, work: Workspace
 ) -> tuple[DataFrame, float]:
-    sample = nodes.orderBy("draw").limit(index.audit_size).select("node", "cell", "vector").toArrow()
+    sample = nodes.select(*_MEMBER).orderBy("draw").limit(index.audit_size).toArrow()
     true_links = _true_links(nodes, sample, min_cosine)
     sampled = F.broadcast(work.spark.createDataFrame(sample.select(["node"])))
     for _ in range(_ATTEMPTS):
         graph = _united_graph(_in_shards(nodes, min_cosine, index, work), index)
-        graph = work.keep(graph.join(nodes.select("node", "draw", "copies", "vector"), "node"), "graph")
-        found = work.keep(_search(graph, min_cosine, index), "links")
+        graph = graph.join(nodes.select("node", "draw", "copies", "vector"), "node")
+        found = work.keep(_search(work.keep(graph, "graph"), min_cosine, index), "links")
         audited = found.join(sampled, "node").agg(*named(n="coalesce(sum(n_nodes), 0)")).first().n
         recall = min(audited / true_links, 1.0) if true_links else 1.0
         if recall >= index.min_recall:
             return found, recall
-        index = replace(index, overlap=index.overlap + 1, degree=2 * index.degree, beam=2 * index.beam)
+        wider = {"overlap": index.overlap + 1, "degree": 2 * index.degree, "beam": 2 * index.beam}
+        index = replace(index, **wider)
     raise RuntimeError(f"the widest search found only {recall:.0%} of the audited links")
 
 
@@ -278,7 +283,8 @@ def group_similar_vectors(
     """
     usable = """label IS NOT NULL AND exists(vector, x -> x <> 0)
         AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('infinity'))"""
-    rows = vectors.selectExpr("vec_id", "label", "CAST(embedding AS array<double>) AS vector").select(
+    rows = vectors.selectExpr("vec_id", "label", "CAST(embedding AS array<double>) AS vector")
+    rows = rows.select(
         "vec_id",
         "vector",
         *named(cell="concat(size(vector), ':', label)"),
