@@ -7,7 +7,7 @@ type that can be sorted, structs included.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,19 +61,42 @@ def descendants(roots: DataFrame, links: DataFrame) -> DataFrame:
     return ways.where("is_root").selectExpr("above AS root", "node", "depth")
 
 
-def ancestors(links: DataFrame) -> DataFrame:
-    """Every other node ``above`` each ``node``, with its least ``distance``, cycles included."""
-    ways = links.where("node <> parent").selectExpr("node", "parent AS above", "1L AS distance")
+def cycles(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``node`` that its one ``parent`` leads back to, with the least such: its ``cycle``."""
 
-    def step(ways: DataFrame, span: int) -> DataFrame:
-        ends = ways.where(f"distance = {span}").selectExpr("node AS start", "above AS node")
-        longer = balanced_join(ends, ways, ["node"], "inner").selectExpr(
-            "start AS node", "above", f"distance + {span} AS distance"
+    def step(state: DataFrame, _span: int) -> DataFrame:
+        # Nodes that no jump lands on lie off the cycles, and in the end all others lie on them.
+        state = state.where("is_reached")
+        beyond = state.selectExpr("node AS jump", "jump AS far_jump", "cycle AS far_cycle")
+        landings = state.selectExpr("jump AS node", "true AS is_hit").distinct()
+        return (
+            balanced_join(state, beyond, ["jump"])
+            .join(landings, "node", "left")
+            .selectExpr(
+                "node",
+                "far_jump AS jump",
+                "least(cycle, far_cycle) AS cycle",
+                "is_hit IS NOT NULL AND far_jump IS NOT NULL AS is_reached",
+                "far_cycle < cycle AS found_less",
+            )
         )
-        both = ways.unionByName(longer.where("node <> above"))
-        return both.groupBy("node", "above").agg(F.min("distance").alias("distance"))
 
-    return _settle(ways, step, lambda span: f"distance = {span}")[0]
+    state = links.selectExpr("node", "parent AS jump", "node AS cycle", "true AS is_reached")
+    state, _ = _settle(state, step, lambda _span: "NOT is_reached OR found_less", scratch)
+    return state.select("node", "cycle")
+
+
+def sums_to_end(steps: DataFrame, values: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Sum ``values`` from each ``step`` along the ``next`` ones to the ``last`` of its list."""
+
+    def double(state: DataFrame, _span: int) -> DataFrame:
+        beyond = state.selectExpr("step AS next", "struct(*) AS far")
+        sums = (f"{value} + far.{value} AS {value}" for value in values)
+        longer = state.join(beyond, "next").selectExpr("step", "far.next", "far.last", *sums)
+        return state.where("next IS NULL").unionByName(longer)
+
+    state = steps.selectExpr("step", "next", "step AS last", *values)
+    return _settle(state, double, lambda _span: "next IS NOT NULL", scratch)[0]
 
 
 def components(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from dumpstage.frames import all_present, named
 from dumpstage.functions.sql import literal
 from dumpstage.operators import graphs
-from dumpstage.operators.feeds import COURSE, USER
+from dumpstage.operators.chains import missing_ancestors
+from dumpstage.operators.feeds import USER
 from dumpstage.operators.skew import balanced_join
 from dumpstage.plans.inputs import current_assignments, current_courses, current_users
 from dumpstage.sources.tables import read_table
@@ -105,26 +106,19 @@ def prerequisite_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     links = current_courses(spark, data_dir).select(
         *named(node=_node("course_id"), parent=_node("prerequisite_id"))
     )
-    links = balanced_join(links, links.selectExpr("node AS parent"), ["parent"], "left_semi")
-    required = graphs.ancestors(links).selectExpr(
-        "node.instancecode", "node.id AS course_id", "above.id AS required_id", "distance"
-    )
     progress = (
         current_assignments(spark, data_dir)
         .groupBy(*USER, "course_id")
         .agg(*named(is_open="bool_or(completed_date IS NULL)", is_done="count(completed_date) > 0"))
+        .select(*named(owner="user_id", node=_node("course_id")), "is_open", "is_done")
     )
-    done = progress.where("is_done").selectExpr(*USER, "course_id AS required_id", "is_done")
-    return (
-        balanced_join(progress.where("is_open").drop("is_done"), required, COURSE, "inner")
-        .join(done, [*USER, "required_id"], "left")
-        .groupBy(*USER, "course_id")
-        .agg(
-            *named(
-                n_required="count(1)",
-                n_missing="count_if(is_done IS NULL)",
-                start_course_id="max_by(required_id, if(is_done, NULL, distance))",
-            )
+    with Scratch(spark) as scratch:
+        gaps = missing_ancestors(links, scratch.keep(progress, "progress"), scratch).selectExpr(
+            "node.instancecode",
+            "owner AS user_id",
+            "node.id AS course_id",
+            "n_required",
+            "n_missing",
+            "farthest.id AS start_course_id",
         )
-        .where("n_missing > 0")
-    )
+        return Scratch(spark).keep(gaps, "prerequisite gaps")

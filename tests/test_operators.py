@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dumpstage.frames import metadata_frame
 from dumpstage.operators import feeds, graphs, ordered, skew
 from dumpstage.operators.baskets import frequent_pairs
+from dumpstage.operators.chains import missing_ancestors
 from dumpstage.storage.folders import Scratch
 from tests.brute_force import grouped
 from tests.support import assert_rows, rows_of
@@ -119,10 +120,40 @@ def test_totals_roll_up_chains_trees_and_cycles(spark, rng):
     assert_rows(graphs.totals_below(nodes), expected)
 
 
-def test_ancestors_of_chains_trees_and_cycles(spark, rng):
-    parents = tangled_parents(rng)
+def gaps_in(spark, parents, progress, scratch):
     links = metadata_frame(spark, parents.items(), "node int, parent int")
-    assert_rows(graphs.ancestors(links), ways_up(parents))
+    schema = "owner int, node int, is_open boolean, is_done boolean"
+    gaps = missing_ancestors(links, metadata_frame(spark, progress, schema), scratch)
+    return gaps.select("owner", "node", "n_required", "n_missing", "farthest")
+
+
+def test_missing_ancestors_in_chains_trees_and_cycles(spark, rng):
+    parents = tangled_parents(rng) | {200: 200, 201: 200, 202: None, 203: 202}
+    lines = grouped(ways_up(parents), lambda way: way[0])
+    progress, expected = [], []
+    for owner, diligence in enumerate([0, 0.5, 0.8, 0.9, 0.97, 0.97, 1]):
+        done = {node for node in parents if rng.random() < diligence}
+        progress += [(owner, node, node % 7 != owner, node in done) for node in parents]
+        for node, line in lines.items():
+            if node % 7 != owner and (missing := [way[1] for way in line if way[1] not in done]):
+                expected.append((owner, node, len(line), len(missing), missing[-1]))
+    unknown = [(0, 999, True, True)]
+    assert_rows(gaps_in(spark, parents | {202: 999}, progress + unknown, Scratch(spark)), expected)
+
+
+def test_a_long_chain_is_never_paired_up(spark):
+    n, n_stored = 20_000, []
+
+    class Counting(Scratch):
+        def write(self, rows, label, **metrics):
+            name, measured = super().write(rows, label, **metrics, n_stored="count(1)")
+            n_stored.append(measured["n_stored"])
+            return name, measured
+
+    progress = [(0, node, True, node < 5) for node in range(n)]
+    gaps = gaps_in(spark, {node: node - 1 for node in range(n)}, progress, Counting(spark))
+    assert_rows(gaps, [(0, node, node, node - 5, 5) for node in range(6, n)])
+    assert max(n_stored) <= 2 * n and sum(n_stored) <= 4 * n * n.bit_length()
 
 
 def test_components_of_a_long_chain_and_a_star(spark, rng):
