@@ -58,15 +58,16 @@ class Recommender:
         # Among the courses that no peer has, only the most popular can make anybody's list.
         places = groups.selectExpr(*_GROUP, "explode(sequence(1, depth)) AS place")
         of_all = balanced_join(places, self._popular, [*_INSTANCE, "place"], "inner")
-        votes = (
+        votes = counted = self._scratch.keep(
             of_peers.selectExpr(*_GROUP, "course_id", "1 AS votes")
             .unionByName(of_all.selectExpr(*_GROUP, "course_id", "0 AS votes"))
             .groupBy(*_GROUP, "course_id")
-            .agg(F.sum("votes").alias("votes"))
+            .agg(F.sum("votes").alias("votes")),
+            "votes",
         )
         instances = self._learners.groupBy(*_INSTANCE).agg(F.count("*").alias("n_learners"))
         for details, key in ((self._popular, COURSE), (groups, _GROUP), (instances, _INSTANCE)):
-            votes = balanced_join(votes, details, key)
+            votes = balanced_join(votes, details, key, counted_in=counted)
         score = f"""(votes + {AVERAGE_LEARNERS} * n_users / n_learners)
             / (n_peers + {AVERAGE_LEARNERS}) AS score"""
         scores = votes.selectExpr(*_GROUP, "course_id", score)

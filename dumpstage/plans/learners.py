@@ -128,13 +128,17 @@ def courses_taken_together(spark: SparkSession, data_dir: str, *, min_users: int
         .selectExpr("instancecode AS scope", "user_id AS basket", "course_id AS item")
         .distinct()
     )
-    completed = Scratch(spark).keep(completed, "completed courses")
-    by_course = completed.groupBy("scope", "item").count()
+    scratch = Scratch(spark)
+    completed = scratch.keep(completed, "completed courses")
+    by_course = scratch.keep(completed.groupBy("scope", "item").count(), "courses")
     learners = completed.groupBy("scope").agg(F.count_distinct("basket").alias("n_learners"))
-    pairs = frequent_pairs(completed, min_users)
+    learners = scratch.keep(learners, "learners")
+    pairs = stored = scratch.keep(frequent_pairs(completed, min_users), "pairs")
+    scratch.release(completed)
     for side in ("a", "b"):
-        pairs = balanced_join(pairs, by_course.toDF("scope", side, f"n_{side}"), ["scope", side])
-    return balanced_join(pairs, learners, ["scope"]).selectExpr(
+        counts = by_course.toDF("scope", side, f"n_{side}")
+        pairs = balanced_join(pairs, counts, ["scope", side], counted_in=stored)
+    return balanced_join(pairs, learners, ["scope"], counted_in=stored).selectExpr(
         "scope AS instancecode",
         "a AS course_a",
         "b AS course_b",
