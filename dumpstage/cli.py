@@ -13,8 +13,9 @@ from pyspark.sql import SparkSession
 from dumpstage.errors import LoadRefused
 from dumpstage.operators import loads
 from dumpstage.operators.maintenance import compact
+from dumpstage.operators.replay import replay
 from dumpstage.operators.schemas import Evolution
-from dumpstage.operators.storing import HAS_FAILED
+from dumpstage.operators.storing import HAS_FAILED, LoadResult
 from dumpstage.session import session_builder
 from dumpstage.settings import LoadRules
 from dumpstage.sinks.archive_folder import retire_loaded
@@ -70,6 +71,9 @@ def _parser() -> argparse.ArgumentParser:
     parents.add_argument("action", choices=ACTIONS)
     parents.add_argument("--rules", type=_rules, required=True, help="a TOML file of load rules")
     parents.add_argument("--only", nargs="+", metavar="PARENT", help="default: all in the rules")
+    again = command("replay", _replay)
+    again.add_argument("--rules", type=_rules, required=True, help="the corrected load rules")
+    command("publish", _publish).add_argument("schema", help="the name of the catalog schema")
     query = command("sql", _sql)
     query.add_argument("statement")
     query.add_argument("--rows", type=int, default=20, help="how many rows to print")
@@ -89,12 +93,16 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load a folder of dumps. The target may also be the JDBC address of a database."""
     listing = list_folder(spark, options.dumps)
     if options.target.startswith("jdbc:"):
-        result = load_database(listing, Database(options.target), options.rules)
+        result = load_database(listing, Database(options.target), options.rules, report_only=True)
     else:
         warehouse = Warehouse(spark, options.target)
         result = LOAD_MODES[options.mode](listing, warehouse, options.rules)
         if options.archive_to:
             print(f"archived {retire_loaded(warehouse, options.dumps, options.archive_to)} dump(s)")
+    return _summarise(result)
+
+
+def _summarise(result: LoadResult) -> int:
     print(f"loaded {result.n_rows} rows in {result.seconds:.1f} s")
     if not result.n_failed:
         return 0
@@ -108,7 +116,19 @@ def _parents(spark: SparkSession, options: argparse.Namespace) -> None:
     names = options.only or options.rules.parents
     if unknown := set(names) - set(options.rules.parents):
         raise LoadRefused(f"the rules have no parent called {min(unknown)!r}")
-    Warehouse(spark, options.target).apply(options.action, options.rules.only(*names).parents)
+    parents = options.rules.only(*names).parents
+    for folder in Warehouse(spark, options.target).apply(options.action, parents):
+        print(f"no longer in any table, and left for you to delete: {folder}")
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep the parents readable as views in a schema of Spark's catalog from now on."""
+    Warehouse(spark, options.target).publish_in(options.schema)
+
+
+def _replay(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load what the quarantine holds under corrected rules."""
+    return _summarise(replay(Warehouse(spark, options.target), options.rules))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:

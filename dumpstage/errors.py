@@ -21,5 +21,9 @@ class StorageError(Exception):
     """The storage failed to deliver bytes. Unlike damage in a file, this is worth a retry."""
 
 
+class RecordTooLong(Exception):
+    """A well-formed record is larger than any Spark value can be. No table has been touched."""
+
+
 class ConcurrentChange(Exception):
     """Another writer changed a table first. The change that raised this is not visible."""

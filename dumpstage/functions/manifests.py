@@ -7,29 +7,54 @@ from dumpstage.settings import DumpFormat
 
 # A byte order mark, line breaks and tabs.
 _IGNORED = literal(r"\A\x{FEFF}|[\r\n\t]")
-_STRING_OR_TRAILING_COMMA = literal(r'("(?:[^"\\]++|\\.)*+")|, *+(?=[\]}])')
+_STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
+_STRING_OR_TRAILING_COMMA = literal(rf"({_STRING})|, *+(?=[\]}}])")
+# A value without quotes is trimmed, and ends at the next comma or closing brace.
+_BARE = r"""(?!null *+[,}])[^"'\[{,} ](?: *+[^,} ]++)*+"""
+_UP_TO_BARE_VALUE = literal(rf"""\G((?:{_STRING}|[^"':]++|:(?! *+{_BARE}))*+: *+)({_BARE})""")
+
+
+def _parsed(json: str, schema: str) -> str:
+    """JSON as the ``entries`` of a struct that is ``closed`` unless the parser stopped early."""
+    return f"""from_json(
+        concat('{{"entries":', {json}, ',"closed":true}}'),
+        {literal(f"entries {schema}, closed boolean, unparsed string")},
+        map('allowUnquotedFieldNames', 'true', 'columnNameOfCorruptRecord', 'unparsed'))"""
 
 
 def manifest_document(text: str, fmt: DumpFormat) -> str:
     """A manifest read as lower-cased JSON that may have bare keys and trailing commas.
 
-    The list is wrapped in an object, because on its own ``from_json`` would take a single entry
-    for a list and overlook anything after the closing bracket.
+    On its own ``from_json`` would take a single entry for a list, overlook what follows the list,
+    and turn an object into text. So the manifest is read twice: as the value in an object, with
+    names and types as ``texts``, and as the element of a list, with their ``shapes``. Only exactly
+    one value is valid in both places.
     """
     tidy = f"regexp_replace(lower({text}), {_IGNORED}, '')"
+    if not fmt.plain_notation:
+        tidy = f"""regexp_replace({tidy}, {_UP_TO_BARE_VALUE}, '$1"$2"')"""
     tidy = f"regexp_replace({tidy}, {_STRING_OR_TRAILING_COMMA}, '$1')"
-    keys = ", ".join(f"{identifier(key.lower())}: string" for key in (fmt.name_key, fmt.type_key))
-    return f"""from_json(
-        concat('{{"entries":', {tidy}, ',"closed":true}}'),
-        {literal(f"entries array<struct<{keys}>>, closed boolean, unparsed string")},
-        map('allowUnquotedFieldNames', 'true', 'columnNameOfCorruptRecord', 'unparsed'))"""
+
+    def entries(kind: str) -> str:
+        keys = (f"{identifier(key.lower())}: {kind}" for key in (fmt.name_key, fmt.type_key))
+        return f"array<struct<{', '.join(keys)}>>"
+
+    shapes = _parsed(f"concat('[', {tidy}, ']')", f"array<{entries('variant')}>")
+    return f"named_struct('texts', {_parsed(tidy, entries('string'))}, 'shapes', {shapes})"
 
 
 def entries_of(document: str) -> str:
     """The (``column_name``, ``source_type``) entries of a document; null if any is incomplete."""
-    entries = f"CAST({document}.entries AS array<struct<column_name: string, source_type: string>>)"
-    complete = f"forall({entries}, e -> e.column_name <> '' AND e.source_type <> '')"
-    return f"if({document}.closed AND {document}.unparsed IS NULL AND {complete}, {entries}, NULL)"
+    texts, shapes = f"{document}.texts", f"{document}.shapes"
+    entries = f"CAST({texts}.entries AS array<struct<column_name: string, source_type: string>>)"
+    values = f"CAST(flatten({shapes}.entries) AS array<struct<name: variant, kind: variant>>)"
+    conditions = [
+        *(f"{parse}.closed AND {parse}.unparsed IS NULL" for parse in (texts, shapes)),
+        f"forall({entries}, e -> e.column_name <> '' AND e.source_type <> '')",
+        f"""NOT exists({values},
+            e -> schema_of_variant(e.name) || schema_of_variant(e.kind) RLIKE 'OBJECT|ARRAY')""",
+    ]
+    return f"if({' AND '.join(conditions)}, {entries}, NULL)"
 
 
 def last_declarations(entries: str) -> str:

@@ -6,12 +6,12 @@ for a number, so every value is matched against its type's notation before it is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
 
 from pyspark.sql import types as T
 
 from dumpstage.functions.sql import is_one_of, literal, matches
-from dumpstage.settings import Columns
+from dumpstage.settings import Columns, DumpFormat
 
 # Warehouse types without arguments. A parent's binary column keeps its text as written.
 _SPARK_TYPES = {
@@ -44,6 +44,9 @@ _WAREHOUSE_TYPES = {
     "timestamp_ntz": "timestamp",
 }
 
+# The digits of the largest value of each integer type.
+_INTEGER_DIGITS = {"smallint": 5, "integer": 10, "bigint": 19}
+
 # The spellings of booleans, in any case.
 _TRUE_WORDS = ("1", "t", "true", "y", "yes", "on")
 _FALSE_WORDS = ("0", "f", "false", "n", "no", "off")
@@ -52,7 +55,10 @@ _FALSE_WORDS = ("0", "f", "false", "n", "no", "off")
 _INTEGER = r"[+-]?[0-9]++"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
+_CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_OFFSET = r"[+-](?:0[0-9]|1[0-4]):[0-5][0-9]"
+_PLAIN_TIME = _CLOCK + r"(?:\.[0-9]{1,6})?"
+_SERVER_TIME = _CLOCK + rf"(?:\.[0-9]++)?(?:Z| ?{_OFFSET})?"
 
 
 def spark_type(warehouse_type: str) -> T.DataType:
@@ -84,6 +90,20 @@ def warehouse_type(data_type: T.DataType) -> str:
     return _WAREHOUSE_TYPES[data_type.typeName()]
 
 
+def holds_all_values(wider: str, narrower: str) -> bool:
+    """Whether every text that fits one warehouse type fits another, as the same value."""
+    if narrower in _INTEGER_DIGITS:
+        digits, new = _INTEGER_DIGITS[narrower], spark_type(wider)
+        whole_digits = new.precision - new.scale if isinstance(new, T.DecimalType) else 0
+        return _INTEGER_DIGITS.get(wider, whole_digits) >= digits
+    if wider in ("text", "binary"):
+        return spark_type(narrower) == T.StringType()
+    (kind, *sizes), (old_kind, *old_sizes) = (re.findall(r"\w+", t) for t in (wider, narrower))
+    if kind == old_kind and kind in ("varchar", "decimal"):
+        return int(sizes[0]) >= int(old_sizes[0]) and sizes[1:] == old_sizes[1:]
+    return wider == narrower or (wider, narrower) == ("timestamp", "date")
+
+
 def _argument(type_name: str, opening: str) -> str:
     return f"int(nullif(regexp_extract({type_name}, '[{opening}] ?([0-9]{{1,9}})', 1), ''))"
 
@@ -101,8 +121,11 @@ def translation(source_type: str, type_map: str) -> str:
     """A struct of the ``target_type`` of a source type and the ``rule_name`` that gave it."""
     whole = f"{type_map}[{source_type}]"
     name = f"substring_index({source_type}, '(', 1)"
-    arguments = f"substr({source_type}, length({name}) + 1)"
-    with_arguments = f"replace({type_map}[{name} || '(*)'], '(*)', {arguments})"
+    pattern = f"regexp_replace({source_type}, '[(].*[)]', '(*)')"
+    arguments = f"regexp_extract({source_type}, '[(].*[)]', 0)"
+    # A precision without a scale means whole numbers.
+    with_arguments = f"""regexp_replace(
+        replace({type_map}[{pattern}], '(*)', {arguments}), '^(decimal[(][0-9]+)[)]$', '$1,0)')"""
     stripped = f"{type_map}[{name}]"
 
     def outcome(rule_name: str, target_type: str) -> str:
@@ -112,7 +135,8 @@ def translation(source_type: str, type_map: str) -> str:
         WHEN {whole} IS NOT NULL THEN {outcome("mapped", whole)}
         WHEN {is_known_type(source_type)} THEN {outcome("kept", source_type)}
         WHEN {is_known_type(with_arguments)} THEN {outcome("mapped", with_arguments)}
-        WHEN {stripped} IS NOT NULL THEN {outcome("stripped", stripped)}
+        WHEN {stripped} IS NOT NULL AND {type_map}[{name} || '(*)'] IS NULL
+            THEN {outcome("stripped", stripped)}
         ELSE {outcome("unknown", source_type)} END"""
 
 
@@ -128,17 +152,40 @@ def _is_written_as(value: str, notation: str) -> str:
     return matches(value, f" *+{notation} *+")
 
 
-def _moment(value: str, time_patterns: Sequence[str]) -> str:
-    """The wall-clock time that the first fitting pattern reads, or null."""
+def _by_patterns(value: str, type_name: str, fmt: DumpFormat) -> str:
+    """The wall-clock time that the first fitting of the format's patterns reads, or null."""
+    patterns = fmt.time_patterns
+    if type_name == "date":
+        days = (re.sub(r"\[.*[HhKk].*", "", pattern) for pattern in patterns)
+        patterns = dict.fromkeys(day for day in days if not re.search("[HhKk]", day))
     attempts = (
-        f"""if(try_to_timestamp(trim({value}), {pattern}) IS NULL, NULL,
-            to_timestamp_ntz(trim({value}), {pattern}))"""
-        for pattern in map(literal, time_patterns)
+        f"""if(year(try_to_timestamp(trim({value}), {pattern})) > 0,
+            to_timestamp_ntz(trim({value}), {pattern}), NULL)"""
+        for pattern in map(literal, patterns)
     )
     return f"coalesce({', '.join([*attempts, 'CAST(NULL AS timestamp_ntz)'])})"
 
 
-def fits_type(value: str, type_name: str, time_patterns: Sequence[str] = ()) -> str:
+def _is_iso(value: str, type_name: str, fmt: DumpFormat) -> str:
+    time = _PLAIN_TIME if fmt.plain_notation else _SERVER_TIME
+    notation = _DATE if type_name == "date" else f"{_DATE}(?:[ T]{time})?"
+    return f"({_is_written_as(value, notation)} AND try_cast({value} AS date) IS NOT NULL)"
+
+
+def _server_moment(value: str) -> str:
+    """An ISO timestamp, rounded to microseconds and in UTC if it has an offset.
+
+    A cast would cut further decimals off and ignore the offset.
+    """
+    rounds_up = f"{value} RLIKE '[.][0-9]{{6}}[5-9]'"
+    offset = f"nullif(regexp_extract({value}, '({_OFFSET}) *$'), '')"
+    return f"""CASE WHEN octet_length({value}) <= 19 OR octet_length({value}) <= 26
+            AND right(rtrim({value}), 3) NOT LIKE ':%' THEN CAST({value} AS timestamp_ntz)
+        ELSE timestampadd(MICROSECOND, int({rounds_up}), CAST({value} AS timestamp_ntz))
+            - CAST(coalesce({offset}, '0:00') AS INTERVAL HOUR TO MINUTE) END"""
+
+
+def fits_type(value: str, type_name: str, fmt: DumpFormat) -> str:
     """Whether non-null text fits one warehouse type that has no arguments."""
     if type_name in ("smallint", "integer", "bigint"):
         in_range = f"try_cast({value} AS {type_name}) IS NOT NULL"
@@ -149,9 +196,8 @@ def fits_type(value: str, type_name: str, time_patterns: Sequence[str] = ()) ->
     if type_name == "boolean":
         return _is_written_as(value, f"(?i:{'|'.join(_TRUE_WORDS + _FALSE_WORDS)})")
     if type_name in ("date", "timestamp"):
-        notation = _DATE if type_name == "date" else f"{_DATE}(?:[ T]{_TIME})?"
-        is_iso = f"{_is_written_as(value, notation)} AND try_cast({value} AS date) IS NOT NULL"
-        return f"({is_iso} OR {_moment(value, time_patterns)} IS NOT NULL)"
+        by_patterns = _by_patterns(value, type_name, fmt)
+        return f"({_is_iso(value, type_name, fmt)} OR {by_patterns} IS NOT NULL)"
     return "true"
 
 
@@ -165,10 +211,10 @@ def _fits_decimal(value: str, precision: str, scale: str) -> str:
             AND {digits} >= '9' AND {digits} < concat(repeat('9', {precision}), '5')))"""
 
 
-def fits(value: str, parts: str, time_patterns: Sequence[str] = ()) -> str:
+def fits(value: str, parts: str, fmt: DumpFormat) -> str:
     """Whether non-null text fits a type that varies by row, given as ``type_parts``."""
     plain = " ".join(
-        f"WHEN '{name}' THEN {fits_type(value, name, time_patterns)}"
+        f"WHEN '{name}' THEN {fits_type(value, name, fmt)}"
         for name, stored in _SPARK_TYPES.items()
         if stored != T.StringType()
     )
@@ -178,7 +224,7 @@ def fits(value: str, parts: str, time_patterns: Sequence[str] = ()) -> str:
         ELSE true END"""
 
 
-def typed(value: str, type_name: str, time_patterns: Sequence[str] = ()) -> str:
+def typed(value: str, type_name: str, fmt: DumpFormat) -> str:
     """Text that fits a warehouse type, as a value of that type."""
     stored = spark_type(type_name)
     if isinstance(stored, T.BooleanType):
@@ -187,9 +233,13 @@ def typed(value: str, type_name: str, time_patterns: Sequence[str] = ()) -> str:
         # The cast rejects 0e99 and labours over 1e-999999999, though both are simply zero.
         has_exponent = f"(contains({value}, 'e') OR contains({value}, 'E'))"
         value = f"if({has_exponent} AND abs(try_cast({value} AS double)) < 1e-40, '0', {value})"
-    elif time_patterns and type_name in ("date", "timestamp"):
-        as_iso = f"CAST({value} AS timestamp_ntz)"
-        value = f"if({fits_type(value, type_name)}, {as_iso}, {_moment(value, time_patterns)})"
+    elif type_name in ("date", "timestamp"):
+        is_plain = fmt.plain_notation or type_name == "date"
+        iso = f"CAST({value} AS {stored.simpleString()})" if is_plain else _server_moment(value)
+        if not fmt.time_patterns:
+            return iso
+        by_patterns = _by_patterns(value, type_name, fmt)
+        value = f"if({_is_iso(value, type_name, fmt)}, {iso}, {by_patterns})"
     return f"CAST({value} AS {stored.simpleString()})"
 
 

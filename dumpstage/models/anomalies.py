@@ -1,20 +1,18 @@
-"""Dumps that load cleanly but do not look like their database's earlier ones."""
+"""Dumps that load cleanly but do not look like their database's other ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dumpstage.frames import named
 from dumpstage.operators.catalogue import UNIT
 from dumpstage.operators.skew import balanced_join
+from dumpstage.storage.folders import Scratch
 
-# How many of a database's earlier dumps say what is usual for it.
-HISTORY = 5
-
-# With fewer comparisons than this, other databases say nothing about what is normal.
-MIN_COMPARISONS = 10
+# Of normally distributed values, the standard deviation is this multiple of the median deviation.
+_DEVIATIONS_PER_MAD = 1.4826
 
+_SERIES = ["app", "table_name", "measure"]
 _DUMP = (*UNIT, "app", "table_name", "modified_at", "n_records")
 _SIZE = "'number of records'"
 
@@ -43,36 +41,34 @@ def measure_dumps(units: DataFrame, fields: DataFrame) -> DataFrame:
     return sizes.unionByName(patterns.where("value IS NOT NULL"))
 
 
-def score_dumps(measures: DataFrame, threshold: float) -> DataFrame:
+def _median(value: str) -> str:
+    """The median from two sketches of bounded size, which are exact for up to 10,000 values."""
+    return f"(percentile_approx({value}, 0.5) - percentile_approx(-({value}), 0.5)) / 2"
+
+
+def score_dumps(measures: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """One row per dump with the ``score`` of its most surprising measure.
 
-    A measure surprises by how far it lies outside the range of the database's earlier dumps. That
-    distance is divided by what is normal for the same move in all databases, so growth that
-    everybody shows is no surprise, and by the noise to be expected of few values.
+    A measure surprises by its distance from the median of all the database's dumps, so a fault that
+    lasts does not become usual until most dumps have it. That distance is divided by their median
+    deviation, by what is common in other databases, and by the noise to be expected of few values.
     """
-    series = Window.partitionBy("app", "table_name", "measure").orderBy("modified_at", *UNIT)
-    earlier = series.rowsBetween(-HISTORY, -1)
-    moves = measures.withColumns(
-        {
-            "low": F.min("value").over(earlier),
-            "high": F.max("value").over(earlier),
-            "usual_values": F.avg("n_values").over(earlier),
-        }
-    ).selectExpr("*", "value < low AS fell", "greatest(low - value, value - high, 0) AS distance")
-    move = ["table_name", "measure", "fell"]
-    common_distance = "percentile_approx(distance, 0.8)"
-    normal = (
-        moves.where("fell IS NOT NULL")
-        .selectExpr("table_name", "measure", "stack(2, fell, distance, NOT fell, 0D)")
-        .toDF(*move, "distance")
-        .groupBy(*move)
-        .agg(*named(normal=f"if(count(1) < {MIN_COMPARISONS}, 0, {common_distance})"))
+    measures = scratch.keep(measures, "measures")
+    usual = measures.groupBy(*_SERIES).agg(
+        *named(usual=_median("value"), usual_values=_median("n_values"))
     )
+    moves = balanced_join(measures, usual, _SERIES)
+    moves = scratch.keep(moves.selectExpr("*", "abs(value - usual) AS distance"), "distances")
+    spreads = moves.groupBy(*_SERIES).agg(*named(mad=_median("distance")))
+    # A database with few dumps says little about its own spread, so that of all databases counts.
+    common = spreads.groupBy(*_SERIES[1:]).agg(*named(common_mad=_median("mad")))
+    spreads = scratch.keep(balanced_join(spreads, common, _SERIES[1:]), "spreads")
+    spread = f"{_DEVIATIONS_PER_MAD} * greatest(mad, common_mad)"
     sample = f"if(measure = {_SIZE}, usual_values, least(usual_values, n_values))"
-    score = f"coalesce(distance / (normal + 0.05 + 0.5 / sqrt({sample} + 1)), 0)"
-    finding = "concat(measure, if(fell, ' is unusually low', ' is unusually high'))"
+    score = f"distance / ({spread} + 0.05 + 0.5 / sqrt({sample} + 1))"
+    finding = "concat(measure, if(value < usual, ' is unusually low', ' is unusually high'))"
     return (
-        balanced_join(moves, normal, move)
+        balanced_join(moves, spreads, _SERIES)
         .groupBy(*_DUMP)
         .agg(
             *named(

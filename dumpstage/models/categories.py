@@ -1,55 +1,63 @@
-"""Telling a course's category from its name."""
+"""Telling a course's category from its name.
+
+The model is a table of votes from words to categories. It is learnt and applied by joins, so it has
+room for any number of words and categories.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from dumpstage.frames import metadata_rows
-from dumpstage.storage.folders import Folders
-from dumpstage.storage.journal import Journal
+from dumpstage.frames import named
+from dumpstage.operators.skew import balanced_join
 from dumpstage.storage.paths import Location
+from dumpstage.storage.published import PublishedTable
 
-# The model holds a number for every word slot and category, so both are bounded: 128 MB at most.
-WORD_SLOTS = 1 << 14
-MAX_CATEGORIES = 1_000
-
+# Every name also has the empty word. Its faint votes decide if no other word is known.
+_WORDS = r"array_union(array(''), split(lower(course_name), r'[^\p{L}\p{M}\p{N}]+'))"
 
-def train_categories(courses: DataFrame) -> PipelineModel | None:
-    """Naive Bayes from the words of ``course_name`` to ``known_category``; None without courses."""
-    distinct = courses.select("known_category").distinct()
-    categories = sorted(name for (name,) in metadata_rows(distinct, "categories", MAX_CATEGORIES))
-    if not categories:
-        return None
-    numbering = StringIndexerModel.from_labels(categories, "known_category", "label")
-    stages = [
-        RegexTokenizer(inputCol="course_name", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS),
-        NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
-    ]
-    return Pipeline(stages=stages).fit(numbering.transform(courses))
 
+def train_categories(courses: DataFrame) -> DataFrame:
+    """Each word of ``course_name`` votes for the ``known_category`` that it comes with most often.
 
-def save_categories(spark: SparkSession, model: PipelineModel, root: Location) -> None:
-    """Save a model at ``root``, beside any earlier ones."""
-    folders = Folders(spark, root)
-    journal, folder = Journal(f"{folders.root}/journal"), folders.new("pipeline")
-    model.save(folders.uri(folder))
-    journal.commit(journal.latest()[0], {"folder": folder})
+    The vote is the square of that category's share among the word's courses, damped for rare words.
+    It is a whole number, so that sums do not depend on their order.
+    """
+    return (
+        courses.selectExpr("known_category", f"explode({_WORDS}) AS word")
+        .groupBy("word", "known_category")
+        .count()
+        .groupBy("word")
+        .agg(
+            *named(
+                category="min_by(known_category, struct(-count, known_category))",
+                share="max(count) / (sum(count) + 1)",
+            )
+        )
+        .selectExpr("word", "category", "if(word = '', 0, ceil(1e9 * share * share)) AS vote")
+    )
 
 
-def load_categories(spark: SparkSession, root: Location) -> PipelineModel:
-    """The model that was last saved at ``root``."""
-    folders = Folders(spark, root)
-    _, state = Journal(f"{folders.root}/journal").latest()
-    return PipelineModel.load(folders.uri(state["folder"]))
+def save_categories(spark: SparkSession, model: DataFrame, root: Location) -> DataFrame:
+    """Save a model at ``root``, in place of any earlier one, and return it as stored."""
+    return PublishedTable(spark, root).replace(model)
 
 
-def with_predicted_category(courses: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add ``predicted_category``, which depends on ``course_name`` alone."""
-    if model is None:
-        return courses.selectExpr("*", "string(NULL) AS predicted_category")
-    return model.transform(courses).select(*courses.columns, "predicted_category")
+def load_categories(spark: SparkSession, root: Location) -> DataFrame:
+    """The model that was last saved at ``root``."""
+    return PublishedTable(spark, root).read()
+
+
+def with_predicted_category(courses: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``predicted_category``, from ``course_name`` alone. It is null if nothing was learnt."""
+    words = courses.select("course_name").distinct().selectExpr("*", f"explode({_WORDS}) AS word")
+    winners = (
+        balanced_join(words, model, ["word"], "inner")
+        .groupBy("course_name", "category")
+        .agg(F.sum("vote").alias("votes"))
+        .groupBy("course_name")
+        .agg(*named(predicted_category="min_by(category, struct(-votes, category))"))
+    )
+    predicted = balanced_join(courses, winners, ["course_name"])
+    return predicted.select(*courses.columns, "predicted_category")

@@ -16,7 +16,6 @@ from dumpstage.functions.manifests import entries_of, last_declarations, manifes
 from dumpstage.functions.sql import is_one_of, map_for
 from dumpstage.functions.types import is_known_type, translation
 from dumpstage.settings import DumpFormat, LoadRules
-from dumpstage.sources.parts import PART_ENTRY_BYTES, PART_LIST_NAME
 
 UNIT = ("path", "manifest")
 
@@ -26,6 +25,8 @@ RECENCY = "struct(modified_at, path, manifest)"
 # Conditions on catalogue rows. An archive without units has one row, with an empty manifest.
 IS_UNIT = "(manifest <> '')"
 IS_DECLARED = f"({IS_UNIT} AND (defect IS NULL OR defect NOT IN ('bad_manifest', 'unknown_type')))"
+# A file with a bad header is still checked for damage, which is the graver defect.
+IS_READABLE = "(defect IS NULL OR defect = 'bad_header')"
 
 
 def find_archives(listing: DataFrame, fmt: DumpFormat) -> DataFrame:
@@ -74,8 +75,6 @@ def find_units(archives: DataFrame, rules: LoadRules) -> DataFrame:
     paired = manifests.selectExpr(
         "*", "explode_outer(filter(members, m -> m.name = data_file)) AS data"
     )
-    part_list = f"format_string('{PART_LIST_NAME}', data.name, data.crc, data.packed_bytes)"
-    listed = f"filter(members, m -> startswith(m.name, data_file || '.') AND m.name = {part_list})"
     return paired.selectExpr(
         *kept,
         "members IS NOT NULL AS is_readable",
@@ -85,7 +84,6 @@ def find_units(archives: DataFrame, rules: LoadRules) -> DataFrame:
         "data_file",
         "data.size_bytes AS data_bytes",
         "data.crc AS data_crc",
-        f"get({listed}, 0).size_bytes DIV {PART_ENTRY_BYTES} AS n_parts",
         "found.text AS manifest_text",
         "data.text AS header_line",
     )
@@ -119,22 +117,27 @@ def with_columns(units: DataFrame, rules: LoadRules) -> DataFrame:
 
 
 def with_header(units: DataFrame, fmt: DumpFormat) -> DataFrame:
-    """Add each data file's ``header`` and the ``field_types`` that its names bind to.
+    """Add the names in each data file's ``header``."""
+    header = f"if(data_bytes = 0 AND header_line = '', array(), {header_names('header_line', fmt)})"
+    return computed_once(units, header=header)
+
+
+def build_catalogue(archives: DataFrame, rules: LoadRules) -> DataFrame:
+    """The units of opened archives, with the first ``defect`` that shows before the records."""
+    units = with_header(with_entries(find_units(archives, rules), rules.format), rules.format)
+    return judged(units.drop("manifest_text", "header_line"), rules)
+
+
+def judged(units: DataFrame, rules: LoadRules) -> DataFrame:
+    """Give units with ``entries`` and ``header`` their ``columns``, ``field_types`` and ``defect``.
 
     The parent's type wins over the manifest's. A name that neither knows has a null type.
     """
-    header = f"if(data_bytes = 0 AND header_line = '', array(), {header_names('header_line', fmt)})"
     declared = "get(columns.target_type, int(array_position(columns.column_name, name)) - 1)"
-    return computed_once(
-        computed_once(units, header=header),
+    units = computed_once(
+        with_columns(units, rules),
         field_types=f"transform(header, name -> coalesce(parent_types[name], {declared}))",
     )
-
-
-def build_catalogue(archives: DataFrame, rules: LoadRules) -> DataFrame:
-    """The units of opened archives, with the first ``defect`` that shows before the records."""
-    units = with_entries(find_units(archives, rules), rules.format)
-    units = with_header(with_columns(units, rules), rules.format)
     defect = f"""CASE
         WHEN version IS NULL THEN 'no_version'
         WHEN NOT is_readable THEN 'unreadable'
@@ -148,9 +151,7 @@ def build_catalogue(archives: DataFrame, rules: LoadRules) -> DataFrame:
             OR size(array_distinct(header)) < size(header)
             OR exists(field_types, t -> t IS NULL) THEN 'bad_header'
         END"""
-    return computed_once(units, defect=defect).drop(
-        "is_readable", "manifest_text", "header_line", "entries"
-    )
+    return computed_once(units, defect=defect).drop("is_readable", "entries")
 
 
 def header_bindings(catalogue: DataFrame) -> DataFrame:

@@ -3,28 +3,38 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from dumpstage.operators.catalogue import UNIT, build_catalogue, find_archives
+from dumpstage.operators.catalogue import IS_READABLE, UNIT, build_catalogue, find_archives
 from dumpstage.operators.lanes import VOLUME, Volume, in_lanes
 from dumpstage.operators.records import typed_rows, verdicts
 from dumpstage.settings import Columns, LoadRules
-from dumpstage.sources.archives import with_blocks, with_members
+from dumpstage.sources.archives import Unlock, unlocked, with_blocks, with_members
 from dumpstage.sources.files import landing
 from dumpstage.storage.folders import Scratch
 
-# Adds the readable ``content`` to rows whose ``uri`` cannot be opened as a ZIP file directly.
-Unlock = Callable[[DataFrame], DataFrame]
+_DATA_FILE = ("uri", "data_file", "data_bytes", "data_crc", "header", "field_types")
 
-_DATA_FILE = ("uri", "data_file", "data_bytes", "data_crc", "n_parts", "header", "field_types")
 
+def with_verdicts(units: DataFrame, found: DataFrame, key: Sequence[str] = UNIT) -> DataFrame:
+    """Catalogue rows with their final ``defect``, given what was ``found`` in their records.
 
-def unlocked(rows: DataFrame) -> DataFrame:
-    """The ``Unlock`` of archives that are not encrypted."""
-    return rows
+    ``n_records`` and ``n_malformed`` are set for the scannable units and null for the others.
+    """
+    defect = """CASE
+        WHEN damaged THEN 'damaged'
+        WHEN defect IS NOT NULL THEN defect
+        WHEN n_malformed > 0 THEN 'bad_record'
+        WHEN n_misfits > 0 THEN 'bad_value' END"""
+    return units.join(found, list(key), "left").selectExpr(
+        *(name for name in units.columns if name != "defect"),
+        "if(defect IS NULL AND NOT damaged, n_records, NULL) AS n_records",
+        "if(defect IS NULL AND NOT damaged, n_malformed, NULL) AS n_malformed",
+        f"{defect} AS defect",
+    )
 
 
 @dataclass(frozen=True)
@@ -48,6 +58,10 @@ class Delivery:
     def __exit__(self, *_exception: object) -> None:
         self.scratch.clear()
 
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Store rows that were computed from the delivery, so that they outlast it."""
+        return Scratch(rows.sparkSession).keep(rows, "result")
+
     def narrowed(self, units: DataFrame) -> Delivery:
         """The same delivery with only some rows of its catalogue."""
         catalogue, measured = self.scratch.measure(units, "catalogue", **VOLUME)
@@ -67,7 +81,7 @@ class Delivery:
         columns = dict.fromkeys((*UNIT, *_DATA_FILE, *carry))
         files = units.selectExpr(*columns, f"{wanted} AS wanted")
         lanes = in_lanes(files, volume or self.volume, self.volume)
-        return with_blocks(self.unlock(lanes), self.rules.format)
+        return with_blocks(lanes, self.rules.format, self.unlock)
 
     def intact(self, units: DataFrame) -> DataFrame:
         """Those of the units whose data file unpacks to its checksum. No record is parsed."""
@@ -79,26 +93,10 @@ class Delivery:
         return self.intact(self.catalogue.where("defect IS NULL"))
 
     def validate(self) -> DataFrame:
-        """The catalogue with each final ``defect``, after a check of every record and field.
-
-        ``n_records`` and ``n_malformed`` are set for the scannable units and null for the others.
-        A file with a bad header is still checked for damage, which is the graver defect.
-        """
-        units = self.catalogue
-        readable = units.where("defect IS NULL OR defect = 'bad_header'")
+        """The catalogue ``with_verdicts``, after a check of every record and field."""
+        readable = self.catalogue.where(IS_READABLE)
         blocks = self.blocks(readable, wanted="if(defect IS NULL, 'suspect', 'none')")
-        found = verdicts(blocks, self.rules.format)
-        defect = """CASE
-            WHEN damaged THEN 'damaged'
-            WHEN defect IS NOT NULL THEN defect
-            WHEN n_malformed > 0 THEN 'bad_record'
-            WHEN n_misfits > 0 THEN 'bad_value' END"""
-        return units.join(found, list(UNIT), "left").selectExpr(
-            *(name for name in units.columns if name != "defect"),
-            "if(defect IS NULL AND NOT damaged, n_records, NULL) AS n_records",
-            "if(defect IS NULL AND NOT damaged, n_malformed, NULL) AS n_malformed",
-            f"{defect} AS defect",
-        )
+        return with_verdicts(self.catalogue, verdicts(blocks, self.rules.format))
 
     def sound(self) -> DataFrame:
         """The units without any defect, stored so that the check runs once."""
@@ -125,8 +123,9 @@ def open_delivery(listing: DataFrame, rules: LoadRules, unlock: Unlock = unlocke
     """Catalogue the archives of a listing. This reads directories, manifests and headers only."""
     scratch, opened_at = Scratch(listing.sparkSession), time.monotonic()
     archives = as_files(find_archives(listing, rules.format), scratch)
+    catalogue = build_catalogue(with_members(archives, rules.format, rules.parents, unlock), rules)
     catalogue, measured = scratch.measure(
-        build_catalogue(with_members(unlock(archives), rules.format, rules.parents), rules),
+        catalogue.selectExpr("*", "monotonically_increasing_id() AS unit_no"),
         "catalogue",
         unversioned="min(if(version IS NULL, path, NULL))",
         **VOLUME,

@@ -40,7 +40,7 @@ def merge_in_batches(changes: DataFrame, table: KeyedTable) -> None:
         folder = scratch.new("batches")
         # A batch is a stretch of the input, so without rebalancing it would lie in few files.
         changes.hint("rebalance").write.partitionBy("batch").parquet(scratch.uri(folder))
-        batches = scratch.read(changes.schema, folder)
+        batches = scratch.read(changes.schema, folder, partitioned=True)
         sizes = sorted(metadata_rows(batches.groupBy("batch").count(), "batches"))
         done = table.marks()
         for name, size in sizes or [("", 0)]:

@@ -23,7 +23,6 @@ _FILES_PER_DEALER = 100_000
 VOLUME = {
     "n_files": "count(data_bytes)",
     "n_bytes": "coalesce(sum(data_bytes), 0)",
-    "n_parts": "coalesce(sum(n_parts), 0)",
 }
 
 
@@ -33,7 +32,6 @@ class Volume:
 
     n_files: int
     n_bytes: int
-    n_parts: int
 
     @property
     def work(self) -> int:
@@ -52,19 +50,16 @@ def in_lanes(files: DataFrame, volume: Volume, overall: Volume) -> DataFrame:
     cores = files.sparkSession.sparkContext.defaultParallelism
     half_share = overall.work // (2 * cores) + 1
     task_bytes = min(max(half_share, MIN_TASK_BYTES), MAX_TASK_BYTES)
-    most_lanes = volume.n_files * MAX_STREAM_LANES + volume.n_parts
-    n_tasks = min(math.ceil(volume.work / task_bytes), most_lanes)
+    n_tasks = min(math.ceil(volume.work / task_bytes), volume.n_files * MAX_STREAM_LANES)
     files = files.coalesce(volume.n_files // _FILES_PER_DEALER + 1)
     if n_tasks <= 1:
         return files.selectExpr("*", "1 AS n_lanes", "0 AS lane")
-    of_parts = f"least(ceil(data_bytes / {task_bytes}), n_parts)"
     # Every further lane of a stream unpacks its start again, which pays only for wanted records.
     halves = f"data_bytes / {max(task_bytes, half_share)}"
-    of_stream = f"""least({min(cores, MAX_STREAM_LANES)}, CASE wanted
-        WHEN 'all' THEN round({halves}) WHEN 'suspect' THEN floor({halves} / 2) ELSE 1 END)"""
-    lanes = files.selectExpr(
-        "*", f"int(greatest(if(n_parts > 0, {of_parts}, {of_stream}), 1)) AS n_lanes"
-    ).selectExpr("*", "explode(sequence(0, n_lanes - 1)) AS lane")
+    n_lanes = f"""least({min(cores, MAX_STREAM_LANES)}, CASE wanted
+        WHEN 'none' THEN 1 WHEN 'suspect' THEN floor({halves} / 2) ELSE round({halves}) END)"""
+    lanes = files.selectExpr("*", f"int(greatest({n_lanes}, 1)) AS n_lanes")
+    lanes = lanes.selectExpr("*", "explode(sequence(0, n_lanes - 1)) AS lane")
     # The order is total, so a repeated attempt deals the same lanes to the same tasks.
     order = (F.expr("-data_bytes / n_lanes"), "path", "data_file", "lane")
     turn = F.expr(f"int(monotonically_increasing_id() % {n_tasks})")

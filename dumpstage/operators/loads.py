@@ -1,9 +1,10 @@
 """Loading deliveries into a warehouse.
 
-Every load takes the same four steps. It catalogues the archives and defines the tables, which
-may refuse the run. It checks every record of every unit. It writes the rows of the units that
-passed into new folders, one job per version table. And it publishes folders and report in one
-change of the registry. So a unit loads wholly or not at all, and a failed run changes nothing.
+Every load catalogues the archives and defines the tables, which may refuse the run. It checks every
+record and writes the rows of the units that pass into new folders, one job per version table. And
+it publishes folders and report in one change of the registry. So a unit loads wholly or not at all,
+and a failed run changes nothing. Checking and writing are one pass over the data files, except in
+the loads that must know all verdicts before they can choose what to write.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from dumpstage.errors import LoadRefused
 from dumpstage.frames import named
 from dumpstage.functions.sql import map_for
 from dumpstage.operators.catalogue import RECENCY, UNIT
-from dumpstage.operators.delivery import Unlock, open_delivery, unlocked
+from dumpstage.operators.delivery import open_delivery
 from dumpstage.operators.lanes import VOLUME, Volume
 from dumpstage.operators.maintenance import remove_rows
 from dumpstage.operators.records import rejected_records
@@ -26,12 +27,14 @@ from dumpstage.operators.schemas import Evolution
 from dumpstage.operators.storing import (
     AS_LINEAGE,
     LoadResult,
+    check_and_store,
     per_version_table,
     prepare,
     store,
     with_outcome,
 )
 from dumpstage.settings import DEFAULT_TYPE_MAPS, Columns, DumpFormat, LoadRules
+from dumpstage.sources.archives import Unlock, unlocked, with_members
 from dumpstage.sources.encrypted import decrypting, list_encrypted
 from dumpstage.sources.files import list_folder
 from dumpstage.storage.paths import Location
@@ -66,11 +69,12 @@ def ingest_encrypted(
 ) -> LoadResult:
     """Refresh a warehouse from the encrypted dumps in ``folder``.
 
-    A dump that has been tampered with is ``unreadable``. If the key opens none of the dumps, it
-    is taken to be the wrong one and the run is refused.
+    A dump that has been tampered with is ``unreadable``, or has defects in the units concerned. If
+    the key opens none of the dumps, it is taken to be the wrong one and the run is refused.
     """
     listing, unlock = list_encrypted(warehouse.spark, folder), decrypting(key)
-    if unlock(listing).where("content IS NOT NULL").isEmpty() and not listing.isEmpty():
+    opened = with_members(listing, rules.format, unlock=unlock).where("members IS NOT NULL")
+    if opened.isEmpty() and not listing.isEmpty():
         raise LoadRefused(f"the key opens no dump in {folder}")
     return refresh(listing, warehouse, rules, unlock=unlock)
 
@@ -88,13 +92,16 @@ def refresh(
     with open_delivery(listing, rules, unlock) as delivery, warehouse.change() as draft:
         draft.purge(rules.parents)
         prepare(draft, delivery)
-        return store(warehouse, draft, delivery, with_outcome(delivery.validate()))
+        return check_and_store(warehouse, draft, delivery)
 
 
 def refresh_with_quarantine(
     listing: DataFrame, warehouse: Warehouse, rules: LoadRules
 ) -> LoadResult:
-    """Like ``refresh``, but a bad record goes to the quarantine and the rest of its file loads."""
+    """Like ``refresh``, but a bad record goes to the quarantine and the rest of its file loads.
+
+    ``replay.replay`` loads what was set aside once the rules have been corrected.
+    """
     with open_delivery(listing, rules) as delivery, warehouse.change() as draft:
         draft.purge(rules.parents)
         prepare(draft, delivery)
@@ -117,7 +124,9 @@ def refresh_with_quarantine(
             "coalesce(defect, 'loaded') AS status",
             "coalesce(n_records, 0) - coalesce(n_rejected, 0) AS rows_loaded",
         )
-        return store(warehouse, draft, delivery, outcomes, skip_faulty=True)
+        result = store(warehouse, draft, delivery, outcomes, skip_faulty=True)
+        draft.replayable.append(draft.reports[-1])
+        return result
 
 
 def append(
@@ -140,8 +149,8 @@ def append(
         stored_types = map_for("version_table", {n: t.fields for n, t in draft.tables.items()})
         brings_more = f"""exists(arrays_zip(header, field_types),
             field -> field.field_types <> 'binary' AND {stored_types}[field.header] IS NULL)"""
-        outcomes = with_outcome(delivery.validate(), f"if({brings_more}, 'new_column', 'loaded')")
-        return store(warehouse, draft, delivery, outcomes)
+        if_sound = f"if({brings_more}, 'new_column', 'loaded')"
+        return check_and_store(warehouse, draft, delivery, if_sound)
 
 
 def refresh_in_waves(
@@ -179,7 +188,7 @@ def refresh_in_waves(
             in_wave = f"pmod(xxhash64(path, manifest), {n_waves}) = {wave}"
             share = delivery.narrowed(pending.where(in_wave))
             with warehouse.change() as draft:
-                store(warehouse, draft, share, with_outcome(share.validate()))
+                check_and_store(warehouse, draft, share)
     return True
 
 

@@ -34,7 +34,8 @@ def remove_rows(warehouse: Warehouse, tables: Iterable[VersionTable], keys: Data
     with Scratch(warehouse.spark) as scratch:
         keys = scratch.keep(keys.distinct(), "keys")
         stored = warehouse.folders.read(keys.schema, *(s for t in tables for s in t.segments))
-        stored = stored.selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _segment")
+        segment = "split_part(replace(_metadata.file_path, '/_part=rows'), '/', -2)"
+        stored = stored.selectExpr("*", f"{segment} AS _segment")
         holding = stored.distinct().join(keys, keys.columns, "left_semi").select("_segment")
         found = {name for (name,) in metadata_rows(holding.distinct(), "segments")}
 

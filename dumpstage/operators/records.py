@@ -21,6 +21,8 @@ from dumpstage.settings import Columns, DumpFormat
 _CHECKS = f"""array_compact(transform(nvl2(text, field_types, NULL), (name, slot) -> if(
     name IN ('text', 'binary'), NULL, named_struct('slot', slot, 'type', {type_parts("name")}))))"""
 
+NOTE_TYPE = "struct<damaged: boolean, n_records: bigint, n_malformed: bigint, n_misfits: bigint>"
+
 
 def split_records(blocks: DataFrame, fmt: DumpFormat) -> DataFrame:
     """One row per record, with ``record_no``, ``record``, ``cells`` and ``well_formed``.
@@ -46,7 +48,7 @@ def split_fields(blocks: DataFrame, fmt: DumpFormat, keep: Sequence[str]) -> Dat
 
 def _is_misfit(value: str, fmt: DumpFormat) -> str:
     """Whether a value fails the check that ``field`` describes."""
-    return f"({value} IS NOT NULL AND ({fits(value, 'field.type', fmt.time_patterns)}) IS NOT TRUE)"
+    return f"({value} IS NOT NULL AND ({fits(value, 'field.type', fmt)}) IS NOT TRUE)"
 
 
 def _findings(blocks: DataFrame, fmt: DumpFormat) -> DataFrame:
@@ -90,11 +92,11 @@ def verdicts(blocks: DataFrame, fmt: DumpFormat) -> DataFrame:
     )
 
 
-def _fault(fmt: DumpFormat) -> str:
-    """Why a record with ``checks`` cannot be loaded, or null."""
+def _fault(fmt: DumpFormat, well_formed: str = "well_formed") -> str:
+    """Why a record with ``cells`` and ``checks`` cannot be loaded, or null."""
     value = value_of("cells[field.slot]", fmt)
     misfit = f"exists(checks, field -> exists(array({value}), it -> {_is_misfit('it', fmt)}))"
-    return f"CASE WHEN NOT well_formed THEN 'bad_record' WHEN {misfit} THEN 'bad_value' END"
+    return f"CASE WHEN NOT ({well_formed}) THEN 'bad_record' WHEN {misfit} THEN 'bad_value' END"
 
 
 def rejected_records(blocks: DataFrame, fmt: DumpFormat) -> DataFrame:
@@ -121,22 +123,66 @@ def typed_rows(
     it. It is null if the file has no such field, and fields that no column takes are discarded.
     The units must be sound, unless ``skip_faulty`` is set and the blocks carry their ``defect``.
     """
-    wanted = (f"{kind}:{(sources or {}).get(name, name)}" for name, kind in columns.items())
-    slots = f"""transform(
-        CAST(array({", ".join(map(literal, wanted))}) AS array<string>),
-        name -> int(array_position(offered, name)) - 1)"""
-    offered = "zip_with(field_types, header, (kind, name) -> concat(kind, ':', name))"
     has_records = "if(damaged, raise_error(path || ' is no longer intact'), text IS NOT NULL)"
-    blocks = computed_once(blocks.where(has_records), offered=offered)
-    blocks = blocks.selectExpr("*", f"{slots} AS slots")
+    blocks = _with_slots(blocks.where(has_records), columns, sources or {})
     if skip_faulty:
         records = split_records(blocks.selectExpr("*", f"{_CHECKS} AS checks"), fmt)
         records = records.where(f"defect IS NULL OR {_fault(fmt)} IS NULL")
     else:
         records = split_records(blocks, fmt)
-    values = [
-        typed(value_of(f"get(cells, slots[{number}])", fmt), kind, fmt.time_patterns)
-        for number, kind in enumerate(columns.values())
-    ]
-    rows = records.selectExpr(*keep, *(f"{sql} AS value_{n}" for n, sql in enumerate(values)))
+    return _as_columns(records, fmt, columns, keep)
+
+
+def rows_and_notes(
+    blocks: DataFrame,
+    fmt: DumpFormat,
+    columns: Columns,
+    keep: Sequence[str],
+    sources: Mapping[str, str],
+) -> DataFrame:
+    """``typed_rows`` and their check in one pass, over screened blocks of units of any kind.
+
+    A block without a fault gives its rows. Every other block, and every closing row, gives one row
+    that has a ``_note`` instead. ``noted_verdicts`` sums those up.
+    """
+    fault = _fault(fmt, "piece_no IS NULL AND size(cells) = size(header)")
+    records = rf"transform(split(suspects, '\r'), record -> {cells_of('record', fmt)})"
+    blocks = computed_once(_with_slots(blocks, columns, sources), checks=_CHECKS)
+    blocks = computed_once(blocks, faults=f"array_compact(transform({records}, cells -> {fault}))")
+    counts = (f"size(filter(faults, f -> f = '{reason}'))" for reason in ("bad_record", "bad_value"))
+    note = f"CAST(struct(damaged, records_before, {', '.join(counts)}) AS {NOTE_TYPE})"
+    blocks = computed_once(blocks, _note=f"if(text IS NULL OR size(faults) > 0, {note}, NULL)")
+    blocks = blocks.selectExpr("* EXCEPT (text)", "if(_note IS NULL, text, NULL) AS text")
+    return _as_columns(split_records(blocks, fmt), fmt, columns, [*keep, "_note"])
+
+
+def noted_verdicts(notes: DataFrame, key: str) -> DataFrame:
+    """What ``verdicts`` returns, from the notes of ``rows_and_notes``."""
+    return notes.groupBy(key).agg(
+        *named(
+            damaged="bool_or(_note.damaged)",
+            n_records="max(_note.n_records)",
+            n_malformed="sum(greatest(_note.n_malformed, 0))",
+            n_misfits="sum(greatest(_note.n_misfits, 0))",
+        )
+    )
+
+
+def _with_slots(blocks: DataFrame, columns: Columns, sources: Mapping[str, str]) -> DataFrame:
+    """Add ``slots``: for each column the place of its field in the block's records, or -1."""
+    wanted = (f"{kind}:{sources.get(name, name)}" for name, kind in columns.items())
+    slots = f"""transform(
+        CAST(array({", ".join(map(literal, wanted))}) AS array<string>),
+        name -> int(array_position(offered, name)) - 1)"""
+    offered = "zip_with(field_types, header, (kind, name) -> concat(kind, ':', name))"
+    return computed_once(blocks, offered=offered).selectExpr("*", f"{slots} AS slots")
+
+
+def _as_columns(
+    records: DataFrame, fmt: DumpFormat, columns: Columns, keep: Sequence[str]
+) -> DataFrame:
+    names = [f"value_{number}" for number in range(len(columns))]
+    texts = (f"{value_of(f'get(cells, slots[{n}])', fmt)} AS {v}" for n, v in enumerate(names))
+    values = (f"{typed(name, kind, fmt)} AS {name}" for name, kind in zip(names, columns.values()))
+    rows = records.selectExpr("*", *texts).selectExpr(*keep, *values)
     return rows.toDF(*rows.columns[: len(keep)], *columns)

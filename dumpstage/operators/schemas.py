@@ -12,7 +12,7 @@ from dumpstage.errors import LoadRefused
 from dumpstage.frames import metadata_rows
 from dumpstage.operators.catalogue import IS_DECLARED
 from dumpstage.storage.registry import Registry, VersionTable
-from dumpstage.storage.warehouse import LINEAGE, VERSION
+from dumpstage.storage.warehouse import RESERVED_NAMES
 
 # The columns that a unit adds to its parent. Binary ones are not stored.
 VERSION_ONLY = "filter(columns, c -> NOT c.is_inherited AND c.target_type <> 'binary')"
@@ -66,13 +66,15 @@ def define_table(
     table = registry.tables.setdefault(empty.name, empty)
     if table.parent != parent or table.name in registry.parents:
         raise LoadRefused(f"the name {table.name!r} would stand for two tables")
+    # The declarations must also agree with each other on columns that the table will not take.
+    declared = dict(table.columns)
     for name, kind in own_columns:
-        known = table.columns.get(name, kind)
+        known = declared.setdefault(name, kind)
         if known != kind and evolution is not Evolution.SIDE_BY_SIDE:
             raise LoadRefused(f"column {name!r} of {table.name!r} is both {known} and {kind}")
         if table is not empty and evolution is Evolution.NONE:
             continue
-        if known == kind and name not in (*LINEAGE, VERSION):
+        if known == kind and name not in RESERVED_NAMES:
             table.columns[name] = kind
         else:
             table.columns[f"{name} as {kind}"] = kind

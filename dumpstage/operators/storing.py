@@ -6,24 +6,32 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from dumpstage.errors import LoadRefused, UnitsFailed
+from dumpstage.errors import LoadRefused, StorageError, UnitsFailed
 from dumpstage.frames import in_parallel, metadata_rows, named
 from dumpstage.functions.sql import literal
-from dumpstage.operators.delivery import Delivery
+from dumpstage.functions.types import spark_schema
+from dumpstage.operators.catalogue import IS_READABLE
+from dumpstage.operators.delivery import Delivery, with_verdicts
 from dumpstage.operators.lanes import VOLUME, Volume
-from dumpstage.operators.records import typed_rows
+from dumpstage.operators.records import NOTE_TYPE, noted_verdicts, rows_and_notes, typed_rows
 from dumpstage.operators.schemas import Evolution, define_tables
 from dumpstage.session import WIDE_TABLES, session_defaults
-from dumpstage.storage.registry import Registry
-from dumpstage.storage.warehouse import REPORT_SCHEMA, Warehouse
+from dumpstage.storage.registry import Registry, VersionTable
+from dumpstage.storage.warehouse import LINEAGE, REPORT_SCHEMA, Warehouse
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
+# Rows and notes leave a task as they come, in two open files. Spark would otherwise sort them.
+_UNSORTED_PARTS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 HAS_FAILED = "status NOT IN ('loaded', 'superseded', 'no_units')"
-UNIT_NO = "monotonically_increasing_id() AS unit_no"
 AS_LINEAGE = ("load_no AS _load_no", "unit_no AS _unit_no")
 
 # The aggregates over a report that a ``LoadResult`` states.
@@ -75,16 +83,25 @@ def with_outcome(units: DataFrame, if_sound: str = "'loaded'") -> DataFrame:
     )
 
 
-def per_version_table(units: DataFrame, job: Callable[[str, DataFrame, Volume], None]) -> None:
+def per_version_table(
+    units: DataFrame, job: Callable[[str, DataFrame, Volume], Result]
+) -> list[Result]:
     """Run ``job(name, its units, their volume)`` for all version tables of stored units at once."""
 
-    def run(table: Row) -> None:
+    def run(table: Row) -> Result:
         name, *sizes = table
-        job(name, units.where(f"version_table = {literal(name)}"), Volume(*sizes))
+        return job(name, units.where(f"version_table = {literal(name)}"), Volume(*sizes))
 
     tables = metadata_rows(units.groupBy("version_table").agg(*named(**VOLUME)), "tables")
-    with session_defaults(units.sparkSession, WIDE_TABLES):
-        in_parallel(units.sparkSession, run, sorted(tables, key=lambda table: -table.n_bytes))
+    tables.sort(key=lambda table: -table.n_bytes)
+    with session_defaults(units.sparkSession, WIDE_TABLES | _UNSORTED_PARTS):
+        return in_parallel(units.sparkSession, run, tables)
+
+
+def require_all_written(n_written: int, n_reported: int) -> None:
+    """Fail before the commit unless Spark wrote as many rows as the readers have counted."""
+    if n_written != n_reported:
+        raise StorageError(f"{n_written} rows were written, but {n_reported} were to be loaded")
 
 
 def store(
@@ -95,14 +112,12 @@ def store(
     *,
     skip_faulty: bool = False,
 ) -> LoadResult:
-    """Add the outcomes of units to a draft, and the rows of those that have ``rows_loaded``."""
-    outcomes = outcomes.hint("rebalance").selectExpr(
-        "* EXCEPT (columns, parent_types)", f"{draft.number} AS load_no", UNIT_NO
-    )
-    report, totals = warehouse.folders.write(outcomes, "report", **TOTALS)
+    """Add the outcomes of checked units to a draft, and the rows of those with ``rows_loaded``."""
+    outcomes = outcomes.withColumn("load_no", F.lit(draft.number))
+    report, totals = warehouse.folders.write(outcomes.hint("rebalance"), "report", **TOTALS)
     draft.reports.append(report)
 
-    def write(name: str, units: DataFrame, volume: Volume) -> None:
+    def write(name: str, units: DataFrame, volume: Volume) -> int:
         table = draft.tables[name]
         rows = typed_rows(
             delivery.blocks(units, ["defect", "load_no", "unit_no"], volume),
@@ -112,8 +127,76 @@ def store(
             sources=table.sources,
             skip_faulty=skip_faulty,
         )
-        table.segments.append(warehouse.folders.write(rows, name)[0])
+        segment, written = warehouse.folders.write(rows, name, n_rows="count(1)")
+        table.segments.append(segment)
+        return written["n_rows"]
 
-    stored = warehouse.folders.read(outcomes.schema, report)
-    per_version_table(stored.where("rows_loaded > 0"), write)
+    due = warehouse.folders.read(outcomes.schema, report).where("rows_loaded > 0")
+    require_all_written(sum(per_version_table(due, write)), totals["n_rows"])
     return LoadResult.of(delivery, warehouse.folders.read(REPORT_SCHEMA, report), totals)
+
+
+def check_and_store(
+    warehouse: Warehouse, draft: Registry, delivery: Delivery, if_sound: str = "'loaded'"
+) -> LoadResult:
+    """Add a delivery's sound units and its report to a draft, reading every data file once.
+
+    Each block of records is checked and, if it has no fault, written. What the checks find goes to
+    a subfolder of the same write. A unit that fails in a later block has left rows by then, and
+    these are taken out of the files that hold them before anything is published.
+    """
+    folders, segments = warehouse.folders, {}
+    units = delivery.catalogue.withColumn("load_no", F.lit(draft.number))
+
+    def write(name: str, own: DataFrame, volume: Volume) -> int:
+        table, wanted = draft.tables[name], "if(defect IS NULL, 'screened', 'none')"
+        blocks = delivery.blocks(own, ["load_no", "unit_no"], volume, wanted)
+        rows = rows_and_notes(
+            blocks, delivery.rules.format, table.columns, AS_LINEAGE, table.sources
+        ).selectExpr("*", "if(_note IS NULL, 'rows', 'notes') AS _part")
+        segments[name], written = folders.write(
+            rows, name, partition_by="_part", n_rows="count(1) - count(_note)"
+        )
+        table.segments.append(segments[name])
+        return written["n_rows"]
+
+    n_written = sum(per_version_table(units.where(IS_READABLE), write))
+    notes = folders.read(
+        f"_unit_no bigint, _note {NOTE_TYPE}", *(f"{s}/_part=notes" for s in segments.values())
+    )
+    found = noted_verdicts(notes.withColumnRenamed("_unit_no", "unit_no"), "unit_no")
+    outcomes = with_outcome(with_verdicts(units, found, ["unit_no"]), if_sound)
+    report, totals = folders.write(outcomes.hint("rebalance"), "report", **TOTALS)
+    draft.reports.append(report)
+    report = folders.read(REPORT_SCHEMA, report)
+    for segment in segments.values():
+        folders.discard_within(segment, "_part=notes")
+    if n_written > totals["n_rows"]:
+        tables = {segment: draft.tables[name] for name, segment in segments.items()}
+        n_written -= _withdraw(warehouse, tables, report.where("status <> 'loaded'"))
+    require_all_written(n_written, totals["n_rows"])
+    return LoadResult.of(delivery, report, totals)
+
+
+def _withdraw(warehouse: Warehouse, tables: Mapping[str, VersionTable], failed: DataFrame) -> int:
+    """Rewrite those files of new segments that hold rows of failed units. Returns their number."""
+    folders = warehouse.folders
+    holding = (
+        folders.read("_unit_no bigint", *tables)
+        .groupBy("_unit_no", *named(file="substring_index(_metadata.file_path, '/', -3)"))
+        .count()
+        .join(failed.selectExpr("unit_no AS _unit_no"), "_unit_no")
+    )
+    by_segment: dict[str, list[Row]] = {}
+    for row in metadata_rows(holding, "files with rows of failed units"):
+        by_segment.setdefault(row.file.partition("/")[0], []).append(row)
+
+    def rewrite(segment: str) -> int:
+        table, (units, files, _) = tables[segment], map(set, zip(*by_segment[segment]))
+        rows = folders.read(spark_schema({**LINEAGE, **table.columns}), *files)
+        rest = rows.where(f"_unit_no NOT IN ({', '.join(map(str, units))})")
+        table.segments.append(folders.write(rest, table.name)[0])
+        folders.discard_within(segment, *(file.partition("/")[2] for file in files))
+        return sum(row["count"] for row in by_segment[segment])
+
+    return sum(in_parallel(warehouse.spark, rewrite, by_segment))

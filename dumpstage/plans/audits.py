@@ -13,7 +13,7 @@ from dumpstage.functions.fields import field_named
 from dumpstage.functions.names import folder_name
 from dumpstage.functions.sql import literal
 from dumpstage.operators.catalogue import IS_DECLARED, IS_UNIT, RECENCY, UNIT
-from dumpstage.operators.delivery import open_delivery
+from dumpstage.operators.delivery import Delivery, open_delivery
 from dumpstage.operators.loads import refresh
 from dumpstage.operators.records import split_fields, split_records
 from dumpstage.operators.schemas import VERSION_ONLY
@@ -50,7 +50,11 @@ def _refusals(catalogue: DataFrame) -> DataFrame:
 
 def ingest_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of every folder: which dumps would load, and which folders would be refused."""
-    delivery = delivery_of(spark, data_dir)
+    with delivery_of(spark, data_dir) as delivery:
+        return delivery.result(_preflight(delivery))
+
+
+def _preflight(delivery: Delivery) -> DataFrame:
     refusals = _refusals(delivery.catalogue)
     refused_folders = refusals.selectExpr(_FOLDER, "true AS is_refused").distinct()
     archives = (
@@ -80,7 +84,11 @@ def ingest_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_column_profile(spark: SparkSession, data_dir: str, *, folder: str = MAIN) -> DataFrame:
     """Nulls, empty texts, distinct values and lengths of every raw column of every version."""
-    delivery = delivery_of(spark, data_dir, folder)
+    with delivery_of(spark, data_dir, folder) as delivery:
+        return delivery.result(_profile(delivery))
+
+
+def _profile(delivery: Delivery) -> DataFrame:
     blocks = delivery.blocks(delivery.scannable(), ["version_table"])
     return (
         split_fields(blocks, delivery.rules.format, ["version_table"])
@@ -105,13 +113,17 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str, *, folder: str = MA
 
     Only files that agree with another in size and checksum are unpacked to be compared.
     """
-    delivery = delivery_of(spark, data_dir, folder)
+    with delivery_of(spark, data_dir, folder) as delivery:
+        return delivery.result(_resent(delivery))
+
+
+def _resent(delivery: Delivery) -> DataFrame:
     look, twins = ["app", "table_name", "data_bytes", "data_crc"], ["app", "table_name", "digest"]
     units = delivery.catalogue.where("defect IS NULL")
     repeated = units.groupBy(*look).count().where("count > 1")
     suspects = delivery.narrowed(units.join(repeated, look, "left_semi")).sound()
     files = suspects.select(*look, *UNIT, "uri", "data_file", "modified_at", "n_records")
-    digests = with_digest(files.repartition(spark.sparkContext.defaultParallelism))
+    digests = with_digest(files.repartition(files.sparkSession.sparkContext.defaultParallelism))
     digests = delivery.scratch.keep(digests, "digests")
     originals = digests.groupBy(*twins).agg(F.expr(f"min({RECENCY}) AS original"))
     return (
@@ -178,8 +190,12 @@ def dump_freshness(
 
     Beside it stands the version that the instance should be running by ``today``.
     """
-    delivery = delivery_of(spark, data_dir, folder)
-    fmt, day = delivery.rules.format, f"DATE '{today}'"
+    with delivery_of(spark, data_dir, folder) as delivery:
+        return delivery.result(_freshness(delivery, data_dir, today))
+
+
+def _freshness(delivery: Delivery, data_dir: str, today: date) -> DataFrame:
+    spark, fmt, day = delivery.scratch.spark, delivery.rules.format, f"DATE '{today}'"
     unit = (*UNIT, "app", "table_name", "modified_at", "version")
     dumped = (
         split_records(delivery.blocks(delivery.sound(), unit), fmt)

@@ -15,7 +15,7 @@ from dumpstage.operators.skew import balanced_join
 from dumpstage.settings import DumpFormat, LoadRules
 from dumpstage.sources.archives import with_members
 from dumpstage.sources.files import land, make_folder
-from dumpstage.sources.tables import read_files, read_rules, read_table
+from dumpstage.sources.tables import AGREED_FORMAT, read_files, read_rules, read_table
 from dumpstage.storage.folders import Scratch, scratch_folder
 from dumpstage.storage.warehouse import Warehouse
 
@@ -43,11 +43,11 @@ def loaded_warehouse(
     return warehouse
 
 
-def landed_folder(scratch: Scratch, data_dir: str, folder: str) -> str:
-    """The address of a copy, as real files, of one folder of ``dump_files``."""
+def landed_folder(scratch: Scratch, data_dir: str, folder: str, table: str = "dump_files") -> str:
+    """The address of a copy, as real files, of one folder of a table of files."""
     root = scratch.uri(scratch.new("deliveries"))
     make_folder(f"{root}/{folder}")
-    land(read_files(scratch.spark, data_dir, folder), root)
+    land(read_files(scratch.spark, data_dir, folder, table=table), root)
     return f"{root}/{folder}"
 
 
@@ -70,7 +70,7 @@ def delivery_of(
     data_dir: str,
     *folders: str,
     table: str | None = None,
-    fmt: DumpFormat = DumpFormat(),
+    fmt: DumpFormat = AGREED_FORMAT,
 ) -> Delivery:
     """The folders as one delivery, of all parents or of one, for jobs that read records."""
     rules = read_rules(spark, data_dir, fmt)

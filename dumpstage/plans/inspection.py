@@ -12,7 +12,7 @@ from dumpstage.operators.records import misfits, split_fields
 from dumpstage.plans.inputs import MAIN, catalogue_of, delivery_of, landed_folder, opened_archives
 from dumpstage.settings import DumpFormat, LoadRules
 from dumpstage.sources.files import list_folder
-from dumpstage.sources.tables import read_parents, read_rules
+from dumpstage.sources.tables import AGREED_FORMAT, read_parents, read_rules
 from dumpstage.storage.folders import Scratch
 
 
@@ -71,7 +71,7 @@ def _entries(spark: SparkSession, data_dir: str, folder: str, rules: LoadRules)
 
 def manifest_scan(spark: SparkSession, data_dir: str, *, folder: str = MAIN) -> DataFrame:
     """Every entry of every valid manifest, as declared."""
-    units = _entries(spark, data_dir, folder, LoadRules(read_parents(spark, data_dir)))
+    units = _entries(spark, data_dir, folder, read_rules(spark, data_dir))
     return units.selectExpr(*UNIT, "posexplode(entries) AS (place, entry)").selectExpr(
         *UNIT, "place + 1 AS entry_no", "entry.*"
     )
@@ -79,7 +79,7 @@ def manifest_scan(spark: SparkSession, data_dir: str, *, folder: str = MAIN) ->
 
 def manifest_last_wins(spark: SparkSession, data_dir: str, *, folder: str = MAIN) -> DataFrame:
     """Each manifest's columns. A name declared twice keeps its first place and its last type."""
-    units = _entries(spark, data_dir, folder, LoadRules(read_parents(spark, data_dir)))
+    units = _entries(spark, data_dir, folder, read_rules(spark, data_dir))
     return units.selectExpr(*UNIT, f"inline({last_declarations('entries')})")
 
 
@@ -113,29 +113,33 @@ def header_scan(spark: SparkSession, data_dir: str, *, folder: str = MAIN) -> Da
 
 def align_by_header(spark: SparkSession, data_dir: str, *, folder: str = MAIN) -> DataFrame:
     """How the header of each intact data file binds to the columns of its table."""
-    delivery = delivery_of(spark, data_dir, folder)
-    with_header = delivery.catalogue.where("defect IS NULL OR defect = 'bad_header'")
-    return catalogue.header_bindings(delivery.intact(with_header))
+    with delivery_of(spark, data_dir, folder) as delivery:
+        intact = delivery.intact(delivery.catalogue.where(catalogue.IS_READABLE))
+        return delivery.result(catalogue.header_bindings(intact))
 
 
 def dump_scan(
-    spark: SparkSession, data_dir: str, *, folder: str = MAIN, fmt: DumpFormat = DumpFormat()
+    spark: SparkSession, data_dir: str, *, folder: str = MAIN, fmt: DumpFormat = AGREED_FORMAT
 ) -> DataFrame:
     """The text of every field of every well-formed record, straight out of the archives."""
-    delivery = delivery_of(spark, data_dir, folder, fmt=fmt)
-    return split_fields(delivery.blocks(delivery.scannable()), fmt, (*UNIT, "record_no"))
+    with delivery_of(spark, data_dir, folder, fmt=fmt) as delivery:
+        blocks = delivery.blocks(delivery.scannable())
+        return delivery.result(split_fields(blocks, fmt, (*UNIT, "record_no")))
 
 
 def strict_cast(
     spark: SparkSession, data_dir: str, *, folder: str = MAIN, table: str = "user_assigned_courses"
 ) -> DataFrame:
     """The typed rows of one parent's sound units, each with its origin, without a warehouse."""
-    delivery = delivery_of(spark, data_dir, folder, table=table)
-    return delivery.rows(delivery.sound(), delivery.rules.parents[table], UNIT)
+    with delivery_of(spark, data_dir, folder, table=table) as delivery:
+        return delivery.result(delivery.rows(delivery.sound(), delivery.rules.parents[table], UNIT))
 
 
 def strict_cast_errors(spark: SparkSession, data_dir: str, *, folder: str = MAIN) -> DataFrame:
     """Every value that does not fit its column's type, so that its sender can repair it."""
-    delivery = delivery_of(spark, data_dir, folder)
-    blocks = delivery.blocks(delivery.scannable(), wanted="'suspect'")
-    return misfits(blocks, delivery.rules.format)
+    with delivery_of(spark, data_dir, folder) as delivery:
+        # Damage shows only at a file's end. The few suspect records can wait for it in storage.
+        blocks = delivery.blocks(delivery.catalogue.where("defect IS NULL"), wanted="'suspect'")
+        blocks = delivery.scratch.keep(blocks, "suspects")
+        intact = blocks.join(blocks.where("damaged").select(*UNIT), list(UNIT), "left_anti")
+        return delivery.result(misfits(intact, delivery.rules.format))

@@ -102,11 +102,13 @@ def fill_course_category(
         .selectExpr("*", f"{tidy_label('course_category')} AS known_category")
         .selectExpr(*COURSE, "course_name", "known_category", f"{split_name} AS split_name")
     )
-    courses = Scratch(spark).keep(courses, "courses")
+    scratch = Scratch(spark)
+    courses = scratch.keep(courses, "courses")
     model = train_categories(courses.where("split_name = 'train'"))
-    if model is not None:
-        save_categories(spark, model, f"{target}/model")
+    model = save_categories(spark, model, f"{target}/model")
     predicted = with_predicted_category(courses, model).drop("course_name")
+    predicted = scratch.keep(predicted, "categories")
+    scratch.release(courses)
     tested = predicted.where("split_name = 'test'")
     (share_right,) = tested.selectExpr("avg(int(predicted_category = known_category))").first()
     _report_quality(spark, target, share_right=share_right)
@@ -116,8 +118,9 @@ def fill_course_category(
 def detect_abnormal_dumps(
     spark: SparkSession, data_dir: str, *, folder: str = MAIN, threshold: float = 3.0
 ) -> DataFrame:
-    """Score every sound unit against its database's earlier dumps, and say why it stands out."""
-    delivery = delivery_of(spark, data_dir, folder)
-    units = delivery.sound()
-    fields = split_fields(delivery.blocks(units), delivery.rules.format, UNIT)
-    return score_dumps(measure_dumps(units, fields), threshold)
+    """Score every sound unit against its database's other dumps, and say why it stands out."""
+    with delivery_of(spark, data_dir, folder) as delivery:
+        units = delivery.sound()
+        fields = split_fields(delivery.blocks(units), delivery.rules.format, UNIT)
+        measures = measure_dumps(units, fields)
+        return delivery.result(score_dumps(measures, threshold, delivery.scratch))

@@ -20,7 +20,7 @@ from dumpstage.operators.schemas import VERSION_ONLY, declared_columns
 from dumpstage.plans.inputs import MAIN, NEXT, catalogue_of, opened_archives
 from dumpstage.settings import DumpFormat, LoadRules
 from dumpstage.sources.archives import with_blocks, with_members
-from dumpstage.sources.tables import read_files, read_parents
+from dumpstage.sources.tables import AGREED_FORMAT, read_files, read_parents
 from dumpstage.storage.folders import Scratch
 
 # The types that a column without a manifest is tried as, in this order.
@@ -144,9 +144,8 @@ def unregistered_tables(spark: SparkSession, data_dir: str, *, folder: str = MAI
     )
 
 
-def _blocks_without_manifest(listing: DataFrame, fmt: DumpFormat) -> DataFrame:
+def _blocks_without_manifest(listing: DataFrame, fmt: DumpFormat, scratch: Scratch) -> DataFrame:
     """The blocks, with their ``header``, of the data files that no manifest describes."""
-    scratch = Scratch(listing.sparkSession)
     archives = with_members(as_files(find_archives(listing, fmt), scratch), fmt)
     manifests = f"filter(members.name, m -> {names.is_manifest('m', fmt)})"
     described = f"transform({manifests}, m -> {names.data_file_of('m', fmt)})"
@@ -155,20 +154,25 @@ def _blocks_without_manifest(listing: DataFrame, fmt: DumpFormat) -> DataFrame:
         .selectExpr("path", "uri", "described", "inline(members)")
         .where(f"endswith(name, {literal('.' + fmt.data_extension)}) AND size_bytes > 0")
         .where("NOT array_contains(described, name)")
-        .selectExpr("path", "uri", "name", "size_bytes", "crc", "0")
-        .toDF("path", "uri", "data_file", "data_bytes", "data_crc", "n_parts")
+        .select("path", "uri", "name", "size_bytes", "crc")
+        .toDF("path", "uri", "data_file", "data_bytes", "data_crc")
     )
     orphans, measured = scratch.measure(orphans, "orphans", **VOLUME)
-    files = orphans.selectExpr("*", "array('') AS field_types", "'all' AS wanted")
+    files = orphans.selectExpr("*", "CAST(NULL AS array<string>) AS field_types", "'all' AS wanted")
     blocks = with_blocks(in_lanes(files, Volume(**measured), Volume(**measured)), fmt)
     return blocks.selectExpr("*", f"{header_names('header_line', fmt)} AS header")
 
 
 def infer_missing_manifests(
-    spark: SparkSession, data_dir: str, *, folder: str = MAIN, fmt: DumpFormat = DumpFormat()
+    spark: SparkSession, data_dir: str, *, folder: str = MAIN, fmt: DumpFormat = AGREED_FORMAT
 ) -> DataFrame:
     """Propose column types, from all their values, for data files that came without a manifest."""
-    blocks = _blocks_without_manifest(read_files(spark, data_dir, folder), fmt)
+    with Scratch(spark) as scratch:
+        blocks = _blocks_without_manifest(read_files(spark, data_dir, folder), fmt, scratch)
+        return Scratch(spark).keep(_inferred_types(blocks, fmt), "inferred types")
+
+
+def _inferred_types(blocks: DataFrame, fmt: DumpFormat) -> DataFrame:
     # A file's closing row stays, to name the columns of an empty file and to report damage.
     fields = (
         split_records(blocks, fmt)
@@ -177,7 +181,7 @@ def infer_missing_manifests(
         .selectExpr("*", f"{value_of('cells[slot]', fmt)} AS value")
     )
     first_fit = " ".join(
-        f"WHEN every(value IS NULL OR {fits_type('value', kind, fmt.time_patterns)}) THEN '{kind}'"
+        f"WHEN every(value IS NULL OR {fits_type('value', kind, fmt)}) THEN '{kind}'"
         for kind in INFERRED_TYPES
     )
     return (

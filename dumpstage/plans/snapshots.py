@@ -11,6 +11,7 @@ from dumpstage.frames import all_present, named
 from dumpstage.functions.fields import field_named
 from dumpstage.functions.sql import literal
 from dumpstage.operators.catalogue import UNIT
+from dumpstage.operators.delivery import Delivery
 from dumpstage.operators.feeds import USER
 from dumpstage.operators.records import split_records
 from dumpstage.plans.inputs import MAIN, NEXT, delivery_of, target_folder
@@ -67,8 +68,13 @@ def dump_change_capture(
     spark: SparkSession, data_dir: str, *, folders: Sequence[str] = (MAIN, NEXT)
 ) -> DataFrame:
     """The assignments inserted, updated and deleted between each app's successive good dumps."""
-    table, key = "user_assigned_courses", ("user_id", "course_id", "assigned_date")
-    delivery = delivery_of(spark, data_dir, *folders, table=table)
+    table = "user_assigned_courses"
+    with delivery_of(spark, data_dir, *folders, table=table) as delivery:
+        return delivery.result(_changes(delivery, table))
+
+
+def _changes(delivery: Delivery, table: str) -> DataFrame:
+    key = ("user_id", "course_id", "assigned_date")
     role = "named_struct('is_new', s.is_new, 'path', s.new.path, 'manifest', s.new.manifest)"
     units = _comparisons(delivery.sound()).where("size(sides) > 0")
     units = units.selectExpr("*", f"transform(sides, s -> {role}) AS roles")
@@ -94,7 +100,11 @@ def dump_change_capture(
 
 def suggest_column_renames(spark: SparkSession, data_dir: str, *, folder: str = MAIN) -> DataFrame:
     """Find renamed columns by comparing the same users' values before and after an upgrade."""
-    delivery = delivery_of(spark, data_dir, folder, table="users")
+    with delivery_of(spark, data_dir, folder, table="users") as delivery:
+        return delivery.result(_renames(delivery))
+
+
+def _renames(delivery: Delivery) -> DataFrame:
     fmt = delivery.rules.format
     roles = """transform(filter(sides, s -> s.old.version <> s.new.version), s -> named_struct(
         'is_new', s.is_new,

@@ -11,7 +11,8 @@ from dataclasses import dataclass, field, replace
 Columns = Mapping[str, str]
 
 # Source type -> warehouse type, for names that mean the same in SQL Server and MySQL.
-# "(*)" stands for any arguments, which the warehouse type takes over.
+# "(*)" stands for any arguments, which the warehouse type may take over. A decimal with more digits
+# than Spark has is therefore an unknown type, and never rounded.
 _COMMON_TYPES = {
     "char": "text",
     "varchar": "text",
@@ -29,12 +30,33 @@ _COMMON_TYPES = {
     "float": "double precision",
     "decimal": "decimal(38,18)",
     "numeric": "decimal(38,18)",
+    "decimal(*)": "decimal(*)",
     "numeric(*)": "decimal(*)",
     "datetime": "timestamp",
     "binary": "binary",
     "varbinary": "binary",
 }
 
+# MySQL's unsigned types, each with the warehouse type that holds its whole range.
+_UNSIGNED_TYPES = {
+    "tinyint": "smallint",
+    "smallint": "integer",
+    "mediumint": "integer",
+    "int": "bigint",
+    "integer": "bigint",
+    "bigint": "decimal(20,0)",
+    "float": "double precision",
+    "double": "double precision",
+    "decimal": "decimal(38,18)",
+    "numeric": "decimal(38,18)",
+}
+_UNSIGNED_SPELLINGS = {
+    f"{name}{arguments} {sign}": _COMMON_TYPES.get(f"{name}(*)", kind) if arguments else kind
+    for name, kind in _UNSIGNED_TYPES.items()
+    for arguments in ("", "(*)")
+    for sign in ("unsigned", "unsigned zerofill", "zerofill")
+}
+
 # Dialect -> source type -> warehouse type.
 DEFAULT_TYPE_MAPS = {
     "mssql": {
@@ -42,7 +64,7 @@ DEFAULT_TYPE_MAPS = {
         "ntext": "text",
         "uniqueidentifier": "text",
         "xml": "text",
-        "datetimeoffset": "text",
+        "datetimeoffset": "timestamp",
         "money": "decimal(19,4)",
         "smallmoney": "decimal(10,4)",
         "datetime2": "timestamp",
@@ -53,6 +75,8 @@ DEFAULT_TYPE_MAPS = {
     },
     "mysql": {
         **_COMMON_TYPES,
+        **_UNSIGNED_SPELLINGS,
+        "integer": "integer",
         "tinytext": "text",
         "mediumtext": "text",
         "longtext": "text",
@@ -97,10 +121,15 @@ class DumpFormat:
     ``dialect`` picks the type map for every archive; if it is None, each archive's name decides.
     The first group of ``version_pattern`` finds the version in an archive's name.
     ``time_patterns`` are Spark datetime patterns, such as ``MMM d yyyy``, that dates and timestamps
-    may follow besides the ISO notation.
+    may follow besides the ISO notation. For a date they apply up to their optional time of day.
+
+    Timestamps may have any number of decimals, which are rounded to microseconds, and an offset,
+    which converts them to UTC. Values in manifests need no quotes. ``plain_notation`` allows none
+    of this: at most six decimals, no offset, and only quoted values.
 
-    Data files are read ``block_chars`` at a time. A record longer than ``max_record_bytes``
-    counts as malformed, which keeps a quote that never closes from filling the memory.
+    Data files are read ``block_chars`` at a time. Before holding more than ``look_ahead_bytes`` of
+    one record, the reader makes sure that it ends, so that a quote that never closes cannot fill
+    the memory. Neither setting changes any result.
     """
 
     manifest_extension: str = "json"
@@ -114,8 +143,9 @@ class DumpFormat:
     dialect: str | None = None
     version_pattern: str = r"^[^._]*_([^._]*)"
     time_patterns: Sequence[str] = ()
+    plain_notation: bool = False
     block_chars: int = 1 << 20
-    max_record_bytes: int = 1 << 28
+    look_ahead_bytes: int = 1 << 25
 
     def __post_init__(self) -> None:
         codecs.lookup(self.encoding)

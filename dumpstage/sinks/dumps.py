@@ -1,7 +1,7 @@
 """Exporting rows as ZIP dumps that the loader, or any ZIP tool, can read.
 
-Spark formats the records and every task deflates its own in parts. Deflated parts can simply be
-laid end to end, so the one task that writes an archive only copies packed bytes.
+All tasks format records and join them into chunks of encoded text. A ZIP file is one stream, so one
+task for each archive deflates its chunks as they arrive.
 """
 
 from __future__ import annotations
@@ -9,10 +9,8 @@ from __future__ import annotations
 import itertools
 import json
 import posixpath
-import struct
 import uuid
 import zipfile
-import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -28,19 +26,8 @@ from dumpstage.functions.types import warehouse_type, written
 from dumpstage.session import WIDE_TABLES, session_defaults
 from dumpstage.settings import Columns, DumpFormat
 from dumpstage.sources.files import make_folder
-from dumpstage.sources.parts import LAST_BLOCK, PART_ENTRY, PART_LIST_NAME
 from dumpstage.storage.paths import Location, locate, names_in, qualified
 
-PART_BYTES = 1 << 21
-
-_PART = "archive_no bigint, packed binary, size_bytes bigint, crc bigint, n_records bigint"
-
-# From the ZIP and deflate formats: the flag and layout of sizes that follow their data, and the
-# CRC-32 polynomial with its lowest power in the highest bit.
-_SIZES_FOLLOW = 0x08
-_DATA_DESCRIPTOR = ("<4sLQQ", b"PK\x07\x08")
-_CRC_POLYNOMIAL = 0xEDB88320
-
 
 def export_dumps(
     rows: DataFrame,
@@ -71,17 +58,20 @@ def export_dumps(
     names = [f"{app}_{version}{ending}.zip" for version in versions for ending in endings]
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (b.slice(n, 1).to_pylist()[0] for b in batches for n in range(b.num_rows))
-        for archive_no, own_parts in itertools.groupby(parts, lambda part: part["archive_no"]):
-            _write_archive(f"{folder}/{names[archive_no]}", table, columns, own_parts, fmt)
+        chunks = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1]))
+        for archive_no, own in itertools.groupby(chunks, lambda row: row[0]):
+            texts = (chunk.as_py() for _, chunk in own)
+            _write_archive(f"{folder}/{names[archive_no]}", table, columns, texts, fmt)
             yield pa.RecordBatch.from_pydict({"name": [names[archive_no]]})
 
     make_folder(folder)
     if not names:
         return
     lines = _lines(spread(rows), columns, versions, archives_per_version, fmt)
-    parts = lines.mapInArrow(lambda batches: _pack_lines(batches, fmt.encoding), _PART)
-    by_archive = parts.repartitionById(len(names), F.expr("int(archive_no)"))
+    chunks = lines.mapInArrow(
+        lambda batches: _join_lines(batches, fmt.encoding), "archive_no bigint, chunk binary"
+    )
+    by_archive = chunks.repartitionById(len(names), F.expr("int(archive_no)"))
     with session_defaults(rows.sparkSession, WIDE_TABLES):
         by_archive.mapInArrow(assemble, "name string").write.format("noop").mode("append").save()
 
@@ -101,30 +91,18 @@ def _lines(
     return texts.selectExpr("archive_no", f"concat_ws({literal(fmt.delimiter)}, {cells}) AS line")
 
 
-def _pack_lines(batches: Iterator[pa.RecordBatch], encoding: str) -> Iterator[pa.RecordBatch]:
-    """Turn every ``PART_BYTES`` of lines into one deflated part for each archive among them."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in itertools.chain(batches, [None]):
-        if waiting and (batch is None or sum(b.nbytes for b in waiting) >= PART_BYTES):
-            grouped = pa.Table.from_batches(waiting).group_by("archive_no", use_threads=False)
-            lists = grouped.aggregate([("line", "list")])
-            for archive_no, lines in zip(lists["archive_no"].to_pylist(), lists["line_list"]):
-                text = pc.binary_join(lines, "\n").as_py() + "\n"
-                part = {"archive_no": archive_no, **_pack(text, encoding), "n_records": len(lines)}
-                yield pa.RecordBatch.from_pylist([part])
-            waiting = []
-        waiting.append(batch)
-
-
-def _pack(text: str, encoding: str) -> dict:
-    data = text.encode(encoding, "replace")
-    packer = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=-zlib.MAX_WBITS)
-    packed = packer.compress(data) + packer.flush(zlib.Z_FULL_FLUSH)
-    return {"packed": packed, "size_bytes": len(data), "crc": zlib.crc32(data)}
+def _join_lines(batches: Iterator[pa.RecordBatch], encoding: str) -> Iterator[pa.RecordBatch]:
+    """Turn every batch of lines into one chunk for each archive among them."""
+    for batch in batches:
+        grouped = pa.Table.from_batches([batch]).group_by("archive_no", use_threads=False)
+        lists = grouped.aggregate([("line", "list")])
+        texts = pc.binary_join(lists["line_list"], "\n").to_pylist()
+        chunks = pa.array([f"{text}\n".encode(encoding, "replace") for text in texts], pa.binary())
+        yield pa.record_batch({"archive_no": lists["archive_no"].combine_chunks(), "chunk": chunks})
 
 
 def _write_archive(
-    uri: str, table: str, columns: Columns, parts: Iterable[dict], fmt: DumpFormat
+    uri: str, table: str, columns: Columns, chunks: Iterable[bytes], fmt: DumpFormat
 ) -> None:
     """Write an archive under a hidden name, and give it its own once it is complete."""
     header = fmt.delimiter.join(
@@ -136,52 +114,14 @@ def _write_archive(
         {fmt.name_key: name, fmt.type_key: "datetime" if kind == "timestamp" else kind}
         for name, kind in columns.items()
     ]
-    data = zipfile.ZipInfo(f"{table}.{fmt.data_extension}")
-    data.compress_type, data.flag_bits = zipfile.ZIP_DEFLATED, _SIZES_FOLLOW
-    data.header_offset, data.CRC, data.external_attr = 0, 0, 0o644 << 16
     file_system, path = locate(uri)
     hidden = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
-    with file_system.open_output_stream(hidden) as stream:
-
-        def add(part: dict) -> None:
-            data.compress_size += stream.write(part["packed"])
-            data.file_size += part["size_bytes"]
-            data.CRC = joined_crc(data.CRC, part["crc"], part["size_bytes"])
-
-        stream.write(data.FileHeader(zip64=True))
-        add(_pack(header + "\n", fmt.encoding))
-        part_list, n_records = bytearray(), 0
-        for part in parts:
-            sizes = len(part["packed"]), part["size_bytes"]
-            part_list += struct.pack(PART_ENTRY, data.compress_size, *sizes, part["crc"], n_records)
-            n_records += part["n_records"]
-            add(part)
-        data.compress_size += stream.write(LAST_BLOCK)
-        stream.write(struct.pack(*_DATA_DESCRIPTOR, data.CRC, data.compress_size, data.file_size))
-        with zipfile.ZipFile(stream, "w") as archive:
-            archive.infolist().append(data)
-            archive.writestr(f"{table}.{fmt.manifest_extension}", json.dumps(manifest))
-            list_name = PART_LIST_NAME % (data.filename, data.CRC, data.compress_size)
-            archive.writestr(list_name, part_list)
+    with (
+        file_system.open_output_stream(hidden) as stream,
+        zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive,
+    ):
+        archive.writestr(f"{table}.{fmt.manifest_extension}", json.dumps(manifest))
+        with archive.open(f"{table}.{fmt.data_extension}", "w", force_zip64=True) as data:
+            data.write(f"{header}\n".encode(fmt.encoding, "replace"))
+            data.writelines(chunks)
     file_system.move(hidden, path)
-
-
-def joined_crc(first: int, second: int, second_size: int) -> int:
-    """The CRC-32 of two byte strings in a row, from their own CRCs and the second's length.
-
-    A CRC is a polynomial remainder, and every byte that follows multiplies it by x to the 8th.
-    """
-
-    def times(left: int, right: int) -> int:
-        product = 0
-        for bit in range(31, -1, -1):
-            product ^= right * (left >> bit & 1)
-            right = right >> 1 ^ _CRC_POLYNOMIAL * (right & 1)
-        return product
-
-    power = 1 << 31 - 8
-    while second_size:
-        if second_size & 1:
-            first = times(first, power)
-        power, second_size = times(power, power), second_size >> 1
-    return first ^ second

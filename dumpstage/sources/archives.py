@@ -14,7 +14,8 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Collection, Iterable, Iterator
-from contextlib import suppress
+from contextlib import contextmanager, suppress
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -24,12 +25,14 @@ from pyspark.sql.types import StructType
 
 from dumpstage.errors import StorageError
 from dumpstage.settings import DumpFormat
-from dumpstage.sources.blocks import Block, cut_into_blocks, lane_of_stream
-from dumpstage.sources.parts import lane_of_parts
+from dumpstage.sources.blocks import RECORD_END, Block, cut_into_blocks, in_utf8, lane_of_stream
 from dumpstage.sources.screening import suspects
+from dumpstage.sources.seekable import PositionedFile
 from dumpstage.storage.paths import locate
 
-MAX_SCHEMA_CHARS = 1 << 24
+# Turns a delivered file into the ZIP file that it stands for.
+Unlock = Callable[[BinaryIO], BinaryIO]
+
 _READ_BYTES = 1 << 20
 _BATCH_BYTES = 1 << 21
 
@@ -60,13 +63,21 @@ _BLOCK = pa.schema(
         "header_line": pa.string(),
         "records_before": pa.int64(),
         "text": pa.string(),
+        "suspects": pa.string(),
         "piece_no": pa.int32(),
         "damaged": pa.bool_(),
     }
 )
 
 
-def with_members(archives: DataFrame, fmt: DumpFormat, tables: Collection[str] = ()) -> DataFrame:
+def unlocked(file: BinaryIO) -> BinaryIO:
+    """The ``Unlock`` of archives that are not encrypted."""
+    return file
+
+
+def with_members(
+    archives: DataFrame, fmt: DumpFormat, tables: Collection[str] = (), unlock: Unlock = unlocked
+) -> DataFrame:
     """Add ``members``, each archive's ZIP directory, to a listing. It is null if unreadable.
 
     Members of the given ``tables`` also get their ``text``: all of a manifest, and the header
@@ -95,39 +106,35 @@ def with_members(archives: DataFrame, fmt: DumpFormat, tables: Collection[str] =
         ]
         yield {"members": members}
 
-    return _visit(archives, (), describe, pa.schema({"members": pa.list_(_MEMBER)}))
+    return _visit(archives, (), describe, pa.schema({"members": pa.list_(_MEMBER)}), unlock)
 
 
-def with_blocks(files: DataFrame, fmt: DumpFormat) -> DataFrame:
+def with_blocks(files: DataFrame, fmt: DumpFormat, unlock: Unlock = unlocked) -> DataFrame:
     """Repeat each row for the blocks in one ``lane`` of ``n_lanes`` of its ``data_file``.
 
-    A row's ``wanted`` says which records to return: ``all``, ``none``, or the ``suspect`` ones
-    that may not fit its ``field_types``. Each block has ``header_line``, ``records_before``,
-    ``text`` and ``piece_no``. A closing row without text follows. It counts the records so far
-    and says whether the file is ``damaged``, which may show only at its end.
+    A row's ``wanted`` says which records to return: ``all``, ``none``, the ``suspect`` ones that
+    may not fit its ``field_types``, or all of them ``screened``, with those once more as
+    ``suspects``. Each block has ``records_before``, ``text`` and ``piece_no``. A closing row
+    without text follows. It counts the records so far and says whether the file is ``damaged``,
+    which may show only at its end. Files without ``field_types`` also get their ``header_line``.
     """
 
     def unpack(source: BinaryIO, file: dict) -> Iterator[dict]:
         archive, member = _reopen(source, file)
-        lane = file["lane"], file["n_lanes"]
-        header_line, n_records, damaged = None, 0, False
+        blocks = cut_into_blocks(partial(archive.open, member), fmt)
+        about, n_records, damaged = {}, 0, False
         try:
-            with io.TextIOWrapper(archive.open(member), fmt.encoding) as stream:
-                header_line = stream.readline(MAX_SCHEMA_CHARS).removesuffix("\n")
-                if file["n_parts"] and file["n_lanes"] > 1:
-                    blocks = lane_of_parts(source, archive, member, fmt, *lane)
-                else:
-                    blocks = lane_of_stream(cut_into_blocks(stream, fmt), member.file_size, *lane)
-                for block in blocks:
-                    n_records = block.records_after
-                    for wanted in _wanted_of(block, file, fmt):
-                        yield {"header_line": header_line, **wanted._asdict()}
+            if file["field_types"] is None:
+                about["header_line"] = _header_line(archive, file["data_file"], fmt)
+            for block in lane_of_stream(blocks, member.file_size, file["lane"], file["n_lanes"]):
+                n_records = block.records_after
+                yield from (about | part for part in _wanted_of(in_utf8(block, fmt), file, fmt))
         except _DAMAGE:
             damaged = True
-        yield {"header_line": header_line, "records_before": n_records, "damaged": damaged}
+        yield about | {"records_before": n_records, "damaged": damaged}
 
-    details = ("data_file", "data_crc", "n_parts", "lane", "n_lanes", "wanted", "field_types")
-    return _visit(files, details, unpack, _BLOCK)
+    details = ("data_file", "data_crc", "lane", "n_lanes", "wanted", "field_types")
+    return _visit(files, details, unpack, _BLOCK, unlock)
 
 
 def with_digest(files: DataFrame) -> DataFrame:
@@ -141,10 +148,14 @@ def with_digest(files: DataFrame) -> DataFrame:
     return _visit(files, ("data_file", "data_crc"), digest, pa.schema({"digest": pa.string()}))
 
 
-def _wanted_of(block: Block, file: dict, fmt: DumpFormat) -> list[Block]:
+def _wanted_of(block: Block, file: dict, fmt: DumpFormat) -> list[dict]:
+    if file["wanted"] in ("all", "none"):
+        return [block._asdict()] if file["wanted"] == "all" else []
+    doubtful = suspects(block, file["field_types"], fmt)
     if file["wanted"] == "suspect":
-        return suspects(block, file["field_types"], fmt)
-    return [block] if file["wanted"] == "all" else []
+        return [found._asdict() for found in doubtful]
+    texts = RECORD_END.join(found.text for found in doubtful) if doubtful else None
+    return [block._asdict() | {"suspects": texts}]
 
 
 def _visit(
@@ -152,6 +163,7 @@ def _visit(
     details: tuple[str, ...],
     read: Callable[[BinaryIO, dict], Iterable[dict]],
     added: pa.Schema,
+    unlock: Unlock = unlocked,
 ) -> DataFrame:
     """Pair each row with all that ``read`` yields for its archive and its ``details`` columns."""
     carried = [field for field in rows.schema if field.name != "content"]
@@ -168,7 +180,7 @@ def _visit(
             found, n_bytes = [], 0
             for position, row in enumerate(batch.select(["path", *details]).to_pylist()):
                 with _open_archive(batch, position) as source:
-                    for result in read(source, row):
+                    for result in read(unlock(source), row):
                         found.append((position, result))
                         n_bytes += len(result.get("text", "")) + 4096
                         if n_bytes >= _BATCH_BYTES:
@@ -180,15 +192,26 @@ def _visit(
     return rows.mapInArrow(visit, StructType(carried + from_arrow_schema(added).fields))
 
 
-def _open_archive(batch: pa.RecordBatch, position: int) -> BinaryIO:
+@contextmanager
+def _open_archive(batch: pa.RecordBatch, position: int) -> Iterator[BinaryIO]:
     if "content" in batch.schema.names:
-        return io.BytesIO(batch["content"][position].as_py() or b"")
+        yield io.BytesIO(batch["content"][position].as_py() or b"")
+        return
     file_system, path = locate(batch["uri"][position].as_py())
-    file = file_system.open_input_file(path)
-    if file.size() > _READ_BYTES:
-        return io.BufferedReader(_StoredFile(file), _READ_BYTES)
-    with file:
-        return io.BytesIO(file.read())
+    with file_system.open_input_file(path) as file:
+        if file.size() <= _READ_BYTES:
+            yield io.BytesIO(file.read())
+        else:
+            stored = PositionedFile(file.size(), partial(_read_stored, file))
+            yield io.BufferedReader(stored, _READ_BYTES)
+
+
+def _read_stored(file: pa.NativeFile, position: int, n_bytes: int) -> bytes:
+    """Errors of the storage fail the task, and must not be mistaken for damage in the file."""
+    try:
+        return file.read_at(n_bytes, position)
+    except OSError as error:
+        raise StorageError(str(error)) from error
 
 
 def _reopen(source: BinaryIO, file: dict) -> tuple[zipfile.ZipFile, zipfile.ZipInfo]:
@@ -214,46 +237,11 @@ def _schema_text(
     if stem.lower() not in tables or not (is_manifest or extension == fmt.data_extension):
         return None
     try:
-        with archive.open(member) as raw:
-            if not is_manifest:
-                line = io.TextIOWrapper(raw, fmt.encoding).readline(MAX_SCHEMA_CHARS)
-                return line.removesuffix("\n")
-            oversized = archive.getinfo(member).file_size > MAX_SCHEMA_CHARS
-            return None if oversized else raw.read().decode()
+        return archive.read(member).decode() if is_manifest else _header_line(archive, member, fmt)
     except _DAMAGE:
         return None
 
 
-class _StoredFile(io.RawIOBase):
-    """A seekable file whose read errors fail the task and cannot be mistaken for damage."""
-
-    def __init__(self, file: pa.NativeFile):
-        self._file, self._size, self._position = file, file.size(), 0
-
-    def readable(self) -> bool:
-        return True
-
-    def seekable(self) -> bool:
-        return True
-
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        position = offset + (0, self._position, self._size)[whence]
-        if position < 0:
-            raise OSError("seek before the start of the file")
-        self._position = position
-        return position
-
-    def readinto(self, buffer: memoryview) -> int:
-        if self._position >= self._size:
-            return 0
-        try:
-            data = self._file.read_at(min(len(buffer), self._size - self._position), self._position)
-        except OSError as error:
-            raise StorageError(str(error)) from error
-        buffer[: len(data)] = data
-        self._position += len(data)
-        return len(data)
-
-    def close(self) -> None:
-        self._file.close()
-        super().close()
+def _header_line(archive: zipfile.ZipFile, member: str, fmt: DumpFormat) -> str:
+    with io.TextIOWrapper(archive.open(member), fmt.encoding) as text:
+        return text.readline().removesuffix("\n")

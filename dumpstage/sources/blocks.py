@@ -1,26 +1,43 @@
-"""Cutting a stream of records into blocks that Spark can parse one by one."""
+"""Cutting a data file into blocks of records that Spark can parse one by one.
+
+Records are found in the file's bytes, so a lane need not decode what lies before its own stretch.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple, TextIO
+import codecs
+import io
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
+from itertools import chain
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
+from dumpstage.errors import RecordTooLong
 from dumpstage.settings import DumpFormat
 
-# Text streams turn CR and CRLF into LF, which leaves CR free to mark where a record ends.
+# CR and CRLF are read as LF, which leaves CR free to mark where a record ends.
 RECORD_END = b"\r"
 
+# Spark and Arrow address the bytes of one value with 32 bits.
+MAX_VALUE_BYTES = (1 << 31) - (1 << 24)
+
 # Each lane of a stream is this much shorter than the one before, to make up for skipping further.
-_LANE_RATIO = 0.92
+_LANE_RATIO = 0.93
+
+# Encodings in which a byte below 128 always stands for its ASCII character.
+_ASCII_BASED = ("ascii", "utf-8", "iso8859-", "cp125")
+
+# Opens the data file anew, as a stream that can ``peek``.
+Opener = Callable[[], BinaryIO]
 
 
 class Block(NamedTuple):
-    """UTF-8 text of whole records, separated by ``RECORD_END``, and its place in the file.
+    """Whole records, separated by ``RECORD_END``, and their place in the file.
 
-    A record whose quote never closes, or that is too long to be held, comes alone instead, in
-    pieces whose ``piece_no`` counts from 1.
+    A record whose quote never closes comes alone instead, in pieces whose ``piece_no`` counts
+    from 1.
     """
 
     text: bytes
@@ -29,30 +46,45 @@ class Block(NamedTuple):
     piece_no: int | None = None
 
 
-def cut_into_blocks(stream: TextIO, fmt: DumpFormat, n_records: int = 0) -> Iterator[Block]:
-    """The blocks of a text stream that stands at the start of a record, after ``n_records``."""
-    unfinished = bytearray()
-    piece_no = 0
-    for chunk, n_ended in _mark_record_ends(stream, fmt):
-        if piece_no and n_ended:
-            last_piece, _, chunk = chunk.partition(RECORD_END)
-            yield Block(bytes(unfinished + last_piece), n_records, n_records + 1, piece_no + 1)
-            unfinished, piece_no, n_ended, n_records = bytearray(), 0, n_ended - 1, n_records + 1
+def cut_into_blocks(opener: Opener, fmt: DumpFormat) -> Iterator[Block]:
+    """The blocks of all that follows a file's header line. ``in_utf8`` decodes them."""
+
+    @cache
+    def closed_records() -> int | None:
+        """The number of records before the one whose quote never closes, if there is one."""
+        n_closed, in_quotes = 0, False
+        for _, n_ended, in_quotes in _mark_record_ends(opener, fmt):
+            n_closed += n_ended
+        return n_closed if in_quotes else None
+
+    unfinished, n_records, piece_no, in_quotes = bytearray(), 0, 0, False
+    for chunk, n_ended, in_quotes in _mark_record_ends(opener, fmt):
         if n_ended:
-            whole, _, chunk = chunk.rpartition(RECORD_END)
-            yield Block(b"".join((unfinished, whole)), n_records, n_records + n_ended)
-            unfinished, n_records = bytearray(), n_records + n_ended
-        unfinished += chunk
-        if len(unfinished) > fmt.max_record_bytes:
+            end = chunk.rindex(RECORD_END)
+            text = b"".join((unfinished, memoryview(chunk)[:end]))
+            yield Block(text, n_records, n_records + n_ended)
+            unfinished, n_records = chunk[end + 1 :], n_records + n_ended
+        else:
+            unfinished += chunk
+        if len(unfinished) > fmt.look_ahead_bytes and closed_records() == n_records:
             piece_no += 1
             yield Block(bytes(unfinished), n_records, n_records, piece_no)
             unfinished.clear()
-    if piece_no or unfinished.count(fmt.quote.encode()) % 2:
+        elif len(unfinished) > MAX_VALUE_BYTES:
+            raise RecordTooLong(f"record {n_records + 1} exceeds the 2 GB that Spark can hold")
+    if in_quotes:
         yield Block(bytes(unfinished), n_records, n_records + 1, piece_no + 1)
     elif unfinished:
         yield Block(bytes(unfinished), n_records, n_records + 1)
 
 
+def in_utf8(block: Block, fmt: DumpFormat) -> Block:
+    """A block as Spark reads it. Raises ``ValueError`` if it is not valid in its encoding."""
+    if block.text.isascii() or not _is_ascii_based(fmt.encoding):
+        return block
+    return block._replace(text=block.text.decode(fmt.encoding).encode())
+
+
 def lane_of_stream(blocks: Iterable[Block], size: int, lane: int, n_lanes: int) -> Iterator[Block]:
     """One of ``n_lanes`` consecutive stretches that together hold every block exactly once."""
     scale = size / (1 - _LANE_RATIO**n_lanes)
@@ -66,15 +98,43 @@ def lane_of_stream(blocks: Iterable[Block], size: int, lane: int, n_lanes: int)
         position += len(block.text)
 
 
-def _mark_record_ends(stream: TextIO, fmt: DumpFormat) -> Iterator[tuple[bytearray, int]]:
-    """A line break ends a record if an even number of quotes has come before it."""
+def _is_ascii_based(encoding: str) -> bool:
+    return codecs.lookup(encoding).name.startswith(_ASCII_BASED) and not "".encode(encoding)
+
+
+def _chunks(stream: BinaryIO, fmt: DumpFormat) -> Iterator[bytes]:
+    """Whole characters in an ASCII-based encoding, with every line break as LF."""
+    if not _is_ascii_based(fmt.encoding):
+        decoded = io.TextIOWrapper(stream, fmt.encoding)
+        while text := decoded.read(fmt.block_chars):
+            yield text.encode()
+        return
+    is_utf8 = codecs.lookup(fmt.encoding).name == "utf-8"
+    while chunk := stream.read(fmt.block_chars):
+        for _ in range(3 * is_utf8):
+            if b"\x80" <= stream.peek(1)[:1] < b"\xc0":
+                chunk += stream.read(1)
+        if b"\r" in chunk:
+            if chunk.endswith(b"\r") and stream.peek(1).startswith(b"\n"):
+                chunk += stream.read(1)
+            chunk = chunk.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
+        yield chunk
+
+
+def _mark_record_ends(opener: Opener, fmt: DumpFormat) -> Iterator[tuple[bytearray, int, bool]]:
+    """Chunks after the header, the records that end in each, and whether it ends inside quotes.
+
+    A line break ends a record if an even number of quotes has come before it.
+    """
     quotes_before = 0
-    while text := stream.read(fmt.block_chars):
-        chunk = bytearray(text, "utf-8")
-        codes = np.frombuffer(chunk, np.uint8)
-        (quotes,) = (codes == ord(fmt.quote)).nonzero()
-        (breaks,) = (codes == ord("\n")).nonzero()
-        ends = breaks[(quotes_before + quotes.searchsorted(breaks)) % 2 == 0]
-        codes[ends] = ord(RECORD_END)
-        quotes_before += len(quotes)
-        yield chunk, len(ends)
+    with opener() as stream:
+        chunks = _chunks(stream, fmt)
+        after_header = next((chunk.partition(b"\n")[2] for chunk in chunks if b"\n" in chunk), b"")
+        for chunk in map(bytearray, chain([after_header], chunks)):
+            codes = np.frombuffer(chunk, np.uint8)
+            (quotes,) = (codes == ord(fmt.quote)).nonzero()
+            (breaks,) = (codes == ord("\n")).nonzero()
+            ends = breaks[(quotes_before + quotes.searchsorted(breaks)) % 2 == 0]
+            codes[ends] = ord(RECORD_END)
+            quotes_before += len(quotes)
+            yield chunk, len(ends), quotes_before % 2 == 1

@@ -1,22 +1,37 @@
 """Archives that arrive encrypted.
 
-An encrypted dump is called ``<app>_<version>.zip.aes`` and holds the whole archive under AES-GCM:
-a nonce of 12 bytes, the cipher text and a tag of 16 bytes. It is decrypted in the memory of the
-task that reads it, after the last shuffle, so clear bytes never reach a disk. The cipher can
-vouch for an archive only as a whole, which limits each to the 2 GB of one Spark value.
+An encrypted dump is called ``<app>_<version>.zip.aes``. It starts with a head of 28 bytes: the mark
+``DUMPAES1``, 16 random bytes and the clear size of a frame. Frames follow, each sealed by itself
+under AES-GCM, and only the last is shorter. A frame's additional data is the head, its number and
+whether it is the last, so none can be moved, dropped or taken from another dump unnoticed.
+
+A task decrypts only the frames that it reads, one at a time and in memory. An archive can therefore
+have any size, and its clear bytes never reach a disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import io
+import itertools
+import os
+import struct
+from collections.abc import Callable
+from functools import lru_cache
+from typing import BinaryIO
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from dumpstage.sources.cipher import NONCE_BYTES, TAG_BYTES, AesGcm
 from dumpstage.sources.files import list_folder
-from dumpstage.storage.paths import Location, locate
+from dumpstage.sources.seekable import PositionedFile
+from dumpstage.storage.paths import Location
 
 SUFFIX = ".aes"
+MAX_FRAME_BYTES = 1 << 26
+
+_MARK = b"DUMPAES1"
+_HEAD = ">8s16sI"
+_SEAL_BYTES = NONCE_BYTES + TAG_BYTES
 
 
 def list_encrypted(spark: SparkSession, folder: Location) -> DataFrame:
@@ -26,24 +41,55 @@ def list_encrypted(spark: SparkSession, folder: Location) -> DataFrame:
     )
 
 
-def decrypting(key: bytes) -> Callable[[DataFrame], DataFrame]:
-    """A step that adds the clear ``content`` of each row's ``uri``; null if it is not authentic."""
-    if len(key) not in (16, 24, 32):
-        raise ValueError("an AES key has 16, 24 or 32 bytes")
-
-    # The key joins the rows inside the task. As a literal it would show in plans and event logs.
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for position, uri in enumerate(batch["uri"].to_pylist()):
-                file_system, path = locate(uri)
-                with file_system.open_input_file(path) as file:
-                    row = batch.slice(position, 1).append_column("sealed", pa.array([file.read()]))
-                yield row.append_column("key", pa.array([key]))
-
-    def unlock(rows: DataFrame) -> DataFrame:
-        schema = rows.selectExpr("*", "binary(NULL) AS sealed", "binary(NULL) AS key").schema
-        return rows.mapInArrow(fetch, schema).selectExpr(
-            "* EXCEPT (sealed, key)", "try_aes_decrypt(sealed, key, 'GCM') AS content"
-        )
+def _context(head: bytes, number: int, is_last: bool) -> bytes:
+    return head + struct.pack(">Q?", number, is_last)
+
+
+def encrypt(clear: BinaryIO, target: BinaryIO, key: bytes, frame_bytes: int = 1 << 18) -> None:
+    """What a sender does: write a buffered stream to ``target`` as an encrypted dump."""
+    if not 0 < frame_bytes <= MAX_FRAME_BYTES:
+        raise ValueError(f"a frame has between 1 and {MAX_FRAME_BYTES} bytes")
+    cipher, head = AesGcm(key), struct.pack(_HEAD, _MARK, os.urandom(16), frame_bytes)
+    target.write(head)
+    for number in itertools.count():
+        frame = clear.read(frame_bytes)
+        target.write(cipher.seal(frame, _context(head, number, len(frame) < frame_bytes)))
+        if len(frame) < frame_bytes:
+            return
+
+
+def _decrypted(sealed: BinaryIO, cipher: AesGcm) -> BinaryIO:
+    head = sealed.read(struct.calcsize(_HEAD))
+    mark, _, frame_bytes = struct.unpack(_HEAD, head)
+    if mark != _MARK or not 0 < frame_bytes <= MAX_FRAME_BYTES:
+        raise ValueError("not an encrypted dump")
+    stride = frame_bytes + _SEAL_BYTES
+    last = (sealed.seek(0, io.SEEK_END) - len(head)) // stride
+
+    @lru_cache(maxsize=2)
+    def frame(number: int) -> bytes:
+        sealed.seek(len(head) + number * stride)
+        return cipher.open(sealed.read(stride), _context(head, number, number == last))
+
+    def read_at(position: int, most: int) -> bytes:
+        number, offset = divmod(position, frame_bytes)
+        return frame(number)[offset : offset + most]
+
+    return io.BufferedReader(PositionedFile(last * frame_bytes + len(frame(last)), read_at))
+
+
+def decrypting(key: bytes) -> Callable[[BinaryIO], BinaryIO]:
+    """Turns an encrypted dump into its archive, which is empty if its end is not authentic.
+
+    Reading any other frame that is not authentic raises ``ValueError``. The key travels inside the
+    tasks. As a literal it would show in plans and event logs.
+    """
+    AesGcm(key)
+
+    def unlock(sealed: BinaryIO) -> BinaryIO:
+        try:
+            return _decrypted(sealed, AesGcm(key))
+        except (ValueError, struct.error):
+            return io.BytesIO()
 
     return unlock

@@ -26,6 +26,8 @@ _DAY = (
     r"(?:[1-9]\d{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)"
     r"|(?:0[13578]|1[02])-31)|[1-9]\d(?:0[48]|[2468][048]|[13579][26])-02-29)"
 )
+_CLOCK = r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_SERVER_TIMESTAMP = _DAY + rf"(?:{_CLOCK}(?:\.\d+)?(?: ?[+-](?:0\d|1[0-4]):[0-5]\d)?)?"
 
 # For each type, a notation in which every value fits.
 _PLAIN = {
@@ -35,7 +37,7 @@ _PLAIN = {
     "double precision": r"-?\d{1,20}(?:\.\d+)?(?:[eE][+-]?\d\d?)?",
     "boolean": r"(?i:[01tfyn]|true|false|yes|no|on|off)",
     "date": _DAY,
-    "timestamp": _DAY + r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)?",
+    "timestamp": _DAY + rf"(?:{_CLOCK}(?:\.\d{{1,6}})?)?",
 }
 
 
@@ -71,6 +73,8 @@ def _plain_record(field_types: Sequence[str], fmt: DumpFormat) -> str:
     def notation(kind: str) -> str:
         if kind in ("text", "binary"):
             return f"{character}*|(?:{quote}[^{quote}]*{quote})+"
+        if kind == "timestamp" and not fmt.plain_notation:
+            return _SERVER_TIMESTAMP
         if kind in _PLAIN:
             return _PLAIN[kind]
         size, *scale = (int(number) for number in re.findall(r"\d+", kind))

@@ -10,9 +10,14 @@ from dumpstage.functions.sql import literal
 from dumpstage.settings import Columns, DumpFormat, LoadRules
 
 _FEED = "change_id bigint, app_version string, changed_at timestamp_ntz, extracted_at timestamp_ntz"
+_FILES = "path string, modified_at timestamp_ntz, content binary"
+
+# The senders of these tables' dumps have agreed on the plain notation, and are held to it.
+AGREED_FORMAT = DumpFormat(plain_notation=True)
 
 SCHEMAS = {
-    "dump_files": "path string, modified_at timestamp_ntz, content binary",
+    "dump_files": _FILES,
+    "site_dumps": _FILES,
     "parent_columns": "table_name string, column_no int, column_name string, column_type string",
     "type_maps": "dialect string, source_type string, target_type string",
     "catalog_tables": """relation_id bigint, schema_name string, table_name string, kind string,
@@ -55,7 +60,7 @@ def read_type_maps(spark: SparkSession, data_dir: str) -> dict[str, dict[str, st
     return maps
 
 
-def read_rules(spark: SparkSession, data_dir: str, fmt: DumpFormat = DumpFormat()) -> LoadRules:
+def read_rules(spark: SparkSession, data_dir: str, fmt: DumpFormat = AGREED_FORMAT) -> LoadRules:
     """The parents and type maps, for dumps of the given format."""
     readers = (read_parents, read_type_maps)
     return LoadRules(*in_parallel(spark, lambda read: read(spark, data_dir), readers), fmt)
@@ -73,6 +78,8 @@ def files_in(dump_files: DataFrame, *folders: str) -> DataFrame:
     )
 
 
-def read_files(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
+def read_files(
+    spark: SparkSession, data_dir: str, *folders: str, table: str = "dump_files"
+) -> DataFrame:
     """The listing of the files delivered to the folders, with their content."""
-    return files_in(read_table(spark, data_dir, "dump_files"), *folders)
+    return files_in(read_table(spark, data_dir, table), *folders)

@@ -8,12 +8,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dumpstage.storage.paths import Location, locate, qualified, verbatim
 
+# The address of every folder that this process has made and not yet removed.
+_made_in_this_run: set[str] = set()
+
 
 class Folders:
     """Hands out new Parquet folders under ``root`` and remembers that it made them."""
@@ -21,40 +25,55 @@ class Folders:
     def __init__(self, spark: SparkSession, root: Location):
         self.spark = spark
         self.root = qualified(spark, root)
-        self._made: dict[str, str] = {}
+        self._made: set[str] = set()
 
     def new(self, label: str) -> str:
         """The name of a folder that nothing else uses. ``label`` only helps people find it."""
         name = f"{re.sub('[^a-z0-9]+', '_', label).strip('_')[:60]}-{uuid.uuid4().hex[:16]}"
-        self._made[name] = self.uri(name)
+        self._made.add(name)
+        _made_in_this_run.add(self.uri(name))
         return name
 
     def uri(self, name: str) -> str:
         """The full address of a folder."""
         return f"{self.root}/{name}"
 
-    def write(self, rows: DataFrame, label: str, **metrics: str) -> tuple[str, dict]:
+    def write(
+        self, rows: DataFrame, label: str, *, partition_by: str | None = None, **metrics: str
+    ) -> tuple[str, dict]:
         """Store rows in a new folder. Returns its name and the aggregates named in ``metrics``."""
-        name = self.new(label)
-        if not metrics:
-            rows.write.parquet(self.uri(name))
-            return name, {}
-        seen = Observation()
-        aggregates = [F.expr(sql).alias(key) for key, sql in metrics.items()]
-        rows.observe(seen, *aggregates).write.parquet(self.uri(name))
-        return name, seen.get
-
-    def read(self, schema: StructType | str, *names: str) -> DataFrame:
-        """The rows of any number of folders. Columns that a folder lacks are null."""
-        return self.spark.read.schema(schema).parquet(*(verbatim(self.uri(n)) for n in names))
+        name, seen = self.new(label), Observation()
+        if metrics:
+            rows = rows.observe(seen, *(F.expr(sql).alias(key) for key, sql in metrics.items()))
+        rows.write.parquet(self.uri(name), partitionBy=partition_by)
+        return name, seen.get if metrics else {}
+
+    def read(self, schema: StructType | str, *names: str, partitioned: bool = False) -> DataFrame:
+        """The rows of any number of folders. Columns that a folder lacks are null.
+
+        The names of subfolders stand for columns only if the folder is read as ``partitioned``.
+        """
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", not partitioned)
+        return reader.parquet(*(verbatim(self.uri(name)) for name in names))
 
     def discard(self, *names: str) -> None:
-        """Remove those of the folders that this object made, and leave all others alone."""
+        """Remove those of the folders that this run made, and leave all others alone."""
         for name in names:
-            if name in self._made:
-                file_system, path = locate(self._made.pop(name))
-                with suppress(FileNotFoundError):
-                    file_system.delete_dir(path)
+            self.discard_within(name, "")
+            self._made.discard(name)
+            _made_in_this_run.discard(self.uri(name))
+
+    def discard_within(self, name: str, *entries: str) -> None:
+        """Remove files and subfolders of a folder, if this run made it."""
+        if self.uri(name) not in _made_in_this_run:
+            return
+        for entry in entries:
+            if ".." in entry.split("/"):
+                raise ValueError(f"{entry!r} does not lie within its folder")
+            file_system, path = locate(f"{self.uri(name)}/{entry}".rstrip("/"))
+            is_file = file_system.get_file_info(path).type == arrow_fs.FileType.File
+            with suppress(FileNotFoundError):
+                (file_system.delete_file if is_file else file_system.delete_dir)(path)
 
     @contextmanager
     def undone_on_failure(self) -> Iterator[None]:
@@ -63,7 +82,7 @@ class Folders:
         try:
             yield
         except BaseException:
-            self.discard(*self._made.keys() - earlier)
+            self.discard(*self._made - earlier)
             raise
 
 

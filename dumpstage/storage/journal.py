@@ -8,19 +8,24 @@ Readers follow the file with the highest number and never see a change halfway.
 from __future__ import annotations
 
 import json
+import os
 import re
 import uuid
 from collections import deque
 
+from pyspark.sql import SparkSession
+
 from dumpstage.errors import ConcurrentChange
 from dumpstage.storage.paths import locate, names_in
 
 # A writer keeps this many of its own states, for readers that have just listed the folder.
 KEPT_STATES = 20
 
+_LOCAL = "file:"
+
 
 class Journal:
-    """Numbered states in one folder, for one writer at a time."""
+    """Numbered states in one folder. Of two writers that follow the same state, one fails."""
 
     def __init__(self, folder: str):
         self._folder = folder
@@ -39,17 +44,32 @@ class Journal:
         """Make ``state`` the successor of state number ``after``, unless that has one already."""
         file_system, folder = locate(self._folder)
         file_system.create_dir(folder)
-        draft, final = f"{folder}/draft-{uuid.uuid4().hex}", f"{folder}/{after + 1:012d}.json"
-        with file_system.open_output_stream(draft) as stream:
+        draft, final = f"draft-{uuid.uuid4().hex}", f"{after + 1:012d}.json"
+        with file_system.open_output_stream(f"{folder}/{draft}") as stream:
             stream.write(json.dumps(state, indent=1).encode())
-        if self._latest_number() != after:
-            file_system.delete_file(draft)
+        if self._latest_number() != after or not self._rename_unless_taken(draft, final):
+            file_system.delete_file(f"{folder}/{draft}")
             raise ConcurrentChange(f"{self._folder} was changed by another writer")
-        file_system.move(draft, final)
-        self._written.append(final)
+        self._written.append(f"{folder}/{final}")
         if len(self._written) > KEPT_STATES:
             file_system.delete_file(self._written.popleft())
 
+    def _rename_unless_taken(self, draft: str, final: str) -> bool:
+        """A local link and a rename on HDFS both fail, in one step, if the new name exists."""
+        if self._folder.startswith(_LOCAL):
+            folder = locate(self._folder)[1]
+            try:
+                os.link(f"{folder}/{draft}", f"{folder}/{final}")
+            except FileExistsError:
+                return False
+            os.unlink(f"{folder}/{draft}")
+            return True
+        spark = SparkSession.active()
+        source, target = (
+            spark._jvm.org.apache.hadoop.fs.Path(self._folder, name) for name in (draft, final)
+        )
+        return source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, target)
+
     def _latest_number(self) -> int:
         states = (re.fullmatch(r"(\d{12})\.json", name) for name in names_in(self._folder))
         return max((int(state[1]) for state in states if state), default=0)

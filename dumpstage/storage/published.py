@@ -41,4 +41,5 @@ class PublishedTable:
         _, state = self._journal.latest()
         if not state:
             raise FileNotFoundError(f"nothing has been published at {self._folders.root}")
-        return self._folders.read(StructType.fromJson(state["schema"]), state["folder"])
+        schema = StructType.fromJson(state["schema"])
+        return self._folders.read(schema, state["folder"], partitioned=True)

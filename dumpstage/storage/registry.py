@@ -44,13 +44,19 @@ class VersionTable:
 
 @dataclass
 class Registry:
-    """A warehouse as of change ``number``. ``marks`` holds the progress of restartable jobs."""
+    """A warehouse as of change ``number``. ``marks`` holds the progress of restartable jobs.
+
+    ``replayable`` are those of the ``reports`` whose loads kept a quarantine. The parents are
+    published in Spark's catalog under ``catalog_schema``, if there is one.
+    """
 
     number: int = 0
     parents: dict[str, Parent] = field(default_factory=dict)
     tables: dict[str, VersionTable] = field(default_factory=dict)
     reports: list[str] = field(default_factory=list)
+    replayable: list[str] = field(default_factory=list)
     marks: dict[str, str | int] = field(default_factory=dict)
+    catalog_schema: str | None = None
 
     @classmethod
     def from_json(cls, state: dict) -> Registry:
@@ -84,6 +90,7 @@ class Registry:
         self.tables = {n: table for n, table in self.tables.items() if table.parent in self.parents}
         if not self.parents:
             self.reports.clear()
+            self.replayable.clear()
             self.marks.clear()
 
     def recreate(self, parents: Mapping[str, Columns]) -> None:

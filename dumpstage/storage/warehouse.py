@@ -13,6 +13,7 @@ from dumpstage.frames import metadata_frame, union_all
 from dumpstage.functions.sql import identifier, literal
 from dumpstage.functions.types import spark_schema
 from dumpstage.settings import Columns
+from dumpstage.storage import catalog
 from dumpstage.storage.folders import Folders
 from dumpstage.storage.journal import Journal
 from dumpstage.storage.paths import Location, names_in, qualified
@@ -23,6 +24,7 @@ ACTIONS = ("create", "recreate", "purge")
 # Every stored row also points to its unit's line in the ledger. Tables and parents hide this.
 LINEAGE = {"_load_no": "integer", "_unit_no": "bigint"}
 VERSION = "_version"
+RESERVED_NAMES = (*LINEAGE, VERSION, "_note", "_part")
 
 REPORT_SCHEMA = """path string, manifest string, modified_at timestamp_ntz, app string,
     version string, table_name string, version_table string, status string, n_records bigint,
@@ -48,22 +50,42 @@ class Warehouse:
     def change(self) -> Iterator[Registry]:
         """Edit the registry. All edits show together when the block ends, or none if it fails.
 
-        Data that the change leaves unused is removed if this object wrote it; see ``leftovers``.
+        Data that the change leaves unused is removed if this run wrote it; see ``leftovers``.
         """
         draft = self.registry()
         before = draft.data_folders()
         draft.number += 1
         with self.folders.undone_on_failure():
             yield draft
+            catalog.check_names(draft)
         self._journal.commit(draft.number - 1, asdict(draft))
+        if draft.catalog_schema is not None:
+            catalog.publish(self.spark, self.root, draft)
         self.folders.discard(*before - draft.data_folders())
 
-    def apply(self, action: str, parents: Mapping[str, Columns]) -> None:
-        """``create``, ``recreate`` or ``purge`` parents, together with their version tables."""
+    def apply(self, action: str, parents: Mapping[str, Columns]) -> list[str]:
+        """``create``, ``recreate`` or ``purge`` parents, together with their version tables.
+
+        Returns the folders of purged tables that are left on disk because earlier runs wrote them.
+        """
         if action not in ACTIONS:
             raise ValueError(f"action must be one of {ACTIONS}, not {action!r}")
         with self.change() as draft:
+            before = draft.data_folders()
             getattr(draft, action)(parents)
+        left = (before - draft.data_folders()).intersection(names_in(self.folders.root))
+        return [self.folders.uri(name) for name in sorted(left)]
+
+    def publish_in(self, schema: str) -> None:
+        """From now on keep every parent readable as a view in this schema of Spark's catalog.
+
+        Each later change, made by any session, brings the views up to date. They last as long as
+        the catalog does: with a metastore for good, and else for the life of the application.
+        """
+        with self.change() as draft:
+            if draft.catalog_schema not in (None, schema):
+                raise ValueError(f"the parents are published in {draft.catalog_schema!r} already")
+            draft.catalog_schema = schema
 
     def leftovers(self) -> list[str]:
         """Folders that no table uses any more, and that can be deleted while no load runs.

@@ -3,18 +3,24 @@
 import io
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dumpstage import DumpFormat
-from dumpstage.sources.blocks import RECORD_END, cut_into_blocks, lane_of_stream
+from dumpstage.errors import RecordTooLong
+from dumpstage.sources import blocks as blocks_module
+from dumpstage.sources.blocks import RECORD_END, cut_into_blocks, in_utf8, lane_of_stream
 
 BODIES = st.text("ab|`\n\ré", max_size=60)
+ENCODINGS = st.sampled_from(["latin-1", "utf-8", "utf-8-sig", "utf-16"])
 
 
 def blocks_of(body, **options):
-    stream = io.TextIOWrapper(io.BytesIO(body.encode("latin-1")), "latin-1")
-    return list(cut_into_blocks(stream, DumpFormat(**options)))
+    fmt = DumpFormat(**options)
+    data = f"a `header\r\n{body}".encode(fmt.encoding)
+    blocks = cut_into_blocks(lambda: io.BufferedReader(io.BytesIO(data)), fmt)
+    return [in_utf8(block, fmt) for block in blocks]
 
 
 def records_of(body):
@@ -29,10 +35,10 @@ def records_of(body):
 
 
 @settings(max_examples=1000, deadline=None, database=None)
-@given(BODIES, st.integers(1, 20), st.integers(1, 200))
-def test_blocks_hold_every_record_under_its_number(body, block_chars, max_record_bytes):
+@given(BODIES, st.integers(1, 20), st.integers(1, 40), ENCODINGS)
+def test_blocks_hold_every_record_under_its_number(body, block_chars, held, encoding):
     found, in_pieces = {}, {}
-    blocks = blocks_of(body, block_chars=block_chars, max_record_bytes=max_record_bytes)
+    blocks = blocks_of(body, block_chars=block_chars, look_ahead_bytes=held, encoding=encoding)
     for block in blocks:
         for number, text in enumerate(block.text.split(RECORD_END), block.records_before + 1):
             found[number] = found.get(number, b"") + text
@@ -41,8 +47,7 @@ def test_blocks_hold_every_record_under_its_number(body, block_chars, max_record
     assert found == dict(enumerate(records_of(body), 1))
     assert not blocks or blocks[-1].records_after == len(found)
     for number, text in found.items():
-        if len(text) <= max_record_bytes or text.count(b"`") % 2:
-            assert (number in in_pieces) == bool(text.count(b"`") % 2)
+        assert (number in in_pieces) == bool(text.count(b"`") % 2)
     assert all(pieces == list(range(1, len(pieces) + 1)) for pieces in in_pieces.values())
 
 
@@ -55,6 +60,12 @@ def test_lanes_share_out_all_blocks_whatever_size_is_stated(body, n_lanes, size)
 
 
 def test_a_quote_that_never_closes_is_not_held_in_memory():
-    blocks = blocks_of("1|`" + "x\n" * 5_000, block_chars=100, max_record_bytes=200)
+    blocks = blocks_of("1|`" + "x\n" * 5_000, block_chars=100, look_ahead_bytes=200)
     assert max(len(block.text) for block in blocks) <= 300
     assert blocks[-1].records_after == 1
+
+
+def test_a_record_that_spark_cannot_hold_fails_the_run(monkeypatch):
+    monkeypatch.setattr(blocks_module, "MAX_VALUE_BYTES", 1_000)
+    with pytest.raises(RecordTooLong, match="record 2"):
+        blocks_of("1\n`" + "x\n" * 5_000 + "`", block_chars=100, look_ahead_bytes=200)

@@ -7,13 +7,14 @@ import pytest
 
 from dumpstage import DEFAULT_TYPE_MAPS, LoadRules
 from dumpstage.cli import EXIT_REFUSED, EXIT_UNITS_FAILED, main
+from dumpstage.storage import folders
 from tests.support import manifest, write_files
 
 RULES = ["--rules", str(Path(__file__).parents[1] / "examples" / "training.toml")]
 GOOD = {"users.json": manifest(home="geography"), "users.dat": "user_id|home\n007|here\n8|there"}
 
 
-def test_load_archive_query_and_purge(spark, tmp_path, capsys):
+def test_load_archive_query_and_purge(spark, tmp_path, capsys, monkeypatch):
     target, archive = str(tmp_path / "warehouse"), tmp_path / "archive"
     files = {"lms_v1.zip": GOOD, "shop_v1.zip": GOOD}
     load = ["load", target, str(write_files(tmp_path / "in", files)), *RULES]
@@ -27,7 +28,10 @@ def test_load_archive_query_and_purge(spark, tmp_path, capsys):
     assert main(["sql", target, "SELECT min(user_id) FROM users"]) == 0
     assert "007" in capsys.readouterr().out
 
+    # A command is a process of its own, and so has written nothing before.
+    monkeypatch.setattr(folders, "_made_in_this_run", set())
     assert main(["parents", target, "purge", *RULES, "--only", "users"]) == 0
+    assert "/data/v1_users-" in capsys.readouterr().out
     assert main(["leftovers", target]) == 0
     assert "/data/v1_users-" in capsys.readouterr().out
 

@@ -1,5 +1,7 @@
 """Encrypted dumps. The keys and the tampering are made up for the tests."""
 
+import io
+import zipfile
 from pathlib import Path
 
 import pytest
@@ -7,27 +9,58 @@ import pytest
 from dumpstage import LoadRefused, LoadRules
 from dumpstage.operators.delivery import open_delivery
 from dumpstage.operators.loads import ingest_encrypted
-from dumpstage.sources.encrypted import decrypting, list_encrypted
+from dumpstage.sources.encrypted import decrypting, encrypt, list_encrypted
 from tests.support import assert_rows, plan_of, write_files, zipped
 
 KEY = b"made-up-test-key"
 RULES = LoadRules({"t": {"code": "text"}})
+CODES = [f"hidden {number}" for number in range(20_000)]
+CLEAR = zipped({"t.json": "[]", "t.dat": "\n".join(["code", *CODES])}, zipfile.ZIP_STORED)
+
+
+def head_and_frames(clear=CLEAR, frame_bytes=1_000):
+    sealed = io.BytesIO()
+    encrypt(io.BytesIO(clear), sealed, KEY, frame_bytes)
+    sealed.seek(0)
+    return [sealed.read(28), *iter(lambda: sealed.read(frame_bytes + 28), b"")]
 
 
 @pytest.fixture
-def folder(spark, tmp_path):
-    clear = zipped({"t.json": "[]", "t.dat": "code\nhidden"})
-    (sealed,) = spark.sql(f"SELECT aes_encrypt(X'{clear.hex()}', X'{KEY.hex()}')").first()
-    files = {"a_v1.zip.aes": sealed, "b_v1.zip.aes": sealed[:-1], "c_v1.zip": clear}
-    return write_files(tmp_path / "in", files)
+def folder(tmp_path):
+    parts = head_and_frames()
+    files = {
+        "intact": parts,
+        "cut-in-a-frame": [*parts[:-1], parts[-1][:-1]],
+        "cut-between-frames": parts[:-1],
+        "frame-dropped": parts[:100] + parts[101:],
+        "reordered": [*parts[:100], parts[101], parts[100], *parts[102:]],
+        "foreign-frame": [*parts[:100], head_and_frames()[100], *parts[101:]],
+    }
+    files = {f"{app}_v1.zip.aes": b"".join(parts) for app, parts in files.items()}
+    return write_files(tmp_path / "in", files | {"clear_v1.zip": CLEAR})
 
 
 def test_only_authentic_dumps_load(warehouse, folder):
     report = ingest_encrypted(folder, warehouse, RULES, KEY).report
-    assert_rows(report.select("app", "status"), [("a", "loaded"), ("b", "unreadable")])
+    expected = [("intact", "loaded"), ("reordered", "damaged"), ("foreign-frame", "damaged")]
+    for app in ("cut-in-a-frame", "cut-between-frames", "frame-dropped"):
+        expected.append((app, "unreadable"))
+    assert_rows(report.select("app", "status"), expected)
     with pytest.raises(LoadRefused):
         ingest_encrypted(folder, warehouse, RULES, KEY[::-1])
-    assert_rows(warehouse.table("t"), [("hidden",)])
+    assert_rows(warehouse.table("t"), zip(CODES))
+
+
+@pytest.mark.parametrize("size", [0, 1, 999, 1_000, 3_000, 3_001])
+def test_any_length_decrypts_from_any_position(size):
+    clear = decrypting(KEY)(io.BytesIO(b"".join(head_and_frames(CLEAR[:size]))))
+    assert clear.seek(size // 2) == size // 2 and clear.read() == CLEAR[size // 2 : size]
+
+
+def test_a_frame_is_standard_aes_gcm(spark):
+    head, first, *_ = head_and_frames()
+    arguments = f"X'{first.hex()}', X'{KEY.hex()}', 'GCM', 'DEFAULT', X'{(head + bytes(9)).hex()}'"
+    assert spark.sql(f"SELECT aes_decrypt({arguments})").first()[0] == CLEAR[:1_000]
 
 
 def test_neither_clear_bytes_nor_the_key_leave_the_tasks(spark, folder):

@@ -20,6 +20,29 @@ def test_ingest_archives_reports_each_unit_and_stores_every_value(spark, dumps,
         assert_rows(warehouse.table(name), pick(stored[name], " ".join(columns)))
 
 
+def test_the_database_rejects_exactly_the_units_with_a_null_user(spark, dumps):
+    def outcome(unit):
+        if "user_id" in unit.parent and any(row["user_id"] is None for row in unit.rows):
+            return "rejected", 0
+        return unit.defect or "loaded", len(unit.rows)
+
+    units, totals = dumps.units(), Counter()
+    for unit in units:
+        totals[unit.version_table] += outcome(unit)[1]
+    expected = [(*u.key, u.version_table, *outcome(u), totals[u.version_table]) for u in units]
+    assert_rows(loading.isolate_database_rejects(spark, dumps.data_dir), expected)
+
+
+def test_published_parents_show_the_rows_of_each_step(spark, odd_dir):
+    dumps, expected = Dumps(odd_dir), []
+    for step_no, folders in enumerate([["drop"], ["drop", "late"], ["late"], ["late"]], 1):
+        for name, columns in dumps.parents.items():
+            rows = pick(dumps.rows(*folders, table=name), " ".join(columns))
+            if (step_no, name) != (4, "courses"):
+                expected.append((step_no, name, ",".join(columns), len(rows), len(set(rows))))
+    assert_rows(lifecycle.publish_parent_views(spark, odd_dir), expected)
+
+
 def test_parent_scan(spark, dumps):
     columns = "version instancecode user_id course_id assigned_date completed_date"
     expected = pick(dumps.rows(table="user_assigned_courses"), columns)

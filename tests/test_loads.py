@@ -18,9 +18,12 @@ from dumpstage import (
     list_folder,
     refresh,
 )
-from dumpstage.operators import lanes, loads
+from dumpstage.errors import StorageError
+from dumpstage.operators import lanes, loads, storing
 from dumpstage.operators.delivery import open_delivery
+from dumpstage.operators.records import split_fields
 from dumpstage.operators.schemas import Evolution
+from dumpstage.sources import archives
 from tests.support import assert_rows, manifest, plan_of, rows_of, write_files, zipped
 
 RULES = LoadRules({"t": {"id": "integer", "v": "text"}})
@@ -221,10 +224,86 @@ def test_a_clashing_type_is_refused_or_stored_side_by_side(warehouse, deliver):
     assert_rows(warehouse.table("v1_t").select("n", "n as text"), [(1, None), (None, "many")])
 
 
+def test_an_append_refuses_a_clash_among_columns_that_it_would_not_add(warehouse, deliver):
+    refresh(deliver({"a_v1.zip": dump("id\n1")}), warehouse, RULES)
+    before = warehouse.registry()
+    files = {"b_v1.zip": dump("id\n2", n="int"), "c_v1.zip": dump("id\n3", n="date")}
+    with pytest.raises(LoadRefused, match="both integer and date"):
+        append(deliver(files), warehouse, RULES)
+    assert warehouse.registry() == before
+
+
+def test_long_records_manifests_and_headers_are_read_whole(warehouse, deliver):
+    rules = LoadRules(RULES.parents, format=DumpFormat(look_ahead_bytes=1 << 20))
+    long, padding = "line\n" * 630_000, " " * (17 << 20)
+    files = {
+        "record_v1.zip": dump(f"id|v\n1|a\n2|`{long}`\n3|c"),
+        "manifest_v1.zip": {"t.json": f"[{padding}]", "t.dat": "id\n4"},
+        "header_v1.zip": dump(f"id{padding}|v\n5|e"),
+    }
+    assert refresh(deliver(files), warehouse, rules).n_failed == 0
+    assert_rows(warehouse.table("t"), [(1, "a"), (2, long), (3, "c"), (4, None), (5, "e")])
+    with open_delivery(deliver({"a_v1.zip": files["record_v1.zip"]}), rules) as delivery:
+        fields = split_fields(delivery.blocks(delivery.scannable()), rules.format, ["record_no"])
+        assert (2, "v", long) in rows_of(fields)
+
+
+def test_one_realistic_dump_of_each_server_loads_without_settings(spark, tmp_path):
+    tiny = "0.0000000000000000000004"
+    files = {
+        "lms_v1.zip": dump(
+            "id|at|paid|fee\n1|2024-01-02 03:04:05.1234567|2024-01-02 03:04:05.0000000 +01:00|1.5",
+            at="datetime2(7)",
+            paid="datetimeoffset(7)",
+            fee="smallmoney",
+        ),
+        "shop_v2.zip": {
+            "t.json": "[{column_name: n, column_type: int(10) unsigned}]",
+            "t.dat": "id|n\n2|3000000000",
+        },
+        "shop_v3.zip": dump(f"id|n\n3|{tiny}", n="decimal(65,30)"),
+    }
+    folder = write_files(tmp_path / "in", files)
+    report = ingest(spark, folder, tmp_path / "out", RULES.parents, report_only=True).report
+    statuses = [("v1", "loaded"), ("v2", "loaded"), ("v3", "unknown_type")]
+    assert_rows(report.select("version", "status"), statuses)
+    warehouse = Warehouse(spark, tmp_path / "out")
+    times = datetime(2024, 1, 2, 3, 4, 5, 123_457), datetime(2024, 1, 2, 2, 4, 5)
+    assert_rows(warehouse.table("v1_t"), [(1, None, *times, Decimal("1.5"))])
+    assert_rows(warehouse.table("v2_t"), [(2, None, 3_000_000_000)])
+
+
+def test_one_pass_withdraws_units_that_fail_late(spark, warehouse, deliver, monkeypatch):
+    passes, cut_into_blocks = spark.sparkContext.accumulator(0), archives.cut_into_blocks
+
+    def counted(*arguments):
+        passes.add(1)
+        return cut_into_blocks(*arguments)
+
+    monkeypatch.setattr(archives, "cut_into_blocks", counted)
+    data = "\n".join(["id", *map(str, range(30_000))])
+    files = {f"{app}_v1.zip": dump(data + end) for app, end in zip("abc", ["\nx", "", "\n1|2"])}
+    rules = LoadRules(RULES.parents, format=DumpFormat(block_chars=40_000))
+    report = refresh(deliver(files), warehouse, rules).report
+    assert_rows(report.select("status"), zip(["bad_value", "loaded", "bad_record"]))
+    assert_rows(warehouse.table("t").select("id"), zip(range(30_000)))
+    assert passes.value == len(files) and warehouse.leftovers() == []
+
+
+def test_a_load_that_writes_fewer_rows_than_it_reports_is_undone(warehouse, deliver, monkeypatch):
+    rows_and_notes = storing.rows_and_notes
+    monkeypatch.setattr(
+        storing, "rows_and_notes", lambda *call: rows_and_notes(*call).where("NOT id <=> 2")
+    )
+    with pytest.raises(StorageError, match="1 rows were written"):
+        refresh(deliver({"a_v1.zip": dump("id\n1\n2")}), warehouse, RULES)
+    assert warehouse.registry().number == 0 and warehouse.leftovers() == []
+
+
 def test_a_large_file_is_read_in_several_lanes(spark, warehouse, deliver, monkeypatch):
     monkeypatch.setattr(lanes, "MIN_TASK_BYTES", 1_000)
     monkeypatch.setattr(lanes, "MAX_TASK_BYTES", 1_000)
-    rules = LoadRules(RULES.parents, format=DumpFormat(block_chars=200, max_record_bytes=500))
+    rules = LoadRules(RULES.parents, format=DumpFormat(block_chars=200, look_ahead_bytes=500))
     good = [f"{number}|`line\n{number}`" for number in range(1, 1_001)]
     rest = "1003|`" + "never closed\n" * 100
     listing = deliver({"a_v1.zip": dump("\n".join(["id|v", *good, "x|y", "1002", rest]))})

@@ -109,6 +109,34 @@ def test_categories_with_little_to_learn_from(spark, tmp_path, category, expecte
     assert rows_of(result, "predicted_category") == [(expected,)] * 2
 
 
+def test_any_number_of_categories_can_be_learnt(spark, tmp_path):
+    courses = [
+        {"change_id": 1, "instancecode": "A", "course_id": f"{n} {known}"}
+        | {"course_name": f"Basics of topic{n}", "course_category": str(n) if known else None}
+        for n in range(1_001)
+        for known in (False, True)
+    ]
+    result = predictions.fill_course_category(spark, write_tables(tmp_path, source_courses=courses))
+    is_right = "predicted_category = substring_index(course_id, ' ', 1)"
+    assert rows_of(result, is_right) == [(True,)] * len(courses)
+
+
+@pytest.mark.parametrize("sizes", [[1000, 1000, 1000, 10, 10, 1000, 10], [10, 1000, 1000, 1000]])
+def test_faults_that_last_or_come_first_are_flagged(spark, tmp_path, sizes):
+    files = [
+        {
+            "path": f"drop/app_v1_{week}.zip",
+            "modified_at": datetime(2024, 1, 1) + timedelta(weeks=week),
+            "content": zipped({"users.json": "[]", "users.dat": "email" + "\nx" * size}),
+        }
+        for week, size in enumerate(sizes)
+    ]
+    parent = {"table_name": "users", "column_no": 1, "column_name": "email", "column_type": "text"}
+    folder = write_tables(tmp_path, dump_files=files, parent_columns=[parent])
+    result = predictions.detect_abnormal_dumps(spark, folder)
+    assert_rows(result.select("n_records", "is_abnormal"), [(size, size == 10) for size in sizes])
+
+
 def test_abnormal_dumps_are_flagged_and_ordinary_growth_is_not(spark, tmp_path):
     # The faults are made up: in its fifth dump, each of the first four apps gets one.
     faults = {

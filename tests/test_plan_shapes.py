@@ -1,11 +1,15 @@
 """Plans keep the shape that lets them scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
-from dumpstage.plans import dashboards, feeds, hierarchies, inspection, learners
+from dumpstage.plans import audits, dashboards, feeds, hierarchies, inspection, learners
+from dumpstage.plans.predictions import recommend_courses
 from dumpstage.sources.files import list_folder
+from dumpstage.storage.folders import Folders
+from dumpstage.storage.published import PublishedTable
 from tests.support import plan_of, write_files
 
 
@@ -29,6 +33,39 @@ def test_nothing_is_crossed_or_sent_through_one_task(spark, odd_dir, without_bro
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|EvalPython", plan)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        learners.courses_taken_together,
+        feeds.orphan_assignments,
+        dashboards.assignment_mart,
+        recommend_courses,
+    ],
+)
+def test_salted_joins_repeat_no_input(spark, odd_dir, without_broadcasts, monkeypatch, job):
+    plans = []
+
+    def noting(store):
+        def note_and_store(target, rows, *arguments, **options):
+            plans.append(plan_of(rows))
+            return store(target, rows, *arguments, **options)
+
+        return note_and_store
+
+    monkeypatch.setattr(Folders, "write", noting(Folders.write))
+    monkeypatch.setattr(PublishedTable, "replace", noting(PublishedTable.replace))
+    plans.append(plan_of(job(spark, odd_dir)))
+    assert max(plan.count("FileScan") for plan in plans) <= 5
+    assert max(len(re.findall("FileScan.*change_id.*assigned_date", plan)) for plan in plans) == 1
+
+
+def test_an_audit_leaves_no_copies_of_archives(spark, odd_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.zip"))
+    assert audits.ingest_preflight(spark, odd_dir).count() > 0
+    assert set(shared.rglob("*.zip")) == before
+
+
 def test_feeds_are_read_only_for_the_columns_in_use(spark, odd_dir):
     plan = plan_of(dashboards.completion_rollup(spark, odd_dir))
     assert "course_category" in plan and not re.search("description|status|score", plan)

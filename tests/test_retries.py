@@ -29,14 +29,18 @@ def test_a_load_survives_readers_that_fail_once(warehouse, deliver, monkeypatch)
 
 
 def test_an_export_survives_a_writer_that_fails_once(spark, warehouse, tmp_path, monkeypatch):
-    joined_crc = dumps.joined_crc
+    write_archive = dumps._write_archive
 
-    def fail_after_the_header(first, second, size):
-        if first and TaskContext.get().attemptNumber() == 0:
+    def cut_short_at_first(chunks):
+        yield next(chunks)
+        if TaskContext.get().attemptNumber() == 0:
             raise OSError("connection lost")
-        return joined_crc(first, second, size)
+        yield from chunks
 
-    monkeypatch.setattr(dumps, "joined_crc", fail_after_the_header)
+    def write_twice(uri, table, columns, chunks, fmt):
+        write_archive(uri, table, columns, cut_short_at_first(chunks), fmt)
+
+    monkeypatch.setattr(dumps, "_write_archive", write_twice)
     rows = spark.range(1_000).selectExpr("id", "'v1' AS version")
     dumps.export_dumps(rows, tmp_path / "out", "t", "version")
     assert refresh(list_folder(spark, tmp_path / "out"), warehouse, RULES).n_failed == 0

@@ -5,13 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from dumpstage import LoadRules, Warehouse, append, list_folder, refresh
+from dumpstage import LoadRefused, LoadRules, Warehouse, append, list_folder, refresh
 from dumpstage.errors import ConcurrentChange
 from dumpstage.frames import metadata_rows
 from dumpstage.operators.feeds import merge_in_batches
 from dumpstage.operators.maintenance import delete_from_parent, promote_column
 from dumpstage.sinks.archive_folder import retire_loaded
 from dumpstage.sources.files import land
+from dumpstage.storage import folders as folders_module
+from dumpstage.storage import journal as journal_module
 from dumpstage.storage.folders import Folders, Scratch
 from dumpstage.storage.journal import KEPT_STATES, Journal
 from dumpstage.storage.keyed import KeyedTable
@@ -39,19 +41,38 @@ def test_a_reader_of_one_version_skips_the_others(warehouse, deliver):
     assert files and set(files) == set(warehouse.table("v2_t").inputFiles())
 
 
-def test_purge_removes_its_own_data_and_lists_that_of_earlier_runs(spark, warehouse, deliver):
+def test_purge_removes_this_runs_data_and_names_the_rest(spark, warehouse, deliver, monkeypatch):
     refresh(deliver(FILES), warehouse, RULES)
-    warehouse.apply("purge", RULES.only("t").parents)
+    assert Warehouse(spark, warehouse.root).apply("purge", RULES.only("t").parents) == []
     assert not [name for name in names_in(warehouse.folders.root) if "_t-" in name]
     assert_rows(warehouse.ledger().select("version_table"), [("v1_u",)])
 
+    monkeypatch.setattr(folders_module, "_made_in_this_run", set())
     later = Warehouse(spark, warehouse.root)
-    later.apply("recreate", RULES.only("u").parents)
-    assert later.table("u").count() == 0
-    (kept,) = [folder for folder in later.leftovers() if "v1_u" in folder]
+    (kept,) = later.apply("recreate", RULES.only("u").parents)
+    assert later.table("u").count() == 0 and kept in later.leftovers()
     assert spark.read.parquet(kept).count() == 1
 
 
+def test_published_parents_follow_every_change(spark, deliver, tmp_path):
+    warehouse, client = Warehouse(spark, tmp_path / "a {b} %41"), spark.newSession()
+    warehouse.publish_in("published")
+    warehouse.apply("create", RULES.parents)
+    assert_rows(client.sql("SELECT * FROM published.t"), [])
+    refresh(deliver(FILES), warehouse, RULES)
+    assert client.sql("SELECT * FROM published.t").count() == 5
+    more = deliver({"b_v3.zip": {"t.json": "[]", "t.dat": "code\nD"}})
+    append(more, Warehouse(spark, warehouse.root), RULES)
+    promote_column(warehouse, "t", "n")
+    assert_rows(client.sql("SELECT * FROM published.t WHERE code > 'B'"), [("C", 2), ("D", None)])
+    with pytest.raises(LoadRefused, match="cannot be published"):
+        warehouse.apply("create", {"odd name": {"code": "text"}})
+    warehouse.apply("purge", RULES.only("t").parents)
+    assert not client.catalog.tableExists("published.t")
+    assert_rows(client.sql("SELECT * FROM published.u"), [("A",)])
+    assert len(client.catalog.listTables("published")) == 2
+
+
 def test_a_delete_rewrites_only_the_folders_that_it_touches(spark, warehouse, deliver):
     refresh(deliver(FILES), warehouse, RULES)
     append(deliver({"b_v2.zip": {"t.json": "[]", "t.dat": "code\nD"}}), warehouse, RULES)
@@ -87,6 +108,21 @@ def test_a_journal_prunes_only_its_own_old_states(tmp_path):
     assert (tmp_path / "000000000001.json").exists()
 
 
+@pytest.mark.parametrize("through_hadoop", [False, True])
+def test_a_commit_just_after_the_check_is_not_lost(spark, tmp_path, monkeypatch, through_hadoop):
+    monkeypatch.setattr(journal_module, "_LOCAL", "other:" if through_hadoop else "file:")
+    slow = Journal(f"file:{tmp_path}")
+
+    def overtaken():
+        Journal(f"file:{tmp_path}").commit(0, {"by": "fast"})
+        return 0
+
+    monkeypatch.setattr(slow, "_latest_number", overtaken)
+    with pytest.raises(ConcurrentChange):
+        slow.commit(0, {"by": "slow"})
+    assert Journal(f"file:{tmp_path}").latest() == (1, {"by": "fast"})
+
+
 def test_the_slower_of_two_writers_fails(spark, warehouse):
     with pytest.raises(ConcurrentChange), warehouse.change() as draft:
         draft.create(RULES.only("t").parents)

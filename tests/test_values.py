@@ -1,12 +1,13 @@
 """Which texts fit which types, and what they become. The broken values are made up."""
 
 import re
+from datetime import datetime
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dumpstage import DumpFormat
+from dumpstage import DEFAULT_TYPE_MAPS, DumpFormat
 from dumpstage.frames import metadata_frame
 from dumpstage.functions import types
 from dumpstage.functions.manifests import entries_of, manifest_document
@@ -14,6 +15,7 @@ from dumpstage.functions.names import app_of, dialect_of, version_of
 from dumpstage.functions.sql import literal
 from dumpstage.sources.blocks import Block
 from dumpstage.sources.screening import MIN_SCREENED_BYTES, suspects
+from dumpstage.sources.tables import AGREED_FORMAT
 from tests import brute_force
 from tests.support import assert_rows
 
@@ -41,9 +43,46 @@ TYPES = [
 def test_exactly_the_fitting_texts_become_values(spark, kind):
     texts = metadata_frame(spark, [(text, kind) for text in TEXTS], "text string, kind string")
     texts = texts.repartition(2).selectExpr("text", f"{types.type_parts('kind')} AS parts")
-    fitting = texts.where(types.fits("text", "parts"))
+    fitting = texts.where(types.fits("text", "parts", AGREED_FORMAT))
     expected = [(t, brute_force.convert(t, kind)) for t in TEXTS if brute_force.fits(t, kind)]
-    assert_rows(fitting.selectExpr("text", types.typed("text", kind)), expected)
+    assert_rows(fitting.selectExpr("text", types.typed("text", kind, AGREED_FORMAT)), expected)
+
+
+def test_timestamps_as_servers_write_them_are_rounded_and_in_utc(spark):
+    moments = {
+        "2023-12-31 23:59:59.9999999": datetime(2024, 1, 1),
+        "2023-03-12 02:30:00.1234564": datetime(2023, 3, 12, 2, 30, 0, 123_456),
+        "2023-12-30 09:30:00.1234567 -03:30": datetime(2023, 12, 30, 13, 0, 0, 123_457),
+        " 2023-12-30 09:30:00 +14:00 ": datetime(2023, 12, 29, 19, 30),
+        "2023-12-30T09:30:00-00:45": datetime(2023, 12, 30, 10, 15),
+        "2023-12-30T09:30:00.5Z": datetime(2023, 12, 30, 9, 30, 0, 500_000),
+        "  2023-12-30 09:30:00": datetime(2023, 12, 30, 9, 30),
+        "2023-12-30": datetime(2023, 12, 30),
+    }
+    misfits = ["0000-00-00 00:00:00", "2023-12-30 +01:00", "2023-12-30 09:30:00 +15:00"]
+    texts = metadata_frame(spark, zip([*moments, *misfits]), "text string").repartition(2)
+    fitting = texts.where(types.fits_type("text", "timestamp", DumpFormat()))
+    values = fitting.selectExpr("text", types.typed("text", "timestamp", DumpFormat()))
+    assert_rows(values, moments.items())
+
+
+def test_default_maps_hold_unsigned_ranges_and_narrow_no_decimal(spark):
+    targets = {
+        "tinyint(1)": "boolean",
+        "tinyint(1) unsigned": "smallint",
+        "int(11)": "integer",
+        "int unsigned": "bigint",
+        "int(10) unsigned zerofill": "bigint",
+        "bigint(20) unsigned": "decimal(20,0)",
+        "decimal(38,30) unsigned": "decimal(38,30)",
+        "numeric(30)": "decimal(30,0)",
+        "enum('a)','b')": "text",
+        **{wide: wide for wide in ("decimal(65,30)", "numeric(39,0)", "decimal(40,2) unsigned")},
+    }
+    rows = [(name, DEFAULT_TYPE_MAPS["mysql"]) for name in targets]
+    declared = metadata_frame(spark, rows, "name string, type_map map<string, string>")
+    translated = declared.selectExpr("name", f"{types.translation('name', 'type_map')}.target_type")
+    assert_rows(translated, targets.items())
 
 
 def test_known_types_are_those_that_can_be_stored(spark):
@@ -56,7 +95,7 @@ def test_known_types_are_those_that_can_be_stored(spark):
             types.spark_type(name)
 
 
-def suspects_among(records, kinds, fmt=DumpFormat()):
+def suspects_among(records, kinds, fmt=AGREED_FORMAT):
     """The numbers and texts that screening leaves, of a block that one long record has filled."""
     filler = fmt.delimiter.join(["x" * MIN_SCREENED_BYTES, *["NULL"] * (len(kinds) - 1)])
     block = Block("\r".join([filler, *records]).encode(), 0, len(records) + 1)
@@ -89,6 +128,14 @@ def test_manifests_may_be_loose_but_must_be_complete_lists(spark):
         f"\ufeff[\r\n\t{entry},\r\n]": [("a", "int")],
         '[{Column_Name: "a,]", column_type: "x", more: {"b": [1,]},}]': [("a,]", "x")],
         "[]": [],
+        "[{column_name: a:b , column_type: int(10) unsigned}]": [("a:b", "int(10) unsigned")],
+        "[{'column_name': 'x: y', column_type: enum('a'), n: 1,}]": [("x: y", "enum('a')")],
+        f'[{entry}], "x": 1': None,
+        f'[{entry}], "entries": []': None,
+        f'[{entry}],"closed":true}}': None,
+        f"[{entry}], [{entry}]": None,
+        '[{"column_name": {"a": 1}, "column_type": "int"}]': None,
+        '[{"column_name": "a", "column_type": ["int"]}]': None,
         entry: None,
         "": None,
         "null": None,
