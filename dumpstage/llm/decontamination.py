@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from dumpstage.frames import named, union_all
 from dumpstage.llm.arrays import (
     Batches,
+    by_row_count,
     by_text_size,
     byte_strings,
     from_varints,
@@ -33,15 +34,16 @@ from dumpstage.llm.arrays import (
     to_varints,
     united,
 )
-from dumpstage.llm.sums import with_sums_before
 from dumpstage.llm.words import NOT_ALPHANUMERIC, Words, split_words
 from dumpstage.llm.workspace import Workspace, document_key, unused_name
+from dumpstage.operators.ordered import with_sums_before
 from dumpstage.operators.skew import balanced_join
 
 SEGMENT_BYTES = 4 << 20
 _CANDIDATES_AT_ONCE = 1 << 18
 
-_SEGMENTS = "doc_ids array<bigint>, docs array<binary>, bounds binary, terms binary, postings binary"
+_SEGMENTS = """doc_ids array<bigint>, docs array<binary>, bounds binary, terms binary,
+    postings binary"""
 _MATCHES = """segment bigint, place bigint, doc_id bigint, doc binary, n_words bigint,
     matches array<struct<start: bigint, end: bigint, item_id: string>>"""
 
@@ -82,7 +84,8 @@ def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFram
             )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), document_key().alias("doc"), "text")
-    return texts.mapInArrow(invert, _SEGMENTS).withColumn("segment", F.monotonically_increasing_id())
+    segments = texts.mapInArrow(invert, _SEGMENTS)
+    return segments.withColumn("segment", F.monotonically_increasing_id())
 
 
 class _Segment:
@@ -161,7 +164,7 @@ def _match_block(batches: Batches, block: Broadcast, search: Search) -> Batches:
     item_ids, texts = block.value
     items = split_words(texts, NOT_ALPHANUMERIC)
     windows = _windows(items, search.window)
-    for row in (batch[i : i + 1] for batch in batches for i in range(len(batch))):
+    for row in by_row_count(batches, 1):
         segment = _Segment(row)
         terms = pc.index_in(items.vocabulary, segment.terms).fill_null(-1).cast("int64").to_numpy()
         # Each item has a range of numbers to itself, so that only its own matches are merged.
@@ -225,7 +228,9 @@ def search_index(index: DataFrame, items: DataFrame, search: Search = Search())
             )
             match = partial(_match_block, block=shipped, search=search)
             matches = index.mapInArrow(match, _MATCHES)
-            found.append(work.keep(matches.where("size(matches) > 0") if found else matches, "hits"))
+            # The first block's result names every document, so the others need only add hits.
+            matches = matches.where("size(matches) > 0") if found else matches
+            found.append(work.keep(matches, "hits"))
             shipped.destroy()
         documents = (
             union_all(found)

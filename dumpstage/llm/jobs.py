@@ -5,8 +5,6 @@ A job is a function of a session and a folder with the tables of ``dumpstage.llm
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +27,6 @@ from dumpstage.operators.skew import balanced_join
 _BASE_KINDS = ("email", "ip", "card", "phone")
 
 
-def equivalent_sql(name: str) -> str:
-    """DuckDB SQL over the same tables that returns what the job of this name does."""
-    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text()
-
-
 def _held_out(folds: int) -> Column:
     """Whether a row is in fold 1, by the checksum of its id. A null id is in no fold."""
     return F.expr(f"crc32(binary(string(doc_id))) % {folds} <=> 1")
@@ -165,7 +158,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = listed.format(f"filter(spans, s -> s.kind IN {_BASE_KINDS})")
     return find_personal_data(read_corpus_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in _BASE_KINDS),
+        *(f"bigint(size(filter(spans, s -> s.kind = '{k}'))) AS n_{k}" for k in _BASE_KINDS),
         f"sha2({base}, 256) AS base_sha256",
         f"{listed.format('spans')} AS spans",
     )

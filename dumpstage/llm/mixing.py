@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dumpstage.frames import computed_once, named
-from dumpstage.llm.sums import with_sums_before
 from dumpstage.llm.workspace import Workspace, document_key
-from dumpstage.operators.ordered import with_place
+from dumpstage.operators.ordered import with_place, with_sums_before
 from dumpstage.operators.skew import balanced_join
 
 _TOKENS = r"regexp_extract_all(coalesce(text, ''), r'[^\x20\x09-\x0D]+', 0)"
@@ -99,15 +98,14 @@ class Mixture:
         begin = f"block * {self.block_tokens}"
         skipped = f"greatest({begin} - first, 0)"
         offset = f"greatest(first - {begin}, 0)"
-        piece = f"""named_struct('block', block, 'offset', {offset}, 'text',
-            array_join(slice(tokens, int({skipped}) + 1, int({self.block_tokens} - {offset})), ' '))"""
+        words = f"slice(tokens, int({skipped}) + 1, int({self.block_tokens} - {offset}))"
+        pieces = f"""transform({self._blocks_of_document()}, block -> named_struct(
+            'block', block, 'offset', {offset}, 'text', array_join({words}, ' ')))"""
         texts = self.docs.select(document_key().alias("doc"), "text").dropDuplicates(["doc"])
         placed = balanced_join(self.packed.where("size > 0"), texts, ["doc"], "inner")
         blocks = (
             computed_once(placed, tokens=_TOKENS)
-            .selectExpr(
-                "origin", "doc_id", f"inline(transform({self._blocks_of_document()}, block -> {piece}))"
-            )
+            .selectExpr("origin", "doc_id", f"inline({pieces})")
             .groupBy("origin", "block")
             .agg(*named(pieces="sort_array(collect_list(struct(offset, doc_id, text)))"))
         )

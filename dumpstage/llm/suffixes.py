@@ -49,11 +49,11 @@ def find_anchors(texts: Sequence[bytes], window: int) -> Anchors:
     data, bounds = b"".join(texts), bounds_of([len(text) for text in texts])
     run_starts, run_anchors, previous = [], [], -1
     for first in range(0, len(data) - window + 1, _STRETCH):
-        anchor = _anchor_of_windows(data[first : first + _STRETCH + window - 1], window)
-        changes = np.flatnonzero(np.append(anchor[0] + first != previous, anchor[1:] != anchor[:-1]))
-        run_starts.append(changes + first)
-        run_anchors.append(anchor[changes] + first)
-        previous = anchor[-1] + first
+        anchor = first + _anchor_of_windows(data[first : first + _STRETCH + window - 1], window)
+        changes = np.flatnonzero(np.diff(anchor, prepend=previous))
+        run_starts.append(first + changes)
+        run_anchors.append(anchor[changes])
+        previous = anchor[-1]
     run_starts, run_anchors = np.concatenate(run_starts), np.concatenate(run_anchors)
     # Cut the runs where a text's windows begin and end, and drop those that reach across texts.
     beyond = bounds[1:] - window + 1
@@ -103,5 +103,6 @@ def repeated_stretches(
     repeats[exists] = pd.Index(windows).duplicated(keep=False)
     # All windows of a context hold its anchor, so the repeated ones cover one stretch.
     found = np.flatnonzero(repeats.any(axis=1))
-    nearest, farthest = repeats[found].argmax(axis=1), back[-1] - repeats[found, ::-1].argmax(axis=1)
+    nearest = repeats[found].argmax(axis=1)
+    farthest = back[-1] - repeats[found, ::-1].argmax(axis=1)
     return found, leads[found] - farthest, leads[found] - nearest + window

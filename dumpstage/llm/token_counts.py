@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from dumpstage.frames import metadata_frame, named
 from dumpstage.llm.arrays import Batches
-from dumpstage.llm.sums import with_sums_before
 from dumpstage.llm.workspace import Workspace
+from dumpstage.operators.ordered import with_sums_before
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 MAX_VOCABULARY_BYTES = 64 << 20

@@ -32,7 +32,9 @@ from dumpstage.operators.skew import balanced_join
 from dumpstage.storage.paths import Location, locate, qualified, verbatim
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _GZIP_LEVEL = 3
 _BYTES_AT_ONCE = 8 << 20
 
@@ -80,7 +82,7 @@ def _page_record(page: dict, date: str) -> bytes:
         headers["WARC-Refers-To"] = _record_id(date, page["content"], original["page_id"], None)
         headers["WARC-Refers-To-Target-URI"] = _target_uri(original["url"])
         headers["WARC-Refers-To-Date"] = date
-    return record_bytes(headers, _HTTP_HEAD.format(page["size"]).encode() + (page["payload"] or b""))
+    return record_bytes(headers, _HTTP_HEAD % page["size"] + (page["payload"] or b""))
 
 
 def _write_files(batches: Batches, folder: str, date: str, file_bytes: int) -> Batches:
@@ -129,9 +131,9 @@ def write_warc(
     file_system, path = locate(folder)
     file_system.create_dir(path)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%S.%fZ}"
-    pages = pages.selectExpr("page_id", "url", "binary(coalesce(html, '')) AS payload").select(
-        "*", digest("payload").alias("content"), *named(sha1="unhex(sha1(payload))", size="length(payload)")
-    )
+    pages = pages.selectExpr("page_id", "url", "binary(coalesce(html, '')) AS payload")
+    pages = pages.selectExpr("*", "unhex(sha1(payload)) AS sha1", "length(payload) AS size")
+    pages = pages.withColumn("content", digest("payload"))
     numbered = pages.withColumn("row_no", F.monotonically_increasing_id())
     is_shared = F.col("size") >= min_revisit_bytes
     rank = "page_id IS NULL AS no_id, page_id, url"
@@ -155,8 +157,8 @@ def write_warc(
             records = records.unionByName(numbered.where(~is_shared), allowMissingColumns=True)
         write = partial(_write_files, folder=folder, date=date, file_bytes=file_bytes)
         files = records.mapInArrow(write, "name string, n_records bigint, n_bytes bigint")
-        published = work.keep(files, "files").mapInArrow(partial(_publish, folder=folder), files.schema)
-        return work.hand_over(published, "archives")
+        files, publish = work.keep(files, "files"), partial(_publish, folder=folder)
+        return work.hand_over(files.mapInArrow(publish, files.schema), "archives")
 
 
 def _as_row(found: Record | Gap) -> dict:
