@@ -45,7 +45,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks and count ``n_chars`` anew. All rows stay, and null is null."""
+    """Replace personal data by marks and count ``n_chars`` anew. Every row stays, null as null."""
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
