@@ -81,18 +81,19 @@ def missing_ancestors(links: DataFrame, progress: DataFrame, scratch: Scratch) -
     node. No step has more than a few rows for each input row.
     """
     walk = walk_around(scratch.keep(links, "links"), scratch)
-    linked = walk.where("lap = 0 AND exit > 1")
+    placed = balanced_join(progress, walk.where("exit > 1"), ["node"], "inner")
+    placed = placed.selectExpr("*", "is_open AND lap = 0 AND depth > n_repeated AS asks")
     # A done node counts from its entry to its exit. An open one looks at the count at its own
     # entry, and takes off the count below its repeated ancestors, whose entries are their depths.
-    marks = balanced_join(progress, linked, ["node"], "inner").selectExpr(
+    marks = placed.selectExpr(
         "owner",
         "node",
         "tree",
         """stack(4,
             is_done, entry, depth, 1, 0,
             is_done, exit, depth + 1, -1, 0,
-            is_open AND depth > n_repeated, entry, depth, 0, 1,
-            is_open AND depth > n_repeated AND n_repeated > 0, n_repeated, n_repeated, 0, -1
+            asks, entry, depth, 0, 1,
+            asks AND n_repeated > 0, n_repeated, n_repeated, 0, -1
         ) AS (applies, place, n_above, change, sign)""",
     )
     marks = scratch.keep(marks.where("applies"), "marks")

@@ -21,6 +21,7 @@ from dumpstage.operators.lanes import VOLUME, Volume
 from dumpstage.operators.records import NOTE_TYPE, noted_verdicts, rows_and_notes, typed_rows
 from dumpstage.operators.schemas import Evolution, define_tables
 from dumpstage.session import WIDE_TABLES, session_defaults
+from dumpstage.storage.folders import Folders
 from dumpstage.storage.registry import Registry, VersionTable
 from dumpstage.storage.warehouse import LINEAGE, REPORT_SCHEMA, Warehouse
 
@@ -148,41 +149,51 @@ def check_and_store(
     folders, segments = warehouse.folders, {}
     units = delivery.catalogue.withColumn("load_no", F.lit(draft.number))
 
-    def write(name: str, own: DataFrame, volume: Volume) -> int:
+    def write(name: str, own: DataFrame, volume: Volume) -> None:
         table, wanted = draft.tables[name], "if(defect IS NULL, 'screened', 'none')"
         blocks = delivery.blocks(own, ["load_no", "unit_no"], volume, wanted)
         rows = rows_and_notes(
             blocks, delivery.rules.format, table.columns, AS_LINEAGE, table.sources
         ).selectExpr("*", "if(_note IS NULL, 'rows', 'notes') AS _part")
-        segments[name], written = folders.write(
+        segment, written = folders.write(
             rows, name, partition_by="_part", n_rows="count(1) - count(_note)"
         )
-        table.segments.append(segments[name])
-        return written["n_rows"]
+        segments[segment] = _Segment(table, written["n_rows"])
 
-    n_written = sum(per_version_table(units.where(IS_READABLE), write))
+    per_version_table(units.where(IS_READABLE), write)
     notes = folders.read(
-        f"_unit_no bigint, _note {NOTE_TYPE}", *(f"{s}/_part=notes" for s in segments.values())
+        f"_unit_no bigint, _note {NOTE_TYPE}", *(f"{name}/_part=notes" for name in segments)
     )
     found = noted_verdicts(notes.withColumnRenamed("_unit_no", "unit_no"), "unit_no")
     outcomes = with_outcome(with_verdicts(units, found, ["unit_no"]), if_sound)
     report, totals = folders.write(outcomes.hint("rebalance"), "report", **TOTALS)
     draft.reports.append(report)
     report = folders.read(REPORT_SCHEMA, report)
-    for segment in segments.values():
-        folders.discard_within(segment, "_part=notes")
-    if n_written > totals["n_rows"]:
-        tables = {segment: draft.tables[name] for name, segment in segments.items()}
-        n_written -= _withdraw(warehouse, tables, report.where("status <> 'loaded'"))
-    require_all_written(n_written, totals["n_rows"])
+    for name in segments:
+        folders.discard_within(name, "_part=notes")
+    if sum(segment.n_rows for segment in segments.values()) > totals["n_rows"]:
+        _withdraw(folders, segments, report.where("status <> 'loaded'"))
+    require_all_written(sum(segment.n_rows for segment in segments.values()), totals["n_rows"])
+    for name, segment in segments.items():
+        if segment.n_rows:
+            segment.table.segments.append(name)
+        else:
+            folders.discard(name)
     return LoadResult.of(delivery, report, totals)
 
 
-def _withdraw(warehouse: Warehouse, tables: Mapping[str, VersionTable], failed: DataFrame) -> int:
-    """Rewrite those files of new segments that hold rows of failed units. Returns their number."""
-    folders = warehouse.folders
+@dataclass
+class _Segment:
+    """A folder of rows that is not part of its table yet."""
+
+    table: VersionTable
+    n_rows: int
+
+
+def _withdraw(folders: Folders, segments: dict[str, _Segment], failed: DataFrame) -> None:
+    """Remove the files that hold rows of failed units, and add segments with their other rows."""
     holding = (
-        folders.read("_unit_no bigint", *tables)
+        folders.read("_unit_no bigint", *segments)
         .groupBy("_unit_no", *named(file="substring_index(_metadata.file_path, '/', -3)"))
         .count()
         .join(failed.selectExpr("unit_no AS _unit_no"), "_unit_no")
@@ -191,12 +202,13 @@ def _withdraw(warehouse: Warehouse, tables: Mapping[str, VersionTable], failed:
     for row in metadata_rows(holding, "files with rows of failed units"):
         by_segment.setdefault(row.file.partition("/")[0], []).append(row)
 
-    def rewrite(segment: str) -> int:
-        table, (units, files, _) = tables[segment], map(set, zip(*by_segment[segment]))
-        rows = folders.read(spark_schema({**LINEAGE, **table.columns}), *files)
-        rest = rows.where(f"_unit_no NOT IN ({', '.join(map(str, units))})")
-        table.segments.append(folders.write(rest, table.name)[0])
-        folders.discard_within(segment, *(file.partition("/")[2] for file in files))
-        return sum(row["count"] for row in by_segment[segment])
+    def rewrite(name: str) -> None:
+        table, (units, files, counts) = segments[name].table, zip(*by_segment[name])
+        rows = folders.read(spark_schema({**LINEAGE, **table.columns}), *set(files))
+        rest = rows.where(f"_unit_no NOT IN ({', '.join(map(str, set(units)))})")
+        added, written = folders.write(rest, table.name, n_rows="count(1)")
+        folders.discard_within(name, *{file.partition("/")[2] for file in files})
+        segments[added] = _Segment(table, written["n_rows"])
+        segments[name].n_rows -= written["n_rows"] + sum(counts)
 
-    return sum(in_parallel(warehouse.spark, rewrite, by_segment))
+    in_parallel(folders.spark, rewrite, by_segment)

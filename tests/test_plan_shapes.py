@@ -56,7 +56,7 @@ def test_salted_joins_repeat_no_input(spark, odd_dir, without_broadcasts, monkey
     monkeypatch.setattr(PublishedTable, "replace", noting(PublishedTable.replace))
     plans.append(plan_of(job(spark, odd_dir)))
     assert max(plan.count("FileScan") for plan in plans) <= 5
-    assert max(len(re.findall("FileScan.*change_id.*assigned_date", plan)) for plan in plans) == 1
+    assert max(len(re.findall("FileScan.*assigned_date", plan)) for plan in plans) == 1
 
 
 def test_an_audit_leaves_no_copies_of_archives(spark, odd_dir):
