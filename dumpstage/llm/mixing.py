@@ -27,7 +27,7 @@ from dumpstage.operators.skew import balanced_join
 _TOKENS = r"regexp_extract_all(coalesce(text, ''), r'[^\x20\x09-\x0D]+', 0)"
 # A source as a key that is never null. It sorts by code point, with the null source last.
 _ORIGIN = "named_struct('is_null', source IS NULL, 'source', source)"
-_SWAP_ROUNDS = 48
+_SWAP_TURNS = 48
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
@@ -42,7 +42,7 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
         coin = F.xxhash64(key, turn, F.greatest(place, partner))
         return F.when(coin < 0, partner).otherwise(place)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAP_ROUNDS)), index.cast("bigint"), swap)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAP_TURNS)), index.cast("bigint"), swap)
 
 
 def weights_in_turn(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -99,13 +99,13 @@ class Mixture:
         skipped = f"greatest({begin} - first, 0)"
         offset = f"greatest(first - {begin}, 0)"
         words = f"slice(tokens, int({skipped}) + 1, int({self.block_tokens} - {offset}))"
-        pieces = f"""transform({self._blocks_of_document()}, block -> named_struct(
-            'block', block, 'offset', {offset}, 'text', array_join({words}, ' ')))"""
+        piece = f"array_join({words}, ' ')"
         texts = self.docs.select(document_key().alias("doc"), "text").dropDuplicates(["doc"])
         placed = balanced_join(self.packed.where("size > 0"), texts, ["doc"], "inner")
         blocks = (
             computed_once(placed, tokens=_TOKENS)
-            .selectExpr("origin", "doc_id", f"inline({pieces})")
+            .selectExpr("*", f"explode({self._blocks_of_document()}) AS block")
+            .select("origin", "block", "doc_id", *named(offset=offset, text=piece))
             .groupBy("origin", "block")
             .agg(*named(pieces="sort_array(collect_list(struct(offset, doc_id, text)))"))
         )
@@ -215,6 +215,7 @@ def _slots(
     slots = (
         with_sums_before(counts, ["origin"], band, ["shard"], first_slot="drawn")
         .selectExpr("*", "explode(sequence(first_slot, first_slot + drawn - 1)) AS slot")
+        .repartition("shard")
         .selectExpr("*", "slot DIV n_blocks AS epoch", "slot % n_blocks AS turn")
     )
     # A source's short last block keeps the last turn, so the tokens before any slot are known.
