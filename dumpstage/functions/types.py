@@ -177,11 +177,11 @@ def _server_moment(value: str) -> str:
 
     A cast would cut further decimals off and ignore the offset.
     """
-    rounds_up = f"{value} RLIKE '[.][0-9]{{6}}[5-9]'"
+    carries = f"{value} RLIKE '[.][0-9]{{6}}[5-9]'"
     offset = f"nullif(regexp_extract({value}, '({_OFFSET}) *$'), '')"
     return f"""CASE WHEN octet_length({value}) <= 19 OR octet_length({value}) <= 26
             AND right(rtrim({value}), 3) NOT LIKE ':%' THEN CAST({value} AS timestamp_ntz)
-        ELSE timestampadd(MICROSECOND, int({rounds_up}), CAST({value} AS timestamp_ntz))
+        ELSE timestampadd(MICROSECOND, int({carries}), CAST({value} AS timestamp_ntz))
             - CAST(coalesce({offset}, '0:00') AS INTERVAL HOUR TO MINUTE) END"""
 
 

@@ -149,7 +149,7 @@ def rows_and_notes(
     records = rf"transform(split(suspects, '\r'), record -> {cells_of('record', fmt)})"
     blocks = computed_once(_with_slots(blocks, columns, sources), checks=_CHECKS)
     blocks = computed_once(blocks, faults=f"array_compact(transform({records}, cells -> {fault}))")
-    counts = (f"size(filter(faults, f -> f = '{reason}'))" for reason in ("bad_record", "bad_value"))
+    counts = (f"size(filter(faults, f -> f = '{kind}'))" for kind in ("bad_record", "bad_value"))
     note = f"CAST(struct(damaged, records_before, {', '.join(counts)}) AS {NOTE_TYPE})"
     blocks = computed_once(blocks, _note=f"if(text IS NULL OR size(faults) > 0, {note}, NULL)")
     blocks = blocks.selectExpr("* EXCEPT (text)", "if(_note IS NULL, text, NULL) AS text")

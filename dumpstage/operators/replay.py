@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dumpstage.errors import LoadRefused
 from dumpstage.frames import in_parallel, named, union_all
 from dumpstage.functions.sql import identifier, literal
-from dumpstage.functions.types import holds_all_values, spark_schema, spark_type
+from dumpstage.functions.types import holds_all_values, spark_type
 from dumpstage.operators import storing
 from dumpstage.operators.catalogue import UNIT, judged
 from dumpstage.operators.delivery import Delivery

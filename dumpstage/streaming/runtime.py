@@ -15,6 +15,7 @@ from dumpstage.storage.paths import verbatim
 from dumpstage.storage.published import PublishedTable
 
 N_BATCHES = 3
+MAX_FILES_PER_CORE = 8
 
 # State without a watermark would outgrow the heap, where Spark keeps it by default.
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -27,7 +28,7 @@ _STATE_ON_DISK = {
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, target: str) -> DataFrame:
-    """An input table as a stream of ``N_BATCHES`` batches.
+    """An input table as a stream of ``N_BATCHES`` batches, or more if these would be too large.
 
     Streams advance by whole files, so a table with too few is first split into ``target``.
     """
@@ -38,7 +39,9 @@ def replay(spark: SparkSession, data_dir: str, table: str, target: str) -> DataF
         if copy.location() is None:
             copy.replace(rows.repartition(N_BATCHES * max(rows.rdd.getNumPartitions(), 1)))
         folder, n_files = verbatim(copy.location()), len(copy.read().inputFiles())
-    reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(n_files / N_BATCHES))
+    cores = spark.sparkContext.defaultParallelism
+    per_batch = min(math.ceil(n_files / N_BATCHES), MAX_FILES_PER_CORE * cores)
+    reader = spark.readStream.option("maxFilesPerTrigger", per_batch)
     return reader.schema(rows.schema).parquet(folder)
 
 
