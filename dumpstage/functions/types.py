@@ -48,8 +48,8 @@ _WAREHOUSE_TYPES = {
 _INTEGER_DIGITS = {"smallint": 5, "integer": 10, "bigint": 19}
 
 # The spellings of booleans, in any case.
-_TRUE_WORDS = ("1", "t", "true", "y", "yes", "on")
-_FALSE_WORDS = ("0", "f", "false", "n", "no", "off")
+TRUE_WORDS = ("1", "t", "true", "y", "yes", "on")
+FALSE_WORDS = ("0", "f", "false", "n", "no", "off")
 
 # The notations of numbers, days and times of day.
 _INTEGER = r"[+-]?[0-9]++"
@@ -194,7 +194,7 @@ def fits_type(value: str, type_name: str, fmt: DumpFormat) -> str:
         in_range = f"abs(try_cast({value} AS double)) < double('inf')"
         return f"({_is_written_as(value, _NUMBER)} AND {in_range})"
     if type_name == "boolean":
-        return _is_written_as(value, f"(?i:{'|'.join(_TRUE_WORDS + _FALSE_WORDS)})")
+        return _is_written_as(value, f"(?i:{'|'.join(TRUE_WORDS + FALSE_WORDS)})")
     if type_name in ("date", "timestamp"):
         by_patterns = _by_patterns(value, type_name, fmt)
         return f"({_is_iso(value, type_name, fmt)} OR {by_patterns} IS NOT NULL)"
@@ -228,7 +228,7 @@ def typed(value: str, type_name: str, fmt: DumpFormat) -> str:
     """Text that fits a warehouse type, as a value of that type."""
     stored = spark_type(type_name)
     if isinstance(stored, T.BooleanType):
-        return _is_written_as(value, f"(?i:{'|'.join(_TRUE_WORDS)})")
+        return _is_written_as(value, f"(?i:{'|'.join(TRUE_WORDS)})")
     if isinstance(stored, T.DecimalType):
         # The cast rejects 0e99 and labours over 1e-999999999, though both are simply zero.
         has_exponent = f"(contains({value}, 'e') OR contains({value}, 'E'))"

@@ -73,15 +73,17 @@ class Delivery:
         carry: Sequence[str] = (),
         volume: Volume | None = None,
         wanted: str = "'all'",
+        fields: Sequence[tuple[str, str]] = (),
     ) -> DataFrame:
         """The blocks of some of the units, with the further unit columns named in ``carry``.
 
-        ``volume`` is theirs, if known. ``wanted`` is an expression, as ``with_blocks`` reads it.
+        ``volume`` is theirs, if known. ``with_blocks`` reads the expression ``wanted``, and
+        ``fields``.
         """
         columns = dict.fromkeys((*UNIT, *_DATA_FILE, *carry))
         files = units.selectExpr(*columns, f"{wanted} AS wanted")
         lanes = in_lanes(files, volume or self.volume, self.volume)
-        return with_blocks(lanes, self.rules.format, self.unlock)
+        return with_blocks(lanes, self.rules.format, self.unlock, fields)
 
     def intact(self, units: DataFrame) -> DataFrame:
         """Those of the units whose data file unpacks to its checksum. No record is parsed."""

@@ -6,7 +6,7 @@ of column orders and types, and no record is ever joined to its unit.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +16,7 @@ from dumpstage.functions.sql import literal
 from dumpstage.functions.types import fits, type_parts, typed
 from dumpstage.operators.catalogue import UNIT
 from dumpstage.settings import Columns, DumpFormat
+from dumpstage.sources.screening import is_left_as_text
 
 # The fields of a unit that not every text fits.
 _CHECKS = f"""array_compact(transform(nvl2(text, field_types, NULL), (name, slot) -> if(
@@ -130,7 +131,9 @@ def typed_rows(
         records = records.where(f"defect IS NULL OR {_fault(fmt)} IS NULL")
     else:
         records = split_records(blocks, fmt)
-    return _as_columns(records, fmt, columns, keep)
+    texts = (value_of(f"get(cells, slots[{number}])", fmt) for number in range(len(columns)))
+    values = (typed(text, kind, fmt) for text, kind in zip(texts, columns.values()))
+    return _as_columns(records, keep, columns, values)
 
 
 def rows_and_notes(
@@ -140,20 +143,31 @@ def rows_and_notes(
     keep: Sequence[str],
     sources: Mapping[str, str],
 ) -> DataFrame:
-    """``typed_rows`` and their check in one pass, over screened blocks of units of any kind.
+    """``typed_rows`` and their check in one pass, over parsed blocks of units of any kind.
 
     A block without a fault gives its rows. Every other block, and every closing row, gives one row
     that has a ``_note`` instead. ``noted_verdicts`` sums those up.
     """
+    kinds = {f"value_{number}": kind for number, kind in enumerate(columns.values())}
+    texts = (value_of(f"get(cells, slots[{number}])", fmt) for number in range(len(kinds)))
+    fields = ", ".join(
+        f"'{name}', {text if is_left_as_text(kind, fmt) else typed(text, kind, fmt)}"
+        for (name, kind), text in zip(kinds.items(), texts)
+    )
     fault = _fault(fmt, "piece_no IS NULL AND size(cells) = size(header)")
-    records = rf"transform(split(suspects, '\r'), record -> {cells_of('record', fmt)})"
-    blocks = computed_once(_with_slots(blocks, columns, sources), checks=_CHECKS)
-    blocks = computed_once(blocks, faults=f"array_compact(transform({records}, cells -> {fault}))")
-    counts = (f"size(filter(faults, f -> f = '{kind}'))" for kind in ("bad_record", "bad_value"))
+    counts = (f"size(array_remove(faults, '{other}'))" for other in ("bad_value", "bad_record"))
     note = f"CAST(struct(damaged, records_before, {', '.join(counts)}) AS {NOTE_TYPE})"
-    blocks = computed_once(blocks, _note=f"if(text IS NULL OR size(faults) > 0, {note}, NULL)")
-    blocks = blocks.selectExpr("* EXCEPT (text)", "if(_note IS NULL, text, NULL) AS text")
-    return _as_columns(split_records(blocks, fmt), fmt, columns, [*keep, "_note"])
+    # The suspects join the parsed rows while these are one list, so that a row is produced once.
+    rows = f"""CASE WHEN _note IS NOT NULL THEN NULL WHEN suspects IS NULL THEN parsed
+        ELSE concat(parsed, transform(suspects, cells -> named_struct({fields}))) END"""
+    suspects = rf"transform(split(text, '\r'), record -> {cells_of('record', fmt)})"
+    blocks = computed_once(_with_slots(blocks, columns, sources), checks=_CHECKS, suspects=suspects)
+    blocks = computed_once(blocks, faults=f"array_compact(transform(suspects, cells -> {fault}))")
+    is_clean = "damaged IS NULL AND get(faults, 0) IS NULL"
+    blocks = computed_once(blocks, _note=f"if({is_clean}, NULL, {note})")
+    records = blocks.selectExpr("*", f"inline_outer({rows})")
+    values = (typed(v, kind, fmt) if is_left_as_text(kind, fmt) else v for v, kind in kinds.items())
+    return _as_columns(records, [*keep, "_note"], columns, values)
 
 
 def noted_verdicts(notes: DataFrame, key: str) -> DataFrame:
@@ -179,10 +193,7 @@ def _with_slots(blocks: DataFrame, columns: Columns, sources: Mapping[str, str])
 
 
 def _as_columns(
-    records: DataFrame, fmt: DumpFormat, columns: Columns, keep: Sequence[str]
+    records: DataFrame, keep: Sequence[str], names: Iterable[str], values: Iterable[str]
 ) -> DataFrame:
-    names = [f"value_{number}" for number in range(len(columns))]
-    texts = (f"{value_of(f'get(cells, slots[{n}])', fmt)} AS {v}" for n, v in enumerate(names))
-    values = (f"{typed(name, kind, fmt)} AS {name}" for name, kind in zip(names, columns.values()))
-    rows = records.selectExpr("*", *texts).selectExpr(*keep, *values)
-    return rows.toDF(*rows.columns[: len(keep)], *columns)
+    rows = records.selectExpr(*keep, *(f"{sql} AS column_{n}" for n, sql in enumerate(values)))
+    return rows.toDF(*rows.columns[: len(keep)], *names)

@@ -150,8 +150,9 @@ def check_and_store(
     units = delivery.catalogue.withColumn("load_no", F.lit(draft.number))
 
     def write(name: str, own: DataFrame, volume: Volume) -> None:
-        table, wanted = draft.tables[name], "if(defect IS NULL, 'screened', 'none')"
-        blocks = delivery.blocks(own, ["load_no", "unit_no"], volume, wanted)
+        table, wanted = draft.tables[name], "if(defect IS NULL, 'parsed', 'none')"
+        fields = [(table.sources.get(name, name), kind) for name, kind in table.columns.items()]
+        blocks = delivery.blocks(own, ["load_no", "unit_no"], volume, wanted, fields)
         rows = rows_and_notes(
             blocks, delivery.rules.format, table.columns, AS_LINEAGE, table.sources
         ).selectExpr("*", "if(_note IS NULL, 'rows', 'notes') AS _part")

@@ -13,9 +13,10 @@ import posixpath
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from functools import partial
+from itertools import accumulate
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -25,8 +26,8 @@ from pyspark.sql.types import StructType
 
 from dumpstage.errors import StorageError
 from dumpstage.settings import DumpFormat
-from dumpstage.sources.blocks import RECORD_END, Block, cut_into_blocks, in_utf8, lane_of_stream
-from dumpstage.sources.screening import suspects
+from dumpstage.sources.blocks import Block, cut_into_blocks, in_utf8, lane_of_stream
+from dumpstage.sources.screening import parse_plain, parsed_type, suspects
 from dumpstage.sources.seekable import PositionedFile
 from dumpstage.storage.paths import locate
 
@@ -63,7 +64,6 @@ _BLOCK = pa.schema(
         "header_line": pa.string(),
         "records_before": pa.int64(),
         "text": pa.string(),
-        "suspects": pa.string(),
         "piece_no": pa.int32(),
         "damaged": pa.bool_(),
     }
@@ -109,15 +109,34 @@ def with_members(
     return _visit(archives, (), describe, pa.schema({"members": pa.list_(_MEMBER)}), unlock)
 
 
-def with_blocks(files: DataFrame, fmt: DumpFormat, unlock: Unlock = unlocked) -> DataFrame:
+def with_blocks(
+    files: DataFrame,
+    fmt: DumpFormat,
+    unlock: Unlock = unlocked,
+    fields: Sequence[tuple[str, str]] = (),
+) -> DataFrame:
     """Repeat each row for the blocks in one ``lane`` of ``n_lanes`` of its ``data_file``.
 
-    A row's ``wanted`` says which records to return: ``all``, ``none``, the ``suspect`` ones that
-    may not fit its ``field_types``, or all of them ``screened``, with those once more as
-    ``suspects``. Each block has ``records_before``, ``text`` and ``piece_no``. A closing row
-    without text follows. It counts the records so far and says whether the file is ``damaged``,
-    which may show only at its end. Files without ``field_types`` also get their ``header_line``.
+    Each block has ``records_before``, ``text`` and ``piece_no``. A closing row without text
+    follows. It counts the records so far and says whether the file is ``damaged``, which may show
+    only at its end. Files without ``field_types`` also get their ``header_line``.
+
+    A row's ``wanted`` says which records to return: ``all``, ``none``, or the ``suspect`` ones that
+    may not fit its ``field_types``. With ``parsed``, the others come along in a list of that name,
+    as rows of the ``fields`` given by header name and type.
     """
+    row_type = parsed_type([kind for _, kind in fields], fmt)
+    name_of = dict(zip(fields, row_type.names))
+
+    def wanted_of(block: Block, file: dict) -> list[dict]:
+        if file["wanted"] == "suspect":
+            return [found._asdict() for found in suspects(block, file["field_types"], fmt)]
+        if file["wanted"] == "parsed":
+            offered = enumerate(zip(file["header"], file["field_types"]))
+            names = [name_of.get(field, f"unused_{slot}") for slot, field in offered]
+            rows, text = parse_plain(block, file["field_types"], names, row_type, fmt)
+            return [block._asdict() | {"text": text, "parsed": rows}]
+        return [block._asdict()] if file["wanted"] == "all" else []
 
     def unpack(source: BinaryIO, file: dict) -> Iterator[dict]:
         archive, member = _reopen(source, file)
@@ -128,13 +147,16 @@ def with_blocks(files: DataFrame, fmt: DumpFormat, unlock: Unlock = unlocked) ->
                 about["header_line"] = _header_line(archive, file["data_file"], fmt)
             for block in lane_of_stream(blocks, member.file_size, file["lane"], file["n_lanes"]):
                 n_records = block.records_after
-                yield from (about | part for part in _wanted_of(in_utf8(block, fmt), file, fmt))
+                yield from (about | part for part in wanted_of(in_utf8(block, fmt), file))
         except _DAMAGE:
             damaged = True
         yield about | {"records_before": n_records, "damaged": damaged}
 
     details = ("data_file", "data_crc", "lane", "n_lanes", "wanted", "field_types")
-    return _visit(files, details, unpack, _BLOCK, unlock)
+    if not fields:
+        return _visit(files, details, unpack, _BLOCK, unlock)
+    added = _BLOCK.append(pa.field("parsed", pa.list_(row_type)))
+    return _visit(files, (*details, "header"), unpack, added, unlock)
 
 
 def with_digest(files: DataFrame) -> DataFrame:
@@ -148,14 +170,14 @@ def with_digest(files: DataFrame) -> DataFrame:
     return _visit(files, ("data_file", "data_crc"), digest, pa.schema({"digest": pa.string()}))
 
 
-def _wanted_of(block: Block, file: dict, fmt: DumpFormat) -> list[dict]:
-    if file["wanted"] in ("all", "none"):
-        return [block._asdict()] if file["wanted"] == "all" else []
-    doubtful = suspects(block, file["field_types"], fmt)
-    if file["wanted"] == "suspect":
-        return [found._asdict() for found in doubtful]
-    texts = RECORD_END.join(found.text for found in doubtful) if doubtful else None
-    return [block._asdict() | {"suspects": texts}]
+def _as_column(results: Sequence[dict], field: pa.Field) -> pa.Array:
+    """One entry of each result. Parsed rows come as Arrow arrays, which are only put together."""
+    if field.name != "parsed":
+        return pa.array([result.get(field.name) for result in results], field.type)
+    none = pa.array([], field.type.value_type)
+    lists = [result.get(field.name, none) for result in results]
+    bounds = list(accumulate(map(len, lists), initial=0))
+    return pa.ListArray.from_arrays(bounds, pa.concat_arrays(lists))
 
 
 def _visit(
@@ -172,8 +194,8 @@ def _visit(
     def paired(batch: pa.RecordBatch, found: list[tuple[int, dict]]) -> pa.RecordBatch:
         positions, results = zip(*found)
         left = batch.select(names).take(list(positions))
-        right = pa.RecordBatch.from_pylist(list(results), added)
-        return pa.RecordBatch.from_arrays(left.columns + right.columns, names + added.names)
+        right = [_as_column(results, field) for field in added]
+        return pa.RecordBatch.from_arrays(left.columns + right, names + added.names)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,7 +204,8 @@ def _visit(
                 with _open_archive(batch, position) as source:
                     for result in read(unlock(source), row):
                         found.append((position, result))
-                        n_bytes += len(result.get("text", "")) + 4096
+                        n_bytes += len(result.get("text") or "") + 4096
+                        n_bytes += result["parsed"].nbytes if result.get("parsed") else 0
                         if n_bytes >= _BATCH_BYTES:
                             yield paired(batch, found)
                             found, n_bytes = [], 0

@@ -2,17 +2,23 @@
 
 Nearly all exported values are written in the plainest way that their type allows, which one pass
 of a finite automaton can prove. The test never rejects anything: a record that it cannot vouch
-for is handed to Spark, whose check alone decides what fits.
+for is handed to Spark, whose check alone decides what fits. Plain values mean the same to every
+parser, so a load also leaves their conversion to Arrow's, which is ten times as fast as Spark's.
 """
 
 from __future__ import annotations
 
+import codecs
 import re
 from collections.abc import Sequence
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import csv
+from pyspark.sql.pandas.types import to_arrow_type
 
+from dumpstage.functions.types import FALSE_WORDS, TRUE_WORDS, spark_type
 from dumpstage.settings import DumpFormat
 from dumpstage.sources.blocks import RECORD_END, Block
 
@@ -43,18 +49,89 @@ _PLAIN = {
 
 def suspects(block: Block, field_types: Sequence[str], fmt: DumpFormat) -> list[Block]:
     """Blocks that hold at least every record of ``block`` that is malformed or has a misfit."""
-    if block.piece_no or len(block.text) < MIN_SCREENED_BYTES or not _can_screen(fmt):
+    if (screened := _screened(block, field_types, fmt)) is None:
         return [block]
+    records, is_plain = screened
+    first, places = block.records_before, pc.indices_nonzero(pc.invert(is_plain)).to_pylist()
+    return [Block(records[place].as_py(), first + place, first + place + 1) for place in places]
+
+
+def is_left_as_text(kind: str, fmt: DumpFormat) -> bool:
+    """Whether Spark has to convert even plain values of a type, to round or shift them."""
+    return kind == "timestamp" and not fmt.plain_notation
+
+
+def parsed_type(kinds: Sequence[str], fmt: DumpFormat) -> pa.StructType:
+    """The type of a row of ``parse_plain``, whose fields are ``value_0``, ``value_1`` and so on."""
+    stored = (spark_type("text" if is_left_as_text(kind, fmt) else kind) for kind in kinds)
+    return pa.struct({f"value_{number}": to_arrow_type(kind) for number, kind in enumerate(stored)})
+
+
+def parse_plain(
+    block: Block,
+    field_types: Sequence[str],
+    names: Sequence[str],
+    row_type: pa.StructType,
+    fmt: DumpFormat,
+) -> tuple[pa.StructArray, bytes | None]:
+    """The plain records of a block as rows, and the text of the others, if there are any.
+
+    ``names`` says for each field of a record which field of ``row_type`` takes it, if any does.
+    """
+    unparsed = pa.array([], row_type), block.text
+    if (screened := _screened(block, field_types, fmt)) is None:
+        return unparsed
+    (records, is_plain), plain, others = screened, block.text, None
+    if is_plain.false_count:
+        chosen = (records.filter(mask).to_numpy(False) for mask in (is_plain, pc.invert(is_plain)))
+        plain, others = map(RECORD_END.join, chosen)
+    # The reader skips one byte order mark, which must not be a character of the first field.
+    data = b"".join((codecs.BOM_UTF8, plain, RECORD_END))
+    try:
+        rows = csv.read_csv(
+            pa.py_buffer(data),
+            csv.ReadOptions(use_threads=False, block_size=len(data), column_names=names),
+            csv.ParseOptions(
+                delimiter=fmt.delimiter,
+                quote_char=fmt.quote,
+                newlines_in_values=True,
+                ignore_empty_lines=False,
+            ),
+            csv.ConvertOptions(
+                column_types=pa.schema(row_type),
+                include_columns=row_type.names,
+                include_missing_columns=True,
+                null_values=[fmt.null_token],
+                strings_can_be_null=True,
+                quoted_strings_can_be_null=False,
+                true_values=_in_any_case(TRUE_WORDS),
+                false_values=_in_any_case(FALSE_WORDS),
+            ),
+        )
+    except pa.ArrowInvalid:
+        return unparsed
+    if len(rows) != is_plain.true_count:
+        return unparsed
+    return rows.to_struct_array().combine_chunks(), others
+
+
+def _in_any_case(words: Sequence[str]) -> list[str]:
+    return ["".join(spelling) for word in words for spelling in product(*zip(word, word.upper()))]
+
+
+def _screened(
+    block: Block, field_types: Sequence[str], fmt: DumpFormat
+) -> tuple[pa.Array, pa.BooleanArray] | None:
+    """A block's records and which of them are plain; None if it should go to Spark whole."""
+    if block.piece_no or len(block.text) < MIN_SCREENED_BYTES or not _can_screen(fmt):
+        return None
     records = pc.split_pattern(pa.scalar(block.text), RECORD_END).values
     try:
         is_plain = pc.match_substring_regex(records, _plain_record(field_types, fmt))
     except pa.ArrowInvalid:
         # The pattern of a very wide table can outgrow the automaton's memory.
-        return [block]
-    if is_plain.false_count > MAX_SINGLE_SUSPECTS:
-        return [block]
-    first, places = block.records_before, pc.indices_nonzero(pc.invert(is_plain)).to_pylist()
-    return [Block(records[place].as_py(), first + place, first + place + 1) for place in places]
+        return None
+    return (records, is_plain) if is_plain.false_count <= MAX_SINGLE_SUSPECTS else None
 
 
 def _can_screen(fmt: DumpFormat) -> bool:
@@ -71,8 +148,6 @@ def _plain_record(field_types: Sequence[str], fmt: DumpFormat) -> str:
     character = f"[^{delimiter}{quote}]"
 
     def notation(kind: str) -> str:
-        if kind in ("text", "binary"):
-            return f"{character}*|(?:{quote}[^{quote}]*{quote})+"
         if kind == "timestamp" and not fmt.plain_notation:
             return _SERVER_TIMESTAMP
         if kind in _PLAIN:
@@ -83,4 +158,9 @@ def _plain_record(field_types: Sequence[str], fmt: DumpFormat) -> str:
         whole = rf"\d{{1,{size - scale[0]}}}" if size > scale[0] else "0"
         return rf"-?{whole}(?:\.\d{{0,{scale[0]}}})?"
 
-    return r"\A" + delimiter.join(f"(?:{null_token}|{notation(k)})" for k in field_types) + r"\z"
+    def cell(kind: str) -> str:
+        if kind in ("text", "binary"):
+            return f"{character}*|(?:{quote}[^{quote}]*{quote})+"
+        return f"{null_token}|{notation(kind)}|{quote}{notation(kind)}{quote}"
+
+    return r"\A" + delimiter.join(f"(?:{cell(kind)})" for kind in field_types) + r"\z"

@@ -290,6 +290,19 @@ def test_one_pass_withdraws_units_that_fail_late(spark, warehouse, deliver, monk
     assert passes.value == len(files) and warehouse.leftovers() == []
 
 
+def test_plain_and_unusual_records_of_one_block_all_load(warehouse, deliver):
+    plain = "x|`1`|2024-01-02 03:04:05.1234567|`a``|\n`|2.5|On\n" * 2_000
+    unusual = "x| +2 |2024-01-02|NULL|1e-1|n\n"
+    columns = {"raw": "blob", "at": "datetime", "n": "decimal(3,1)", "on": "bool", "absent": "int"}
+    data = "raw|id|at|v|n|on\n" + plain + unusual + plain
+    blank = dump("v\n" + "\n" * 40_000)
+    refresh(deliver({"a_v1.zip": dump(data, **columns), "a_v2.zip": blank}), warehouse, RULES)
+    usual = (1, "a`|\n", datetime(2024, 1, 2, 3, 4, 5, 123_457), Decimal("2.5"), True, None)
+    other = (2, None, datetime(2024, 1, 2), Decimal("0.1"), False, None)
+    assert_rows(warehouse.table("v1_t"), [usual] * 4_000 + [other])
+    assert_rows(warehouse.table("v2_t"), [(None, "")] * 40_000)
+
+
 def test_a_load_that_writes_fewer_rows_than_it_reports_is_undone(warehouse, deliver, monkeypatch):
     rows_and_notes = storing.rows_and_notes
     monkeypatch.setattr(

@@ -14,7 +14,7 @@ from dumpstage.functions.manifests import entries_of, manifest_document
 from dumpstage.functions.names import app_of, dialect_of, version_of
 from dumpstage.functions.sql import literal
 from dumpstage.sources.blocks import Block
-from dumpstage.sources.screening import MIN_SCREENED_BYTES, suspects
+from dumpstage.sources.screening import MIN_SCREENED_BYTES, parse_plain, parsed_type, suspects
 from dumpstage.sources.tables import AGREED_FORMAT
 from tests import brute_force
 from tests.support import assert_rows
@@ -114,6 +114,23 @@ def test_screening_never_vouches_for_a_misfit(kind, text):
         assert brute_force.fits(None if text == "NULL" else text, kind)
 
 
+@settings(max_examples=1500, deadline=None, database=None)
+@given(
+    st.sampled_from(TYPES),
+    st.sampled_from([*TEXTS, "\ufeffx", "a\0b", "a\\", "-0.0", "12.", "-.5", "nUll", "N/A"])
+    | st.from_regex(r"-?[0-9]{1,21}(\.[0-9]{0,25})?([eE][+-]?[0-9]{1,2})?", fullmatch=True),
+    st.sampled_from(["{}", "`{}`"]),
+)
+def test_plain_records_are_parsed_to_the_values_that_they_stand_for(kind, text, quoting):
+    cell = "`1\n`" if text == "1\n" else quoting.format(text)
+    block = Block(f"{cell}|x\rNULL|{'x' * MIN_SCREENED_BYTES}".encode(), 0, 2)
+    row_type = parsed_type([kind, "date"], AGREED_FORMAT)
+    rows, rest = parse_plain(block, [kind, "text"], ["value_0", "x"], row_type, AGREED_FORMAT)
+    expected = [] if rest else [brute_force.convert(None if cell == "NULL" else text, kind)]
+    assert rows.to_pylist() == [{"value_0": value, "value_1": None} for value in [*expected, None]]
+    assert rest in (None, f"{cell}|x".encode())
+
+
 def test_screening_picks_out_the_records_that_are_not_plain():
     kinds = ["text", "integer", "date"]
     records = ["`x\n``y`|1|1996-02-29", "x|2", "|NULL|NULL", "x|y|3|2024-01-01", "x| 4|2024-01-01"]
