@@ -35,7 +35,8 @@ _LEAST_WEIGHT = 1024
 # The shingles of so much text stay in the processor's cache through all coordinates.
 _BYTES_AT_ONCE = 256 << 10
 
-_LIST = ["coordinate", "value"]
+# The value comes first because Spark sorts fastest by a first key that seldom ties.
+_LIST = ["value", "coordinate"]
 _SIGNED = "doc_id bigint, doc binary, content binary, n_shingles bigint, signature array<bigint>"
 
 
@@ -144,7 +145,9 @@ def _leaders(
     suspects: DataFrame, rule: Resemblance, block_shingles: int, work: Workspace
 ) -> DataFrame:
     """Each ``node`` that links connect to a lesser one, and the least of them: its ``leader``."""
-    first = components(work.keep(_links_around_hubs(suspects, rule, block_shingles), "links"), work)
+    # The hub makes most of the first links, so small blocks lose little and compare far less.
+    links = _links_around_hubs(suspects, rule, block_shingles // 4)
+    first = components(work.keep(links, "links"), work)
     members = suspects.drop("text", "signature").join(first, "node", "left")
     members = balanced_join(members, first.toDF("hub", "of_hub"), ["hub"], counted_in=suspects)
     members = members.selectExpr(
