@@ -212,7 +212,8 @@ def _visit(
             if found:
                 yield paired(batch, found)
 
-    return rows.mapInArrow(visit, StructType(carried + from_arrow_schema(added).fields))
+    new_fields = from_arrow_schema(added, prefer_timestamp_ntz=True).fields
+    return rows.mapInArrow(visit, StructType(carried + new_fields))
 
 
 @contextmanager
