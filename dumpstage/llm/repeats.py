@@ -21,6 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,12 +33,14 @@ from dumpstage.operators.skew import balanced_join
 from dumpstage.session import session_defaults
 
 MAX_GROUP = 2048
+_ROWS_AT_ONCE = 2048
 _BYTES_AT_ONCE = 2 << 20
 _SPLIT = 8
 
 _ENTRIES = """doc binary, start int, end int, place int, head binary, is_indexed boolean,
     is_tied boolean"""
 _SPANS = "doc binary, start int, end int"
+_CONTEXTS = f"{_SPANS}, place int, context binary"
 # Spark would otherwise read levels without their buckets when it merges them.
 _BY_BUCKET = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
 
@@ -88,6 +91,16 @@ def _entries(batches: Batches, window: int) -> Batches:
         yield pa.record_batch(spans + nulls, suffixes.schema)
 
 
+def _with_contexts(batches: Batches) -> Batches:
+    """Spark's substring would copy a whole text for each of its ties."""
+    for batch in by_text_size(batches, _BYTES_AT_ONCE):
+        texts, owner = byte_strings(batch["text"]), pc.list_parent_indices(batch["ties"])
+        ties = pa.RecordBatch.from_struct_array(batch["ties"].flatten())
+        places = zip(owner.to_numpy(), ties["start"].to_numpy(), ties["end"].to_numpy())
+        contexts = pa.array([texts[text][start:end] for text, start, end in places], pa.binary())
+        yield ties.add_column(0, "doc", batch["doc"].take(owner)).append_column("context", contexts)
+
+
 def _whole_groups(batches: Batches, n_rows: int) -> Iterator[pa.Table]:
     """Rows that are sorted by ``group``, in tables of about ``n_rows`` that split no group."""
     held = []
@@ -102,7 +115,7 @@ def _whole_groups(batches: Batches, n_rows: int) -> Iterator[pa.Table]:
 
 
 def _compare(batches: Batches, window: int) -> Batches:
-    for rows in _whole_groups(batches, MAX_GROUP):
+    for rows in _whole_groups(batches, _ROWS_AT_ONCE):
         origin = rows["start"].to_numpy()
         leads = rows["place"].to_numpy() - origin
         found, *ends = repeated_stretches(byte_strings(rows["context"]), leads, window)
@@ -186,9 +199,8 @@ class SuffixIndex:
         ties = work.keep(ties, "all ties")
         spans = [*self._spans, ties.where("twice").select("doc", "start", "end")]
         texts = _texts(docs).where(F.length("text") >= window).dropDuplicates(["doc"])
-        pending = ties.join(texts, "doc").selectExpr(
-            *suffix, "substring(text, start + 1, end - start) AS context"
-        )
+        by_doc = ties.groupBy("doc").agg(*named(ties="collect_list(struct(start, end, place))"))
+        pending = by_doc.join(texts, "doc").mapInArrow(_with_contexts, _CONTEXTS)
         width = window - HEAD_BYTES + 1
         while True:
             pending = work.keep(self._in_groups(pending, width), "tied suffixes")
@@ -252,7 +264,9 @@ class SuffixIndex:
         if len(levels) == 1:
             return levels[0]
         tables, sizes = zip(*levels)
-        merged = self._sorted(union_all(map(self.spark.table, tables)), sum(sizes))
+        # Spark unites filtered rows bucket by bucket, whereas it would put bare scans end to end.
+        arrays = (self.spark.table(table).where("is_indexed") for table in tables)
+        merged = self._sorted(union_all(arrays), sum(sizes))
         self._drop(*tables)
         return merged
 

@@ -16,7 +16,8 @@ from tests.support import assert_rows
 def expected_scores(rows, trains, order, discount=0.9):
     def events(text):
         tokens = [None, *words(text), None]
-        return [(tuple(tokens[max(0, i - order + 1) : i]), tokens[i]) for i in range(1, len(tokens))]
+        places = range(1, len(tokens))
+        return [(tuple(tokens[max(0, i - order + 1) : i]), tokens[i]) for i in places]
 
     counts, totals = Counter(), Counter()
     for history, token in (e for doc_id, text in rows if trains(doc_id) for e in events(text)):
@@ -29,8 +30,10 @@ def expected_scores(rows, trains, order, discount=0.9):
         if not history:
             return (counts[(), token] + 0.5) / (totals[()] + 0.5 * (types[()] + 1))
         lower = chance(history[1:], token)
+        if not totals[history]:
+            return lower
         kept = max(counts[history, token] - discount, 0)
-        return (kept + discount * types[history] * lower) / totals[history] if types[history] else lower
+        return (kept + discount * types[history] * lower) / totals[history]
 
     for doc_id, text in rows:
         own = events(text)
@@ -43,8 +46,8 @@ def expected_scores(rows, trains, order, discount=0.9):
 @pytest.mark.parametrize("order", [1, 2, 4])
 def test_scores_do_not_depend_on_blocks_and_shards(spark, order):
     rows = [*odd_documents(), *((i, prose(i * 7, i, 40)) for i in range(60))]
-    trains = F.col("doc_id") % 3 != 0
-    scores = score_texts(documents(spark, rows), trains, order=order, block_bytes=3000, shard_keys=9000)
+    docs, trains = documents(spark, rows), F.col("doc_id") % 3 != 0
+    scores = score_texts(docs, trains, order=order, block_bytes=3000, shard_keys=9000)
     assert_rows(scores, expected_scores(rows, lambda i: i is not None and i % 3 != 0, order))
 
 
@@ -68,5 +71,5 @@ def test_the_job_holds_out_a_fifth_and_beats_unigrams_there(spark, data_dir):
     scores = jobs.backoff_scores(spark, data_dir)
     rows = stored(data_dir, "documents", "doc_id", "text")
     expected = expected_scores(rows, lambda i: zlib.crc32(b"%d" % i) % 5 != 1, 3)
-    assert_rows(scores.drop("perplexity"), [(i, not trains, *rest) for i, trains, *rest in expected])
+    assert_rows(scores.drop("perplexity"), [(i, not used, *rest) for i, used, *rest in expected])
     assert scores.where("held_out").selectExpr("sum(score) > sum(base_score)").first()[0]

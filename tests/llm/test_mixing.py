@@ -22,7 +22,7 @@ def assert_meets_targets(usage, rows):
     targets, budget = {}, 1.5 * sizes.total()
     while weights:
         shares = {source: budget * w / sum(weights.values()) for source, w in weights.items()}
-        full = {source: 2.0 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        full = {s: 2.0 * sizes[s] for s in shares if shares[s] > 2 * sizes[s]}
         targets |= full or shares
         budget -= sum(full.values())
         weights = {source: w for source, w in weights.items() if source not in targets}
@@ -41,7 +41,8 @@ def test_the_job(spark, data_dir):
 
 
 def test_odd_rows_and_sources(spark):
-    rows = [(*row, source) for row, source in zip(odd_documents(), cycle(["", None, "b", "B", "é"]))]
+    sources = cycle(["", None, "b", "B", "é"])
+    rows = [(*row, source) for row, source in zip(odd_documents(), sources)]
     rows += [(1, None, "wordless"), (2, "two words", "b"), (2, "two words", "b")]
     mixture = jobs.training_mixture(documents(spark, rows, SCHEMA))
     assert_meets_targets(mixture.usage(), rows)

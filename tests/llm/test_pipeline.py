@@ -20,7 +20,7 @@ PLANTED = {
 
 
 def as_documents(rows):
-    return [(i, text, None, ("a", "b", None)[(i or 0) % 3], text and len(text) or 0) for i, text in rows]
+    return [(i, text, None, ("a", "b", None)[(i or 0) % 3], len(text or "")) for i, text in rows]
 
 
 def test_each_stage_removes_its_own_cases(spark, tmp_path):

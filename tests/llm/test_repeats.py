@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from dumpstage.frames import union_all
 from dumpstage.llm import jobs
 from dumpstage.llm.repeats import SuffixIndex, remove_repeats
 from dumpstage.llm.suffixes import find_anchors, repeated_stretches
@@ -35,7 +37,7 @@ def expected_removals(rows, window):
 
 
 def assert_removes(frame, rows, window):
-    found = [(i, [tuple(run) for run in removed], bytes(kept)) for i, removed, kept in frame.collect()]
+    found = [(i, [*map(tuple, removed)], bytes(kept)) for i, removed, kept in frame.collect()]
     assert sorted(found, key=repr) == sorted(expected_removals(rows, window), key=repr)
 
 
@@ -82,12 +84,14 @@ def test_a_passage_in_every_document_is_split_over_tasks_exactly(spark, without_
 
 
 def test_levels_merge_like_a_binary_counter_and_leave_no_table(spark):
-    batches = [documents(spark, [(i, noise(500, i) + "|" * i + noise(450, i % 4))]) for i in range(5)]
+    batches = [documents(spark, [(i, noise(500, i % 4))]) for i in range(5)]
     with SuffixIndex(spark, n_buckets=2) as index:
         shapes = []
         for batch in batches:
             index.add(batch)
             shapes.append([level.n_batches for level in index.levels])
+        spans = index.repeated_spans(union_all(batches)).groupBy("doc")
+        assert_rows(spans.agg(F.min("start"), F.max("end")).drop("doc"), [(0, 500)] * 2)
         tables = [level.table for level in index.levels]
     assert shapes == [[1], [2], [2, 1], [4], [4, 1]]
     assert not any(map(spark.catalog.tableExists, tables))
