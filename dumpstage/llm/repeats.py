@@ -32,7 +32,7 @@ from dumpstage.llm.workspace import STEP_SETTINGS, Workspace, digest, document_k
 from dumpstage.operators.skew import balanced_join
 from dumpstage.session import session_defaults
 
-MAX_GROUP = 2048
+MAX_GROUP = 512
 _ROWS_AT_ONCE = 2048
 _BYTES_AT_ONCE = 2 << 20
 _SPLIT = 8
