@@ -58,6 +58,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the planner assumes, which is huge if it knows nothing."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def metadata_rows(rows: DataFrame, what: str, bound: int = MAX_METADATA_ROWS) -> list[Row]:
     """Fetch settings or table definitions. Fails, rather than truncates, beyond ``bound`` rows."""
     fetched = rows.take(bound + 1)

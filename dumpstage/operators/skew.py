@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dumpstage.frames import metadata_frame
+from dumpstage.frames import estimated_bytes, metadata_frame
 
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 2_000
@@ -20,8 +20,7 @@ HotKeys = Mapping[int, int]
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner puts the rows' size within ``spark.sql.autoBroadcastJoinThreshold``."""
     session = rows.sparkSession._jsparkSession
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= session.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= session.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> HotKeys:
