@@ -1,4 +1,4 @@
-"""Blocks of text to records, fields, verdicts and typed rows, all in generated JVM code.
+"""Blocks of text to records, fields, verdicts and typed rows, all in Spark expressions.
 
 Every block carries its unit's ``header`` and ``field_types``. One plan therefore serves any mix
 of column orders and types, and no record is ever joined to its unit.
@@ -155,7 +155,7 @@ def rows_and_notes(
         for (name, kind), text in zip(kinds.items(), texts)
     )
     fault = _fault(fmt, "piece_no IS NULL AND size(cells) = size(header)")
-    counts = (f"size(array_remove(faults, '{other}'))" for other in ("bad_value", "bad_record"))
+    counts = (f"size(filter(faults, f -> f = '{name}'))" for name in ("bad_record", "bad_value"))
     note = f"CAST(struct(damaged, records_before, {', '.join(counts)}) AS {NOTE_TYPE})"
     # The suspects join the parsed rows while these are one list, so that a row is produced once.
     rows = f"""CASE WHEN _note IS NOT NULL THEN NULL WHEN suspects IS NULL THEN parsed

@@ -24,7 +24,7 @@ from dumpstage.sources.blocks import RECORD_END, Block
 
 # A block goes to Spark whole if it is too small to repay compiling the pattern, or if it has so
 # many suspects that a row for each would cost more.
-MIN_SCREENED_BYTES = 1 << 15
+MIN_SCREENED_BYTES = 1 << 13
 MAX_SINGLE_SUSPECTS = 200
 
 # The real days of the years 1000 to 9999.
