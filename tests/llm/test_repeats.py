@@ -15,8 +15,9 @@ from dumpstage.frames import union_all
 from dumpstage.llm import jobs
 from dumpstage.llm.repeats import SuffixIndex, remove_repeats
 from dumpstage.llm.suffixes import find_anchors, repeated_stretches
+from dumpstage.llm.workspace import Workspace
 from tests.llm.corpus import documents, edited, odd_documents, prose, stored
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def covered_bytes(texts, window):
@@ -97,6 +98,20 @@ def test_levels_merge_like_a_binary_counter_and_leave_no_table(spark):
     assert not any(map(spark.catalog.tableExists, tables))
 
 
+def test_a_merge_scan_shuffles_no_level(spark, monkeypatch):
+    plans, write = {}, Workspace.write
+
+    def note_and_write(work, rows, label, **metrics):
+        plans[label] = plan_of(rows)
+        return write(work, rows, label, **metrics)
+
+    monkeypatch.setattr(Workspace, "write", note_and_write)
+    with SuffixIndex(spark, n_buckets=2) as index:
+        for doc_id in (1, 2):
+            index.add(documents(spark, [(doc_id, noise(500, 0))]))
+    assert "SortMergeJoin" in plans["ties"] and "Exchange" not in plans["ties"]
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, []), n_batches=2).count() == 0
 

@@ -8,8 +8,9 @@ import io
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
-from dumpstage.llm import jobs
+from dumpstage.llm import jobs, warc
 from dumpstage.llm.warc import quarantined_gaps, read_warc, write_warc
 from dumpstage.llm.warc_format import Gap, Record, record_bytes, salvage
 from tests.llm.corpus import documents, prose, stored, write_corpus
@@ -98,6 +99,20 @@ def test_payloads_survive_and_small_ones_are_never_revisits(spark, tmp_path):
     assert_rows(records.selectExpr("page_id", "record_type", "string(payload)"), expected)
 
 
+def test_a_writer_that_is_lost_halfway_doubles_no_record(spark, tmp_path, monkeypatch):
+    write_files = warc._write_files
+
+    def lost_at_first(batches, **options):
+        yield from write_files(batches, **options)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    monkeypatch.setattr(warc, "_write_files", lost_at_first)
+    pages = spark.range(50).selectExpr("id AS page_id", "'' AS url", "string(id % 20) AS html")
+    write_warc(pages, tmp_path)
+    assert_rows(read_warc(spark, tmp_path).select("page_id"), zip(range(50)))
+
+
 def test_reading_logs_gaps_and_goes_on(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record(0))[:50])
     (tmp_path / "dirty.warc").write_bytes(b"junk" + record(1))
