@@ -5,7 +5,8 @@
    their first few lists, the prefix. Most nodes are alone in all of those and drop out here.
 3. The others gather around the most typical node of their lists, their hub, in blocks of bounded
    size. Each block is joined with itself and its hub, which connects most of a large group.
-4. Any two blocks that still share a list across components are joined. This is exhaustive.
+4. Any two blocks that still share a list across components are joined. This is exhaustive. The
+   larger block is the host, and meets as many small guests in one task as fit there.
 
 A join counts collisions, confirms on the full shingle sets, and emits only links that connect
 something new. Pairs of documents are never rows.
@@ -19,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dumpstage.frames import named
@@ -30,8 +31,8 @@ from dumpstage.operators.graphs import components
 from dumpstage.operators.skew import balanced_join
 
 BLOCK_SHINGLES = 1 << 19
-# A short document counts as this many shingles, which bounds the documents in a block.
-_LEAST_WEIGHT = 1024
+# A short document counts as 1024 shingles, which bounds the documents in a block.
+_WEIGHT = "sum(greatest(n_shingles, 1024))"
 # The shingles of so much text stay in the processor's cache through all coordinates.
 _BYTES_AT_ONCE = 256 << 10
 
@@ -72,23 +73,28 @@ def _with_prefixes(nodes: DataFrame, rule: Resemblance, work: Workspace) -> Data
 
 
 def _hubs(prefixes: DataFrame, work: Workspace) -> DataFrame:
+    """The ``hub`` of each node that shares a list of its prefix.
+
+    A node on the fringe of a group is in few lists and sees only part of the group. Taking the
+    choice of the node that it chose brings a whole group to one hub.
+    """
     posted = prefixes.selectExpr("node", "struct(typicality, node) AS rank", "inline(prefix)")
     heads = posted.groupBy(*_LIST).agg(*named(head="max(rank)", n="count(1)")).where("n > 1")
     heads = work.keep(heads, "list heads")
     met = balanced_join(posted, heads, _LIST, "inner", counted_in=heads, weight="n")
-    return met.groupBy("node").agg(*named(hub="max(head).node"))
+    choices = work.keep(met.groupBy("node").agg(*named(chosen="max(head).node")), "choices")
+    return balanced_join(choices, choices.toDF("chosen", "hub"), ["chosen"]).drop("chosen")
 
 
 def _in_blocks(members: DataFrame, family: Sequence[str], block_shingles: int) -> DataFrame:
     """Deal the members of each family into as many ``block`` values as their size needs."""
-    weight = f"sum(greatest(n_shingles, {_LEAST_WEIGHT}))"
-    sizes = members.groupBy(*family).agg(*named(n_blocks=f"ceil({weight} / {block_shingles})"))
+    sizes = members.groupBy(*family).agg(*named(n_blocks=f"ceil({_WEIGHT} / {block_shingles})"))
     block = F.xxhash64(*family, F.pmod(F.xxhash64("node"), "n_blocks"))
     return balanced_join(members, sizes, family).withColumn("block", block).drop("n_blocks")
 
 
 def _join_tiles(tiles: DataFrame, rule: Resemblance) -> DataFrame:
-    """Links (``a``, ``b``) between the components in blocks ``low`` and ``high`` of each tile."""
+    """Links (``a``, ``b``) from each ``host`` block to its ``party`` of guests, or within it."""
 
     def join(key: tuple[pa.Scalar, pa.Scalar], rows: pa.Table) -> pa.Table:
         prefix = rows["coordinates"].combine_chunks()
@@ -99,28 +105,32 @@ def _join_tiles(tiles: DataFrame, rule: Resemblance) -> DataFrame:
             prefix.flatten().to_numpy(),
             rule,
         )
-        sides = sorted((rows["block"].to_numpy() == block.as_py() for block in key), key=np.sum)
+        at_home = rows["block"].to_numpy() == key[0].as_py()
+        sides = [at_home] * 2 if at_home.all() else sorted((at_home, ~at_home), key=np.sum)
         links = np.array([*tile.spanning_links(*sides, rows["component"].to_numpy())], np.int64)
         return pa.table([*links.reshape(-1, 2).T], ["a", "b"])
 
-    needed = ["low", "high", "block", "component", "text", "signature"]
+    needed = ["host", "party", "block", "component", "text", "signature"]
     tiles = tiles.selectExpr(*needed, "prefix.coordinate AS coordinates")
-    return tiles.groupBy("low", "high").applyInArrow(join, "a bigint, b bigint")
+    return tiles.groupBy("host", "party").applyInArrow(join, "a bigint, b bigint")
 
 
 def _links_around_hubs(suspects: DataFrame, rule: Resemblance, block_shingles: int) -> DataFrame:
     placed = _in_blocks(suspects.select("node", "hub", "n_shingles"), ["hub"], block_shingles)
     seats = placed.selectExpr("block", "explode(array(node, hub)) AS node").distinct()
     tiles = seats.join(suspects, "node")
-    return _join_tiles(tiles.select("*", *named(low="block", high="block", component="node")), rule)
+    return _join_tiles(tiles.select("*", *named(host="block", party="0", component="node")), rule)
 
 
 def _open_tiles(placed: DataFrame, work: Workspace) -> DataFrame:
-    """The pairs of blocks that have nodes of different components in one list."""
+    """Each ``host`` and smaller ``guest`` block with nodes of different components in one list."""
+    sizes = placed.groupBy("block").agg(*named(size=_WEIGHT))
     entries = work.keep(
         placed.selectExpr("block", "component", "typicality", "inline(prefix)")
         .groupBy(*_LIST, "block")
-        .agg(*named(least="min(component)", most="max(component)", weight="sum(typicality)")),
+        .agg(*named(least="min(component)", most="max(component)", weight="sum(typicality)"))
+        .join(sizes, "block")
+        .withColumn("block", F.struct("size", "block")),
         "blocks in lists",
     )
     mixed = (
@@ -136,7 +146,20 @@ def _open_tiles(placed: DataFrame, work: Workspace) -> DataFrame:
     return (
         balanced_join(entries, odd, _LIST, "inner")
         .where("least < other_most OR other_least < most")
-        .selectExpr("least(block, other) AS low", "greatest(block, other) AS high")
+        .selectExpr("greatest(block, other) AS host", "least(block, other) AS guest")
+        .distinct()
+    )
+
+
+def _seats(pairs: DataFrame, block_shingles: int) -> DataFrame:
+    """The ``block`` values that each ``party`` of each ``host`` brings together."""
+    others = F.expr("if(guest = host, 0, guest.size)")
+    arrived = F.sum(others).over(Window.partitionBy("host").orderBy("guest")) - others
+    party = F.when(F.expr("guest = host"), -1).otherwise(F.floor(arrived / block_shingles))
+    both = F.explode(F.array("host.block", "guest.block"))
+    return (
+        pairs.withColumn("party", party)
+        .select(F.col("host.block").alias("host"), "party", both.alias("block"))
         .distinct()
     )
 
@@ -158,7 +181,7 @@ def _leaders(
     tiles, measured = work.measure(_open_tiles(placed, work), "tiles", n="count(1)")
     if not measured["n"]:
         return first
-    seats = tiles.selectExpr("*", "explode(array_distinct(array(low, high))) AS block")
+    seats = _seats(tiles, block_shingles)
     seated = placed.select("node", "block", "component").join(suspects, "node").join(seats, "block")
     links, measured = work.measure(_join_tiles(seated, rule), "more links", n="count(1)")
     return components(first.toDF("a", "b").union(links), work) if measured["n"] else first
