@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from dumpstage.llm import tallies
 from dumpstage.llm.arrays import (
     Batches,
     bounds_of,
+    by_row_count,
     by_text_size,
     byte_strings,
     chained,
@@ -32,22 +34,24 @@ from dumpstage.llm.arrays import (
     to_varints,
 )
 from dumpstage.llm.automaton import END, BackoffAutomaton, Grams, unigram_probabilities
-from dumpstage.llm.words import split_words
+from dumpstage.llm.words import split_words, word_hashes
 from dumpstage.llm.workspace import Workspace
 
-_BLOCKS = """doc_ids array<bigint>, trains array<boolean>, lengths array<bigint>, hashes binary,
+_BLOCKS = """doc_ids array<bigint>, trains array<boolean>, lengths array<bigint>, words binary,
     tokens binary, n_tokens bigint, train_tokens bigint"""
 _SCORES = """doc_id bigint, trains boolean, n_tokens bigint, n_known bigint, train_tokens bigint,
     base_score double, score double"""
 
 
 def _to_blocks(batches: Batches, block_bytes: int) -> Batches:
+    """Blocks are packed here because several passes shuffle them. END is the empty word."""
     for batch in by_text_size(batches, block_bytes):
         words = split_words(byte_strings(batch["text"]))
         # Frequent words get the small numbers, which take one byte.
         by_frequency = np.argsort(-np.bincount(words.ids), kind="stable")
         numbers = np.argsort(by_frequency) + 1
         tokens = np.insert(numbers[words.ids], words.bounds[1:], END)
+        vocabulary = byte_strings(words.vocabulary.take(by_frequency))
         lengths = np.diff(words.bounds) + 1
         whole = partial(pa.ListArray.from_arrays, [0, len(batch)])
         yield pa.record_batch(
@@ -55,8 +59,8 @@ def _to_blocks(batches: Batches, block_bytes: int) -> Batches:
                 "doc_ids": whole(batch["doc_id"]),
                 "trains": whole(batch["trains"]),
                 "lengths": whole(lengths),
-                "hashes": [np.insert(words.vocabulary_hashes()[by_frequency], END, 1).tobytes()],
-                "tokens": [to_varints(tokens)[0].tobytes()],
+                "words": [zstandard.compress(b" ".join([b"", *vocabulary]))],
+                "tokens": [zstandard.compress(to_varints(tokens)[0], 1)],
                 "n_tokens": [len(tokens)],
                 "train_tokens": [lengths[batch["trains"].to_numpy(zero_copy_only=False)].sum()],
             }
@@ -70,8 +74,8 @@ class _Block:
         self.number, self.n_shards = row["block"][0].as_py(), n_shards
         self.doc_ids, self.trains = row["doc_ids"][0].values, row["trains"][0].values
         self.lengths = row["lengths"][0].values.to_numpy()
-        self.hashes = np.frombuffer(row["hashes"][0].as_py(), np.uint64)
-        self.tokens = from_varints(row["tokens"][0].as_py()).astype(np.int32)
+        self.hashes = word_hashes(zstandard.decompress(row["words"][0].as_py()).split(b" "))
+        self.tokens = from_varints(zstandard.decompress(row["tokens"][0].as_py())).astype(np.int32)
 
     def ngrams(self) -> Iterator[tuple[np.ndarray, Grams]]:
         """For the orders from one up: the distinct n-grams' hashes, and they with local counts."""
@@ -111,14 +115,14 @@ class _Block:
 
 
 def _ask_highest(batches: Batches, order: int, n_shards: int) -> Batches:
-    for batch in batches:
-        for i in range(len(batch)):
-            yield from _Block(batch[i : i + 1], n_shards).requests(None, order, order).to_batches()
+    for row in by_row_count(batches, 1):
+        yield from _Block(row, n_shards).requests(None, order, order).to_batches()
 
 
 def _count_orders(blocks: DataFrame, order: int, n_shards: int, work: Workspace) -> list[DataFrame]:
     """The stored replies for each order, from the highest down."""
-    asked = blocks.mapInArrow(partial(_ask_highest, order=order, n_shards=n_shards), tallies.REQUESTS)
+    ask_highest = partial(_ask_highest, order=order, n_shards=n_shards)
+    asked = blocks.mapInArrow(ask_highest, tallies.REQUESTS)
 
     def ask_below(replied: DataFrame, n: int) -> DataFrame:
         together = blocks.groupBy("block").cogroup(replied.groupBy("block"))

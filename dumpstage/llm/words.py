@@ -24,9 +24,13 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
     def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word, the same in every task."""
-        words = byte_strings(self.vocabulary)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        """The hash of each distinct word."""
+        return word_hashes(byte_strings(self.vocabulary))
+
+
+def word_hashes(words: Sequence[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every task."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def split_words(
