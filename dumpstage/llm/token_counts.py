@@ -31,7 +31,7 @@ MAX_VOCABULARY_BYTES = 64 << 20
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The matcher inside tiktoken runs out of stack on a piece of a million characters.
 _SAFE_LENGTH = 500_000
-_LENGTHS_PER_BAND = 1024
+_LENGTHS_PER_BAND = 128
 
 _Counter = Callable[[str], int]
 
