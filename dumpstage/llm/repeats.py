@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dumpstage.frames import named, union_all
+from dumpstage.frames import estimated_bytes, named, union_all
 from dumpstage.llm.arrays import Batches, by_row_count, by_text_size, byte_strings, united
 from dumpstage.llm.suffixes import HEAD_BYTES, find_anchors, repeated_stretches
 from dumpstage.llm.workspace import STEP_SETTINGS, Workspace, digest, document_key
@@ -36,6 +36,7 @@ MAX_GROUP = 512
 _ROWS_AT_ONCE = 2048
 _BYTES_AT_ONCE = 2 << 20
 _SPLIT = 8
+_BYTES_PER_BUCKET = 32 << 20
 
 _ENTRIES = """doc binary, start int, end int, place int, head binary, is_indexed boolean,
     is_tied boolean"""
@@ -302,7 +303,11 @@ def remove_repeats(
     number of steps in which the index is built.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    with SuffixIndex(docs.sparkSession, min_bytes, max_group=max_group) as index:
+    spark = docs.sparkSession
+    # Adaptive execution cannot coalesce buckets, so a small corpus gets fewer than a shuffle has.
+    needed = spark.sparkContext.defaultParallelism + estimated_bytes(docs) // _BYTES_PER_BUCKET
+    n_buckets = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    with SuffixIndex(spark, min_bytes, n_buckets, max_group) as index:
         for batch in range(n_batches):
             index.add(docs.where(F.pmod(F.xxhash64("doc_id"), n_batches) == batch))
         spans = (
@@ -311,6 +316,6 @@ def remove_repeats(
             .agg(*named(spans="collect_set(struct(start, end))"))
             .selectExpr("doc", "spans.start AS starts", "spans.end AS ends")
         )
-        spans = Workspace(docs.sparkSession).keep(spans, "repeated spans")
+        spans = Workspace(spark).keep(spans, "repeated spans")
     schema = "doc_id bigint, removed array<struct<start: int, end: int>>, kept binary"
     return balanced_join(_texts(docs), spans, ["doc"]).mapInArrow(_cut_out, schema)
