@@ -3,7 +3,8 @@
 1. Equal vectors become one node with a weight.
 2. K-means cuts the nodes of a label into cells, level by level. A node near a border also joins
    the cell beyond it. A cell that stays too large, such as a clump of near copies, is dealt into
-   shards, all of which are searched for all of its nodes.
+   shards, which are searched for each other's nodes. Nodes within half a link of its centre are a
+   clique by the triangle inequality, so their shards need only meet those of the other nodes.
 3. Every shard builds a robust-pruned graph, and each node's adjacency lists are united.
 4. Every node is searched for from the medoids, with an expanding range, and hits are verified.
    Tasks emit counts and spanning links, never the pairs.
@@ -13,7 +14,9 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -32,6 +35,8 @@ from dumpstage.operators.skew import balanced_join
 _SAMPLE_PER_CENTRE = 32
 _ROWS_AT_ONCE = 2048
 _ATTEMPTS = 3
+# Far more than rounding can move a cosine, so no pair of a clique falls below the threshold.
+_MARGIN = 1e-9
 
 # A node in a cell. Its draw is a hash of its vector, which makes every choice repeatable.
 _MEMBER = ["node", "draw", "cell", "vector"]
@@ -105,10 +110,10 @@ def _split_cells(
     return together.applyInArrow(assign, members.schema).unionByName(untouched)
 
 
-def _in_shards(
+def _in_cells(
     nodes: DataFrame, min_cosine: float, index: GraphIndex, work: Workspace
-) -> DataFrame:
-    """A row for each ``cell`` of each node, with its ``shard`` among the cell's ``n_shards``."""
+) -> tuple[DataFrame, DataFrame]:
+    """A row for each ``cell`` of each node, and the ``count`` of the cells that stay too large."""
     members, reach = nodes.select(*_MEMBER), index.shard_size
     largest_label = None
     while True:
@@ -116,13 +121,71 @@ def _in_shards(
         large, measured = work.measure(large, "large cells", most="coalesce(max(count), 0)")
         largest_label = largest_label or measured["most"]
         if not measured["most"] or reach >= largest_label:
-            break
+            return members, large
         members = work.keep(_split_cells(members, large, min_cosine, index), "cells")
         reach *= max(2, index.fan_out // (2 * index.overlap))
-    return balanced_join(members, large, ["cell"], counted_in=large, weight="count").selectExpr(
+
+
+def _cliques(
+    members: DataFrame, large: DataFrame, nodes: DataFrame, min_cosine: float, work: Workspace
+) -> DataFrame:
+    """The links, in the form of ``_search``, among the nodes close to the centre of a large cell.
+
+    A node is in one clique at most, and ``joins`` the least node of that.
+    """
+
+    def middle(sample: pa.Table) -> pa.Table:
+        centre = np.median(graphs.unit(matrix(sample["vector"])), axis=0).tolist()
+        return sample.select(["cell"])[:1].append_column("centre", [[centre]])
+
+    in_large = partial(balanced_join, members, keys=["cell"], counted_in=large, weight="count")
+    sample = in_large(large).where(f"pmod(xxhash64(draw, cell), count) < {_SAMPLE_PER_CENTRE}")
+    centres = sample.groupBy("cell").applyInArrow(middle, "cell string, centre array<double>")
+    dot = "aggregate(zip_with({}, {}, (x, y) -> x * y), 0D, (total, term) -> total + term)".format
+    lengths = f"sqrt({dot('vector', 'vector')}) * sqrt({dot('centre', 'centre')})"
+    cosine = F.expr(f"nanvl(try_divide({dot('vector', 'centre')}, {lengths}), 0)")
+    half_a_link = math.sqrt((1 + min_cosine) / 2) + _MARGIN
+    close = work.keep(
+        in_large(work.keep(centres, "centres"), how="inner")
+        .where(cosine >= half_a_link)
+        .groupBy("node")
+        .agg(*named(cell="min(cell)"))
+        .join(nodes.select("node", "copies"), "node"),
+        "close nodes",
+    )
+    sizes = close.groupBy("cell").agg(*named(joins="min(node)", n="count(1)", total="sum(copies)"))
+    cliques = balanced_join(close, work.keep(sizes, "clique sizes"), ["cell"])
+    links = cliques.selectExpr("node", "joins", "n - 1 AS n_nodes", "total - copies AS n_rows")
+    return work.keep(links, "cliques")
+
+
+def _in_shards(
+    members: DataFrame, large: DataFrame, cliques: DataFrame, index: GraphIndex, work: Workspace
+) -> DataFrame:
+    """Each member's ``shard`` in its cell, and how many of the first shards it meets: ``n_met``.
+
+    The largest clique in a large cell fills the last shards, which do not meet each other.
+    """
+    members = members.join(cliques.select("node", "joins"), "node", "left")
+    plans = (
+        members.groupBy("cell", "joins")
+        .agg(*named(n="count(joins)"))
+        .groupBy("cell")
+        .agg(*named(main="max(struct(n, joins))"))
+        .join(large, "cell")
+        .selectExpr(
+            "cell",
+            "main.joins AS main_clique",
+            f"ceil(main.n / {index.shard_size}) AS n_tight",
+            f"ceil((count - main.n) / {index.shard_size}) AS n_loose",
+        )
+    )
+    plans, draw = work.keep(plans, "shard plans"), "xxhash64(cell, draw)"
+    return balanced_join(members, plans, ["cell"], counted_in=large, weight="count").selectExpr(
         *_MEMBER,
-        f"coalesce(ceil(count / {index.shard_size}), 1) AS n_shards",
-        "pmod(xxhash64(cell, draw), n_shards) AS shard",
+        "if(joins = main_clique, n_loose, coalesce(n_loose + n_tight, 1)) AS n_met",
+        f"""if(joins = main_clique,
+            n_loose + pmod({draw}, n_tight), pmod({draw}, coalesce(n_loose, 1))) AS shard""",
     )
 
 
@@ -136,11 +199,11 @@ def _united_graph(shards: DataFrame, index: GraphIndex) -> DataFrame:
         edges = graphs.build_graph(points, starts, index.degree, index.beam, index.alpha)
         bounds = np.append(0, np.cumsum((edges >= 0).sum(axis=1))).astype(np.int32)
         neighbours = pa.ListArray.from_arrays(bounds, rows["node"].to_numpy()[edges[edges >= 0]])
-        rows = rows.select(["node", "cell", "shard", "n_shards"])
+        rows = rows.select(["node", "cell", "shard", "n_met"])
         is_medoid = pa.array(np.isin(np.arange(len(points)), starts))
         return rows.append_column("is_medoid", is_medoid).append_column("neighbours", neighbours)
 
-    schema = """node bigint, cell string, shard bigint, n_shards bigint, is_medoid boolean,
+    schema = """node bigint, cell string, shard bigint, n_met bigint, is_medoid boolean,
         neighbours array<bigint>"""
     return (
         shards.groupBy("cell", "shard")
@@ -149,7 +212,7 @@ def _united_graph(shards: DataFrame, index: GraphIndex) -> DataFrame:
         .agg(
             *named(
                 neighbours="array_distinct(flatten(collect_list(neighbours)))",
-                seats="collect_list(struct(cell, shard, n_shards, is_medoid))",
+                seats="collect_list(struct(cell, shard, n_met, is_medoid))",
             )
         )
     )
@@ -193,7 +256,10 @@ def _least_reachable(ends: np.ndarray, n_nodes: int) -> np.ndarray:
 
 
 def _search(graph: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame:
-    """For each pair of a cell's shards, each linked node's counts and a node it is connected to."""
+    """For any two shards that meet, each linked node's counts and a node that it ``joins``.
+
+    Links within a ``clique`` are left out.
+    """
 
     def search(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("shard", "ascending"), ("draw", "ascending")])
@@ -203,6 +269,7 @@ def _search(graph: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame
             hits = np.triu(hits | hits.T, 1)
         else:
             hits |= _found_in(low, high, min_cosine, index.beam).T
+        hits &= low["clique"].to_numpy()[:, None] != high["clique"].to_numpy()
         ends = np.array(np.nonzero(hits & ~_met_earlier(low, high)), np.int32)
         ends[1] += len(rows) - len(high)
         nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
@@ -213,9 +280,10 @@ def _search(graph: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame
 
     tiles = (
         graph.selectExpr("*", "inline(seats)")
-        .selectExpr("*", "explode(sequence(0, n_shards - 1)) AS other")
+        .where("n_met > 0")
+        .selectExpr("*", "explode(sequence(0, n_met - 1)) AS other")
         .selectExpr(
-            "* EXCEPT (seats, other, n_shards)",
+            "* EXCEPT (seats, other, n_met)",
             "least(shard, other) AS low",
             "greatest(shard, other) AS high",
             "filter(seats.cell, name -> name < cell) AS earlier",
@@ -225,6 +293,20 @@ def _search(graph: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame
     return tiles.groupBy("cell", "low", "high").applyInArrow(search, schema)
 
 
+def _links(nodes: DataFrame, min_cosine: float, index: GraphIndex, work: Workspace) -> DataFrame:
+    """Build the index, and store what its search and its cliques give."""
+    members, large = _in_cells(nodes, min_cosine, index, work)
+    cliques = _cliques(members, large, nodes, min_cosine, work)
+    graph = (
+        _united_graph(_in_shards(members, large, cliques, index, work), index)
+        .join(nodes.select("node", "draw", "copies", "vector"), "node")
+        .join(cliques.select("node", "joins"), "node", "left")
+        .selectExpr("* EXCEPT (joins)", "coalesce(joins, node) AS clique")
+    )
+    searched = work.keep(_search(work.keep(graph, "graph"), min_cosine, index), "links")
+    return searched.unionByName(cliques)
+
+
 def _true_links(nodes: DataFrame, sample: pa.Table, min_cosine: float) -> int:
     """The number of links of the sampled nodes, by comparing them with all nodes."""
     by_cell = {}
@@ -255,9 +337,7 @@ def _audited_search(
     true_links = _true_links(nodes, sample, min_cosine)
     sampled = F.broadcast(work.spark.createDataFrame(sample.select(["node"])))
     for _ in range(_ATTEMPTS):
-        graph = _united_graph(_in_shards(nodes, min_cosine, index, work), index)
-        graph = graph.join(nodes.select("node", "draw", "copies", "vector"), "node")
-        found = work.keep(_search(work.keep(graph, "graph"), min_cosine, index), "links")
+        found = _links(nodes, min_cosine, index, work)
         audited = found.join(sampled, "node").agg(*named(n="coalesce(sum(n_nodes), 0)")).first().n
         recall = min(audited / true_links, 1.0) if true_links else 1.0
         if recall >= index.min_recall:

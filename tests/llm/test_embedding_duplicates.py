@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from dumpstage.llm import jobs
+from dumpstage.llm import embedding_duplicates, jobs
 from dumpstage.llm import proximity_graph as graphs
 from dumpstage.llm.embedding_duplicates import GraphIndex, group_similar_vectors
 from tests.llm.corpus import documents, least_ids, stored
@@ -61,6 +61,23 @@ def test_recall_over_levels_of_cells_and_a_clump_larger_than_a_shard(spark, with
     assert links[true_links == 1].mean() >= 0.95 and (least == true_least).mean() >= 0.98
 
 
+def test_a_tight_clump_is_counted_exactly_without_pairing_its_shards(spark, monkeypatch):
+    visits, search = [], embedding_duplicates._search
+
+    def count_and_search(graph, *settings):
+        visits.append(graph.selectExpr("inline(seats)").selectExpr("sum(n_met)").first()[0])
+        return search(graph, *settings)
+
+    monkeypatch.setattr(embedding_duplicates, "_search", count_and_search)
+    vectors = planted(10, 2_000, 3)
+    fringe = vectors[0] + 0.2 * np.random.default_rng(4).normal(size=(10, 32))
+    vectors = [*vectors.tolist(), *fringe.tolist(), *vectors[[30, 30, 31]].tolist()]
+    rows = [(i, vector, 0) for i, vector in enumerate(vectors)]
+    groups = group_similar_vectors(documents(spark, rows, SCHEMA), index=GraphIndex(shard_size=64))
+    assert_rows(groups.drop("audited_recall"), expected_groups(rows))
+    assert sum(visits) <= 2 * len(rows)
+
+
 def test_a_search_that_fails_its_audit_is_widened(spark):
     rows = [(i, vector, 0) for i, vector in enumerate(planted(400, 0, 1).tolist())]
     index = GraphIndex(shard_size=32, overlap=1, min_recall=0.97)
