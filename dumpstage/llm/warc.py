@@ -12,21 +12,31 @@ import json
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from dumpstage.frames import named
+from dumpstage.frames import named, union_all
 from dumpstage.llm.arrays import Batches
-from dumpstage.llm.warc_format import Gap, Record, payload_of, record_bytes, salvage, sha1_label
+from dumpstage.llm.warc_format import (
+    Gap,
+    Record,
+    end_of_salvage,
+    first_record,
+    payload_of,
+    record_bytes,
+    salvage,
+    sha1_label,
+)
 from dumpstage.llm.workspace import Workspace, digest
 from dumpstage.operators.skew import balanced_join
 from dumpstage.storage.paths import Location, locate, qualified, verbatim
@@ -37,6 +47,7 @@ _HTTP_HEAD = (
 )
 _GZIP_LEVEL = 3
 _BYTES_AT_ONCE = 8 << 20
+_STRETCH = ("path", "start", "stop")
 
 _SCANNED = pa.schema(
     {
@@ -179,11 +190,51 @@ def _as_row(found: Record | Gap) -> dict:
     }
 
 
-def _scan_file(uri: str) -> Iterator[pa.RecordBatch]:
+def _opened(uri: str) -> BinaryIO:
     file_system, path = locate(uri)
+    return io.BufferedReader(file_system.open_input_file(path), 1 << 20)
+
+
+def _place_in_stretch(find: Callable[[BinaryIO, int, int], int | None]) -> Column:
+    def place(uri: str, start: int, stop: int) -> int | None:
+        with _opened(uri) as file:
+            return find(file, start, stop)
+
+    def places(paths: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+        found = map(place, paths.to_pylist(), starts.to_pylist(), stops.to_pylist())
+        return pa.array(found, pa.int64())
+
+    return F.arrow_udf(places, "bigint")(*_STRETCH)
+
+
+def _stretches(files: DataFrame, split_bytes: int) -> DataFrame:
+    """Stretches of the files, one to a task, whose scans add up to those of the whole files.
+
+    Each is first taken to start at its first valid record. That may be one which a longer record
+    only quotes, so a stretch that does not start where the one before it ends is walked again.
+    """
+    with Workspace(files.sparkSession) as work:
+        cuts = files.selectExpr("path", f"explode(sequence(0, length - 1, {split_bytes})) AS start")
+        cuts = cuts.withColumn("stop", F.col("start") + split_bytes)
+        cuts, counted = work.measure(cuts, "cuts", n="count(1)")
+        n_tasks = counted["n"]
+        guess = F.when(F.col("start") > 0, _place_in_stretch(first_record)).otherwise(0)
+        pending = work.keep(cuts.repartition(n_tasks).withColumn("start", guess), "starts").dropna()
+        settled, entry = [], F.lag("end", 1, 0).over(Window.partitionBy("path").orderBy("stop"))
+        while counted["n"]:
+            walked = pending.repartition(counted["n"])
+            walked = walked.withColumn("end", _place_in_stretch(end_of_salvage))
+            walked = union_all([walked, *settled]).withColumn("entry", entry)
+            walked, counted = work.measure(walked, "walks", n="count(if(entry <> start, 1, NULL))")
+            settled = [walked.where("entry = start").drop("entry")]
+            pending = walked.where("entry <> start").selectExpr("path", "entry AS start", "stop")
+        return work.hand_over(walked.select(*_STRETCH), "stretches").repartition(n_tasks)
+
+
+def _scan_stretch(uri: str, start: int, stop: int) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    with io.BufferedReader(file_system.open_input_file(path), 1 << 20) as file:
-        for found in salvage(file):
+    with _opened(uri) as file:
+        for found in salvage(file, start, stop):
             rows.append({"path": uri} | _as_row(found))
             held += len(rows[-1].get("payload") or b"") + 1024
             if held >= _BYTES_AT_ONCE:
@@ -192,24 +243,31 @@ def _scan_file(uri: str) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(rows, _SCANNED)
 
 
-def read_warc(spark: SparkSession, folder: Location) -> DataFrame:
+def read_warc(spark: SparkSession, folder: Location, split_bytes: int = 2 << 30) -> DataFrame:
     """The records and the quarantined gaps of all ``.warc`` and ``.warc.gz`` files in a folder.
 
     Every row has a ``path`` and the byte range from ``start`` to ``end``. A gap has only a
     ``gap_reason`` besides: bad_gzip, no_version_line, bad_header, bad_length, bad_digest or
     truncated. A record has ``record_type``, ``record_id``, ``refers_to``, ``url``, ``date``,
     ``page_id``, ``payload_digest`` and, unless it is a revisit, its ``payload``. Damage never fails
-    the read. Each file is one task's work, and empty files and folders give no rows.
+    the read, and empty files and folders give no rows.
+
+    A file of more than ``split_bytes`` is shared among tasks. That gives the same rows, at the
+    price of a first pass, made in this call, to prove where each task has to start.
     """
 
     def scan(batches: Batches) -> Batches:
         for batch in batches:
-            for uri in batch["path"].to_pylist():
-                yield from _scan_file(uri)
+            for stretch in batch.to_pylist():
+                yield from _scan_stretch(*stretch.values())
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    paths = files.load(verbatim(qualified(spark, folder))).select("path")
-    scanned = paths.mapInArrow(scan, from_arrow_schema(_SCANNED))
+    files = files.load(verbatim(qualified(spark, folder))).select("path", "length")
+    is_large = F.col("length") > split_bytes
+    stretches = files.where(~is_large).selectExpr("path", "0L AS start", "length AS stop")
+    if not files.where(is_large).isEmpty():
+        stretches = stretches.unionByName(_stretches(files.where(is_large), split_bytes))
+    scanned = stretches.mapInArrow(scan, from_arrow_schema(_SCANNED))
     return scanned.withColumn("page_id", F.col("page_id").try_cast("bigint"))
 
 

@@ -23,6 +23,7 @@ _MANDATORY = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 _BLANK_LINE = b"\r\n\r\n"
 _CHUNK = 1 << 14
+_PIECE = 1 << 20
 
 
 class Record(NamedTuple):
@@ -94,16 +95,26 @@ def _read_headers(stream: BinaryIO) -> dict[str, str]:
     return headers
 
 
+def _read_closing(stream: BinaryIO) -> None:
+    if (closing := stream.read(len(_BLANK_LINE))) != _BLANK_LINE:
+        raise _Damaged("bad_length" if len(closing) == len(_BLANK_LINE) else "truncated")
+
+
 def _read_record(stream: BinaryIO) -> tuple[dict[str, str], bytes]:
     headers = _read_headers(stream)
-    # The stated length may be absurd, so memory is taken only for bytes that exist.
     pieces, missing = [], int(headers["content-length"])
-    while missing and (piece := stream.read(min(missing, 1 << 20))):
+    # The stated length may be absurd. A member's end stops it, but in a plain file it would
+    # swallow all later records, so there the closing line is looked at first.
+    if missing > _PIECE and stream.seekable():
+        here = stream.tell()
+        stream.seek(min(here + missing, stream.seek(0, io.SEEK_END)))
+        _read_closing(stream)
+        stream.seek(here)
+    while missing and (piece := stream.read(min(missing, _PIECE))):
         pieces.append(piece)
         missing -= len(piece)
-    block, closing = b"".join(pieces), stream.read(len(_BLANK_LINE))
-    if closing != _BLANK_LINE:
-        raise _Damaged("bad_length" if len(closing) == len(_BLANK_LINE) else "truncated")
+    _read_closing(stream)
+    block = b"".join(pieces)
     if _digest_differs(headers.get("warc-block-digest", ""), block):
         raise _Damaged("bad_digest")
     return headers, block
@@ -164,15 +175,20 @@ def _next_start(file: BinaryIO, place: int, size: int) -> int:
     return size
 
 
-def salvage(file: BinaryIO) -> Iterator[Record | Gap]:
-    """Every valid record of a seekable file, and a gap for each stretch of other bytes."""
+def salvage(file: BinaryIO, start: int = 0, stop: int | None = None) -> Iterator[Record | Gap]:
+    """Every valid record of a seekable file, and a gap for each stretch of other bytes.
+
+    The scan goes from ``start`` up to the first valid record that starts at or after ``stop``.
+    """
     size = file.seek(0, io.SEEK_END)
-    place, sound_until, reason = 0, 0, None
+    place, sound_until, reason = start, start, None
     while place < size:
         try:
             for record in _records_at(file, place):
                 if reason:
                     yield Gap(min(sound_until, place), place, reason)
+                if stop is not None and place >= stop:
+                    return
                 yield record
                 sound_until, reason = record.end, None
             place = sound_until
@@ -181,3 +197,22 @@ def salvage(file: BinaryIO) -> Iterator[Record | Gap]:
             place = _next_start(file, place + 1, size)
     if reason:
         yield Gap(sound_until, size, reason)
+
+
+def first_record(file: BinaryIO, start: int, stop: int) -> int | None:
+    """The first place between two others at which a valid record starts, if only a quoted one."""
+    stop = min(stop, file.seek(0, io.SEEK_END))
+    while (start := _next_start(file, start, stop)) < stop:
+        try:
+            return next(_records_at(file, start)).start
+        except _Damaged:
+            start += 1
+    return None
+
+
+def end_of_salvage(file: BinaryIO, start: int, stop: int) -> int:
+    """The place from which the scan of the next stretch has to go on."""
+    end = start
+    for found in salvage(file, start, stop):
+        end = found.end
+    return end

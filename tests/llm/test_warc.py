@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +15,7 @@ from dumpstage.llm import jobs, warc
 from dumpstage.llm.warc import quarantined_gaps, read_warc, write_warc
 from dumpstage.llm.warc_format import Gap, Record, record_bytes, salvage
 from tests.llm.corpus import documents, prose, stored, write_corpus
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 # Made-up pages, among them one that quotes a record and one whose url tries to add a header.
 PAGES = [
@@ -89,6 +90,30 @@ def test_a_file_packed_as_a_whole_gives_its_records_up_to_a_cut():
     assert numbers == list(range(len(numbers))) and len(numbers) > 900 and gap.reason == "truncated"
 
 
+def test_a_false_length_does_not_pull_the_rest_of_a_plain_file_into_memory():
+    headers = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:1>", "WARC-Date": "2020"}
+    damaged = record(0).replace(b"Content-Length: ", b"Content-Length: 30000")
+    file = io.BytesIO(damaged + record_bytes(headers, bytes(1_100_000)) * 30)
+    tracemalloc.start()
+    kinds = [type(found) for found in salvage(file)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kinds == [Gap, *[Record] * 30] and peak < 10_000_000
+
+
+def test_files_that_tasks_share_give_the_rows_of_whole_files(spark, tmp_path):
+    headers = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:99>", "WARC-Date": "2020"}
+    quoting = record_bytes(headers, b"".join(map(record, range(50, 58))))
+    parts = [record(0), quoting, record(1), record(2)[:90], record(3), b"junk" * 600, record(4)]
+    (tmp_path / "plain.warc").write_bytes(b"".join([b"junk" * 400, *parts, b"junk"]))
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, parts))[:-9])
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(map(record, range(30)))))
+    (tmp_path / "small.warc").write_bytes(record(5))
+    shared = read_warc(spark, tmp_path, split_bytes=1_200)
+    assert shared.rdd.getNumPartitions() > 10
+    assert_rows(shared, rows_of(read_warc(spark, tmp_path)))
+
+
 def test_payloads_survive_and_small_ones_are_never_revisits(spark, tmp_path):
     pages = documents(spark, PAGES, "page_id bigint, url string, html string")
     files = write_warc(pages, tmp_path / "a [b]", min_revisit_bytes=12, file_bytes=1).collect()
