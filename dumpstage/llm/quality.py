@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dumpstage.llm.arrays import bounds_of, byte_strings, chained, portions, ranges, scrambled
 from dumpstage.llm.words import Words, split_words
-from dumpstage.llm.workspace import unused_name
+from dumpstage.llm.workspace import Workspace, digest, unused_name
 
 # A word that ends every text, so that none is without features. UTF-8 never has this byte.
 _END = b"\xff"
@@ -133,6 +133,7 @@ class SubwordClassifier:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, settings: Training) -> pa.Table:
+    """The examples are chosen by their sizes, so no task gathers texts that will not fit."""
     draw = [F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id", "label"]
     chosen = (
         labels.where(F.col("label").between(0, settings.n_classes - 1))
@@ -142,18 +143,26 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: Training) -> pa.Table:
         .orderBy(*draw)
         .limit(settings.max_rows)
     )
-    so_far = Window.orderBy(*draw, "text").rowsBetween(Window.unboundedPreceding, 0)
-    return (
+    labelled = (
         docs.selectExpr("doc_id", "coalesce(text, '') AS text")
         .join(F.broadcast(chosen), "doc_id")
-        .where(F.octet_length("text") <= settings.max_bytes)
-        .orderBy(*draw, "text")
-        .limit(settings.max_rows)
-        .withColumn("bytes_so_far", F.sum(F.octet_length("text")).over(so_far))
-        .where(F.col("bytes_so_far") <= settings.max_bytes)
-        .select("text", "label")
-        .toArrow()
+        .withColumns({"size": F.octet_length("text"), "content": digest("text")})
+        .where(F.col("size") <= settings.max_bytes)
+        .withColumn("example", F.monotonically_increasing_id())
     )
+    so_far = Window.orderBy(*draw, "content").rowsBetween(Window.unboundedPreceding, 0)
+    with Workspace(docs.sparkSession) as work:
+        labelled = work.keep(labelled, "labelled texts")
+        fitting = (
+            labelled.drop("text")
+            .orderBy(*draw, "content")
+            .limit(settings.max_rows)
+            .withColumns({"place": F.count("*").over(so_far), "used": F.sum("size").over(so_far)})
+            .where(F.col("used") <= settings.max_bytes)
+            .select("example", "place")
+        )
+        sample = labelled.join(F.broadcast(fitting), "example").select("text", "label", "place")
+        return sample.toArrow().sort_by("place")
 
 
 def train_classifier(

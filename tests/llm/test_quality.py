@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
-from dumpstage.llm import jobs
+from dumpstage.llm import jobs, quality
 from dumpstage.llm.quality import Training, classify, keep_accepted, train_classifier
 from tests.llm.corpus import documents, odd_documents, prose, stored, write_corpus
 from tests.support import assert_rows, plan_of, rows_of
@@ -45,6 +45,23 @@ def test_odd_rows_and_labels(spark):
     assert_rows(kept.select("doc_id", "score"), [(i, "extra") for i, p in scores if p >= 0.5])
 
 
+def test_the_sample_is_chosen_by_size_before_any_text_is_gathered(spark, monkeypatch):
+    texts = [prose(200, i) for i in range(200)]
+    docs = documents(spark, [*enumerate(texts), (200, "too long " * 5_000)])
+    plans, fetch = [], type(docs).toArrow
+
+    def note_and_fetch(rows):
+        plans.append(plan_of(rows))
+        return fetch(rows)
+
+    monkeypatch.setattr(type(docs), "toArrow", note_and_fetch)
+    labels = documents(spark, [(i, i % 2) for i in range(201)], LABELS)
+    sample = quality._sample(docs, labels, Training(max_bytes=20_000))["text"].to_pylist()
+    assert set(sample) <= set(texts) and 19_000 < sum(map(len, sample)) <= 20_000
+    gathering = [step for step in plans[0].splitlines() if "TakeOrdered" in step]
+    assert gathering and not any("text#" in step for step in gathering)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a"), (2, None)]])
 def test_without_labels_nothing_is_rejected(spark, rows):
     model = train_classifier(documents(spark, rows), documents(spark, [], LABELS))
