@@ -119,7 +119,9 @@ def _ask_highest(batches: Batches, order: int, n_shards: int) -> Batches:
         yield from _Block(row, n_shards).requests(None, order, order).to_batches()
 
 
-def _count_orders(blocks: DataFrame, order: int, n_shards: int, work: Workspace) -> list[DataFrame]:
+def _count_orders(
+    blocks: DataFrame, order: int, n_shards: int, n_parties: int, work: Workspace
+) -> list[DataFrame]:
     """The stored replies for each order, from the highest down."""
     ask_highest = partial(_ask_highest, order=order, n_shards=n_shards)
     asked = blocks.mapInArrow(ask_highest, tallies.REQUESTS)
@@ -132,7 +134,7 @@ def _count_orders(blocks: DataFrame, order: int, n_shards: int, work: Workspace)
 
     replied = []
     for n in range(order, 0, -1):
-        replies = tallies.replies(ask_below(replied[-1], n) if replied else asked)
+        replies = tallies.replies(ask_below(replied[-1], n) if replied else asked, n_parties)
         replied.append(work.keep(replies.withColumn("n", F.lit(n)), f"counts of order {n}"))
     return replied
 
@@ -145,6 +147,7 @@ def score_texts(
     discount: float = 0.9,
     block_bytes: int = 5 << 20,
     shard_keys: int = 1 << 20,
+    party_blocks: int = 1 << 20,
 ) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text``) by a model of the rows where ``trains``.
 
@@ -153,6 +156,9 @@ def score_texts(
     of all ``train_tokens``, and the text's log10 probability under the unigram model
     (``base_score``) and under the model of the given ``order`` (``score``).
 
+    A task scores ``block_bytes`` of text at once, and sums about ``shard_keys`` n-grams from at
+    most about ``party_blocks`` blocks, however frequent one is. None of the three changes a score.
+
     A null or empty text is the end token alone. A row where ``trains`` is null does not train.
     Repeated rows each count and are each scored, null ids stay, and other columns are ignored.
     Without training rows every token is the unknown one, so all scores are 0.
@@ -167,11 +173,13 @@ def score_texts(
         blocks, corpus = work.measure(
             blocks.withColumn("block", F.monotonically_increasing_id()),
             "token blocks",
+            n_blocks="count(1)",
             n_tokens="coalesce(sum(n_tokens), 0)",
             train_tokens="coalesce(sum(train_tokens), 0)",
         )
         n_shards, train_tokens = corpus["n_tokens"] // shard_keys + 1, corpus["train_tokens"]
-        replied = _count_orders(blocks, order, n_shards, work)
+        n_parties = corpus["n_blocks"] // party_blocks + 1
+        replied = _count_orders(blocks, order, n_shards, n_parties, work)
         n_types = replied[-1].agg(*named(n="coalesce(sum(n_first), 0)")).first().n
 
         def score(row: pa.Table, replies: pa.Table) -> pa.Table:

@@ -3,7 +3,8 @@
 A block of a million tokens has about as many distinct n-grams. As rows of a join they would cost
 several times the corpus in shuffle files. Instead a block sends each shard one row with its keys
 for that shard, and the shard answers with the sums alone, in the order in which it was asked. A
-block asks for a key only once, so even the most frequent key has just one entry per block.
+block asks for a key only once, so even the most frequent key has just one entry per block. Where
+that is still too many for a task, blocks form parties, and a party asks once for all its blocks.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dumpstage.llm.arrays import binary_slices, bounds_of, byte_strings, from_varints, to_varints
 
@@ -51,27 +53,54 @@ def requests(block: int, keys: np.ndarray, amounts: list[np.ndarray], n_shards:
     )
 
 
-def _add_up(asked: pa.Table) -> pa.Table:
-    asked = asked.sort_by("block")
-    codes, _ = pd.factorize(np.frombuffer(b"".join(byte_strings(asked["keys"])), np.uint64))
-    # Codes are given out in order of appearance, so a key is new where their maximum rises.
-    is_first = np.diff(np.maximum.accumulate(codes), prepend=-1)
-    amounts = _unpacked(asked["numbers"], len(codes)).T
-    sums = [np.bincount(codes, amount).astype(np.int64)[codes] for amount in amounts]
-    bounds = bounds_of(pc.binary_length(asked["keys"]).to_numpy() // 8)
-    return pa.table(
-        {
-            "shard": asked["shard"],
-            "block": asked["block"],
-            "numbers": _packed(np.column_stack([sums[0] << 1 | is_first, *sums[1:]]), bounds),
-            "n_first": np.add.reduceat(is_first * (sums[0] > 0), bounds[:-1]),
-        }
-    )
-
-
-def replies(asked: DataFrame) -> DataFrame:
-    """The ``REPLIES`` to the requests of all blocks."""
-    return asked.groupBy("shard").applyInArrow(_add_up, REPLIES)
+class _Tally:
+    """The requests that some blocks have sent to one shard, summed by key."""
+
+    def __init__(self, asked: pa.Table):
+        self.asked = asked.sort_by("block")
+        keys = np.frombuffer(b"".join(byte_strings(self.asked["keys"])), np.uint64)
+        self.codes, self.keys = pd.factorize(keys)
+        amounts = _unpacked(self.asked["numbers"], len(keys)).T
+        sums = [np.bincount(self.codes, amount) for amount in amounts]
+        self.sums = np.column_stack(sums).astype(np.int64)
+
+    def joint_request(self) -> pa.Table:
+        """One request in the name of the blocks' party."""
+        return pa.table(
+            {
+                "shard": self.asked["shard"][:1],
+                "block": self.asked["party"][:1],
+                "keys": [self.keys.tobytes()],
+                "numbers": _packed(self.sums, np.array([0, len(self.keys)])),
+            }
+        )
+
+    def replies(self, to_party: pa.Table | None = None) -> pa.Table:
+        """Each block's reply, from these sums or from the reply to the joint request."""
+        # Codes are given out in order of appearance, so a key is new where their maximum rises.
+        is_first = np.diff(np.maximum.accumulate(self.codes), prepend=-1)
+        if to_party is None:
+            sums = self.sums[self.codes]
+        else:
+            sums = _unpacked(to_party["numbers"], len(self.keys))[self.codes]
+            is_first &= sums[:, 0]
+            sums[:, 0] >>= 1
+        bounds = bounds_of(pc.binary_length(self.asked["keys"]).to_numpy() // 8)
+        n_first = np.add.reduceat(is_first * (sums[:, 0] > 0), bounds[:-1])
+        sums[:, 0] = sums[:, 0] << 1 | is_first
+        columns = self.asked["shard"], self.asked["block"], _packed(sums, bounds), n_first
+        return pa.table([*columns], ["shard", "block", "numbers", "n_first"])
+
+
+def replies(asked: DataFrame, n_parties: int = 1) -> DataFrame:
+    """The ``REPLIES`` to the requests of all blocks, which ask in so many parties."""
+    if n_parties == 1:
+        return asked.groupBy("shard").applyInArrow(lambda rows: _Tally(rows).replies(), REPLIES)
+    party = F.pmod(F.xxhash64("block"), F.lit(n_parties))
+    parties = asked.withColumn("party", party).groupBy("shard", "party")
+    joint = parties.applyInArrow(lambda rows: _Tally(rows).joint_request(), REQUESTS)
+    together = parties.cogroup(replies(joint).groupBy("shard", "block"))
+    return together.applyInArrow(lambda rows, reply: _Tally(rows).replies(reply), REPLIES)
 
 
 def totals(replied: pa.Table, keys: np.ndarray, n_amounts: int, n_shards: int) -> list[np.ndarray]:

@@ -51,6 +51,13 @@ def test_scores_do_not_depend_on_blocks_and_shards(spark, order):
     assert_rows(scores, expected_scores(rows, lambda i: i is not None and i % 3 != 0, order))
 
 
+def test_blocks_that_ask_in_parties_get_the_same_counts(spark):
+    rows = [*odd_documents(), *((i, f"of the {prose(i * 7, i, 40)}") for i in range(60))]
+    docs, trains = documents(spark, rows), F.col("doc_id") % 3 != 0
+    scores = score_texts(docs, trains, block_bytes=2000, shard_keys=20_000, party_blocks=4)
+    assert_rows(scores, expected_scores(rows, lambda i: i is not None and i % 3 != 0, 3))
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     texts, longest = [""], [""]
     for _ in range(9):
