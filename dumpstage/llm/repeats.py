@@ -26,11 +26,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dumpstage.frames import estimated_bytes, named, union_all
+from dumpstage.functions.sql import literal
 from dumpstage.llm.arrays import Batches, by_row_count, by_text_size, byte_strings, united
 from dumpstage.llm.suffixes import HEAD_BYTES, find_anchors, repeated_stretches
 from dumpstage.llm.workspace import STEP_SETTINGS, Workspace, digest, document_key
 from dumpstage.operators.skew import balanced_join
 from dumpstage.session import session_defaults
+from dumpstage.storage.folders import Folders
+from dumpstage.storage.journal import Journal
+from dumpstage.storage.paths import Location, verbatim
 
 MAX_GROUP = 512
 _ROWS_AT_ONCE = 2048
@@ -40,6 +44,7 @@ _BYTES_PER_BUCKET = 32 << 20
 
 _ENTRIES = """doc binary, start int, end int, place int, head binary, is_indexed boolean,
     is_tied boolean"""
+_NUMBERED = f"{_ENTRIES}, batch int, entry bigint"
 _SPANS = "doc binary, start int, end int"
 _CONTEXTS = f"{_SPANS}, place int, context binary"
 # Spark would otherwise read levels without their buckets when it merges them.
@@ -130,11 +135,15 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 class SuffixIndex:
-    """Suffix arrays over the batches added so far. Leaving its ``with`` block removes them.
+    """Suffix arrays over the batches added so far, for use in a ``with`` block.
 
     ``min_bytes`` is the least length of a repeat. ``n_buckets`` is the number of tasks that share
     an array, by default the session's shuffle partitions. No task compares more than about
     ``max_group`` tied suffixes at once.
+
+    Without a ``folder`` the index ends with its block. With one, each batch is committed there
+    wholly or not at all, and a later run goes on from the last commit, with the same buckets.
+    Arrays of earlier runs that a merge has replaced stay on disk; the newest state names the rest.
     """
 
     def __init__(
@@ -143,6 +152,8 @@ class SuffixIndex:
         min_bytes: int = 400,
         n_buckets: int | None = None,
         max_group: int = MAX_GROUP,
+        *,
+        folder: Location | None = None,
     ):
         if min_bytes < HEAD_BYTES:
             raise ValueError(f"repeats must have at least {HEAD_BYTES} bytes")
@@ -150,22 +161,40 @@ class SuffixIndex:
         self.n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[Level] = []
         self._work = Workspace(spark)
+        self._store = self._work if folder is None else Folders(spark, folder)
+        self._journal = None if folder is None else Journal(self._store.uri("states"))
+        # The folder of each array's table, and one folder for each batch with the ties it brought.
         self._folders: dict[str, str] = {}
-        self._ties: list[DataFrame] = []
-        self._spans: list[DataFrame] = []
+        self._ties: list[str] = []
+        if verbatim(self._store.root) != self._store.root:
+            raise ValueError(f"a bucketed table cannot lie under {self._store.root}: wildcards")
+        if self._journal and (state := self._journal.latest()[1]):
+            self._reopen(state)
 
     def __enter__(self) -> SuffixIndex:
         return self
 
     def __exit__(self, *_exception: object) -> None:
-        self._drop(*self._folders)
+        self._drop_replaced()
+        for level in self.levels:
+            self.spark.sql(f"DROP TABLE IF EXISTS {level.table}")
         self._work.clear()
 
     def add(self, docs: DataFrame) -> None:
         """Index a batch (``doc_id``, ``text``) and note where it ties with itself or the levels."""
+        with self._store.undone_on_failure():
+            new, ties = self._scanned(docs)
+            levels, equal = [*self.levels], [new]
+            while levels and levels[-1].n_batches == sum(level.n_batches for level in equal):
+                equal.append(levels.pop())
+            self._commit([*levels, self._merged(equal)], [*self._ties, ties])
+        self._drop_replaced()
+
+    def _scanned(self, docs: DataFrame) -> tuple[Level, str]:
+        """A batch's own array, and the folder of what its merge-scans have found."""
         long_enough = _texts(docs).where(F.length("text") >= self.min_bytes).drop("doc_id")
         entries = long_enough.mapInArrow(partial(_entries, window=self.min_bytes), _ENTRIES)
-        numbers = named(batch=str(len(self._spans)), entry="monotonically_increasing_id()")
+        numbers = named(batch=str(len(self._ties)), entry="monotonically_increasing_id()")
         entries = self._work.keep(entries.select("*", *numbers), "suffixes")
         new = self._sorted(entries.where("is_indexed"), 1)
 
@@ -176,15 +205,9 @@ class SuffixIndex:
         for level in (self.spark.table(level.table) for level in self.levels):
             for own, other in permutations((array, level)):
                 found.append(own.join(other.hint("merge"), "head", "left_semi"))
-        found = self._work.keep(union_all(found), "ties")
-        self._ties.append(found.where("head IS NOT NULL"))
-        self._spans.append(found.where("head IS NULL").select("doc", "start", "end"))
+        ties, _ = self._store.write(union_all(found), "ties")
         self._work.release(entries)
-
-        equal = [new]
-        while self.levels and self.levels[-1].n_batches == sum(x.n_batches for x in equal):
-            equal.append(self.levels.pop())
-        self.levels.append(self._merged(equal))
+        return new, ties
 
     def repeated_spans(self, docs: DataFrame) -> DataFrame:
         """Byte ranges (``doc``, ``start``, ``end``) that together cover exactly the repeats.
@@ -196,9 +219,11 @@ class SuffixIndex:
         suffix = ["doc", "start", "end", "place"]
         # Two entries for one place stem from repeated rows, which are copies of each other.
         twice = "min(batch) < max(batch) OR min(entry) < max(entry)"
-        ties = union_all(self._ties).groupBy(*suffix).agg(*named(twice=twice))
+        found = self._store.read(_NUMBERED, *self._ties)
+        ties = found.where("head IS NOT NULL").groupBy(*suffix).agg(*named(twice=twice))
         ties = work.keep(ties, "all ties")
-        spans = [*self._spans, ties.where("twice").select("doc", "start", "end")]
+        settled = found.where("head IS NULL"), ties.where("twice")
+        spans = [rows.select("doc", "start", "end") for rows in settled]
         texts = _texts(docs).where(F.length("text") >= window).dropDuplicates(["doc"])
         by_doc = ties.groupBy("doc").agg(*named(ties="collect_list(struct(start, end, place))"))
         pending = by_doc.join(texts, "doc").mapInArrow(_with_contexts, _CONTEXTS)
@@ -253,11 +278,11 @@ class SuffixIndex:
 
     def _sorted(self, entries: DataFrame, n_batches: int) -> Level:
         table = f"suffix_array_{uuid.uuid4().hex}"
-        self._folders[table] = self._work.new("suffix array")
+        self._folders[table] = self._store.new("suffix array")
         writer = entries.repartition(self.n_buckets, "head").write.format("parquet")
         with session_defaults(self.spark, STEP_SETTINGS | _BY_BUCKET):
             writer.bucketBy(self.n_buckets, "head").sortBy("head").saveAsTable(
-                table, path=self._work.uri(self._folders[table])
+                table, path=self._store.uri(self._folders[table])
             )
         return Level(table, n_batches)
 
@@ -267,14 +292,33 @@ class SuffixIndex:
         tables, sizes = zip(*levels)
         # Spark unites filtered rows bucket by bucket, whereas it would put bare scans end to end.
         arrays = (self.spark.table(table).where("is_indexed") for table in tables)
-        merged = self._sorted(union_all(arrays), sum(sizes))
-        self._drop(*tables)
-        return merged
+        return self._sorted(union_all(arrays), sum(sizes))
+
+    def _commit(self, levels: list[Level], ties: list[str]) -> None:
+        if self._journal:
+            arrays = [(self._folders[table], n_batches) for table, n_batches in levels]
+            shape = {"min_bytes": self.min_bytes, "n_buckets": self.n_buckets}
+            self._journal.commit(len(self._ties), {**shape, "arrays": arrays, "ties": ties})
+        self.levels, self._ties = levels, ties
+
+    def _reopen(self, state: dict) -> None:
+        if state["min_bytes"] != self.min_bytes:
+            raise ValueError(f"the stored index is one of repeats of {state['min_bytes']} bytes")
+        self.n_buckets, self._ties = state["n_buckets"], state["ties"]
+        for folder, n_batches in state["arrays"]:
+            table = f"suffix_array_{uuid.uuid4().hex}"
+            self.spark.sql(
+                f"""CREATE TABLE {table} ({_NUMBERED}) USING parquet
+                CLUSTERED BY (head) SORTED BY (head) INTO {self.n_buckets} BUCKETS
+                LOCATION {literal(self._store.uri(folder))}"""
+            )
+            self._folders[table] = folder
+            self.levels.append(Level(table, n_batches))
 
-    def _drop(self, *tables: str) -> None:
-        for table in tables:
+    def _drop_replaced(self) -> None:
+        for table in self._folders.keys() - {level.table for level in self.levels}:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self._work.discard(self._folders.pop(table))
+            self._store.discard(self._folders.pop(table))
 
 
 def _cut_out(batches: Batches) -> Batches:

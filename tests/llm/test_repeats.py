@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from dumpstage.errors import ConcurrentChange
 from dumpstage.frames import union_all
 from dumpstage.llm import jobs
 from dumpstage.llm.repeats import SuffixIndex, remove_repeats
@@ -98,6 +99,27 @@ def test_levels_merge_like_a_binary_counter_and_leave_no_table(spark):
     assert not any(map(spark.catalog.tableExists, tables))
 
 
+def test_a_stored_index_goes_on_from_its_last_commit(spark, tmp_path):
+    batches = [documents(spark, [(i, noise(i, "lead") + noise(500, i % 2))]) for i in range(3)]
+    with SuffixIndex(spark, n_buckets=2, folder=tmp_path) as index:
+        index.add(batches[0])
+    with SuffixIndex(spark, folder=tmp_path) as index:
+        index.add(batches[1])
+    with SuffixIndex(spark, folder=tmp_path) as index, SuffixIndex(spark, folder=tmp_path) as late:
+        index.add(batches[2])
+        with pytest.raises(ConcurrentChange):
+            late.add(batches[1])
+    assert len([*tmp_path.glob("suffix_array-*")]) == 2 and len([*tmp_path.glob("ties-*")]) == 3
+    with SuffixIndex(spark, folder=tmp_path) as index:
+        assert [level.n_batches for level in index.levels] == [2, 1]
+        spans = index.repeated_spans(union_all(batches)).groupBy("doc")
+        assert_rows(spans.agg(F.min("start"), F.max("end")).drop("doc"), [(0, 500), (2, 502)])
+    with pytest.raises(ValueError, match="400 bytes"):
+        SuffixIndex(spark, 100, folder=tmp_path)
+    with pytest.raises(ValueError, match="wildcards"):
+        SuffixIndex(spark, folder=tmp_path / "a [b]")
+
+
 def test_a_merge_scan_shuffles_no_level(spark, monkeypatch):
     plans, write = {}, Workspace.write
 
