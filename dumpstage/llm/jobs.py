@@ -15,7 +15,7 @@ from dumpstage.llm.language_model import score_texts
 from dumpstage.llm.minhash import Resemblance
 from dumpstage.llm.mixing import Mixture, mix_sources, weights_in_turn
 from dumpstage.llm.near_duplicates import group_near_duplicates
-from dumpstage.llm.personal_data import find_personal_data
+from dumpstage.llm.personal_data import BASE_KINDS, find_personal_data
 from dumpstage.llm.quality import classify, train_classifier
 from dumpstage.llm.repeats import remove_repeats
 from dumpstage.llm.tables import read_corpus_table
@@ -24,8 +24,6 @@ from dumpstage.llm.warc import read_warc, write_warc
 from dumpstage.llm.workspace import Workspace
 from dumpstage.operators.skew import balanced_join
 
-_BASE_KINDS = ("email", "ip", "card", "phone")
-
 
 def _held_out(folds: int) -> Column:
     """Whether a row is in fold 1, by the checksum of its id. A null id is in no fold."""
@@ -155,10 +153,10 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's personal data as ``kind:start:end``, with counts of the four base kinds."""
     listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
-    base = listed.format(f"filter(spans, s -> s.kind IN {_BASE_KINDS})")
+    base = listed.format(f"filter(spans, s -> s.kind IN {BASE_KINDS})")
     return find_personal_data(read_corpus_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(spans, s -> s.kind = '{k}'))) AS n_{k}" for k in _BASE_KINDS),
+        *(f"bigint(size(filter(spans, s -> s.kind = '{k}'))) AS n_{k}" for k in BASE_KINDS),
         f"sha2({base}, 256) AS base_sha256",
         f"{listed.format('spans')} AS spans",
     )

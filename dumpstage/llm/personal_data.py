@@ -35,6 +35,11 @@ _SSN = re.compile(_AFTER_CUE + r"((?!000|666|9)[0-9]{3}([ -]?)(?!00)[0-9]{2}\2(?
 _TEL = re.compile(_AFTER_CUE + r"(\(?[0-9](?:[ ().-]{0,2}[0-9]){6,14}+)(?![0-9])")
 _HOUSE = re.compile(r"\b[0-9]{1,5}[a-z]?(?: [A-Z][a-z]{1,19}){1,3} [A-Z][a-z]+$")
 _LONGEST_STREET = 80
+# Cards as printed, in groups of 4-4-4-4 or 4-6-5, and the first digits of the large card networks.
+_PRINTED_CARD = re.compile(r"\b[0-9]{4}([ -]?)(?:(?:[0-9]{4}\1){2}[0-9]{4}|[0-9]{6}\1[0-9]{5})\b")
+_ISSUERS = [*range(22, 28), 34, 35, 37, *range(40, 50), *range(51, 56), 60, 62, 64, 65]
+_BETWEEN_GROUPS = re.compile(r"(?<=\b[0-9]{4})[ -][0-9]{4}\b")
+_PHONE_DIGITS = range(9, 16)
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _FINDINGS = pa.struct([("spans", pa.list_(_SPAN)), ("masked", pa.string())])
@@ -91,17 +96,43 @@ def _ip(text: str, at: int, _after: int, floor: int) -> _Match | None:
     return _Match(start, end, valid) if len(parts) == 4 else None
 
 
+def _passes_luhn(number: str) -> bool:
+    digits = filter(str.isdigit, reversed(number))
+    weighted = (int(digit) << place % 2 for place, digit in enumerate(digits))
+    return sum(n // 10 + n % 10 for n in weighted) % 10 == 0
+
+
 def _card(text: str, at: int, _after: int, _floor: int) -> _Match:
     parts, end = _parts(text, at, _DIGITS, (" ", "-"))
     digits = "".join(parts)
-    weighted = (int(digit) << place % 2 for place, digit in enumerate(reversed(digits)))
-    valid = 12 <= len(digits) <= 19 and sum(n // 10 + n % 10 for n in weighted) % 10 == 0
-    return _Match(at, end, valid)
+    return _Match(at, end, 12 <= len(digits) <= 19 and _passes_luhn(digits))
+
+
+def _card_among_digits(text: str, at: int, _after: int, _floor: int) -> _Match | None:
+    """A card beside other digits, such as its expiry date, but not amid a row of like groups."""
+    found = _PRINTED_CARD.match(text, at)
+    if not found or not _passes_luhn(found[0]):
+        return None
+    amid_groups = all(_BETWEEN_GROUPS.match(text, side) for side in (at - 1, found.end()))
+    return None if amid_groups else _Match(*found.span())
 
 
 def _phone(text: str, at: int, after: int, _floor: int) -> _Match:
     number = text[at : _right(text, after, _DIALLED)].rstrip(" ().-")
-    return _Match(at, at + len(number), 9 <= sum(map(str.isdigit, number)) <= 15)
+    return _Match(at, at + len(number), sum(map(str.isdigit, number)) in _PHONE_DIGITS)
+
+
+def _phone_before_digits(text: str, at: int, after: int, floor: int) -> _Match | None:
+    """A number that runs into other digits ends at a space: before a card or too many digits."""
+    end, n_digits = at, 0
+    for group in text[at : _right(text, after, _DIALLED)].split(" "):
+        longer = n_digits + sum(map(str.isdigit, group))
+        if longer >= _PHONE_DIGITS.stop or _card_among_digits(text, end, end, floor):
+            break
+        end, n_digits = end + len(group) + 1, longer
+    if n_digits not in _PHONE_DIGITS:
+        return None
+    return _Match(at, at + len(text[at : end - 1].rstrip(" ().-")))
 
 
 def _ipv6(text: str, at: int, after: int, floor: int) -> _Match:
@@ -157,8 +188,11 @@ _KINDS: dict[str, tuple[_Parser, list[str]]] = {
     "account": (_cued(_ACCOUNT), ["account", "acct", "konto", "compte", "cuenta"]),
     "ssn": (_cued(_SSN), ["ssn", "social security"]),
     "tel": (_cued(_TEL), ["tel", "phone", "telephone", "mobile", "fax"]),
+    "bankcard": (_card_among_digits, [*map(str, _ISSUERS)]),
+    "telephone": (_phone_before_digits, [f"+{digit}" for digit in string.digits]),
 }
 KINDS = tuple(_KINDS)
+BASE_KINDS = ("email", "ip", "card", "phone")
 
 
 def _anchor_automaton() -> ahocorasick.Automaton:
@@ -180,7 +214,12 @@ def _spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, int,
                 floors[kind_no] = match.end
                 if match.valid:
                     found.append((match.start, kind_no, match.end))
-    return [(KINDS[kind_no], start, end) for start, kind_no, end in sorted(found)]
+    spans, covered = [], 0
+    for start, kind_no, end in sorted(found):
+        if end > covered or KINDS[kind_no] in BASE_KINDS:
+            spans.append((KINDS[kind_no], start, end))
+            covered = max(covered, end)
+    return spans
 
 
 def _masked(text: str, spans: list[tuple[str, int, int]]) -> str:
@@ -212,8 +251,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` (``kind``, ``start``, ``end``) of every row's whole ``text``.
 
     Places count code points from 0, the end excluded. Spans are ordered by start, then as in
-    ``KINDS``; those of different kinds may overlap. A null or empty text has none. Each row is
-    examined alone, so repeated rows and null ids stay as they are and other columns are ignored.
+    ``KINDS``. Those of different kinds may overlap, but only one of the ``BASE_KINDS`` may lie
+    within an earlier span. A null or empty text has none. Each row is examined alone, so repeated
+    rows and null ids stay as they are and other columns are ignored.
     """
     return docs.select("doc_id", _findings()["spans"].alias("spans"))
 

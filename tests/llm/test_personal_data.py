@@ -80,7 +80,29 @@ def test_masking_replaces_each_kind_and_nothing_else(spark):
     assert_rows(masked.select("doc_id", "text"), enumerate([*MASKED.values(), *CLEAN]))
 
 
-@pytest.mark.parametrize("unit", ["a@", "1.", ":1", "://", "tel ", "+1"])
+RUN_TOGETHER = {
+    "Card 4111 1111 1111 1111 12/29": "Card <BANKCARD> 12/29",
+    "Order 77 3782-822463-10005.": "Order 77 <BANKCARD>.",
+    "4111111111111111 4012888888881881": "<BANKCARD> <BANKCARD>",
+    "4111 1111 1111 1111 4012 8888 8888 1881": "<BANKCARD> <BANKCARD>",
+    "+1 (555) 010-0199 192.0.2.44 called": "<TELEPHONE> <IP> called",
+    "+1 555 010-0199 4111 1111 1111 1111": "<TELEPHONE> <BANKCARD>",
+    "Row 7000 4111 1111 1111 1111 7000": "Row 7000 4111 1111 1111 1111 7000",
+    "Sum +1 23456789012345678901": "Sum +1 23456789012345678901",
+}
+
+
+def test_numbers_that_run_into_other_digits_are_masked(spark):
+    masked = mask_personal_data(documents(spark, list(enumerate(RUN_TOGETHER))))
+    assert_rows(masked.select("doc_id", "text"), enumerate(RUN_TOGETHER.values()))
+
+
+def test_a_number_that_stands_alone_is_reported_once(spark):
+    docs = documents(spark, [(1, "account 4111 1111 1111 1111, +1 555 010-0199")])
+    assert [span.kind for span in find_personal_data(docs).first().spans] == ["card", "phone"]
+
+
+@pytest.mark.parametrize("unit", ["a@", "1.", ":1", "://", "tel ", "+1", "4111 "])
 def test_a_long_text_full_of_anchors_takes_linear_time(spark, unit):
     assert find_personal_data(documents(spark, [(1, unit * 200_000)])).first().doc_id == 1
 
