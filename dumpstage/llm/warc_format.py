@@ -20,6 +20,7 @@ _VERSIONS = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _START = re.compile(b"|".join(map(re.escape, (_GZIP, *_VERSIONS))))
 _FIELD = re.compile(r"([!-9;-~]+):[ \t]*(.*?)[ \t]*\r\n")
 _MANDATORY = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+_PARTIAL = {"warc-truncated", "warc-segment-number"}
 _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 _BLANK_LINE = b"\r\n\r\n"
 _CHUNK = 1 << 14
@@ -61,9 +62,14 @@ def record_bytes(headers: Mapping[str, str], block: bytes) -> bytes:
 
 def payload_of(record: Record) -> bytes:
     """The block without the head of its HTTP message, if it is one."""
-    if record.headers.get("content-type", "").startswith("application/http"):
-        return record.block.partition(_BLANK_LINE)[2]
-    return record.block
+    return _head_and_payload(record.headers, record.block)[1]
+
+
+def _head_and_payload(headers: Mapping[str, str], block: bytes) -> tuple[bytes, bytes]:
+    if headers.get("content-type", "").startswith("application/http"):
+        head, _, payload = block.partition(_BLANK_LINE)
+        return head, payload
+    return b"", block
 
 
 def _digest_differs(label: str, data: bytes) -> bool:
@@ -75,6 +81,18 @@ def _digest_differs(label: str, data: bytes) -> bool:
     return stated.rstrip("=") not in (in_base32, found.hex())
 
 
+def _fails_digest(headers: Mapping[str, str], block: bytes) -> bool:
+    """Without a digest of the block, that of the payload counts if the block holds all of it."""
+    if "warc-block-digest" in headers:
+        return _digest_differs(headers["warc-block-digest"], block)
+    if headers["warc-type"] not in ("response", "resource") or _PARTIAL & headers.keys():
+        return False
+    head, payload = _head_and_payload(headers, block)
+    # Crawlers disagree on whether the digest covers the framing of a chunked body.
+    is_framed = b"\r\ntransfer-encoding:" in head.lower()
+    return not is_framed and _digest_differs(headers.get("warc-payload-digest", ""), payload)
+
+
 def _read_headers(stream: BinaryIO) -> dict[str, str]:
     if stream.read(len(_VERSIONS[0])) not in _VERSIONS:
         raise _Damaged("no_version_line")
@@ -115,7 +133,7 @@ def _read_record(stream: BinaryIO) -> tuple[dict[str, str], bytes]:
         missing -= len(piece)
     _read_closing(stream)
     block = b"".join(pieces)
-    if _digest_differs(headers.get("warc-block-digest", ""), block):
+    if _fails_digest(headers, block):
         raise _Damaged("bad_digest")
     return headers, block
 

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import tracemalloc
 
 import pytest
@@ -13,7 +14,7 @@ from pyspark import TaskContext
 
 from dumpstage.llm import jobs, warc
 from dumpstage.llm.warc import quarantined_gaps, read_warc, write_warc
-from dumpstage.llm.warc_format import Gap, Record, record_bytes, salvage
+from dumpstage.llm.warc_format import Gap, Record, record_bytes, salvage, sha1_label
 from tests.llm.corpus import documents, prose, stored, write_corpus
 from tests.support import assert_rows, rows_of
 
@@ -72,6 +73,33 @@ def test_each_failed_check_costs_only_its_own_bytes(damaged, reason, pack):
     assert found == ([0, 2, 3], [Gap(len(before), len(before) + len(damaged), reason)])
 
 
+def response(body, http_field=b"Server: x", more_headers=None):
+    """A record without a block digest, whose payload digest is that of the word sound."""
+    headers = {
+        "WARC-Type": "response",
+        "WARC-Record-ID": "<urn:1>",
+        "WARC-Date": "2020",
+        "WARC-Payload-Digest": sha1_label(b"sound"),
+        "Content-Type": "application/http; msgtype=response",
+    }
+    block = b"HTTP/1.1 200 OK\r\n%b\r\n\r\n%b" % (http_field, body)
+    whole = record_bytes(headers | (more_headers or {}), block)
+    return re.sub(rb"WARC-Block-Digest: .*\n", b"", whole)
+
+
+def test_the_payload_digest_is_checked_where_the_block_has_none():
+    assert scan(response(b"sound") + record(2)) == ([1, 2], [])
+    damaged = response(b"sou?d")
+    assert scan(damaged + record(2)) == ([2], [Gap(0, len(damaged), "bad_digest")])
+
+
+def test_a_payload_digest_of_other_bytes_than_the_record_holds_is_no_damage():
+    chunked = response(b"5\r\nsound\r\n0\r\n\r\n", b"Transfer-Encoding: chunked")
+    cut = response(b"sou", more_headers={"WARC-Truncated": "length"})
+    revisit = response(b"", more_headers={"WARC-Type": "revisit"})
+    assert scan(chunked + cut + revisit) == ([1, 1, 1], [])
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.integers(0, 1500), st.integers(0, 300), st.binary(max_size=20))
 def test_members_outside_any_damage_are_recovered(start, n_lost, inserted):
