@@ -5,13 +5,18 @@ highest down, the blocks' n-grams are summed in shards, and each block learns th
 n-grams. From these it builds the part of the backoff automaton that its texts can reach, and runs
 them through it. N-grams are sharded by their own 64-bit hash, not by their history, so the
 successors of a frequent word are spread over all shards. Nothing is pruned.
+
+``score_texts`` counts and scores in one job. ``count_ngrams`` and ``score_by_counts`` do the same
+in two, so that one model can score any number of later corpora.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -41,6 +46,31 @@ _BLOCKS = """doc_ids array<bigint>, trains array<boolean>, lengths array<bigint>
     tokens binary, n_tokens bigint, train_tokens bigint"""
 _SCORES = """doc_id bigint, trains boolean, n_tokens bigint, n_known bigint, train_tokens bigint,
     base_score double, score double"""
+_NGRAMS = "n int, key bigint, count bigint, successors bigint"
+# The number under which a stored model reports to the shards. No block has it.
+_MODEL = -1
+
+
+@dataclass(frozen=True)
+class TaskSizes:
+    """How much one task holds. None of these changes a score.
+
+    A task scores ``block_bytes`` of text at once, and sums about ``shard_keys`` n-grams from at
+    most about ``party_blocks`` blocks, however frequent one is.
+    """
+
+    block_bytes: int = 5 << 20
+    shard_keys: int = 1 << 20
+    party_blocks: int = 1 << 20
+
+
+class _Model(NamedTuple):
+    """What a block must know of the model, besides the counts of its own n-grams."""
+
+    order: int
+    discount: float
+    train_tokens: int
+    n_types: int
 
 
 def _to_blocks(batches: Batches, block_bytes: int) -> Batches:
@@ -113,41 +143,127 @@ class _Block:
             amounts.append(np.bincount(longer.history[is_first & (count > 0)], minlength=len(keys)))
         return tallies.requests(self.number, keys, amounts, self.n_shards)
 
+    def first_ngrams(self, replies: pa.Table, order: int) -> pa.Table:
+        """The n-grams that it had first, with their totals. No other block reports these."""
+        tables = []
+        for n, (keys, _) in zip(range(1, order + 1), self.ngrams()):
+            is_first, count, *successors = self.totals(replies, keys, n, order)
+            columns = {
+                "n": np.full(len(keys), n, np.int32),
+                "key": keys.view(np.int64),
+                "count": count,
+                "successors": successors[0] if successors else np.zeros_like(count),
+            }
+            tables.append(pa.table(columns).filter(is_first))
+        return pa.concat_tables(tables)
+
+    def scores(self, replies: pa.Table, model: _Model) -> pa.Table:
+        """Build the part of the automaton that its texts reach, and run them through it."""
+        orders = [
+            Grams(*grams[:3], *self.totals(replies, keys, n, model.order)[1:])
+            for n, (keys, grams) in zip(range(1, model.order + 1), self.ngrams())
+        ]
+        unigrams = unigram_probabilities(orders[0].count, model.train_tokens, model.n_types)
+        is_known = (orders[0].count > 0).astype(np.int64)
+        automaton = BackoffAutomaton(orders, unigrams, model.discount)
+        orders.clear()
+        per_text = partial(np.add.reduceat, indices=bounds_of(self.lengths)[:-1])
+        return pa.table(
+            {
+                "doc_id": self.doc_ids,
+                "trains": self.trains,
+                "n_tokens": self.lengths,
+                "n_known": per_text(is_known[self.tokens]),
+                "train_tokens": np.full(len(self.lengths), model.train_tokens),
+                "base_score": per_text(np.log10(unigrams)[self.tokens]),
+                "score": per_text(automaton.traverse(self.tokens)),
+            }
+        )
+
+
+class _Corpus(NamedTuple):
+    """Stored blocks, and the numbers of shards and parties in which their n-grams are summed."""
+
+    blocks: DataFrame
+    train_tokens: int
+    n_shards: int
+    n_parties: int
+
+    def with_replies(
+        self, replied: DataFrame, use: Callable[[_Block, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """What ``use`` makes of each block and the replies to it."""
+        n_shards = self.n_shards
+        together = self.blocks.groupBy("block").cogroup(replied.groupBy("block"))
+        return together.applyInArrow(lambda row, own: use(_Block(row, n_shards), own), schema)
+
+
+def _stored_corpus(
+    docs: DataFrame, trains: Column, sizes: TaskSizes, work: Workspace, other_keys: int = 0
+) -> _Corpus:
+    texts = docs.select(
+        F.col("doc_id").cast("bigint"), "text", F.coalesce(trains, F.lit(False)).alias("trains")
+    )
+    blocks = texts.mapInArrow(partial(_to_blocks, block_bytes=sizes.block_bytes), _BLOCKS)
+    blocks, total = work.measure(
+        blocks.withColumn("block", F.monotonically_increasing_id()),
+        "token blocks",
+        n_blocks="count(1)",
+        n_tokens="coalesce(sum(n_tokens), 0)",
+        train_tokens="coalesce(sum(train_tokens), 0)",
+    )
+    n_shards = (total["n_tokens"] + other_keys) // sizes.shard_keys + 1
+    n_parties = total["n_blocks"] // sizes.party_blocks + 1
+    return _Corpus(blocks, total["train_tokens"], n_shards, n_parties)
+
 
 def _ask_highest(batches: Batches, order: int, n_shards: int) -> Batches:
     for row in by_row_count(batches, 1):
         yield from _Block(row, n_shards).requests(None, order, order).to_batches()
 
 
-def _count_orders(
-    blocks: DataFrame, order: int, n_shards: int, n_parties: int, work: Workspace
-) -> list[DataFrame]:
+def _count_orders(corpus: _Corpus, order: int, work: Workspace) -> list[DataFrame]:
     """The stored replies for each order, from the highest down."""
-    ask_highest = partial(_ask_highest, order=order, n_shards=n_shards)
-    asked = blocks.mapInArrow(ask_highest, tallies.REQUESTS)
-
-    def ask_below(replied: DataFrame, n: int) -> DataFrame:
-        together = blocks.groupBy("block").cogroup(replied.groupBy("block"))
-        return together.applyInArrow(
-            lambda row, replies: _Block(row, n_shards).requests(replies, n, order), tallies.REQUESTS
-        )
-
-    replied = []
+    ask_highest = partial(_ask_highest, order=order, n_shards=corpus.n_shards)
+    asked, replied = corpus.blocks.mapInArrow(ask_highest, tallies.REQUESTS), []
     for n in range(order, 0, -1):
-        replies = tallies.replies(ask_below(replied[-1], n) if replied else asked, n_parties)
+        if replied:
+            ask = partial(_Block.requests, n=n, order=order)
+            asked = corpus.with_replies(replied[-1], ask, tallies.REQUESTS)
+        replies = tallies.replies(asked, corpus.n_parties)
         replied.append(work.keep(replies.withColumn("n", F.lit(n)), f"counts of order {n}"))
     return replied
 
 
+def _look_up(corpus: _Corpus, ngrams: DataFrame, n: int, order: int) -> DataFrame:
+    """The replies for order ``n`` when the blocks count nothing and a stored model everything."""
+    n_shards, amounts = corpus.n_shards, ["count"] if n == order else ["count", "successors"]
+
+    def ask(batches: Batches) -> Batches:
+        for row in by_row_count(batches, 1):
+            block = _Block(row, n_shards)
+            keys, _ = next(islice(block.ngrams(), n - 1, None))
+            zeros = [np.zeros(len(keys), np.int64)] * len(amounts)
+            yield from tallies.requests(block.number, keys, zeros, n_shards).to_batches()
+
+    def tell(batches: Batches) -> Batches:
+        for batch in batches:
+            keys, *own = (column.to_numpy() for column in batch.columns)
+            yield from tallies.requests(_MODEL, keys.view(np.uint64), own, n_shards).to_batches()
+
+    told = ngrams.where(F.col("n") == n).select("key", *amounts).mapInArrow(tell, tallies.REQUESTS)
+    asked = corpus.blocks.mapInArrow(ask, tallies.REQUESTS).unionByName(told)
+    replies = tallies.replies(asked, corpus.n_parties).where(F.col("block") != _MODEL)
+    return replies.withColumn("n", F.lit(n))
+
+
 def score_texts(
     docs: DataFrame,
     trains: Column,
     *,
     order: int = 3,
     discount: float = 0.9,
-    block_bytes: int = 5 << 20,
-    shard_keys: int = 1 << 20,
-    party_blocks: int = 1 << 20,
+    sizes: TaskSizes = TaskSizes(),
 ) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text``) by a model of the rows where ``trains``.
 
@@ -156,54 +272,57 @@ def score_texts(
     of all ``train_tokens``, and the text's log10 probability under the unigram model
     (``base_score``) and under the model of the given ``order`` (``score``).
 
-    A task scores ``block_bytes`` of text at once, and sums about ``shard_keys`` n-grams from at
-    most about ``party_blocks`` blocks, however frequent one is. None of the three changes a score.
-
     A null or empty text is the end token alone. A row where ``trains`` is null does not train.
     Repeated rows each count and are each scored, null ids stay, and other columns are ignored.
     Without training rows every token is the unknown one, so all scores are 0.
     """
     if order < 1 or not 0 < discount < 1:
         raise ValueError("order must be positive, and discount between 0 and 1")
-    texts = docs.select(
-        F.col("doc_id").cast("bigint"), "text", F.coalesce(trains, F.lit(False)).alias("trains")
-    )
     with Workspace(docs.sparkSession) as work:
-        blocks = texts.mapInArrow(partial(_to_blocks, block_bytes=block_bytes), _BLOCKS)
-        blocks, corpus = work.measure(
-            blocks.withColumn("block", F.monotonically_increasing_id()),
-            "token blocks",
-            n_blocks="count(1)",
-            n_tokens="coalesce(sum(n_tokens), 0)",
-            train_tokens="coalesce(sum(train_tokens), 0)",
-        )
-        n_shards, train_tokens = corpus["n_tokens"] // shard_keys + 1, corpus["train_tokens"]
-        n_parties = corpus["n_blocks"] // party_blocks + 1
-        replied = _count_orders(blocks, order, n_shards, n_parties, work)
+        corpus = _stored_corpus(docs, trains, sizes, work)
+        replied = _count_orders(corpus, order, work)
         n_types = replied[-1].agg(*named(n="coalesce(sum(n_first), 0)")).first().n
+        score = partial(_Block.scores, model=_Model(order, discount, corpus.train_tokens, n_types))
+        return work.hand_over(corpus.with_replies(union_all(replied), score, _SCORES), "scores")
 
-        def score(row: pa.Table, replies: pa.Table) -> pa.Table:
-            block = _Block(row, n_shards)
-            orders = [
-                Grams(*grams[:3], *block.totals(replies, keys, n, order)[1:])
-                for n, (keys, grams) in zip(range(1, order + 1), block.ngrams())
-            ]
-            unigrams = unigram_probabilities(orders[0].count, train_tokens, n_types)
-            is_known = (orders[0].count > 0).astype(np.int64)
-            automaton = BackoffAutomaton(orders, unigrams, discount)
-            orders.clear()
-            per_text = partial(np.add.reduceat, indices=bounds_of(block.lengths)[:-1])
-            return pa.table(
-                {
-                    "doc_id": block.doc_ids,
-                    "trains": block.trains,
-                    "n_tokens": block.lengths,
-                    "n_known": per_text(is_known[block.tokens]),
-                    "train_tokens": np.full(len(block.lengths), train_tokens),
-                    "base_score": per_text(np.log10(unigrams)[block.tokens]),
-                    "score": per_text(automaton.traverse(block.tokens)),
-                }
-            )
-
-        together = blocks.groupBy("block").cogroup(union_all(replied).groupBy("block"))
-        return work.hand_over(together.applyInArrow(score, _SCORES), "scores")
+
+def count_ngrams(docs: DataFrame, *, order: int = 3, sizes: TaskSizes = TaskSizes()) -> DataFrame:
+    """The model of all rows of ``docs``, as a table to store and give to ``score_by_counts``.
+
+    It has a row for each n-gram up to ``order``: its length ``n``, its hash ``key``, its ``count``
+    and the number of its distinct ``successors``, which is 0 in the highest order. Texts and odd
+    rows are read as by ``score_texts``, and an empty table gives no rows.
+    """
+    if order < 1:
+        raise ValueError("order must be positive")
+    with Workspace(docs.sparkSession) as work:
+        corpus = _stored_corpus(docs, F.lit(True), sizes, work)
+        replied = union_all(_count_orders(corpus, order, work))
+        ngrams = corpus.with_replies(replied, partial(_Block.first_ngrams, order=order), _NGRAMS)
+        return work.hand_over(ngrams, "ngrams")
+
+
+def score_by_counts(
+    docs: DataFrame, ngrams: DataFrame, *, discount: float = 0.9, sizes: TaskSizes = TaskSizes()
+) -> DataFrame:
+    """Score ``docs`` by a whole table from ``count_ngrams``, without reading the training texts.
+
+    The result is what ``score_texts`` gives for rows that do not train, odd ones included. The
+    model is shuffled and never broadcast, so it may be of any size. An empty one scores 0.
+    """
+    if not 0 < discount < 1:
+        raise ValueError("discount must be between 0 and 1")
+    n_keys, order, train_tokens, n_types = ngrams.selectExpr(
+        "count(1)",
+        "coalesce(max(n), 1)",
+        "coalesce(sum(count) FILTER (WHERE n = 1), 0)",
+        "count_if(n = 1)",
+    ).first()
+    with Workspace(docs.sparkSession) as work:
+        corpus = _stored_corpus(docs, F.lit(False), sizes, work, n_keys)
+        replied = union_all(
+            work.keep(_look_up(corpus, ngrams, n, order), f"counts of order {n}")
+            for n in range(1, order + 1)
+        )
+        score = partial(_Block.scores, model=_Model(order, discount, train_tokens, n_types))
+        return work.hand_over(corpus.with_replies(replied, score, _SCORES), "scores")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dumpstage.llm import jobs
-from dumpstage.llm.language_model import score_texts
+from dumpstage.llm.language_model import TaskSizes, count_ngrams, score_by_counts, score_texts
 from tests.llm.corpus import documents, odd_documents, prose, stored, words
 from tests.support import assert_rows
 
@@ -47,17 +47,41 @@ def expected_scores(rows, trains, order, discount=0.9):
 def test_scores_do_not_depend_on_blocks_and_shards(spark, order):
     rows = [*odd_documents(), *((i, prose(i * 7, i, 40)) for i in range(60))]
     docs, trains = documents(spark, rows), F.col("doc_id") % 3 != 0
-    scores = score_texts(docs, trains, order=order, block_bytes=3000, shard_keys=9000)
+    sizes = TaskSizes(block_bytes=3000, shard_keys=9000)
+    scores = score_texts(docs, trains, order=order, sizes=sizes)
     assert_rows(scores, expected_scores(rows, lambda i: i is not None and i % 3 != 0, order))
 
 
 def test_blocks_that_ask_in_parties_get_the_same_counts(spark):
     rows = [*odd_documents(), *((i, f"of the {prose(i * 7, i, 40)}") for i in range(60))]
     docs, trains = documents(spark, rows), F.col("doc_id") % 3 != 0
-    scores = score_texts(docs, trains, block_bytes=2000, shard_keys=20_000, party_blocks=4)
+    sizes = TaskSizes(block_bytes=2000, shard_keys=20_000, party_blocks=4)
+    scores = score_texts(docs, trains, sizes=sizes)
     assert_rows(scores, expected_scores(rows, lambda i: i is not None and i % 3 != 0, 3))
 
 
+@pytest.mark.parametrize(
+    ("training", "order", "party_blocks"),
+    [
+        ([text for _, text in odd_documents()] + [prose(i * 7, i, 40) for i in range(40)], 3, 4),
+        (["a b", "w1 w2"], 1, 1000),
+        ([None, ""], 3, 1000),
+        ([], 3, 1000),
+    ],
+    ids=["odd", "unigrams", "wordless", "empty"],
+)
+def test_a_stored_model_scores_other_texts(spark, tmp_path, training, order, party_blocks):
+    trained = [(-1, text) for text in training]
+    ngrams = count_ngrams(documents(spark, trained), order=order, sizes=TaskSizes(3000, 9000))
+    ngrams.write.parquet(str(tmp_path / "model"))
+    rows = [*odd_documents(), *((i, prose(i * 9, -i - 100, 50)) for i in range(30))]
+    model = spark.read.parquet(str(tmp_path / "model"))
+    sizes = TaskSizes(2000, 50_000, party_blocks)
+    expected = expected_scores(trained + rows, lambda i: i == -1, order)
+    scores = score_by_counts(documents(spark, rows), model, sizes=sizes)
+    assert_rows(scores, [row for row in expected if row[0] != -1])
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     texts, longest = [""], [""]
     for _ in range(9):
