@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
+from dumpstage.frames import metadata_frame
 from dumpstage.plans import audits, dashboards, feeds, hierarchies, inspection, learners
 from dumpstage.plans.predictions import recommend_courses
 from dumpstage.sources.files import list_folder
 from dumpstage.storage.folders import Folders
 from dumpstage.storage.published import PublishedTable
-from tests.support import plan_of, write_files
+from tests.support import assert_rows, plan_of, write_files
 
 
 @pytest.mark.parametrize(
@@ -84,3 +85,13 @@ def test_the_folder_filter_reaches_the_scan_and_schemas_need_no_shuffle(spark, o
 
 def test_a_listing_reads_no_content(spark, tmp_path):
     assert "content:" not in plan_of(list_folder(spark, write_files(tmp_path, {"a_v1.zip": b"x"})))
+
+
+@pytest.mark.parametrize("how, name", [("left_semi", "a_v1.zip"), ("left_anti", "b_v1.zip")])
+def test_a_listing_is_gathered_into_tasks_before_it_is_joined(spark, deliver, how, name):
+    listing = deliver({"a_v1.zip": b"x", "b_v1.zip": b"y"})
+    known = metadata_frame(spark, [("in/a_v1.zip",)], "path string")
+    joined = listing.join(known, "path", how).select("path")
+    plan = plan_of(joined)
+    assert plan.index("Join") < plan.index("Coalesce")
+    assert_rows(joined, [(f"in/{name}",)])
