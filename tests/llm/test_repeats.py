@@ -85,6 +85,25 @@ def test_a_passage_in_every_document_is_split_over_tasks_exactly(spark, without_
     assert_removes(remove_repeats(documents(spark, rows), 60, n_batches=1, max_group=2), rows, 60)
 
 
+def test_copies_in_a_large_group_are_settled_without_being_cut_up(spark, monkeypatch):
+    n_pieces, keep = [], Workspace.keep
+
+    def keep_and_count(work, rows, label):
+        kept = keep(work, rows, label)
+        if label == "tied suffixes":
+            n_pieces.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(Workspace, "keep", keep_and_count)
+    passage = noise(900, "passage")
+    rows = [(i, passage) for i in range(12)]
+    rows.append((12, f"{noise(80, 'before')}<{passage[200:610]}>{noise(80, 'after')}"))
+    # Copies that one task reads together would be settled before they are grouped.
+    docs = documents(spark, rows).repartitionById(len(rows), F.col("doc_id").cast("int"))
+    assert_removes(remove_repeats(docs, n_batches=1, max_group=4), rows, 400)
+    assert len(n_pieces) == 2 and n_pieces[1] < n_pieces[0]
+
+
 def test_levels_merge_like_a_binary_counter_and_leave_no_table(spark):
     batches = [documents(spark, [(i, noise(500, i % 4))]) for i in range(5)]
     with SuffixIndex(spark, n_buckets=2) as index:
