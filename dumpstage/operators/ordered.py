Shuffle ordinary users once in department_at_assignment

Symptom: department_at_assignment shuffled 156 MB for 0.06 GB of input.
Evidence: The as-of join cut every user into days in case one was hot, so about 1.5 million rows crossed three shuffles (30, 40 and 41 MB) and hardly shrank.
Fix: Count users by hash bucket first and cut only the hot ones into days; all others meet their departments in one window. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 498 -> 348 s, shuffle 1.63 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.41 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 1773 -> 1162 s, shuffle 10.05 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.45 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 398 -> 416 s, shuffle 1.71 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.74 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -12,24 +12,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dumpstage.frames import named
-from dumpstage.operators.skew import balanced_join
+from dumpstage.operators.skew import balanced_join, may_be_hot
 from dumpstage.storage.folders import Scratch
 
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
 def totals_by_state(
-    events: DataFrame, states: DataFrame, key: Sequence[str], measures: Sequence[str]
+    events: DataFrame,
+    states: DataFrame,
+    key: Sequence[str],
+    measures: Sequence[str],
+    *,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
-    """An as-of join: sum events' ``measures`` by key, ``day`` and the ``state`` then in force.
+    """An as-of join: events' ``measures`` by key, ``day`` and the ``state`` then in force.
 
     Events and states have a timestamp ``moment``. An event falls under the latest state that is
-    not after it, on a tie the one with the greatest ``tie_break``, and else under null.
+    not after it, on a tie the one with the greatest ``tie_break``, and else under null. A key, day
+    and state can have several rows, which add up to its totals.
+
+    Cutting keys into days takes three shuffles. If the keys can be ``counted_in`` the rows that the
+    events come from, only the hot ones are cut, and all others take one shuffle.
     """
     entries = states.selectExpr(*key, "moment", "struct(moment, tie_break, state) AS entry")
+    rows = events.unionByName(entries, allowMissingColumns=True)
+    if counted_in is None:
+        return _as_of_by_day(rows, key, measures)
+    is_hot = may_be_hot(counted_in.select(*key).union(states.select(*key)), key)
+    ordinary = _as_of_by_key(rows.where(f"NOT ({is_hot})"), key, measures)
+    return ordinary.unionByName(_as_of_by_day(rows.where(is_hot), key, measures))
+
+
+def _as_of_by_key(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    so_far = Window.partitionBy(*key).orderBy("moment")
+    # Sorted rows compress better in the shuffle, and are quicker to sort again after it.
+    return (
+        rows.sortWithinPartitions(*key, "moment")
+        .withColumn("entry", F.max("entry").over(so_far))
+        .where(f"{measures[0]} IS NOT NULL")
+        .selectExpr(*key, "CAST(moment AS date) AS day", "entry.state", *measures)
+    )
+
+
+def _as_of_by_day(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
     timeline = (
-        events.unionByName(entries, allowMissingColumns=True)
-        .groupBy(*key, "moment")
+        rows.groupBy(*key, "moment")
         .agg(*named(entry="max(entry)", **{name: f"sum({name})" for name in measures}))
         .selectExpr("*", "CAST(moment AS date) AS day")
     )

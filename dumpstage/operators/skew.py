@@ -12,6 +12,7 @@ from dumpstage.frames import estimated_bytes, metadata_frame
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 2_000
 MAX_HOT_KEYS = 20_000
+MAX_BUCKETS = 1 << 32
 
 # The hash of each frequent key, and the number of tasks that share its rows.
 HotKeys = Mapping[int, int]
@@ -39,6 +40,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> HotKeys
     return {key: min(-(-n // ROWS_PER_SALT), MAX_SALTS) for key, n in frequent.collect()}
 
 
+def may_be_hot(rows: DataFrame, keys: Sequence[str]) -> str:
+    """The condition that a key is hot in ``rows``, or shares a hash bucket with too many rows.
+
+    Where most keys are rare, counting buckets shuffles far less than counting keys. There is one
+    bucket per ``ROWS_PER_SALT`` bytes, so an ordinary one has fewer rows than a hot key.
+    """
+    n_buckets = min(estimated_bytes(rows) // ROWS_PER_SALT + 1, MAX_BUCKETS)
+    bucket = f"pmod(xxhash64({', '.join(keys)}), {n_buckets})"
+    hot = hot_keys(rows.selectExpr(f"{bucket} AS bucket"), ["bucket"])
+    return f"xxhash64({bucket}) IN ({', '.join(map(str, hot))})" if hot else "false"
+
+
 def balanced_join(
     facts: DataFrame,
     details: DataFrame,

@@ -89,8 +89,10 @@ def department_at_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(all_present(USER))
         .selectExpr(*USER, "changed_at AS moment", "change_id AS tie_break", "department AS state")
     )
+    feed = read_table(spark, data_dir, "source_assignments").where(all_present(USER))
+    measures = ["n_assignments", "n_completed"]
     return (
-        totals_by_state(assignments, departments, USER, ["n_assignments", "n_completed"])
+        totals_by_state(assignments, departments, USER, measures, counted_in=feed)
         .groupBy(*named(month_start=month_of("day"), department=label_or_unknown("state")))
         .agg(*named(n_assignments="sum(n_assignments)", n_completed="sum(n_completed)"))
     )

@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import Counter
+from datetime import datetime, timedelta
 from itertools import combinations, groupby
 
 import pytest
@@ -46,6 +47,48 @@ def test_a_balanced_join_spreads_a_hot_key(spark, without_broadcasts, uncoalesce
     assert max(tasks.values()) < 600
 
 
+@pytest.mark.parametrize("rows_per_salt", [1, 100, 10_000])
+def test_totals_by_state_do_not_depend_on_which_keys_are_hot(
+    spark, rng, monkeypatch, rows_per_salt
+):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", rows_per_salt)
+    keys = [*"aaaaaaaabcd", "", None]
+    moments = [datetime(2024, 2, 27) + timedelta(hours=7 * n) for n in range(20)] + [None]
+    events = [(rng.choice([*keys, "e"]), rng.choice(moments), 1, n % 2) for n in range(150)]
+    states = [
+        (rng.choice([*keys, "s"]), rng.choice(moments), n % 9, rng.choice(["x", "y", "", None]))
+        for n in range(40)
+    ]
+    events = metadata_frame(spark, events * 2, "k string, moment timestamp_ntz, n int, odd int")
+    schema = "k string, moment timestamp_ntz, tie_break int, state string"
+    states = metadata_frame(spark, states * 2 + [("b", None, 0, "undated")], schema)
+
+    def totals(**options):
+        placed = ordered.totals_by_state(events, states, ["k"], ["n", "odd"], **options)
+        return placed.groupBy("k", "day", "state").sum("n", "odd")
+
+    assert_rows(totals(counted_in=events), rows_of(totals()))
+
+
+@pytest.mark.parametrize("n_events, n_states", [(30_000, 1), (100, 30_000)])
+def test_a_key_with_many_events_or_states_is_cut_into_days(spark, monkeypatch, n_events, n_states):
+    def rows(n_hot, *columns):
+        moment = "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 MINUTE AS moment"
+        return spark.range(-n_hot, 5_000).selectExpr("greatest(id, -1) AS k", moment, *columns)
+
+    whole, as_of_by_key = set(), ordered._as_of_by_key
+
+    def noting(timeline, *arguments):
+        whole.update(key for (key,) in rows_of(timeline, "k"))
+        return as_of_by_key(timeline, *arguments)
+
+    monkeypatch.setattr(ordered, "_as_of_by_key", noting)
+    events, states = rows(n_events, "1 AS n"), rows(n_states, "id AS tie_break", "'x' AS state")
+    placed = ordered.totals_by_state(events, states, ["k"], ["n"], counted_in=events)
+    assert -1 not in whole and len(whole) > 4_000
+    assert_rows(placed.selectExpr("sum(n)"), [(n_events + 5_000,)])
+
+
 def test_periods_link_up_across_stretches(spark, rng, monkeypatch):
     monkeypatch.setattr(feeds, "CHANGES_PER_STRETCH", 7)
     values = [1, 1, 1, 1, None]

@@ -72,6 +72,13 @@ def test_feeds_are_read_only_for_the_columns_in_use(spark, odd_dir):
     assert "course_category" in plan and not re.search("description|status|score", plan)
 
 
+def test_ordinary_users_meet_their_departments_in_one_shuffle(spark, odd_dir):
+    plan = plan_of(learners.department_at_assignment(spark, odd_dir))
+    # The other two find the current assignments and sum up the months.
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert plan.count("FileScan") == 2 and "Broadcast" not in plan
+
+
 def test_top_courses_are_cut_before_the_shuffle(spark, odd_dir):
     plan = plan_of(dashboards.top_courses_by_region(spark, odd_dir))
     assert re.search("WindowGroupLimit .*Partial", plan)
