@@ -28,6 +28,14 @@ def month_number(moment: str) -> str:
     return f"(year({moment}) * 12 + month({moment}))"
 
 
+def longest_run(numbers: str) -> str:
+    """The most consecutive numbers in a sorted array without repeats; 0 if it is empty."""
+    # A run that ends at place i beats the best one if the number `best` places back is `best` less.
+    places = f"transform({numbers}, (n, i) -> i)"
+    is_longer = f"{numbers}[i] - {numbers}[i - best] = best"
+    return f"aggregate({places}, 0, (best, i) -> if({is_longer}, best + 1, best))"
+
+
 def seconds_between(start: str, end: str) -> str:
     """The exact wall-clock seconds between two timestamps without zone, as a decimal.
 

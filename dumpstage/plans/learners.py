@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dumpstage.frames import all_present, named
-from dumpstage.functions.reporting import label_or_unknown, month_number, month_of
+from dumpstage.functions.reporting import label_or_unknown, longest_run, month_number, month_of
 from dumpstage.operators.baskets import frequent_pairs
 from dumpstage.operators.feeds import ASSIGNMENT, COURSE, USER
 from dumpstage.operators.ordered import totals_by_state
@@ -30,27 +30,20 @@ def learner_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     assignments = current_assignments(spark, data_dir).select(*ASSIGNMENT, "completed_date")
     courses = current_courses(spark, data_dir).select(*COURSE, "duration_min")
     counted = ["n_assignments", "n_completed", "total_minutes"]
-    totals = named(**{name: f"sum({name})" for name in counted}, latest="max(latest)")
-    months = (
+    # Each task sends one row per user, whose set of months is bounded by the calendar.
+    transcripts = (
         with_details(assignments, data_dir, courses, COURSE)
-        .groupBy(*USER, *named(month=month_number("completed_date")))
+        .groupBy(*USER)
         .agg(
             *named(
                 n_assignments="count(1)",
                 n_completed="count(completed_date)",
                 total_minutes="sum(nvl2(completed_date, duration_min, 0))",
                 latest="max(nvl2(completed_date, struct(completed_date, course_id), NULL))",
+                months=f"sort_array(collect_set({month_number('completed_date')}))",
             )
         )
-    )
-    # Along consecutive months, the month and its place among the user's months rise alike.
-    run = F.col("month") - F.row_number().over(Window.partitionBy(*USER).orderBy("month"))
-    transcripts = (
-        months.withColumn("run", run)
-        .groupBy(*USER, "run")
-        .agg(*totals, F.count("month").alias("n_months"))
-        .groupBy(*USER)
-        .agg(*totals, F.expr("int(max(n_months)) AS longest_streak"))
+        .withColumn("longest_streak", F.expr(longest_run("months")))
     )
     return (
         current_users(spark, data_dir)

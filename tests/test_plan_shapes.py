@@ -79,6 +79,14 @@ def test_ordinary_users_meet_their_departments_in_one_shuffle(spark, odd_dir):
     assert plan.count("FileScan") == 2 and "Broadcast" not in plan
 
 
+def test_transcripts_are_summed_in_one_shuffle(spark, odd_dir, without_broadcasts):
+    plan = plan_of(learners.learner_transcripts(spark, odd_dir))
+    after_courses = plan[: re.search(r"Join \[instancecode#\d+, course_id", plan).start()]
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", after_courses)
+    # One shuffle lists the users. The other gets partial sums, so a hot user floods no task.
+    assert len(shuffled) == 2 and "partial_count" in shuffled[1]
+
+
 def test_top_courses_are_cut_before_the_shuffle(spark, odd_dir):
     plan = plan_of(dashboards.top_courses_by_region(spark, odd_dir))
     assert re.search("WindowGroupLimit .*Partial", plan)
